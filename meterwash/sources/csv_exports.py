@@ -1,0 +1,139 @@
+"""CSV exports read as text, in record order, with whatever does not fit set aside.
+
+Files are comma-separated with LF or CRLF line ends and may begin with a byte order mark. Quoted
+cells may hold commas, line breaks and doubled quotes. A file is rejected unless its header names
+the 28 text columns in order, and a record is rejected if it has more cells than that.
+"""
+
+import re
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from meterwash.functions.text import all_of, holds
+from meterwash.operators.joins import broadcast_if_small
+from meterwash.schema import ROW_ORDER, TEXT_COLUMNS, ddl
+from meterwash.sources.exports import loaded_cell
+from meterwash.sources.scratch import materialize
+
+# The parser fills the last column with the text of a record that has too few or too many cells.
+_SCHEMA = ddl(dict.fromkeys([*TEXT_COLUMNS, "record_text"], "string"))
+_DIALECT = {
+    "escape": '"',
+    # Naming the line end keeps line breaks inside quotes as they are. A lone LF still ends a record.
+    "lineSep": "\r\n",
+    "multiLine": "true",
+    "columnNameOfCorruptRecord": "record_text",
+    "unescapedQuoteHandling": "STOP_AT_DELIMITER",
+}
+_QUOTED_CELL = r'(?<![^,\n])"(?:[^"]++|"")*+"'
+_RECORD = rf'(?:[^"\r\n]++|{_QUOTED_CELL}|"|\r(?!\n))++'
+_URI_SCHEME = r"^[A-Za-z][\w+.-]*:/+"
+
+# Records are numbered in runs of 2^16, so that no task has to sort the whole of a large file.
+_RUN_BITS = 16
+
+
+@dataclass(frozen=True)
+class CsvLoad:
+    """The outcome of reading some files.
+
+    Attributes:
+        records: ``file_id``, ``record_no`` (from 1, counting accepted records) and the 28 text columns.
+        rejected_records: ``file_id`` and ``record_text`` of the overlong records in accepted files.
+        files: the columns that name each file, with ``accepted``, ``n_records`` and ``n_rejected``.
+    """
+
+    records: DataFrame
+    rejected_records: DataFrame
+    files: DataFrame
+
+    def rejects(self) -> DataFrame:
+        """The side output: every rejected file and record, with its ``file_id`` and a ``reason``."""
+        files = self.files.where("NOT accepted").drop("accepted", "n_records", "n_rejected")
+        return files.withColumn("reason", F.lit("missing or wrong header")).unionByName(
+            self.rejected_records.withColumn("reason", F.lit("too many cells")), allowMissingColumns=True
+        )
+
+    def ordered_records(self) -> DataFrame:
+        """The records of all files as one export, whose ``row_order`` is the pair of file and record number."""
+        return self.records.select(F.struct("file_id", "record_no").alias(ROW_ORDER), *TEXT_COLUMNS)
+
+
+def unpack_files(archive: DataFrame, folder: str) -> None:
+    """Write each ``body`` of a table of files as a file of its own, under ``folder/file_id=<id>/``."""
+    archive.select("file_id", "body").repartition("file_id").write.partitionBy("file_id").text(folder)
+
+
+def read_csv_exports(spark: SparkSession, folder: str) -> CsvLoad:
+    """Read all files in and below a folder, or a single file.
+
+    Files that lie in folders named ``file_id=<id>`` keep that id. Otherwise they are numbered from
+    1 in the order of their paths. Quoted line breaks make a file unsplittable, so each is streamed
+    through one task; everything after parsing is spread evenly.
+    """
+    scan = spark.read.schema(_SCHEMA).options(**_DIALECT, recursiveFileLookup=True).csv(folder)
+    path = F.regexp_replace("_metadata.file_path", _URI_SCHEME, "/")
+    lines = scan.select(path.alias("file_path"), F.monotonically_increasing_id().alias("position"), "*")
+    return _sort_out(lines, _listing(spark, scan.inputFiles()), file_key="file_path")
+
+
+def parse_bodies(files: DataFrame) -> CsvLoad:
+    """Like :func:`read_csv_exports`, for files that are rows with a ``file_id`` and a ``body``."""
+    texts = F.regexp_extract_all(F.regexp_replace("body", "\\A﻿", ""), F.lit(_RECORD), 0)
+    lines = (
+        files.select("file_id", F.posexplode(texts).alias("position", "text"))
+        .repartition("file_id", _run())
+        .select("file_id", "position", F.inline(F.array(F.from_csv("text", _SCHEMA, _DIALECT))))
+    )
+    return _sort_out(lines, files.drop("body"), file_key="file_id")
+
+
+def _listing(spark: SparkSession, uris: list[str]) -> DataFrame:
+    paths = sorted(re.sub(_URI_SCHEME, "/", uri) for uri in uris)
+    named = [int(found[1]) for path in paths if (found := re.search(r"/file_id=(-?\d+)/[^/]*$", path))]
+    ids = named if len(set(named)) == len(paths) else range(1, len(paths) + 1)
+    return spark.createDataFrame(pa.table({"file_id": pa.array(ids, pa.int64()), "file_path": pa.array(paths, pa.utf8())}))
+
+
+def _run() -> Column:
+    return F.shiftright("position", _RUN_BITS)
+
+
+def _sort_out(lines: DataFrame, files: DataFrame, file_key: str) -> CsvLoad:
+    """Judge and number parsed lines, headers included, whose ``position`` ascends within each file."""
+    n_commas = F.regexp_count(F.regexp_replace("record_text", _QUOTED_CELL, ""), F.lit(","))
+    overlong = F.when(n_commas >= len(TEXT_COLUMNS), F.regexp_replace("record_text", r"\A[\r\n]+|\r?\n\z", ""))
+    is_header = holds(all_of([F.isnull("record_text"), *(F.lower(name) == name for name in TEXT_COLUMNS)]))
+    lines = materialize(lines.withColumns({"run": _run(), "is_header": is_header, "record_text": overlong}))
+
+    in_file = Window.partitionBy(file_key).orderBy("run")
+    runs = materialize(
+        lines.groupBy(file_key, "run")
+        .agg(
+            F.min_by("is_header", "position").alias("starts_with_header"),
+            F.count_if(F.isnull("record_text")).alias("n_fitting"),
+            F.count("record_text").alias("n_overlong"),
+        )
+        .withColumn("accepted", F.first("starts_with_header").over(in_file))
+        .withColumn("n_before", F.sum("n_fitting").over(in_file) - F.col("n_fitting"))
+        .where("accepted")
+        .join(files.select(*{file_key, "file_id"}), file_key)
+    )
+    accepted = lines.join(broadcast_if_small(runs), [file_key, "run"])
+
+    # The header is the line that gets the number 0.
+    record_no = F.col("n_before") + F.row_number().over(Window.partitionBy("file_id", "run").orderBy("position")) - 1
+    totals = runs.groupBy("file_id", "accepted").agg(
+        (F.sum("n_fitting") - 1).alias("n_records"), F.sum("n_overlong").alias("n_rejected")
+    )
+    return CsvLoad(
+        records=accepted.where(F.isnull("record_text"))
+        .withColumn("record_no", record_no)
+        .where("record_no > 0")
+        .select("file_id", "record_no", *map(loaded_cell, TEXT_COLUMNS)),
+        rejected_records=accepted.where(F.isnotnull("record_text")).select("file_id", "record_text"),
+        files=files.join(totals, "file_id", "left").fillna({"accepted": False, "n_records": 0, "n_rejected": 0}),
+    )
