@@ -1,5 +1,6 @@
 """The two whole jobs: clean an export and save it, or annotate CSV exports without removing anything."""
 
+import json
 import logging
 from dataclasses import asdict, dataclass
 from typing import Literal
@@ -29,12 +30,6 @@ class CleaningReport:
     checks: list[dict]
 
 
-_REPORT_SCHEMA = """
-    rows_read bigint, duplicates_removed bigint, rows_saved bigint,
-    checks array<struct<check_name string, observed double, threshold double, passed boolean>>
-"""
-
-
 def clean_export(
     spark: SparkSession, source: str, output: str, cleaner: Cleaner, source_format: Literal["parquet", "csv"] = "parquet"
 ) -> tuple[DataFrame, CleaningReport]:
@@ -53,7 +48,8 @@ def clean_export(
     rows_read, rows_saved = records.count(), clean.count()
     checks = [check.asDict() for check in quality_report(clean).collect()]
     report = CleaningReport(rows_read, rows_read - rows_saved, rows_saved, checks)
-    spark.createDataFrame([asdict(report)], _REPORT_SCHEMA).coalesce(1).write.json(f"{output}/report", mode="overwrite")
+    report_line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(report))))
+    report_line.write.mode("overwrite").text(f"{output}/report")
 
     log.info("Read %d rows, removed %d duplicates, saved %d rows", rows_read, report.duplicates_removed, rows_saved)
     for check in checks:

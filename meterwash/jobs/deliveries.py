@@ -48,13 +48,13 @@ class DeliveredTable(ABC):
     def _apply(self, number: int, delivery: DataFrame) -> None:
         """Apply a stored frame of standardized records. The write that marks it applied comes last."""
 
+    @abstractmethod
     def load_export(self, records: DataFrame) -> None:
-        """Start the table from the main export, as delivery 0."""
-        if not self.deliveries():
-            standardized = self.cleaner.standardize(records, self.columns)
-            with temporary_folder(self.spark, "export") as folder:
-                numbered = standardized.withColumn("delivery_no", F.lit(EXPORT_DELIVERY).cast("bigint"))
-                self._apply(EXPORT_DELIVERY, materialize(numbered, folder))
+        """Start the table from the main export, as delivery 0, unless it has been started."""
+
+    def _as_first_delivery(self, records: DataFrame) -> DataFrame:
+        standardized = self.cleaner.standardize(records, self.columns)
+        return standardized.withColumn("delivery_no", F.lit(EXPORT_DELIVERY).cast("bigint"))
 
     def load_deliveries(self, records: DataFrame) -> None:
         """Apply those of the deliveries in ``records`` that are still to be applied. Repeated rows count once."""
@@ -102,10 +102,17 @@ class CleanTable(DeliveredTable):
         current = records.join(changes.withColumnRenamed("anomaly_flag", "new_flag"), list(RECORD_ID), "left")
         return current.withColumn("anomaly_flag", F.coalesce("new_flag", "anomaly_flag")).drop("new_flag")
 
+    def load_export(self, records: DataFrame) -> None:
+        if not self.deliveries():
+            self.usage.write(EXPORT_DELIVERY, self._moments_after(EXPORT_DELIVERY, self.cleaner.usage(records)))
+            self._add_records(EXPORT_DELIVERY, self._as_first_delivery(records))
+
     def _apply(self, number: int, delivery: DataFrame) -> None:
         self.usage.write(number, self._moments_after(number, delivery))
-        groups = self.usage.batch(number)
+        self._add_records(number, delivery)
 
+    def _add_records(self, number: int, delivery: DataFrame) -> None:
+        groups = self.usage.batch(number)
         fresh = first_per_key(delivery)
         if (stored := self.records.read(before=number)) is not None:
             self.changed_flags.write(number, self._flags_that_change(stored, groups))
@@ -160,6 +167,11 @@ class CurrentCharges(DeliveredTable):
             "account_clean", "ts_utc", "sku_clean", *RECORD_ID, "usage_seconds", "cost_inr", "n_versions", change
         )
 
+    def load_export(self, records: DataFrame) -> None:
+        if not self.deliveries():
+            with temporary_folder(self.spark, "export") as folder:
+                self._apply(EXPORT_DELIVERY, materialize(self._as_first_delivery(records), folder))
+
     def _apply(self, number: int, delivery: DataFrame) -> None:
         has_key = all_present(*DUPLICATE_KEY)
         self.set_aside.write(number, delivery.where(~has_key))

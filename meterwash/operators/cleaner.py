@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from meterwash.operators.anomalies import flag_against, flag_anomalies, usage_moments
 from meterwash.operators.duplicates import first_per_key, flag_duplicates
 from meterwash.operators.lookups import SiteTables, apply_site_tables, resolve_sku
-from meterwash.operators.standardize import RULES, Rules, standardize
+from meterwash.operators.standardize import RULES, Rules, raw_inputs, standardize
 from meterwash.schema import CLEAN_COLUMNS, DUPLICATE_KEY, ROW_LOCAL_COLUMNS, ROW_ORDER, USAGE_GROUP
-from meterwash.sources.scratch import materialize
+from meterwash.sources.scratch import materialize, stored_bytes
 
 # What :meth:`Cleaner.annotate` says about a record, in order.
 ANNOTATIONS = (
@@ -31,6 +31,10 @@ ANNOTATIONS = (
     "anomaly_flag",
 )
 
+_FEW_CELLS = 3
+_BYTES_WORTH_A_TASK = 1 << 20
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Cleaner:
@@ -42,6 +46,8 @@ class Cleaner:
 
     def standardize(self, records: DataFrame, columns: Sequence[str] = ROW_LOCAL_COLUMNS) -> DataFrame:
         """``row_order`` and the named raw or derived columns of every record, batch or stream."""
+        if not records.isStreaming and len(raw_inputs({*columns} - {*records.columns}, self.rules)) > _FEW_CELLS:
+            records = _spread_if_small(records)
         if self.catalog is not None and {"sku_clean", "in_catalog"} & ({*columns} - {*records.columns}):
             records = resolve_sku(records, self.catalog, self.rules)
         if self.site is not None:
@@ -74,3 +80,10 @@ class Cleaner:
         row_local = [name for name in ANNOTATIONS if name in records.columns or name in self.rules]
         standardized = materialize(self.standardize(records, row_local))
         return flag_anomalies(flag_duplicates(standardized)).select(ROW_ORDER, *ANNOTATIONS)
+
+
+def _spread_if_small(records: DataFrame) -> DataFrame:
+    """Cleaning many cells costs far more than reading them, so an export too small to split is shared among the cores."""
+    cores, size = records.sparkSession.sparkContext.defaultParallelism, stored_bytes(records)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return records.repartition(tasks, ROW_ORDER) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else records

@@ -1,37 +1,45 @@
 """Connected components of a graph with hubs and long chains."""
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwash.operators.joins import join_per_key
 from meterwash.sources.scratch import materialize, temporary_folder
 
+_RANK_DIGITS = 16
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """For the ``node``s of a two-column table of links, a node that names their ``component``.
+def connected_components(links: DataFrame, batches_at_once: int = 50) -> DataFrame:
+    """For the ``node``s of a table of links between two text columns, a name for their ``component``.
 
-    A node that names its own component may be absent; :func:`relabel` allows for that.
+    A node whose component has its own name may be absent; :func:`relabel` allows for that.
 
-    The graph is contracted step by step: each node moves to the lowest of itself and its
-    neighbours, in an order that is hashed anew for every step (Boegeholz, Brand and Todor,
-    In-database connected component analysis, 2020). A constant share of the nodes vanishes each
-    time, so even a chain takes only logarithmically many steps, each on less data than the last.
-    The lowest neighbour is an aggregate, so a hub's links never meet in one task.
+    The graph is contracted step by step. Each node takes the name of the lowest node that a task
+    can see it connected to, in an order that is hashed anew for every step. That is at least as low
+    as its lowest neighbour, so a constant share of the nodes vanishes each time, and even a chain
+    takes only logarithmically many steps (Boegeholz, Brand and Todor, In-database connected
+    component analysis, 2020). A task looks at ``batches_at_once`` Arrow batches of links at a time.
     """
     with temporary_folder(links.sparkSession, "components") as folder:
         edges = materialize(_simple_edges(links.toDF("a", "b")), folder)
         steps = []
         while not edges.isEmpty():
-            moves = materialize(_moves_to_lowest_neighbour(edges, seed=len(steps)), folder)
+            moves = materialize(_moves(edges, len(steps), batches_at_once))
             edges = materialize(_simple_edges(relabel(relabel(edges, "a", moves), "b", moves)), folder)
             steps.append(moves)
 
-        # Later steps are smaller, so chaining the moves from the last one back touches the least data.
-        components = steps.pop() if steps else edges.toDF("node", "component")
-        for moves in reversed(steps):
-            moved_only_later = components.join(moves, "node", "anti")
-            components = materialize(relabel(moves, "component", components).unionByName(moved_only_later), folder)
-        return materialize(components)
+    # Later steps are smaller, so chaining the moves from the last one back touches the least data.
+    components = steps.pop() if steps else links.toDF("node", "component").limit(0)
+    for moves in reversed(steps):
+        moved_only_later = components.join(moves, "node", "anti")
+        components = materialize(relabel(moves, "component", components).unionByName(moved_only_later))
+    return components
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -44,11 +52,25 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _moves_to_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    ranked_ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("end")) for end in "ab")
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked_ends).alias("lower"))
-        .groupBy("node")
-        .agg(F.min("lower")["end"].alias("component"))
-        .where("node != component")
-    )
+def _moves(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+    """The new name of each node that takes one. It is an aggregate, so a hub's links never meet in one task."""
+
+    # Nested, so that it is sent to the executors whole and they need not have this package.
+    def lowest_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(itertools.islice(batches, batches_at_once)):
+            ends = pa.chunked_array([batch[end] for end in "ab" for batch in chunk])
+            nodes = pc.unique(ends).sort()
+            pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+            lowest = np.arange(len(nodes))
+            while ((roots := lowest[pairs])[0] != roots[1]).any():
+                np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+                while (lowest != lowest[lowest]).any():
+                    lowest = lowest[lowest]
+            yield pa.record_batch({"node": nodes, "component": nodes.take(lowest)})
+
+    def ranked(end: str) -> Column:
+        return F.concat(F.lpad(F.hex(F.xxhash64(F.lit(seed), end)), _RANK_DIGITS, "0"), end).alias(end)
+
+    reached = edges.select(ranked("a"), ranked("b")).mapInArrow(lowest_in_reach, "node string, component string")
+    moves = reached.where("node != component").groupBy("node").agg(F.min("component").alias("component"))
+    return moves.select(*(F.substr(name, F.lit(_RANK_DIGITS + 1)).alias(name) for name in moves.columns))

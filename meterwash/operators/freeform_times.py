@@ -61,6 +61,7 @@ _OVER_TWELVE = r"(1[3-9]|[23]\d)"
 _DATE_LAYOUTS = (
     (rf"(\d{{4}}){_GAP}(\d\d?|{times.MONTH_NAME})(?:{_GAP}{_NUMBER})?", "ymd"),
     (r"((?:19|20)\d\d)(?:(\d\d)(\d\d))?", "ymd"),
+    (rf"{_NUMBER}{_GAP}(\d{{4}})", "my"),
     (rf"{_OVER_TWELVE}{_GAP}{_NUMBER}(?:{_GAP}{_YEAR})?", "dmy"),
     (rf"{_NUMBER}{_GAP}{_OVER_TWELVE}{_GAP}{_YEAR}", "mdy"),
     (rf"{_NUMBER}/{_NUMBER}(?:/{_YEAR})?", "mdy"),

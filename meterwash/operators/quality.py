@@ -138,17 +138,14 @@ def check_patterns(records: DataFrame, forms: Mapping[str, str] = STANDARD_FORMS
 def check_column_types(table: DataFrame, expected: Mapping[str, str] = CLEAN_TYPES) -> DataFrame:
     """Whether each column has its expected type. A boolean column must also be free of nulls."""
     actual = dict(table.dtypes)
-    figures = [
-        F.struct(
-            F.lit(kind).alias("expected_type"),
-            F.lit(actual.get(name)).cast("string").alias("actual_type"),
-            (F.count_if(F.isnull(name)) if name in actual else F.count("*")).alias("n_null"),
-        ).alias(name)
+    nulls = table.agg(*(F.count_if(F.isnull(name) if name in actual else F.lit(True)).alias(name) for name in expected))
+    columns = {
+        name: {"expected_type": F.lit(kind), "actual_type": F.lit(actual.get(name, "absent")), "n_null": F.col(name)}
         for name, kind in expected.items()
-    ]
-    found = table.agg(*figures).unpivot([], list(expected), "column_name", "found").select("column_name", "found.*")
+    }
     two_valued = (F.col("expected_type") != "boolean") | (F.col("n_null") == 0)
-    return found.withColumn("passed", F.col("actual_type").eqNullSafe(F.col("expected_type")) & two_valued)
+    passed = (F.col("actual_type") == F.col("expected_type")) & two_valued
+    return stack(nulls, "column_name", columns).withColumn("passed", passed)
 
 
 def find_personal_data(clean: DataFrame) -> DataFrame:

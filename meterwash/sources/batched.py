@@ -1,10 +1,11 @@
 """Parquet tables that are added to in numbered batches, each of which counts once or not at all."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterwash.operators.duplicates import first_per_key
 from meterwash.operators.joins import broadcast_if_small, join_null_safe
@@ -13,7 +14,7 @@ from meterwash.sources.scratch import hadoop_path
 _BATCH_COLUMN = "_batch"
 
 
-@dataclass(frozen=True)
+@dataclass
 class BatchedTable:
     """A folder with one Parquet folder per batch. A batch exists once Spark has marked it ``_SUCCESS``.
 
@@ -27,6 +28,7 @@ class BatchedTable:
     path: str
     key: Sequence[str] = ()
     snapshot_every: int = 50
+    _schema: StructType | None = field(default=None, init=False, repr=False)
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -34,15 +36,16 @@ class BatchedTable:
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Add a batch, unless it is there already."""
-        if number in self.batches():
+        earlier = self.batches()
+        if number in earlier:
             return
         self._save("batch", number, rows)
-        if self.key and len(self._folders(before=number + 1)) > self.snapshot_every:
+        if self.key and earlier and len(earlier) % self.snapshot_every == 0:
             self._save("snapshot", number, self.read(before=number + 1))
 
     def batch(self, number: int) -> DataFrame:
         """The rows of one batch."""
-        return self.spark.read.parquet(self._folder("batch", number)).drop(_BATCH_COLUMN)
+        return self._load([self._folder("batch", number)]).drop(_BATCH_COLUMN)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
         """The table, or its state ``before`` a batch; None if nothing had been written by then.
@@ -52,7 +55,7 @@ class BatchedTable:
         folders = self._folders(before)
         if not folders:
             return None
-        rows = self.spark.read.parquet(*folders)
+        rows = self._load(folders)
         if keys is not None:
             rows = join_null_safe(rows, broadcast_if_small(keys.select(*self.key)), self.key, "semi")
         if self.key and len(folders) > 1:
@@ -63,6 +66,11 @@ class BatchedTable:
         numbered = rows.withColumn(_BATCH_COLUMN, F.lit(number).cast("bigint"))
         writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(self._folder(kind, number))
+        self._schema = numbered.schema
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*folders)
 
     def _folders(self, before: int | None) -> list[str]:
         snapshots, batches = (

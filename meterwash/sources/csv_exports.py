@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterwash.functions.text import all_of, holds
+from meterwash.functions.text import holds
 from meterwash.operators.joins import broadcast_if_small
 from meterwash.schema import ROW_ORDER, TEXT_COLUMNS, ddl
 from meterwash.sources.exports import loaded_cell
@@ -20,18 +20,13 @@ from meterwash.sources.scratch import materialize
 
 # The parser fills the last column with the text of a record that has too few or too many cells.
 _SCHEMA = ddl(dict.fromkeys([*TEXT_COLUMNS, "record_text"], "string"))
-_DIALECT = {
-    "escape": '"',
-    # Naming the line end keeps line breaks inside quotes as they are. A lone LF still ends a record.
-    "lineSep": "\r\n",
-    "multiLine": "true",
-    "columnNameOfCorruptRecord": "record_text",
-    "unescapedQuoteHandling": "STOP_AT_DELIMITER",
-}
+_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "record_text"}
 _QUOTED_CELL = r'(?<![^,\n])"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED_CELL}|"|\r(?!\n))++'
 _URI_SCHEME = r"^[A-Za-z][\w+.-]*:/+"
 
+# Spark's file reader sets room aside for this many cells per record, and fails on a record with more.
+_MAX_CELLS = 1 << 18
 # Records are numbered in runs of 2^16, so that no task has to sort the whole of a large file.
 _RUN_BITS = 16
 
@@ -74,23 +69,43 @@ def read_csv_exports(spark: SparkSession, folder: str) -> CsvLoad:
     1 in the order of their paths. Quoted line breaks make a file unsplittable, so each is streamed
     through one task; everything after parsing is spread evenly.
     """
-    scan = spark.read.schema(_SCHEMA).options(**_DIALECT, recursiveFileLookup=True).csv(folder)
+    reader = spark.read.schema(_SCHEMA).options(**_DIALECT, recursiveFileLookup=True)
+    scan = reader.csv(folder, multiLine=True, lineSep="\n", maxColumns=_MAX_CELLS)
     path = F.regexp_replace("_metadata.file_path", _URI_SCHEME, "/")
     lines = scan.select(path.alias("file_path"), F.monotonically_increasing_id().alias("position"), "*")
+    lines = _without_carriage_returns(lines).withColumn("record_text", _if_overlong(F.col("record_text")))
     return _sort_out(lines, _listing(spark, scan.inputFiles()), file_key="file_path")
 
 
 def parse_bodies(files: DataFrame) -> CsvLoad:
     """Like :func:`read_csv_exports`, for files that are rows with a ``file_id`` and a ``body``."""
-    texts = F.regexp_extract_all(F.regexp_replace("body", "\\A﻿", ""), F.lit(_RECORD), 0)
+    texts = F.regexp_extract_all(F.regexp_replace("body", r"\A\x{FEFF}", ""), F.lit(_RECORD), 0)
+    text = F.col("text")
     lines = (
         files.select("file_id", F.posexplode(texts).alias("position", "text"))
         .repartition("file_id", _run())
-        .select("file_id", "position", F.inline(F.array(F.from_csv("text", _SCHEMA, _DIALECT))))
+        .withColumn("overlong", _if_overlong(text))
+        .select("*", F.inline(F.array(F.from_csv(F.when(F.isnull("overlong"), text), _SCHEMA, _DIALECT))))
+        .select("file_id", "position", *TEXT_COLUMNS, F.col("overlong").alias("record_text"))
     )
     return _sort_out(lines, files.drop("body"), file_key="file_id")
 
 
+def _without_carriage_returns(lines: DataFrame) -> DataFrame:
+    """Records are split at LF, so a CRLF line end leaves its CR on the last cell.
+
+    Letting the parser detect the line end would run records together in a file that mixes both
+    kinds, and would rewrite the line breaks inside quoted cells.
+    """
+
+    def stripped(name: str) -> Column:
+        may_be_last = F.lit(True) if name == TEXT_COLUMNS[-1] else F.isnotnull("record_text")
+        return F.when(may_be_last, F.regexp_replace(name, r"\r\z", "")).otherwise(F.col(name))
+
+    not_blank = lines.where("NOT record_text <=> ''")
+    return not_blank.withColumns({name: stripped(name) for name in TEXT_COLUMNS})
+
+
 def _listing(spark: SparkSession, uris: list[str]) -> DataFrame:
     paths = sorted(re.sub(_URI_SCHEME, "/", uri) for uri in uris)
     named = [int(found[1]) for path in paths if (found := re.search(r"/file_id=(-?\d+)/[^/]*$", path))]
@@ -98,16 +113,23 @@ def _listing(spark: SparkSession, uris: list[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"file_id": pa.array(ids, pa.int64()), "file_path": pa.array(paths, pa.utf8())}))
 
 
+def _if_overlong(record: Column) -> Column:
+    n_commas = F.regexp_count(F.regexp_replace(record, _QUOTED_CELL, ""), F.lit(","))
+    return F.when(n_commas >= len(TEXT_COLUMNS), record)
+
+
 def _run() -> Column:
     return F.shiftright("position", _RUN_BITS)
 
 
 def _sort_out(lines: DataFrame, files: DataFrame, file_key: str) -> CsvLoad:
-    """Judge and number parsed lines, headers included, whose ``position`` ascends within each file."""
-    n_commas = F.regexp_count(F.regexp_replace("record_text", _QUOTED_CELL, ""), F.lit(","))
-    overlong = F.when(n_commas >= len(TEXT_COLUMNS), F.regexp_replace("record_text", r"\A[\r\n]+|\r?\n\z", ""))
-    is_header = holds(all_of([F.isnull("record_text"), *(F.lower(name) == name for name in TEXT_COLUMNS)]))
-    lines = materialize(lines.withColumns({"run": _run(), "is_header": is_header, "record_text": overlong}))
+    """Judge and number parsed lines, headers included.
+
+    Their ``position`` ascends within each file, and only overlong ones have a ``record_text``.
+    """
+    names_columns = F.lower(F.concat_ws("\n", *TEXT_COLUMNS)) == "\n".join(TEXT_COLUMNS)
+    is_header = holds((F.lower(TEXT_COLUMNS[0]) == TEXT_COLUMNS[0]) & names_columns & F.isnull("record_text"))
+    lines = materialize(lines.withColumns({"run": _run(), "is_header": is_header}))
 
     in_file = Window.partitionBy(file_key).orderBy("run")
     runs = materialize(

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 
 from meterwash.functions.vocabulary import NULL_MARKERS
 from meterwash.schema import LOADER_TYPES, OPTIONAL_COLUMNS, ROW_ORDER, TEXT_COLUMNS
-from meterwash.sources.scratch import stored_bytes
-
-_BYTES_WORTH_A_TASK = 1 << 20
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 class MissingColumnsError(ValueError):
@@ -48,11 +44,4 @@ def read_parquet_export(spark: SparkSession, path: str) -> DataFrame:
     export = spark.read.parquet(path)
     if ROW_ORDER not in map(str.lower, export.columns):
         export = export.withColumn(ROW_ORDER, F.struct("_metadata.file_path", "_metadata.row_index"))
-    return as_text(_spread_if_small(export))
-
-
-def _spread_if_small(export: DataFrame) -> DataFrame:
-    """Cleaning costs far more per byte than reading, so an export too small to split is shared out among the cores."""
-    cores, size = export.sparkSession.sparkContext.defaultParallelism, stored_bytes(export)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return export.repartition(tasks, ROW_ORDER) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else export
+    return as_text(export)

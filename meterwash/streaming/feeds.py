@@ -16,7 +16,10 @@ def watch_records(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The text files that appear in and below a folder, one row each. A file must be under 2 GB."""
+    """The text files that appear in and below a folder, one row each.
+
+    A file must be under 2 GB. Spark's file source passes over files of no bytes at all.
+    """
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.text(folder, wholetext=True).selectExpr(
         "_metadata.file_path AS path",

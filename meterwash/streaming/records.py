@@ -58,19 +58,21 @@ class StatefulJob(RecordJob):
     #: The key by which rows of the table are replaced; empty if rows are only added.
     key: tuple[str, ...] = ()
 
-    @property
-    def table(self) -> BatchedTable:
-        """The job's main table."""
-        return BatchedTable(self.spark, f"{self.output}/table", self.key)
+    def __init__(self, spark: SparkSession, output: str, cleaner: Cleaner):
+        super().__init__(spark, output, cleaner)
+        self.table = BatchedTable(spark, f"{output}/table", self.key)
 
     @abstractmethod
     def changes(self, records: DataFrame) -> DataFrame:
         """The stateful step, from a stream of standardized records to a stream in update mode."""
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        """Store one batch's changes. After a failure it is called again with the same ones."""
+        """Write one batch of the table. Spark commits its state as ``changes`` is read, so read it once, to the end."""
         self.table.write(batch, changes)
 
+    def follow_up(self, batch: int) -> None:
+        """Act on a stored batch. After a failure this may be called again for the same one."""
+
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         changes = self.changes(self.cleaner.standardize(arrivals, self.columns))
         return changes.writeStream.outputMode("update").foreachBatch(self._on_batch)
@@ -79,9 +81,11 @@ class StatefulJob(RecordJob):
         return self.table.read()
 
     def _on_batch(self, changes: DataFrame, batch: int) -> None:
-        # Spark commits the state as the batch is read, so it must be read once and to the end.
-        with temporary_folder(self.spark, "batch") as folder:
-            self.store(materialize(changes, folder), batch)
+        if batch in self.table.batches():
+            changes.write.format("noop").mode("overwrite").save()
+        else:
+            self.store(changes, batch)
+        self.follow_up(batch)
 
 
 class DeduplicateStream(StatefulJob):
@@ -113,11 +117,13 @@ class DailySpendStream(StatefulJob):
         return first_arrivals(records, DUPLICATE_KEY)
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        days = daily_account_spend(changes)
-        if (stored := self.table.read(before=batch, keys=days)) is not None:
-            sums = [F.sum(name).alias(name) for name in ("n_rows", "seconds_total")]
-            days = days.unionByName(stored).groupBy(*self.key).agg(*sums, money_total("inr_total").alias("inr_total"))
-        self.table.write(batch, days)
+        with temporary_folder(self.spark, "days") as folder:
+            days = materialize(daily_account_spend(changes), folder)
+            if (stored := self.table.read(before=batch, keys=days)) is not None:
+                both = days.unionByName(stored).groupBy(*self.key)
+                counts = (F.sum(name).alias(name) for name in ("n_rows", "seconds_total"))
+                days = both.agg(*counts, money_total("inr_total").alias("inr_total"))
+            self.table.write(batch, days)
 
     def result(self) -> DataFrame:
         return super().result().withColumn("seconds_total", F.col("seconds_total").try_cast("bigint"))
@@ -137,8 +143,11 @@ class AnomalyScoreStream(StatefulJob):
         return first_arrivals(records, [ROW_ORDER])
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        scored = score_usage(join_per_key(changes, self.usage_baseline, USAGE_GROUP))
-        self.table.write(batch, scored.select(*changes.columns, "usage_zscore", "anomaly_flag"))
+        with temporary_folder(self.spark, "arrivals") as folder:
+            scored = score_usage(join_per_key(materialize(changes, folder), self.usage_baseline, USAGE_GROUP))
+            self.table.write(batch, scored.select(*changes.columns, "usage_zscore", "anomaly_flag"))
+
+    def follow_up(self, batch: int) -> None:
         self.alerts.write(batch, self.table.batch(batch).where("anomaly_flag"))
 
 
@@ -167,8 +176,8 @@ class QualityMonitorStream(StatefulJob):
             all_of([check.passed(passing[name], n_rows) for name, check in self.shares.items()]).alias("shares_passed"),
         )
 
-    def store(self, changes: DataFrame, batch: int) -> None:
-        super().store(changes, batch)
-        failing = changes.where("NOT shares_passed").agg(F.count("*"), F.min("arrival_day"), F.max("arrival_day")).first()
-        if failing[0]:
-            log.warning("Quality is below its thresholds on %d arrival days from %s to %s", *failing)
+    def follow_up(self, batch: int) -> None:
+        failing = self.table.batch(batch).where("NOT shares_passed")
+        n_days, first, last = failing.agg(F.count("*"), F.min("arrival_day"), F.max("arrival_day")).first()
+        if n_days:
+            log.warning("Quality is below its thresholds on %d arrival days from %s to %s", n_days, first, last)
