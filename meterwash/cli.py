@@ -45,7 +45,8 @@ def annotate(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Clean an export and store it as Parquet, divided by billing month."""
-    publish_months(_cleaner(spark, args).clean(read_parquet_export(spark, args.source)), args.output, args.month)
+    clean_records = _cleaner(spark, args).clean(read_parquet_export(spark, args.source))
+    publish_months(clean_records, f"{args.output}/months", args.month)
 
 
 def quarantine(spark: SparkSession, args: Arguments) -> None:

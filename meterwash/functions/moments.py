@@ -67,3 +67,12 @@ def has_anomaly(summarised: Column, deviations: float = ANOMALY_DEVIATIONS) -> C
     mean = summarised["mean"]
     farthest = F.greatest(summarised["high"] - mean, mean - summarised["low"])
     return is_anomalous(F.try_divide(farthest, deviation(summarised)), deviations)
+
+
+def binned_percentile(logarithm: Column, shares: float | list[float], step: float = 0.001) -> Column:
+    """Aggregate: percentiles of a logarithm, rounded to ``step``.
+
+    The aggregate holds one count per distinct value. Logarithms span a short range, so rounding
+    bounds their number, and unlike a sketch the result does not depend on the order of the rows.
+    """
+    return F.percentile(F.rint(logarithm / step) * step, shares)

@@ -15,6 +15,7 @@ from meterwash.schema import ROW_ORDER, TEXT_COLUMNS
 from meterwash.sources.clean_csv import write_clean_csv
 from meterwash.sources.csv_exports import CsvLoad, read_csv_exports
 from meterwash.sources.exports import read_parquet_export
+from meterwash.sources.outputs import replacing, save_parquet
 from meterwash.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ def clean_export(
     checks = [check.asDict() for check in quality_report(clean).collect()]
     report = CleaningReport(rows_read, rows_read - rows_saved, rows_saved, checks)
     report_line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(report))))
-    report_line.write.mode("overwrite").text(f"{output}/report")
+    replacing(report_line, f"{output}/report").format("text").save()
 
     log.info("Read %d rows, removed %d duplicates, saved %d rows", rows_read, report.duplicates_removed, rows_saved)
     for check in checks:
@@ -67,7 +68,7 @@ def annotate_exports(spark: SparkSession, folder: str, output: str, cleaner: Cle
     profile_export(records, output)
 
     annotated = cleaner.annotate(records).select(f"{ROW_ORDER}.*", *ANNOTATIONS)
-    annotated = _save(annotated, f"{output}/annotated")
+    annotated = save_parquet(annotated, f"{output}/annotated")
     counted = ("ts_parse_failed", F.isnull("usage_seconds"), "duplicate_flag", "anomaly_flag")
     counts = annotated.agg(*map(F.count_if, counted)).first()
     log.info("Found %d unreadable times, %d records without usage, %d duplicates and %d anomalies", *counts)
@@ -76,7 +77,7 @@ def annotate_exports(spark: SparkSession, folder: str, output: str, cleaner: Cle
 
 def profile_export(records: DataFrame, output: str, seed: int = 0) -> DataFrame:
     """Save and return the profile of loaded records, and log their columns, top spellings and ten random times."""
-    sections = _save(profile.export_profile(records), f"{output}/profile")
+    sections = save_parquet(profile.export_profile(records), f"{output}/profile")
     log.info("Columns: %s", ", ".join(TEXT_COLUMNS))
     for item in sorted(sections.where("item_rank <= 5").collect(), key=lambda row: (row.section, row.item_rank)):
         log.info("Profile of %s: %r counts %d", item.section, item.item, item.n)
@@ -87,10 +88,5 @@ def profile_export(records: DataFrame, output: str, seed: int = 0) -> DataFrame:
 def load_csv_exports(spark: SparkSession, folder: str, output: str) -> CsvLoad:
     """Read the CSV exports in ``folder``, and keep the rejected files and records in ``output/rejects``."""
     load = read_csv_exports(spark, folder)
-    _save(load.rejects(), f"{output}/rejects")
+    save_parquet(load.rejects(), f"{output}/rejects")
     return load
-
-
-def _save(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

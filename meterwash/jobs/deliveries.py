@@ -16,7 +16,7 @@ from meterwash.functions.text import all_present
 from meterwash.operators.anomalies import flag_against, usage_moments
 from meterwash.operators.cleaner import Cleaner
 from meterwash.operators.duplicates import first_per_key
-from meterwash.operators.joins import broadcast_if_small, join_null_safe, join_per_key
+from meterwash.operators.joins import having_keys, join_null_safe, join_per_key
 from meterwash.schema import CLEAN_COLUMNS, DUPLICATE_KEY, MONEY_TOTAL, ROW_LOCAL_COLUMNS, ROW_ORDER, USAGE_GROUP
 from meterwash.sources.batched import BatchedTable
 from meterwash.sources.scratch import materialize, temporary_folder
@@ -117,8 +117,7 @@ class CleanTable(DeliveredTable):
         if (stored := self.records.read(before=number)) is not None:
             self.changed_flags.write(number, self._flags_that_change(stored, groups))
             # Looking up the delivery's keys first spares the large stored side a shuffle.
-            delivered_keys = broadcast_if_small(delivery.select(*DUPLICATE_KEY))
-            known = join_null_safe(stored.select(*DUPLICATE_KEY), delivered_keys, DUPLICATE_KEY, "semi")
+            known = having_keys(stored.select(*DUPLICATE_KEY), delivery, DUPLICATE_KEY)
             fresh = join_null_safe(fresh, known, DUPLICATE_KEY, "anti")
         flagged = flag_against(fresh, groups).withColumn("duplicate_flag", F.lit(False))
         self.records.write(number, flagged.select(*RECORD_ID, "ts_utc", *CLEAN_COLUMNS))

@@ -1,13 +1,17 @@
 """Clean records stored for their readers: divided by month, or split into good and quarantined."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwash.functions.amounts import money_total
 from meterwash.functions.timestamps import utc_date
 from meterwash.operators.cleaner import Cleaner
+from meterwash.operators.joins import broadcast_if_small
 from meterwash.operators.quality import with_failed_checks
 from meterwash.schema import CLEAN_COLUMNS, CLEAN_TYPES, ROW_ORDER, TEXT_COLUMNS, ddl
+from meterwash.sources.outputs import replacing, save_parquet
 from meterwash.sources.scratch import materialize, temporary_folder
 
 UNKNOWN_MONTH = "unknown"
@@ -21,12 +25,10 @@ def publish_months(clean: DataFrame, table: str, month: str | None = None) -> No
     """
     label = F.coalesce(F.substring(utc_date("ts_utc_corrected").cast("string"), 1, 7), F.lit(UNKNOWN_MONTH))
     if month is None:
-        clean.select(*CLEAN_COLUMNS, label.alias("billing_month")).write.parquet(
-            table, mode="overwrite", partitionBy="billing_month"
-        )
-    elif month == UNKNOWN_MONTH or (len(month) == 7 and month[4] == "-" and month.replace("-", "", 1).isdecimal()):
-        rows = clean.where(label == month).select(*CLEAN_COLUMNS)
-        rows.write.parquet(f"{table}/billing_month={month}", mode="overwrite")
+        labelled = clean.select(*CLEAN_COLUMNS, label.alias("billing_month"))
+        replacing(labelled, table).format("parquet").partitionBy("billing_month").save()
+    elif re.fullmatch(rf"\d{{4}}-\d\d|{UNKNOWN_MONTH}", month):
+        save_parquet(clean.where(label == month).select(*CLEAN_COLUMNS), f"{table}/billing_month={month}")
     else:
         raise ValueError(f"A month is written YYYY-MM or {UNKNOWN_MONTH!r}, not {month!r}")
 
@@ -51,15 +53,11 @@ def quarantine_bad_rows(records: DataFrame, cleaner: Cleaner, output: str) -> Da
     A quarantined record keeps its raw cells, so that it can be repaired and loaded again, but its
     ticket text is masked. The cells are fetched afterwards rather than carried through the cleaning.
     """
-    spark = records.sparkSession
-    with temporary_folder(spark, "judged") as folder:
+    with temporary_folder(records.sparkSession, "judged") as folder:
         judged = materialize(with_failed_checks(cleaner.clean(records)), folder)
-        judged.where("n_reasons = 0").select(ROW_ORDER, *CLEAN_COLUMNS).write.parquet(f"{output}/passed", "overwrite")
+        save_parquet(judged.where("n_reasons = 0").select(ROW_ORDER, *CLEAN_COLUMNS), f"{output}/passed")
 
-        failed = judged.where("n_reasons > 0").select(
-            ROW_ORDER, "reasons", "n_reasons", F.col("ticket_text_masked").alias("ticket_text")
-        )
-        quarantine = records.drop("ticket_text").join(materialize(failed, folder), ROW_ORDER)
-        quarantine = quarantine.select(ROW_ORDER, "reasons", "n_reasons", *TEXT_COLUMNS)
-        quarantine.write.parquet(f"{output}/quarantine", "overwrite")
-    return spark.read.schema(quarantine.schema).parquet(f"{output}/quarantine")
+        verdict = (ROW_ORDER, "reasons", "n_reasons")
+        failed = judged.where("n_reasons > 0").select(*verdict, F.col("ticket_text_masked").alias("ticket_text"))
+        quarantine = records.drop("ticket_text").join(broadcast_if_small(failed), ROW_ORDER)
+        return save_parquet(quarantine.select(*verdict, *TEXT_COLUMNS), f"{output}/quarantine")

@@ -8,6 +8,7 @@ not moved by the records whose unit or decimal mark was misread.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterwash.functions.moments import binned_percentile
 from meterwash.functions.vocabulary import CONVERTED_CURRENCIES, HOME_CURRENCY, PAID
 from meterwash.models.holdout import HOLDOUT, TRAINING, training_or_holdout
 from meterwash.operators.joins import join_per_key
@@ -33,7 +34,7 @@ def impute_missing_cost(clean: DataFrame, min_records: int = 3) -> DataFrame:
         .agg(
             (len(FEATURES) - F.bit_count(F.grouping_id())).alias("depth"),
             F.count("*").alias("n_records"),
-            F.percentile_approx(cost.cast("double") / usage, 0.5, 1000).alias("rate"),
+            F.exp(binned_percentile(F.log(cost.cast("double") / usage), 0.5)).alias("rate"),
         )
         .where((F.col("n_records") >= min_records) | (F.col("depth") == 0))
     )

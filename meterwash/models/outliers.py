@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwash.functions.moments import binned_percentile
 from meterwash.functions.text import first_case
 from meterwash.functions.timestamps import DAY_SECONDS
 from meterwash.functions.vocabulary import CONVERTED_CURRENCIES
@@ -74,7 +75,7 @@ def _traits() -> dict[str, Column]:
 def _with_surprise(
     scored: DataFrame, records: DataFrame, name: str, peers: Sequence[str], least_spread: float
 ) -> DataFrame:
-    quartiles = F.when(F.count(name) >= MIN_PEERS, F.percentile_approx(name, [0.25, 0.5, 0.75], 1000))
+    quartiles = F.when(F.count(name) >= MIN_PEERS, binned_percentile(F.col(name), [0.25, 0.5, 0.75], step=0.01))
     model = materialize(records.groupBy(*peers).agg(F.count("*").alias("n_rows"), quartiles.alias("quartiles")))
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
     distance = (F.col(name) - median) / F.greatest((upper - lower) / QUARTILE_SPAN, F.lit(least_spread))

@@ -40,6 +40,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in the stored table ``wanted``, however often. Null equals null."""
+    wanted = wanted.select(*keys)
+    return join_null_safe(rows, F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct(), keys, "semi")
+
+
 def join_per_key(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left", row_counts: DataFrame | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Quality checks on the clean table, and audits of what the cleaning did."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterwash.functions.vocabulary import STANDARD_FORMS
 from meterwash.operators import lookups, quality
 from meterwash.plans.tables import Tables
-from meterwash.reports import audits
+from meterwash.reports import audits, repairs
 from meterwash.schema import CLEAN_COLUMNS, TEXT_COLUMNS
 from meterwash.sources.scratch import materialize
 
@@ -99,3 +100,31 @@ def org_master_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unallocated cost by its department or project key, and why that key allocates nothing."""
     columns = ("department_key", "department_clean", "project_key", "project_clean", "cost_inr")
     return audits.org_master_gaps(Tables(spark, data_dir).kept(*columns))
+
+
+def value_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layouts in which times and numbers are written, and how many cells of each cannot be read."""
+    return audits.value_shapes(Tables(spark, data_dir).records(*audits.PARSED, *audits.PARSED.values()))
+
+
+def site_table_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clean records, and how many rupees, would move if the site's own tables were applied."""
+    tables = Tables(spark, data_dir)
+    with_site = replace(tables.cleaner, site=tables.site)
+    return audits.rule_change_impact(tables.export, tables.cleaner, with_site, list(tables.site.entries()))
+
+
+def implausible_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records whose time does not fit their arrival, with the likely time where day and month were swapped."""
+    return repairs.implausible_times(Tables(spark, data_dir).export)
+
+
+def misread_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records whose cost notation the rule misreads, such as ``1,200`` or ``(50.00)``, with the likely amount."""
+    return repairs.misread_costs(Tables(spark, data_dir).export)
+
+
+def backfill_resource_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tag or allocation that a clean record lacks, the one that its resource usually has."""
+    clean = Tables(spark, data_dir).kept("resource_id_clean", "resource_id_valid", *repairs.RESOURCE_LABELS)
+    return repairs.backfill_labels(clean)

@@ -51,12 +51,12 @@ def group_usage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's usage beside the baseline of its account and product."""
-    return anomalies.attach_baseline(Tables(spark, data_dir).records(*_USAGE))
+    return anomalies.attach_baseline(materialize(Tables(spark, data_dir).records(*_USAGE)))
 
 
 def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's usage score, with a flag on those more than three deviations from their baseline."""
-    return anomalies.flag_anomalies(Tables(spark, data_dir).records(*_USAGE)).drop(*USAGE_GROUP)
+    return anomalies.flag_anomalies(materialize(Tables(spark, data_dir).records(*_USAGE))).drop(*USAGE_GROUP)
 
 
 def rolling_usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """What the cleaning changed, dropped or could not read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwash.functions import vocabulary as words
 from meterwash.functions.amounts import money_total
 from meterwash.functions.labels import upper_key
-from meterwash.functions.text import all_present, first_case, holds
+from meterwash.functions.text import all_present, first_case, holds, present
 from meterwash.operators import profile
 from meterwash.operators.anomalies import flag_against, usage_moments
 from meterwash.operators.cleaner import Cleaner
 from meterwash.operators.duplicates import AMOUNTS, repeated_keys
 from meterwash.operators.joins import join_per_key
 from meterwash.operators.reshape import stack
+from meterwash.operators.standardize import raw_inputs
 from meterwash.schema import DUPLICATE_KEY, MONEY_TOTAL, ROW_ORDER, TEXT_COLUMNS
 from meterwash.sources.scratch import materialize
 
@@ -35,6 +38,15 @@ REWRITTEN = {
     "project": "project_clean",
 }
 
+# The raw text columns that cleaning turns into times and numbers, each with its typed column.
+PARSED = {
+    "ts": "ts_utc",
+    "usage": "usage_seconds",
+    "cost": "cost_clean",
+    "fx_rate": "fx_rate_clean",
+    "log_skew_seconds": "log_skew_seconds_clean",
+}
+
 # Upper-case spellings that say "no value" and so call for no new rule.
 _NO_VALUE = ("N/A", "NA")
 
@@ -106,6 +118,48 @@ def unmapped_values(records: DataFrame, cleaner: Cleaner) -> DataFrame:
     )
 
 
+def value_shapes(records: DataFrame) -> DataFrame:
+    """The layouts in which times and numbers are written, and how many cells of each cannot be read.
+
+    In a ``shape``, ``9`` stands for a run of digits and ``a`` for a run of letters. A new layout
+    from one provider thus shows as a single row. Needs both sides of :data:`PARSED`.
+    """
+    cells = {raw: {"cell": F.col(raw), "unreadable": F.isnull(parsed)} for raw, parsed in PARSED.items()}
+    shape = F.regexp_replace(F.regexp_replace(present(F.col("cell"), label=""), "[0-9]+", "9"), r"\p{L}+", "a")
+    return (
+        stack(records, "column_name", cells, keep=[ROW_ORDER])
+        .where(F.isnotnull("cell"))
+        .groupBy("column_name", shape.alias("shape"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("unreadable").alias("n_unreadable"),
+            F.min(ROW_ORDER).alias("first_row_order"),
+        )
+    )
+
+
+def rule_change_impact(records: DataFrame, current: Cleaner, proposed: Cleaner, columns: Sequence[str]) -> DataFrame:
+    """What adopting other rules or tables would do: per column and change of value, the records and rupees affected.
+
+    The records and their costs are those of the ``current`` clean table.
+    """
+    cells = raw_inputs(columns, proposed.rules)
+    kept = current.kept(records, list(dict.fromkeys([*cells, *columns, "cost_inr"])))
+    before = kept.select(ROW_ORDER, *cells, F.struct(*columns).alias("before"), F.col("cost_inr").alias("current_inr"))
+    both = proposed.standardize(before, ["before", "current_inr", *columns])
+
+    changes = {
+        name: {"value_before": F.col(f"before.{name}").cast("string"), "value_after": F.col(name).cast("string")}
+        for name in columns
+    }
+    return (
+        stack(both, "column_name", changes, keep=["current_inr"])
+        .where("NOT value_before <=> value_after")
+        .groupBy("column_name", "value_before", "value_after")
+        .agg(F.count("*").alias("n_rows"), money_total("current_inr").alias("inr_total"))
+    )
+
+
 def duplicate_conflicts(records: DataFrame, cleaner: Cleaner) -> DataFrame:
     """For each key with copies, what removing them throws away, and of which ``kind`` the copies are.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterwash.operators.duplicates import first_per_key
-from meterwash.operators.joins import broadcast_if_small, join_null_safe
+from meterwash.operators.joins import having_keys
 from meterwash.sources.scratch import hadoop_path
 
 _BATCH_COLUMN = "_batch"
@@ -57,7 +57,7 @@ class BatchedTable:
             return None
         rows = self._load(folders)
         if keys is not None:
-            rows = join_null_safe(rows, broadcast_if_small(keys.select(*self.key)), self.key, "semi")
+            rows = having_keys(rows, keys, self.key)
         if self.key and len(folders) > 1:
             rows = first_per_key(rows, self.key, F.desc(_BATCH_COLUMN))
         return rows.drop(_BATCH_COLUMN)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterwash.functions.timestamps import utc_text
 from meterwash.schema import CLEAN_COLUMNS, CLEAN_TYPES, ddl
+from meterwash.sources.outputs import replacing
 
 _DIALECT = {
     "header": True,
@@ -17,7 +18,7 @@ _DIALECT = {
 def write_clean_csv(clean: DataFrame, folder: str) -> None:
     """Save the 30 clean columns in place of any earlier output. Every file has a header, and null is an empty cell."""
     written = clean.select(*CLEAN_COLUMNS).withColumn("ts_utc_corrected", utc_text("ts_utc_corrected"))
-    written.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    replacing(written, folder).format("csv").options(**_DIALECT).save()
 
 
 def read_clean_csv(spark: SparkSession, folder: str, time_as_text: bool = False) -> DataFrame:

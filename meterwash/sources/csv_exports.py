@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterwash.functions.text import holds
 from meterwash.operators.joins import broadcast_if_small
 from meterwash.schema import ROW_ORDER, TEXT_COLUMNS, ddl
+from meterwash.session import defaults_for
 from meterwash.sources.exports import loaded_cell
 from meterwash.sources.scratch import materialize
 
@@ -59,7 +60,9 @@ class CsvLoad:
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
     """Write each ``body`` of a table of files as a file of its own, under ``folder/file_id=<id>/``."""
-    archive.select("file_id", "body").repartition("file_id").write.partitionBy("file_id").text(folder)
+    spark = archive.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    archive.select("file_id", "body").repartition(tasks, "file_id").write.partitionBy("file_id").text(folder)
 
 
 def read_csv_exports(spark: SparkSession, folder: str) -> CsvLoad:
@@ -70,7 +73,10 @@ def read_csv_exports(spark: SparkSession, folder: str) -> CsvLoad:
     through one task; everything after parsing is spread evenly.
     """
     reader = spark.read.schema(_SCHEMA).options(**_DIALECT, recursiveFileLookup=True)
-    scan = reader.csv(folder, multiLine=True, lineSep="\n", maxColumns=_MAX_CELLS)
+    # Left to itself, Spark starts a task for every folder that it lists.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with defaults_for(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        scan = reader.csv(folder, multiLine=True, lineSep="\n", maxColumns=_MAX_CELLS)
     path = F.regexp_replace("_metadata.file_path", _URI_SCHEME, "/")
     lines = scan.select(path.alias("file_path"), F.monotonically_increasing_id().alias("position"), "*")
     lines = _without_carriage_returns(lines).withColumn("record_text", _if_overlong(F.col("record_text")))

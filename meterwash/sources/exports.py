@@ -14,11 +14,16 @@ class MissingColumnsError(ValueError):
     """An export lacks columns that the cleaning rules read."""
 
 
+@cache
+def _null_markers() -> list[Column]:
+    return [F.lit(marker) for marker in NULL_MARKERS]
+
+
 @cache
 def loaded_cell(name: str) -> Column:
     """A column as text under its lower-case name, with null markers as null and all else untouched."""
     cell = F.col(name).cast("string")
-    return F.when(~cell.isin(*NULL_MARKERS), cell).alias(name.lower())
+    return F.when(~cell.isin(_null_markers()), cell).alias(name.lower())
 
 
 def as_text(export: DataFrame, cells: Sequence[str] = TEXT_COLUMNS) -> DataFrame:

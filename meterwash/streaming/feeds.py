@@ -1,5 +1,7 @@
 """Where streams come from: a watched folder, or a stored table played back in order."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from meterwash.sources.exports import as_text
 from meterwash.sources.scratch import temporary_folder
 from meterwash.streaming.base import StreamJob
 
+_ROWS_WORTH_A_FILE = 10_000
+
 
 def watch_records(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The records of the Parquet export files that appear in a folder, loaded as text."""
@@ -36,15 +40,16 @@ def replay(table: DataFrame, job: StreamJob, order: str = ROW_ORDER, batches: in
     catches up. So no batch can see a later row before an earlier one, whatever the file system.
     """
     spark = table.sparkSession
-    shares = [number / batches for number in range(1, batches)]
-    cuts = (table.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None) or []
-    bounds = [None, *sorted(set(cuts)), None]
+    shares = [number / batches for number in range(1, batches + 1)]
+    n_rows, quantiles = table.agg(F.count("*"), F.percentile_approx(order, shares, 100)).first()
+    bounds = [None, *sorted(set(quantiles[:-1] if n_rows else [])), None]
+    rows_per_file = max(n_rows // (batches * spark.sparkContext.defaultParallelism), _ROWS_WORTH_A_FILE)
 
     with temporary_folder(spark, "inbox") as inbox:
         arrivals = spark.readStream.schema(table.schema).parquet(inbox)
-        for after, up_to in zip(bounds, bounds[1:]):
+        for after, up_to in pairwise(bounds):
             part = table if after is None else table.where(F.col(order) > after)
             part = part if up_to is None else part.where(F.col(order) <= up_to)
-            part.write.parquet(inbox, mode="append")
+            part.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
             job.catch_up(arrivals)
     return job.result()

@@ -7,6 +7,7 @@ import pytest
 
 from meterwash.sources import scratch
 from meterwash.sources.batched import BatchedTable
+from meterwash.sources.outputs import save_parquet
 from tests.support import rows
 
 
@@ -31,6 +32,16 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark):
     assert lasting.count() == 2
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    for size in (3, 2):
+        assert save_parquet(spark.range(size), str(tmp_path)).count() == size
+    (tmp_path / "notes.txt").write_text("someone else's file")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            save_parquet(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").is_file()
+
+
 def test_later_rows_replace_earlier_ones_also_across_snapshots(spark, tmp_path):
     table = BatchedTable(spark, str(tmp_path), key=["key"], snapshot_every=2)
     assert table.read() is None
