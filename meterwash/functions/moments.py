@@ -13,10 +13,11 @@ from meterwash.functions.vocabulary import ANOMALY_DEVIATIONS
 
 
 def moments(value: str, over: WindowSpec | None = None) -> Column:
-    """Aggregate: the summary of a column's non-null values, per group or over a window frame."""
-    parts = [aggregate(value) for aggregate in (F.count, F.avg, F.var_pop, F.min, F.max)]
-    n, average, variance, low, high = parts if over is None else (part.over(over) for part in parts)
-    return summary(n, average, variance * n, low, high)
+    """Aggregate: the summary of an integer column's non-null values, per group or over a window frame."""
+    exact_sum = F.sum(F.col(value).cast("decimal(38,0)"))
+    parts = [F.count(value), exact_sum, F.var_pop(value), F.min(value), F.max(value)]
+    n, total, variance, low, high = parts if over is None else (part.over(over) for part in parts)
+    return summary(n, F.try_divide(total.cast("double"), n), variance * n, low, high)
 
 
 def summary(n: Column, mean: Column, m2: Column, low: Column, high: Column) -> Column:

@@ -51,7 +51,7 @@ _FIXED_WIDTH = rf"\A\d{{4}}(?:-\d\d-|/\d\d/)\d\d[ T]{_HOUR}:[0-5]\d:[0-5]\d(?:Z|
 _FIXED_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2), (20, 6))
 
 
-def layout_references(layouts: tuple[tuple[str, str], ...], parts: str) -> str:
+def replacement_for(layouts: tuple[tuple[str, str], ...], parts: str) -> str:
     """A replacement text that lists ``parts``, comma-separated, whichever of ``layouts`` matched.
 
     Groups of the layouts that did not match are empty, so each part is simply the concatenation
@@ -68,8 +68,8 @@ def time_fields(text: Column) -> Column:
     fixed-width ISO times, which are cut by position at a third of the cost.
     """
     dates = "|".join(pattern for pattern, _ in DATE_LAYOUTS)
-    references = layout_references((*DATE_LAYOUTS, (_CLOCK, "HMSz")), "ymdHMSz")
-    listed = F.regexp_replace(F.upper(text), rf"(?s)\A(?:(?:{dates})(?:{_CLOCK})?\z|.*)", references)
+    in_order = replacement_for((*DATE_LAYOUTS, (_CLOCK, "HMSz")), "ymdHMSz")
+    listed = F.regexp_replace(F.upper(text), rf"(?s)\A(?:(?:{dates})(?:{_CLOCK})?\z|.*)", in_order)
     by_position = F.array(*(F.substring(text, start, length) for start, length in _FIXED_FIELDS))
     return F.when(text.rlike(_FIXED_WIDTH), by_position).otherwise(F.split(listed, ","))
 

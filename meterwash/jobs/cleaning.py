@@ -32,7 +32,11 @@ class CleaningReport:
 
 
 def clean_export(
-    spark: SparkSession, source: str, output: str, cleaner: Cleaner, source_format: Literal["parquet", "csv"] = "parquet"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    cleaner: Cleaner,
+    source_format: Literal["parquet", "csv"] = "parquet",
 ) -> tuple[DataFrame, CleaningReport]:
     """Clean the export at ``source``, check the result, and save it even if checks fail.
 

@@ -19,7 +19,7 @@ from meterwash.operators.duplicates import first_per_key
 from meterwash.operators.joins import having_keys, join_null_safe, join_per_key
 from meterwash.schema import CLEAN_COLUMNS, DUPLICATE_KEY, MONEY_TOTAL, ROW_LOCAL_COLUMNS, ROW_ORDER, USAGE_GROUP
 from meterwash.sources.batched import BatchedTable
-from meterwash.sources.scratch import materialize, temporary_folder
+from meterwash.sources.scratch import materialize, new_folder, work_scope
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,8 @@ class DeliveredTable(ABC):
 
         number_column = F.col("delivery_no")
         standardized = self.cleaner.standardize(records.where(number_column > last), [*self.columns, "delivery_no"])
-        with temporary_folder(self.spark, "deliveries") as folder:
+        with work_scope(self.spark):
+            folder = new_folder(self.spark, "deliveries")
             first_per_key(standardized, RECORD_ID).write.parquet(folder, mode="append", partitionBy="delivery_no")
             cleaned = self.spark.read.schema(standardized.schema).parquet(folder)
             for number in pending:
@@ -139,7 +140,8 @@ class CleanTable(DeliveredTable):
 
         before, after = F.col("earlier"), F.col("moments")
         affected = groups.where(all_present(*USAGE_GROUP) & (has_anomaly(before) | has_anomaly(after)))
-        rescored = join_per_key(stored.select(*RECORD_ID, *USAGE_GROUP, "usage_seconds"), affected, USAGE_GROUP, "inner")
+        usage = stored.select(*RECORD_ID, *USAGE_GROUP, "usage_seconds")
+        rescored = join_per_key(usage, affected, USAGE_GROUP, "inner")
         return rescored.where(flag(before) != flag(after)).select(*RECORD_ID, flag(after).alias("anomaly_flag"))
 
 
@@ -168,8 +170,8 @@ class CurrentCharges(DeliveredTable):
 
     def load_export(self, records: DataFrame) -> None:
         if not self.deliveries():
-            with temporary_folder(self.spark, "export") as folder:
-                self._apply(EXPORT_DELIVERY, materialize(self._as_first_delivery(records), folder))
+            with work_scope(self.spark):
+                self._apply(EXPORT_DELIVERY, materialize(self._as_first_delivery(records)))
 
     def _apply(self, number: int, delivery: DataFrame) -> None:
         has_key = all_present(*DUPLICATE_KEY)

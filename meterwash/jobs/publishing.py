@@ -12,7 +12,7 @@ from meterwash.operators.joins import broadcast_if_small
 from meterwash.operators.quality import with_failed_checks
 from meterwash.schema import CLEAN_COLUMNS, CLEAN_TYPES, ROW_ORDER, TEXT_COLUMNS, ddl
 from meterwash.sources.outputs import replacing, save_parquet
-from meterwash.sources.scratch import materialize, temporary_folder
+from meterwash.sources.scratch import materialize, work_scope
 
 UNKNOWN_MONTH = "unknown"
 
@@ -53,8 +53,8 @@ def quarantine_bad_rows(records: DataFrame, cleaner: Cleaner, output: str) -> Da
     A quarantined record keeps its raw cells, so that it can be repaired and loaded again, but its
     ticket text is masked. The cells are fetched afterwards rather than carried through the cleaning.
     """
-    with temporary_folder(records.sparkSession, "judged") as folder:
-        judged = materialize(with_failed_checks(cleaner.clean(records)), folder)
+    with work_scope(records.sparkSession):
+        judged = materialize(with_failed_checks(cleaner.clean(records)))
         save_parquet(judged.where("n_reasons = 0").select(ROW_ORDER, *CLEAN_COLUMNS), f"{output}/passed")
 
         verdict = (ROW_ORDER, "reasons", "n_reasons")

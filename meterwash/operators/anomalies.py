@@ -94,6 +94,7 @@ def rolling_anomalies(
         blocks.withColumns(parts)
         .where(F.isnotnull("usage_seconds"))
         .withColumn("history", merged(F.col("older"), F.col("newer")))
-        .select(ROW_ORDER, *USAGE_GROUP, "usage_seconds", history["n"].alias("n_history"), score.alias("rolling_zscore"))
+        .withColumns({"n_history": history["n"], "rolling_zscore": score})
+        .select(ROW_ORDER, *USAGE_GROUP, "usage_seconds", "n_history", "rolling_zscore")
         .withColumn("rolling_flag", is_anomalous(F.col("rolling_zscore"), deviations))
     )

@@ -83,7 +83,7 @@ class Cleaner:
 
 
 def _spread_if_small(records: DataFrame) -> DataFrame:
-    """Cleaning many cells costs far more than reading them, so an export too small to split is shared among the cores."""
+    """Cleaning costs far more than reading, so an export too small to split is shared out among the cores."""
     cores, size = records.sparkSession.sparkContext.defaultParallelism, stored_bytes(records)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return records.repartition(tasks, ROW_ORDER) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else records

@@ -76,7 +76,7 @@ def parse_freeform(records: DataFrame, zone_minutes: Mapping[int, tuple[str, ...
 
     The reading is ``standard``, ``freeform``, ``unreadable`` or ``missing``. Open parts are filled
     from ``received_at``, never from today's date, so a rerun gives the same result: a two-digit
-    year takes the nearest century, and a date without a year the last time it came round.
+    year takes the nearest century, and a date without a year its latest occurrence.
     """
     zone = rf"(?<![A-Z])(?:{'|'.join(name for names in zone_minutes.values() for name in names)})\b"
     rules = {
@@ -115,7 +115,8 @@ def _date_fields(wording: Column, zone: str) -> Column:
     rest = F.regexp_replace(F.regexp_replace(wording, rf"\A(.*?){_CLOCK}", "$1"), zone, "")
     date = F.btrim(F.regexp_replace(rest, " +", " "), F.lit(" .:-"))
     layouts = "|".join(pattern for pattern, _ in _DATE_LAYOUTS)
-    return F.split(F.regexp_replace(date, rf"\A(?:(?:{layouts})\z|.*)", times.layout_references(_DATE_LAYOUTS, "ymd")), ",")
+    year_month_day = times.replacement_for(_DATE_LAYOUTS, "ymd")
+    return F.split(F.regexp_replace(date, rf"\A(?:(?:{layouts})\z|.*)", year_month_day), ",")
 
 
 def _zone_seconds(wording: Column, clock: Column, zone: str, zone_minutes: Mapping[int, tuple[str, ...]]) -> Column:
@@ -147,6 +148,7 @@ def _epoch_seconds(wording: Column, day: Column, clock: Column, zone_seconds: Co
 
 
 def _assumed_parts(date: Column, parsed: Column) -> Column:
-    open_parts = {"century": F.length(date[0]) == 2, "year": date[0] == "", "month": date[1] == "", "day": date[2] == ""}
+    year, month, day = (date[index] for index in range(3))
+    open_parts = {"century": F.length(year) == 2, "year": year == "", "month": month == "", "day": day == ""}
     names = F.concat_ws(",", *(F.when(is_open, name) for name, is_open in open_parts.items()))
     return F.when(parsed.isNotNull() & (F.array_join(date, "") != "") & (names != ""), names)

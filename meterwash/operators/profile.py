@@ -65,9 +65,10 @@ def infer_types(table: DataFrame, by: str, columns: Sequence[str] = TEXT_COLUMNS
     def reads_as(pattern: str) -> Column:
         return cell.rlike(rf"(?i)\A[ \t]*+(?:{pattern})[ \t]*+\z")
 
+    fits_64_bits = F.when(reads_as("[+-]?[0-9]++"), cell.try_cast("bigint"))
     types = {
         "empty": F.count(cell) == 0,
-        "bigint": F.bool_and(F.when(reads_as("[+-]?[0-9]++"), F.isnotnull(cell.try_cast("bigint"))).otherwise(F.isnull(cell))),
+        "bigint": F.count(fits_64_bits) == F.count(cell),
         "double": F.bool_and(reads_as(f"{NUMBER}|[+-]?inf(?:inity)?")),
         "boolean": F.bool_and(reads_as("true|false")),
     }

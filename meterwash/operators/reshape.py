@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(table: DataFrame, label: str, rows: Mapping[str, Mapping[str, Column]], keep: Sequence[str] = ()) -> DataFrame:
+def stack(
+    table: DataFrame, label: str, rows: Mapping[str, Mapping[str, Column]], keep: Sequence[str] = ()
+) -> DataFrame:
     """For each row of ``table``, one row per entry of ``rows``: its name under ``label``, then its columns.
 
     Reports use it to compute all their figures in one pass and still return one row per figure.

@@ -7,7 +7,12 @@ _SHARED = "cleaning_steps"
 
 def statement(name: str) -> str:
     """A complete statement for the named query, over views that are named after the tables."""
-    return f"{_text(_SHARED)}\nSELECT * FROM (\n{_text(name)})"
+    return over_cleaning_steps(_text(name))
+
+
+def over_cleaning_steps(query: str) -> str:
+    """A complete statement for a query that selects from the shared steps, such as ``records`` or ``clean``."""
+    return f"{_text(_SHARED)}\nSELECT * FROM (\n{query})"
 
 
 def statement_names() -> list[str]:

@@ -65,7 +65,8 @@ parsed AS (
         ('0' || stamp.hour)::INT AS hh,
         ('0' || stamp.minute)::INT AS mm,
         ('0' || stamp.second)::INT AS ss,
-        (stamp.sign || '1')::INT * (('0' || stamp.zone_hour)::INT * 60 + ('0' || stamp.zone_minute)::INT) AS zone_minutes,
+        (stamp.sign || '1')::INT * (('0' || stamp.zone_hour)::INT * 60 + ('0' || stamp.zone_minute)::INT)
+            AS zone_minutes,
         CASE WHEN regexp_full_match(usage_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             THEN try_cast(usage_text AS DECIMAL(31, 12)) END AS usage_number,
         CASE WHEN lower(t_unit) IN ('min', 'minute', 'minutes') THEN 60
@@ -106,7 +107,8 @@ standardized AS (
             AS resource_id_valid,
         if(resource_id_valid, '', 'INVALID-') || resource_key AS resource_id_clean,
         CASE WHEN hh < if(stamp.separator = 'T', 24, 48) AND mm < 60 AND ss < 60 AND (stamp.half = '' OR hh % 24 <= 12)
-            THEN midnight + to_hours(CASE stamp.half WHEN 'AM' THEN hh % 12 WHEN 'PM' THEN hh % 12 + 12 ELSE hh % 24 END)
+            THEN midnight
+                + to_hours(CASE stamp.half WHEN 'AM' THEN hh % 12 WHEN 'PM' THEN hh % 12 + 12 ELSE hh % 24 END)
                 + to_minutes(mm - zone_minutes) + to_seconds(ss) END AS ts_utc,
         CASE WHEN isfinite(skew_number) THEN skew_number END AS log_skew_seconds_clean,
         try_cast(trunc(usage_number * unit_seconds::DECIMAL(7, 0)) AS BIGINT) AS usage_seconds,

@@ -13,14 +13,12 @@ from meterwash.operators.profile import infer_types
 from meterwash.plans.tables import Tables
 from meterwash.sources.clean_csv import read_clean_csv, write_clean_csv
 from meterwash.sources.csv_exports import parse_bodies, unpack_files
-from meterwash.sources.scratch import materialize, new_folder, temporary_folder
+from meterwash.sources.scratch import materialize, new_folder, work_scope
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of the archived CSV exports, read from a folder as text. What does not fit is set aside."""
-    with temporary_folder(spark, "drop") as folder:
-        unpack_files(Tables(spark, data_dir).files, f"{folder}/exports")
-        return load_csv_exports(spark, f"{folder}/exports", output or new_folder(spark, "ingest")).records
+    return load_csv_exports(spark, _unpacked(Tables(spark, data_dir)), output or new_folder(spark, "ingest")).records
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +29,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotate_billing_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of the archived CSV exports, profiled and lightly cleaned, with copies and spikes marked."""
     tables = Tables(spark, data_dir)
-    with temporary_folder(spark, "drop") as folder:
-        unpack_files(tables.files, f"{folder}/exports")
-        return annotate_exports(spark, f"{folder}/exports", output or new_folder(spark, "annotated"), tables.cleaner)
+    return annotate_exports(spark, _unpacked(tables), output or new_folder(spark, "annotated"), tables.cleaner)
 
 
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,8 +44,8 @@ def publish_monthly_table(
 ) -> DataFrame:
     """Store the clean table by month, publish one ``month`` again, and return the totals of what is stored."""
     tables, table = Tables(spark, data_dir), f"{output or new_folder(spark, 'monthly')}/months"
-    with temporary_folder(spark, "clean") as folder:
-        clean = materialize(tables.cleaner.clean(tables.export), folder)
+    with work_scope(spark):
+        clean = materialize(tables.cleaner.clean(tables.export))
         publishing.publish_months(clean, table)
         publishing.publish_months(clean, table, month)
     return publishing.month_totals(publishing.read_months(spark, table))
@@ -79,3 +75,10 @@ def upsert_restated_records(spark: SparkSession, data_dir: str, output: str | No
     table.load_export(tables.export)
     table.load_deliveries(tables.late_deliveries)
     return table.read()
+
+
+def _unpacked(tables: Tables) -> str:
+    """A folder with the archived CSV exports as files."""
+    folder = f"{new_folder(tables.spark, 'drop')}/exports"
+    unpack_files(tables.files, folder)
+    return folder

@@ -9,33 +9,33 @@ from meterwash.operators.anomalies import baseline, usage_moments
 from meterwash.plans.tables import Tables
 from meterwash.sources.scratch import materialize, new_folder
 from meterwash.streaming import records
-from meterwash.streaming.feeds import replay
+from meterwash.streaming.feeds import replay_export, replay_in_order
 from meterwash.streaming.files import FileIngestStream
 
 
 def stream_clean_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, cleaned on arrival by the rules that need no other record."""
-    return _replay_export(spark, data_dir, records.CleanStream)
+    return _run_on_export(spark, data_dir, records.CleanStream)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first record of each account, time and product, however late its copies come."""
-    return _replay_export(spark, data_dir, records.DeduplicateStream)
+    return _run_on_export(spark, data_dir, records.DeduplicateStream, in_order=True)
 
 
 def stream_usage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage baseline of each account and product, kept current batch by batch."""
-    return _replay_export(spark, data_dir, records.UsageStatsStream)
+    return _run_on_export(spark, data_dir, records.UsageStatsStream)
 
 
 def stream_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's daily usage and cost, without copies and with late records booked to their own day."""
-    return _replay_export(spark, data_dir, records.DailySpendStream)
+    return _run_on_export(spark, data_dir, records.DailySpendStream, in_order=True)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's quality per day of arrival."""
-    return _replay_export(spark, data_dir, records.QualityMonitorStream)
+    return _run_on_export(spark, data_dir, records.QualityMonitorStream)
 
 
 def stream_score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +43,20 @@ def stream_score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     usage_baseline = materialize(baseline(usage_moments(tables.cleaner.usage(tables.export))))
     job = records.AnomalyScoreStream(spark, new_folder(spark, "stream"), tables.cleaner, usage_baseline)
-    return replay(tables.late_deliveries.select(*job.raw_columns()), job)
+    return replay_export(tables.path("late_billing"), job)
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of the archived CSV exports: which were loaded, sent again or rejected."""
     job = FileIngestStream(spark, new_folder(spark, "stream"))
-    return replay(Tables(spark, data_dir).files, job, order="file_id")
+    return replay_in_order(Tables(spark, data_dir).files, job, order="file_id")
 
 
-def _replay_export(spark: SparkSession, data_dir: str, job_type: type[records.RecordJob]) -> DataFrame:
+def _run_on_export(
+    spark: SparkSession, data_dir: str, job_type: type[records.RecordJob], in_order: bool = False
+) -> DataFrame:
     tables = Tables(spark, data_dir)
     job = job_type(spark, new_folder(spark, "stream"), tables.cleaner)
-    return replay(tables.export.select(*job.raw_columns()), job)
+    if in_order:
+        return replay_in_order(tables.export.select(*job.raw_columns()), job)
+    return replay_export(tables.path("raw_billing"), job)

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Noting the Python line behind every expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates more classes than the default 100, and would compile the cleaning rules again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -20,6 +22,17 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to fill the session. A cluster may not have all its executors yet, so its cores alone cannot say."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def defaults_for(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session's owner has not chosen."""

@@ -1,33 +1,25 @@
 """CSV exports read as text, in record order, with whatever does not fit set aside.
 
-Files are comma-separated with LF or CRLF line ends and may begin with a byte order mark. Quoted
-cells may hold commas, line breaks and doubled quotes. A file is rejected unless its header names
-the 28 text columns in order, and a record is rejected if it has more cells than that.
+A file is rejected unless its header names the 28 text columns in order, in any case. A record is
+rejected if it has more cells than that.
 """
 
 import re
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwash.functions.text import holds
 from meterwash.operators.joins import broadcast_if_small
-from meterwash.schema import ROW_ORDER, TEXT_COLUMNS, ddl
-from meterwash.session import defaults_for
+from meterwash.schema import ROW_ORDER, TEXT_COLUMNS
+from meterwash.session import task_count
+from meterwash.sources.csv_records import records_of_bodies, records_of_lines, records_of_scan, scan_folder
 from meterwash.sources.exports import loaded_cell
-from meterwash.sources.scratch import materialize
+from meterwash.sources.scratch import materialize, stored_bytes
 
-# The parser fills the last column with the text of a record that has too few or too many cells.
-_SCHEMA = ddl(dict.fromkeys([*TEXT_COLUMNS, "record_text"], "string"))
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "record_text"}
-_QUOTED_CELL = r'(?<![^,\n])"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED_CELL}|"|\r(?!\n))++'
 _URI_SCHEME = r"^[A-Za-z][\w+.-]*:/+"
-
-# Spark's file reader sets room aside for this many cells per record, and fails on a record with more.
-_MAX_CELLS = 1 << 18
 # Records are numbered in runs of 2^16, so that no task has to sort the whole of a large file.
 _RUN_BITS = 16
 
@@ -60,108 +52,74 @@ class CsvLoad:
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
     """Write each ``body`` of a table of files as a file of its own, under ``folder/file_id=<id>/``."""
-    spark = archive.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    archive.select("file_id", "body").repartition(tasks, "file_id").write.partitionBy("file_id").text(folder)
+    bodies = archive.select("file_id", "body").repartition(task_count(archive.sparkSession), "file_id")
+    bodies.write.partitionBy("file_id").text(folder)
 
 
-def read_csv_exports(spark: SparkSession, folder: str) -> CsvLoad:
+def read_csv_exports(spark: SparkSession, folder: str, split_above_bytes: int = 1 << 30) -> CsvLoad:
     """Read all files in and below a folder, or a single file.
 
     Files that lie in folders named ``file_id=<id>`` keep that id. Otherwise they are numbered from
-    1 in the order of their paths. Quoted line breaks make a file unsplittable, so each is streamed
-    through one task; everything after parsing is spread evenly.
+    1 in the order of their paths. Quoted line breaks keep Spark from splitting a CSV file, so files
+    over ``split_above_bytes`` take a longer way that spreads each of them over the cluster.
     """
-    reader = spark.read.schema(_SCHEMA).options(**_DIALECT, recursiveFileLookup=True)
-    # Left to itself, Spark starts a task for every folder that it lists.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with defaults_for(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        scan = reader.csv(folder, multiLine=True, lineSep="\n", maxColumns=_MAX_CELLS)
-    path = F.regexp_replace("_metadata.file_path", _URI_SCHEME, "/")
-    lines = scan.select(path.alias("file_path"), F.monotonically_increasing_id().alias("position"), "*")
-    lines = _without_carriage_returns(lines).withColumn("record_text", _if_overlong(F.col("record_text")))
-    return _sort_out(lines, _listing(spark, scan.inputFiles()), file_key="file_path")
+    scan = scan_folder(spark, folder)
+    if stored_bytes(scan) <= split_above_bytes:
+        records = records_of_scan(scan)
+    else:
+        is_large = F.col("_metadata.file_size") > split_above_bytes
+        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        of_large_files, left_out = records_of_lines(lines.where(is_large))
+        others = scan.where(~is_large | F.col("_metadata.file_path").isin(left_out))
+        records = records_of_scan(others).unionByName(of_large_files)
+    records = records.withColumn("file_path", F.regexp_replace("file_path", _URI_SCHEME, "/"))
+    return _sort_out(records, _listing(spark, scan.inputFiles()), file_key="file_path")
 
 
 def parse_bodies(files: DataFrame) -> CsvLoad:
     """Like :func:`read_csv_exports`, for files that are rows with a ``file_id`` and a ``body``."""
-    texts = F.regexp_extract_all(F.regexp_replace("body", r"\A\x{FEFF}", ""), F.lit(_RECORD), 0)
-    text = F.col("text")
-    lines = (
-        files.select("file_id", F.posexplode(texts).alias("position", "text"))
-        .repartition("file_id", _run())
-        .withColumn("overlong", _if_overlong(text))
-        .select("*", F.inline(F.array(F.from_csv(F.when(F.isnull("overlong"), text), _SCHEMA, _DIALECT))))
-        .select("file_id", "position", *TEXT_COLUMNS, F.col("overlong").alias("record_text"))
-    )
-    return _sort_out(lines, files.drop("body"), file_key="file_id")
-
-
-def _without_carriage_returns(lines: DataFrame) -> DataFrame:
-    """Records are split at LF, so a CRLF line end leaves its CR on the last cell.
-
-    Letting the parser detect the line end would run records together in a file that mixes both
-    kinds, and would rewrite the line breaks inside quoted cells.
-    """
-
-    def stripped(name: str) -> Column:
-        may_be_last = F.lit(True) if name == TEXT_COLUMNS[-1] else F.isnotnull("record_text")
-        return F.when(may_be_last, F.regexp_replace(name, r"\r\z", "")).otherwise(F.col(name))
-
-    not_blank = lines.where("NOT record_text <=> ''")
-    return not_blank.withColumns({name: stripped(name) for name in TEXT_COLUMNS})
+    return _sort_out(records_of_bodies(files), files, file_key="file_id")
 
 
 def _listing(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """Every file with its id. It comes from Spark's file index, because empty files give no rows."""
     paths = sorted(re.sub(_URI_SCHEME, "/", uri) for uri in uris)
     named = [int(found[1]) for path in paths if (found := re.search(r"/file_id=(-?\d+)/[^/]*$", path))]
     ids = named if len(set(named)) == len(paths) else range(1, len(paths) + 1)
-    return spark.createDataFrame(pa.table({"file_id": pa.array(ids, pa.int64()), "file_path": pa.array(paths, pa.utf8())}))
-
-
-def _if_overlong(record: Column) -> Column:
-    n_commas = F.regexp_count(F.regexp_replace(record, _QUOTED_CELL, ""), F.lit(","))
-    return F.when(n_commas >= len(TEXT_COLUMNS), record)
-
+    listing = pa.table({"file_id": pa.array(ids, pa.int64()), "file_path": pa.array(paths, pa.utf8())})
+    return spark.createDataFrame(listing)
 
-def _run() -> Column:
-    return F.shiftright("position", _RUN_BITS)
 
-
-def _sort_out(lines: DataFrame, files: DataFrame, file_key: str) -> CsvLoad:
-    """Judge and number parsed lines, headers included.
-
-    Their ``position`` ascends within each file, and only overlong ones have a ``record_text``.
-    """
+def _sort_out(parsed: DataFrame, files: DataFrame, file_key: str) -> CsvLoad:
+    """Judge each file by its first record, and number the records that fit."""
+    fits = F.isnull("record_text")
     names_columns = F.lower(F.concat_ws("\n", *TEXT_COLUMNS)) == "\n".join(TEXT_COLUMNS)
-    is_header = holds((F.lower(TEXT_COLUMNS[0]) == TEXT_COLUMNS[0]) & names_columns & F.isnull("record_text"))
-    lines = materialize(lines.withColumns({"run": _run(), "is_header": is_header}))
+    is_header = holds((F.lower(TEXT_COLUMNS[0]) == TEXT_COLUMNS[0]) & names_columns & fits)
+    parsed = materialize(parsed.withColumns({"run": F.shiftright("position", _RUN_BITS), "is_header": is_header}))
 
     in_file = Window.partitionBy(file_key).orderBy("run")
     runs = materialize(
-        lines.groupBy(file_key, "run")
+        parsed.groupBy(file_key, "run")
         .agg(
             F.min_by("is_header", "position").alias("starts_with_header"),
-            F.count_if(F.isnull("record_text")).alias("n_fitting"),
-            F.count("record_text").alias("n_overlong"),
+            F.count_if(fits).alias("n_fitting"),
+            F.count_if(~fits).alias("n_overlong"),
         )
         .withColumn("accepted", F.first("starts_with_header").over(in_file))
         .withColumn("n_before", F.sum("n_fitting").over(in_file) - F.col("n_fitting"))
         .where("accepted")
         .join(files.select(*{file_key, "file_id"}), file_key)
     )
-    accepted = lines.join(broadcast_if_small(runs), [file_key, "run"])
+    accepted = parsed.join(broadcast_if_small(runs), [file_key, "run"])
 
-    # The header is the line that gets the number 0.
+    # The header is the record that gets the number 0.
     record_no = F.col("n_before") + F.row_number().over(Window.partitionBy("file_id", "run").orderBy("position")) - 1
+    numbered = accepted.where(fits).withColumn("record_no", record_no).where("record_no > 0")
     totals = runs.groupBy("file_id", "accepted").agg(
         (F.sum("n_fitting") - 1).alias("n_records"), F.sum("n_overlong").alias("n_rejected")
     )
     return CsvLoad(
-        records=accepted.where(F.isnull("record_text"))
-        .withColumn("record_no", record_no)
-        .where("record_no > 0")
-        .select("file_id", "record_no", *map(loaded_cell, TEXT_COLUMNS)),
-        rejected_records=accepted.where(F.isnotnull("record_text")).select("file_id", "record_text"),
+        records=numbered.select("file_id", "record_no", *map(loaded_cell, TEXT_COLUMNS)),
+        rejected_records=accepted.where(~fits).select("file_id", "record_text"),
         files=files.join(totals, "file_id", "left").fillna({"accepted": False, "n_records": 0, "n_rejected": 0}),
     )

@@ -1,6 +1,5 @@
 """Loading a billing export with every cell as text, so that dirty values reach the rules."""
 
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,21 +25,22 @@ def loaded_cell(name: str) -> Column:
     return F.when(~cell.isin(_null_markers()), cell).alias(name.lower())
 
 
-def as_text(export: DataFrame, cells: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """The loader's columns and the named cells of an export, batch or stream.
+def as_text(export: DataFrame) -> DataFrame:
+    """The loader's columns and the 28 text columns of an export, batch or stream.
 
     Column names may be in any case. Extra columns are left out, and absent optional ones are null.
     """
     actual = {name.lower(): name for name in export.columns}
-    missing = [name for name in cells if name not in actual and name not in OPTIONAL_COLUMNS]
+    missing = [name for name in TEXT_COLUMNS if name not in actual and name not in OPTIONAL_COLUMNS]
     if missing:
         raise MissingColumnsError(
             f"The export lacks columns that the cleaning rules read: {', '.join(missing)}. "
             f"It has: {', '.join(export.columns)}."
         )
+    absent = F.lit(None).cast("string")
     return export.select(
         *(F.col(actual[name]).alias(name) for name in LOADER_TYPES if name in actual),
-        *(loaded_cell(actual[name]) if name in actual else F.lit(None).cast("string").alias(name) for name in cells),
+        *(loaded_cell(actual[name]) if name in actual else absent.alias(name) for name in TEXT_COLUMNS),
     )
 
 

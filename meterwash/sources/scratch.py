@@ -4,35 +4,40 @@ A written table cuts the lineage, outlives any executor, and tells Spark its tru
 folder here gets a new random name, and only such folders are ever removed.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from meterwash.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write")
     return tempfile.gettempdir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder in the shared folder. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/meterwash-{label}-{uuid.uuid4().hex}"
+    """Make an empty folder in the shared folder. It is removed when the application or the :func:`work_scope` ends."""
+    scope = _scope_folder.get()
+    folder = f"{scope or shared_folder(spark).rstrip('/')}/meterwash-{label}-{uuid.uuid4().hex}"
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if scope is None:
+        file_system.deleteOnExit(path)
     return folder
 
 
@@ -48,6 +53,17 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, every intermediate table made within it. For work that saves all its results."""
+    with temporary_folder(spark, "work") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` now, into a new table inside ``folder`` or a :func:`new_folder`, and return that table."""
     spark = rows.sparkSession

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterwash.schema import ROW_ORDER
-from meterwash.session import defaults_for
+from meterwash.session import defaults_for, task_count
 
 # State grows with the keys ever seen, so it is kept on disk and not on the executors' heaps.
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,7 +38,7 @@ class StreamJob(ABC):
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.output}/progress").trigger(**trigger)
         settings = {
             "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": str(task_count(self.spark)),
         }
         with defaults_for(self.spark, settings):
             return writer.start()

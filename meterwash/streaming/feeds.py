@@ -1,5 +1,6 @@
-"""Where streams come from: a watched folder, or a stored table played back in order."""
+"""Where streams come from: a watched folder, or a stored table that is played back."""
 
+import math
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from meterwash.schema import EXPORT_TYPES, ROW_ORDER, ddl
 from meterwash.sources.exports import as_text
 from meterwash.sources.scratch import temporary_folder
 from meterwash.streaming.base import StreamJob
+from meterwash.streaming.records import RecordJob
 
-_ROWS_WORTH_A_FILE = 10_000
+_ROWS_WORTH_A_FILE = 5_000
 
 
 def watch_records(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -33,7 +35,28 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -
     )
 
 
-def replay(table: DataFrame, job: StreamJob, order: str = ROW_ORDER, batches: int = 3) -> DataFrame:
+def replay_export(path: str, job: RecordJob, batches: int = 3) -> DataFrame:
+    """Feed a Parquet export to a new job in several batches, in no particular order, and return the job's result.
+
+    An export of many files is streamed where it lies. One of too few is first copied into more.
+    """
+
+    def stream(folder: str) -> None:
+        n_files = len(spark.read.schema(export.schema).parquet(folder).inputFiles())
+        job.catch_up(watch_records(spark, folder, math.ceil(n_files / batches)))
+
+    spark = job.spark
+    export = as_text(spark.read.parquet(path)).select(*job.raw_columns())
+    if len(export.inputFiles()) >= batches:
+        stream(path)
+    else:
+        with temporary_folder(spark, "inbox") as inbox:
+            _deliver(export, inbox, rows_per_batch=export.count() / batches)
+            stream(inbox)
+    return job.result()
+
+
+def replay_in_order(table: DataFrame, job: StreamJob, order: str = ROW_ORDER, batches: int = 3) -> DataFrame:
     """Feed a stored table to a new job in batches of ascending ``order``, and return the job's result.
 
     Each slice is delivered whole to an inbox, and the job then resumes from its saved progress and
@@ -43,13 +66,19 @@ def replay(table: DataFrame, job: StreamJob, order: str = ROW_ORDER, batches: in
     shares = [number / batches for number in range(1, batches + 1)]
     n_rows, quantiles = table.agg(F.count("*"), F.percentile_approx(order, shares, 100)).first()
     bounds = [None, *sorted(set(quantiles[:-1] if n_rows else [])), None]
-    rows_per_file = max(n_rows // (batches * spark.sparkContext.defaultParallelism), _ROWS_WORTH_A_FILE)
 
     with temporary_folder(spark, "inbox") as inbox:
         arrivals = spark.readStream.schema(table.schema).parquet(inbox)
         for after, up_to in pairwise(bounds):
             part = table if after is None else table.where(F.col(order) > after)
             part = part if up_to is None else part.where(F.col(order) <= up_to)
-            part.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
+            _deliver(part, inbox, rows_per_batch=n_rows / batches)
             job.catch_up(arrivals)
     return job.result()
+
+
+def _deliver(rows: DataFrame, inbox: str, rows_per_batch: float) -> None:
+    """Add rows to an inbox, in files so small that a batch keeps all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files_per_batch = max(1, min(cores, rows_per_batch // _ROWS_WORTH_A_FILE))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(inbox, mode="append")

@@ -9,7 +9,7 @@ from meterwash.operators.duplicates import first_per_key
 from meterwash.operators.joins import broadcast_if_small
 from meterwash.sources.batched import BatchedTable
 from meterwash.sources.csv_exports import parse_bodies
-from meterwash.sources.scratch import materialize, temporary_folder
+from meterwash.sources.scratch import materialize, work_scope
 from meterwash.streaming.base import StreamJob
 
 # Files that agree in name and in the SHA-256 digest of their body are the same file, sent again.
@@ -38,8 +38,8 @@ class FileIngestStream(StreamJob):
         return self.ledger.read().drop("digest")
 
     def _load(self, files: DataFrame, batch: int) -> None:
-        with temporary_folder(self.spark, "batch") as folder:
-            files = materialize(files.withColumn("digest", F.sha2("body", 256)), folder)
+        with work_scope(self.spark):
+            files = materialize(files.withColumn("digest", F.sha2("body", 256)))
             if "file_id" not in files.columns:
                 files = _numbered(files, batch)
             arrived = files.select("file_id", *_IDENTITY)
@@ -47,16 +47,15 @@ class FileIngestStream(StreamJob):
             unseen = first_per_key(arrived, _IDENTITY, "file_id")
             if (earlier := self.ledger.read(before=batch)) is not None:
                 unseen = unseen.join(earlier.where("status != 'resent'"), _IDENTITY, "anti")
-            unseen = broadcast_if_small(materialize(unseen.select("file_id"), folder))
+            unseen = broadcast_if_small(materialize(unseen.select("file_id")))
             load = parse_bodies(files.join(unseen, "file_id").select("file_id", "file_name", "body"))
             self.records.write(batch, load.records)
             self.rejects.write(batch, load.rejects())
 
             status = first_case({"resent": F.isnull("accepted"), "loaded": F.col("accepted")}, default="rejected")
             entries = arrived.join(load.files.drop("file_name"), "file_id", "left").fillna(0)
-            self.ledger.write(
-                batch, entries.select("file_id", "file_name", status.alias("status"), "n_records", "n_rejected", "digest")
-            )
+            columns = ("file_id", "file_name", status.alias("status"), "n_records", "n_rejected", "digest")
+            self.ledger.write(batch, entries.select(*columns))
 
 
 def _numbered(files: DataFrame, batch: int) -> DataFrame:

@@ -18,7 +18,7 @@ from meterwash.operators.standardize import raw_inputs
 from meterwash.reports.spend import daily_account_spend
 from meterwash.schema import DUPLICATE_KEY, ROW_LOCAL_COLUMNS, ROW_ORDER, USAGE_GROUP
 from meterwash.sources.batched import BatchedTable
-from meterwash.sources.scratch import materialize, temporary_folder
+from meterwash.sources.scratch import materialize, work_scope
 from meterwash.streaming.base import StreamJob, first_arrivals
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,8 @@ class StatefulJob(RecordJob):
         if batch in self.table.batches():
             changes.write.format("noop").mode("overwrite").save()
         else:
-            self.store(changes, batch)
+            with work_scope(self.spark):
+                self.store(changes, batch)
         self.follow_up(batch)
 
 
@@ -117,13 +118,11 @@ class DailySpendStream(StatefulJob):
         return first_arrivals(records, DUPLICATE_KEY)
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        with temporary_folder(self.spark, "days") as folder:
-            days = materialize(daily_account_spend(changes), folder)
-            if (stored := self.table.read(before=batch, keys=days)) is not None:
-                both = days.unionByName(stored).groupBy(*self.key)
-                counts = (F.sum(name).alias(name) for name in ("n_rows", "seconds_total"))
-                days = both.agg(*counts, money_total("inr_total").alias("inr_total"))
-            self.table.write(batch, days)
+        days = materialize(daily_account_spend(changes))
+        if (stored := self.table.read(before=batch, keys=days)) is not None:
+            counts = (F.sum(name).alias(name) for name in ("n_rows", "seconds_total"))
+            days = days.unionByName(stored).groupBy(*self.key).agg(*counts, money_total("inr_total").alias("inr_total"))
+        self.table.write(batch, days)
 
     def result(self) -> DataFrame:
         return super().result().withColumn("seconds_total", F.col("seconds_total").try_cast("bigint"))
@@ -143,9 +142,8 @@ class AnomalyScoreStream(StatefulJob):
         return first_arrivals(records, [ROW_ORDER])
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        with temporary_folder(self.spark, "arrivals") as folder:
-            scored = score_usage(join_per_key(materialize(changes, folder), self.usage_baseline, USAGE_GROUP))
-            self.table.write(batch, scored.select(*changes.columns, "usage_zscore", "anomaly_flag"))
+        scored = score_usage(join_per_key(materialize(changes), self.usage_baseline, USAGE_GROUP))
+        self.table.write(batch, scored.select(*changes.columns, "usage_zscore", "anomaly_flag"))
 
     def follow_up(self, batch: int) -> None:
         self.alerts.write(batch, self.table.batch(batch).where("anomaly_flag"))
@@ -177,7 +175,6 @@ class QualityMonitorStream(StatefulJob):
         )
 
     def follow_up(self, batch: int) -> None:
-        failing = self.table.batch(batch).where("NOT shares_passed")
-        n_days, first, last = failing.agg(F.count("*"), F.min("arrival_day"), F.max("arrival_day")).first()
-        if n_days:
-            log.warning("Quality is below its thresholds on %d arrival days from %s to %s", n_days, first, last)
+        failing = self.table.batch(batch).where("NOT shares_passed").select("arrival_day").collect()
+        if failing:
+            log.warning("Quality is below its thresholds on: %s", ", ".join(str(day) for (day,) in sorted(failing)))

@@ -13,7 +13,7 @@ from meterwash.schema import TEXT_COLUMNS
 
 RECEIVED = datetime(2025, 6, 30, 12, tzinfo=timezone.utc)
 EXPORT_SCHEMA = pa.schema(
-    [("row_order", pa.int64()), ("received_at", pa.timestamp("us", "UTC")), *((name, pa.utf8()) for name in TEXT_COLUMNS)]
+    {"row_order": pa.int64(), "received_at": pa.timestamp("us", "UTC"), **dict.fromkeys(TEXT_COLUMNS, pa.utf8())}
 )
 LATE_SCHEMA = EXPORT_SCHEMA.insert(2, pa.field("delivery_no", pa.int64()))
 

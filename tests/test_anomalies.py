@@ -48,14 +48,20 @@ def test_baseline_of_equal_and_of_missing_values(spark):
     assert sorted(result) == [("equal", "SKU", 49, 1.0, 0.0), ("none", "SKU", 0, None, None)]
 
 
+def test_the_mean_is_exact_where_huge_values_cancel(spark):
+    _, table = usage_table(spark, {"A": [2**63 - 1, 7, 5, -(2**63) + 1]})
+    assert anomalies.baseline(anomalies.usage_moments(table)).first().mean_usage == 3.0
+
+
 def test_rolling_scores_match_a_plain_sliding_window(spark):
     draw, month = random.Random(3), 30 * 86_400
     seconds = [draw.randrange(-2 * month, 2 * month) for _ in range(150)]
     seconds += [second + gap for second in seconds[:25] for gap in (0, month - 1, month, month + 1)]
     events = [("mixed", second, draw.choice([10**15, *range(100, 140)])) for second in seconds]
     events += [("flat", day * 86_400, 7 if day < 45 else 9) for day in range(46)]
-    records = [(no, account, "SKU", usage, utc(1970, 1, 1) + timedelta(seconds=at)) for no, (account, at, usage) in enumerate(events)]
-    incomplete = [(-1, None, "SKU", 1, utc(1970, 1, 1)), (-2, "flat", "SKU", None, utc(1970, 1, 1)), (-3, "flat", "SKU", 1, None)]
+    zero = utc(1970, 1, 1)
+    records = [(no, who, "SKU", usage, zero + timedelta(seconds=at)) for no, (who, at, usage) in enumerate(events)]
+    incomplete = [(-1, None, "SKU", 1, zero), (-2, "flat", "SKU", None, zero), (-3, "flat", "SKU", 1, None)]
     table = spark.createDataFrame(records + incomplete, f"{USAGE_SCHEMA}, ts_utc_corrected timestamp")
 
     expected = []

@@ -62,7 +62,8 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark):
 
 
 def test_sampled_shares_are_near_the_true_ones(spark, medium_dir):
-    whole = Tables(spark, medium_dir).records("ts_utc", "usage_seconds", "cost_clean", "resource_id_valid", "cost_allocation_valid")
+    columns = ("ts_utc", "usage_seconds", "cost_clean", "resource_id_valid", "cost_allocation_valid")
+    whole = Tables(spark, medium_dir).records(*columns)
     bad = [[value is None or value is False for value in row[1:]] for row in rows(whole)]
     measures = ("ts_null", "usage_null", "cost_null", "resource_invalid", "unallocated")
     shares = {measure: sum(flags) / len(bad) for measure, flags in zip(measures, zip(*bad))}

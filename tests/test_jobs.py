@@ -61,7 +61,8 @@ def test_one_month_is_replaced_alone(spark, tmp_path):
     publishing.publish_months(clean.withColumn("cost_inr", F.lit(1).cast("decimal(18,2)")), table, "2025-03")
     stored = publishing.read_months(spark, table)
     assert dict(spark.read.parquet(table).dtypes) == {**CLEAN_TYPES, "billing_month": "string"}
-    assert sorted(rows(publishing.month_totals(stored))) == [("2025-03", 2, 1, 2), ("2025-04", 1, 1, 10), ("unknown", 1, 1, 10)]
+    totals = sorted(rows(publishing.month_totals(stored)))
+    assert totals == [("2025-03", 2, 1, 2), ("2025-04", 1, 1, 10), ("unknown", 1, 1, 10)]
 
     publishing.publish_months(clean.where("row_order > 1"), table, "2025-03")
     assert publishing.read_months(spark, table).count() == 2

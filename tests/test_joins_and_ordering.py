@@ -24,7 +24,7 @@ def test_join_per_key_keeps_every_row_and_matches_null_keys(spark, either_size):
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, as_if_large):
-    left = spark.range(0, 1200, numPartitions=24).select(F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("key"))
+    left = spark.range(0, 1200, numPartitions=24).selectExpr("IF(id % 10 > 0, 0, id) AS key")
     joined = joins.join_per_key(left, materialize(left.distinct().withColumn("fact", F.lit(1))), ["key"])
     tasks = Counter(task for key, _, task in rows(joined.withColumn("task", F.spark_partition_id())) if key == 0)
     assert tasks.total() == left.where("key = 0").count()

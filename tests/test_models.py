@@ -68,7 +68,8 @@ def test_costs_are_close_without_seeing_held_out_costs(clean):
     assert cost.holdout_error(predictions) == pytest.approx(statistics.median(errors), abs=0.001)
 
     missing = clean.where("cost_inr IS NULL AND usage_seconds > 0 AND free_tier_clean = 'NONE'")
-    assert column(predictions.where("subset = 'missing' AND predicted_inr > 0"), "row_order") == column(missing, "row_order")
+    estimated = predictions.where("subset = 'missing' AND predicted_inr > 0")
+    assert column(estimated, "row_order") == column(missing, "row_order")
 
     inflated = clean.withColumn("cost_inr", F.col("cost_inr") * F.when(held_out(), 7).otherwise(1))
     assert column(cost.impute_missing_cost(inflated), "predicted_inr") == column(predictions, "predicted_inr")
@@ -96,9 +97,11 @@ def test_planted_outliers_rank_first_for_the_right_reason(spark, clean):
 
     usual = [record(no, draw.randint(3000, 4500), draw.randint(45, 55), draw.randint(84, 87)) for no in range(4, 400)]
     planted = [record(0, usage=3_600_000), record(1, price=-50), record(2, rate=1), record(3, hour=3)]
-    ranked = dicts(outliers.rank_unusual_records(spark.createDataFrame([*usual, *planted, {"row_order": 400}], clean.schema)))
+    records = spark.createDataFrame([*usual, *planted, {"row_order": 400}], clean.schema)
+    ranked = dicts(outliers.rank_unusual_records(records))
 
     ranked.sort(key=lambda row: (-row["anomaly_score"], row["row_order"]))
     assert [row["anomaly_rank"] for row in ranked] == list(range(1, 402))
-    assert {row["row_order"]: row["main_reason"] for row in ranked[:4]} == dict(enumerate([*outliers.QUANTITIES, "hour"]))
+    reasons = {row["row_order"]: row["main_reason"] for row in ranked[:4]}
+    assert reasons == {0: "usage", 1: "unit_price", 2: "fx_rate", 3: "hour"}
     assert (ranked[-1]["row_order"], ranked[-1]["anomaly_score"], ranked[-1]["main_reason"]) == (400, 0, None)

@@ -29,7 +29,8 @@ def full_static_plans(spark):
 
 
 def columns_read(plan: str) -> set[str]:
-    return {name for schema in re.findall(r"raw_billing.*ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}
+    schemas = re.findall(r"raw_billing.*ReadSchema: (.*)", plan)
+    return {name for schema in schemas for name in re.findall(r"(\w+):", schema)}
 
 
 def test_a_rule_reads_only_its_columns_and_does_not_shuffle(spark, small_dir):

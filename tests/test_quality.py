@@ -58,7 +58,8 @@ def test_rows_with_equal_hashes_are_told_apart(spark, either_size):
 
 
 def test_column_types(clean):
-    spoilt = clean.drop("service").withColumns({"usage_seconds": F.lit(1.5), "anomaly_flag": F.lit(None).cast("boolean")})
+    faults = {"usage_seconds": F.lit(1.5), "anomaly_flag": F.lit(None).cast("boolean")}
+    spoilt = clean.drop("service").withColumns(faults)
     failed = {row["column_name"] for row in dicts(quality.check_column_types(spoilt)) if not row["passed"]}
     assert failed == {"service", "usage_seconds", "anomaly_flag"}
 

@@ -55,9 +55,8 @@ def test_filled_rates_match_searching_all_donors(spark, either_size):
     draw = random.Random(7)
     times = [None, *(utc(1969, 12, 20) + timedelta(hours=hours) for hours in draw.sample(range(2000), 60))]
     rates = [None, Decimal(0), Decimal(-1), Decimal(80), Decimal(90)]
-    records = [
-        (no, draw.choice(["USD", "EUR", "JPY"]), draw.choice(times), Decimal(2), draw.choice(rates)) for no in range(400)
-    ]
+    codes = ["USD", "EUR", "JPY"]
+    records = [(no, draw.choice(codes), draw.choice(times), Decimal(2), draw.choice(rates)) for no in range(400)]
     schema = """row_order bigint, currency_clean string, ts_utc_corrected timestamp,
         cost_clean decimal(18,2), fx_rate_clean decimal(18,4)"""
 
@@ -81,7 +80,8 @@ def test_change_is_only_from_the_month_directly_before(spark):
 
 
 def test_seconds_are_summed_exactly_past_an_overflow(spark):
-    records = [("fits", "S", value, None) for value in (2**63 - 1, 2**63 - 1, -(2**63) + 1)] + [("over", "S", 2**62, None)] * 2
+    records = [("fits", "S", value, None) for value in (2**63 - 1, 2**63 - 1, -(2**63) + 1)]
+    records += [("over", "S", 2**62, None)] * 2
     schema = "account_clean string, sku_clean string, usage_seconds bigint, cost_inr decimal(18,2)"
     result = spend.usage_by_account_sku(spark.createDataFrame(records, schema).coalesce(1))
     assert_same_rows(rows(result), [("fits", "S", 3, 3, 2**63 - 1, 0), ("over", "S", 2, 2, None, 0)])

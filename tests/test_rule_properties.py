@@ -40,7 +40,8 @@ def test_usage_and_rates_agree_with_fractions(spark, cells):
 @on_tables
 @given(times=tables_of(st.tuples(st.datetimes(datetime(1000, 1, 2), datetime(9999, 12, 30)), st.integers(-720, 840))))
 def test_times_survive_every_layout(spark, times):
-    layouts = ("%Y-%m-%dT%H:%M:%S.%f", "%Y/%m/%d %H:%M:%S", "%d-%m-%Y %H:%M:%S", "%m/%d/%Y %H:%M:%S", "%d %b %Y %H:%M:%S")
+    dates = ("%Y/%m/%d", "%d-%m-%Y", "%m/%d/%Y", "%d %b %Y")
+    layouts = ("%Y-%m-%dT%H:%M:%S.%f", *(f"{date} %H:%M:%S" for date in dates))
     written = {}
     for time, minutes in times:
         instant = time.replace(tzinfo=timezone.utc)

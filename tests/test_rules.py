@@ -18,7 +18,7 @@ CASES = {
         "ACCT--3": ["acct__3"],
         "XACCT-1ACCT-٢": ["xacct1acct٢"],
         "N/A": ["n/a"],
-        None: [None, "", " 　", "NA", " na ", "N/A\n"],
+        None: [None, "", " \N{IDEOGRAPHIC SPACE}", "NA", " na ", "N/A\n"],
     },
     ("ticket_id_clean", "ticket_id"): {
         "T-0679": ["tkt-0679", "ticket0679", " T-0679 "],
@@ -99,8 +99,8 @@ CASES = {
         5400: [("1.5", "HRS")],
         246: [("4.1", "min"), ("4.100e0", "minutes")],
         2: [("2", "mins"), ("2.", "h")],
-        1: [("0.0166666666666666666666666666666666666667", "min")],
-        0: [("0.0166666666666666666666666666666666666666", "min"), ("-.5", "s"), ("1e-999999999999", "s"), ("0e99", "s")],
+        1: [("0.01" + "6" * 37 + "7", "min")],
+        0: [("0.01" + "6" * 38, "min"), ("-.5", "s"), ("1e-999999999999", "s"), ("0e99", "s")],
         -1: [("-1.9", "s")],
         2**63 - 1: [("9223372036854775807.9", "s")],
         -(2**63): [("-9223372036854775808", "s")],
@@ -177,7 +177,10 @@ CASES = {
         "UNALLOCATED": ["Security", "data\tscience", None],
     },
     ("project_clean", "project"): {"PROJ-ALPHA": ["alpha", "proj_alpha"], "UNALLOCATED": ["PROJ-GAMMA", "unknown"]},
-    ("cost_allocation_valid", "department", "project"): {True: [("fin", "beta")], False: [("fin", None), ("ml", "beta")]},
+    ("cost_allocation_valid", "department", "project"): {
+        True: [("fin", "beta")],
+        False: [("fin", None), ("ml", "beta")],
+    },
     ("sla_event_clean", "sla_event"): {True: ["yes", " Y", "true", "1", "t"], False: ["no", "1.0", None]},
     ("ticket_text_masked", "ticket_text"): {
         " ***@***.***\n": [" a.b@example.com\n", " zoé+x@example.org\n"],
@@ -233,7 +236,7 @@ def test_raw_inputs_follow_the_rules_back():
 
 
 def test_placeholders_differ_by_column(spark):
-    records = spark.createDataFrame([(" NA ",) * 5], "account string, ts string, sku string, tag_env string, unit string")
+    records = spark.createDataFrame([(" NA ",) * 5], ["account", "ts", "sku", "tag_env", "unit"])
     assert rows(normalize_nulls(records)) == [(None, "NA", "NA", "UNTAGGED", " NA ")]
 
 

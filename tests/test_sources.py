@@ -5,29 +5,43 @@ import io
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from meterwash import Cleaner, as_text, read_clean_csv, read_parquet_export, write_clean_csv
 from meterwash.functions.vocabulary import NULL_MARKERS
+from meterwash.operators.cleaner import ANNOTATIONS
 from meterwash.operators.profile import infer_types
-from meterwash.plans import storage
+from meterwash.plans import sql, storage
 from meterwash.schema import CLEAN_COLUMNS, TEXT_COLUMNS
+from meterwash.session import defaults_for
 from meterwash.sources import csv_exports
 from meterwash.sources.exports import MissingColumnsError
 from meterwash.sources.scratch import materialize
-from tests.support import assert_same_rows, column, export, export_table, rows
+from tests.support import assert_same_rows, column, duckdb_on, export, export_table, rows
 
 HEADER = ",".join(name.title() for name in TEXT_COLUMNS)
 PIECES = ["a", "é😀", " ", ",", '"', '""', "\n", "\r\n", "\\", "#", "NA", "null", "'", "\t"]
+ODD_FILES = [
+    "",
+    "\N{BOM}",
+    HEADER,
+    f"\n{HEADER}\n{HEADER}",
+    f"{HEADER},\nx",
+    f"x\n{HEADER}\nx",
+    "Statement,Total\n1,2",
+    "\N{BOM}" + ",".join(f'"{name}"' for name in TEXT_COLUMNS) + "\r\nx",
+    f"{HEADER}\n{',' * 28}\n{',' * 27}",
+]
 
 
 def plainly_parsed(bodies: dict[int, str]) -> tuple[list[tuple], list[tuple]]:
     """Records and per-file figures by Python's CSV reader."""
     records, files = [], []
     for file_id, body in bodies.items():
-        header, *lines = list(filter(None, csv.reader(io.StringIO(body.removeprefix("﻿"), newline="")))) or [[]]
+        header, *lines = list(filter(None, csv.reader(io.StringIO(body.removeprefix("\N{BOM}"), newline="")))) or [[]]
         accepted = tuple(map(str.lower, header)) == TEXT_COLUMNS
         fitting = [line + [""] * (28 - len(line)) for line in lines if accepted and len(line) <= 28]
         for no, line in enumerate(fitting, 1):
@@ -44,18 +58,22 @@ def random_body(draw: random.Random) -> str:
 
     ends = draw.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
     lines = [HEADER, *(",".join(cell() for _ in range(draw.choice([0, 1, 27, 28, 28, 29, 31]))) for _ in range(60))]
-    body = draw.choice(["", "﻿"]) + "".join(line + draw.choice(ends) for line in lines)
+    body = draw.choice(["", "\N{BOM}"]) + "".join(line + draw.choice(ends) for line in lines)
     return body if draw.random() < 0.5 else body.rstrip("\r\n")
 
 
-@pytest.fixture(params=["from a folder", "from a table"])
+@pytest.fixture(params=["from a folder", "from a table", "split over tasks"])
 def load(request, spark, tmp_path):
     def read(bodies: dict[int, str]) -> csv_exports.CsvLoad:
         archive = spark.createDataFrame(list(bodies.items()), "file_id bigint, body string")
         if request.param == "from a table":
             return csv_exports.parse_bodies(archive)
         csv_exports.unpack_files(archive, str(tmp_path / "drop"))
-        return csv_exports.read_csv_exports(spark, str(tmp_path / "drop"))
+        if request.param == "from a folder":
+            return csv_exports.read_csv_exports(spark, str(tmp_path / "drop"))
+        splits = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}
+        with defaults_for(spark, splits):
+            return csv_exports.read_csv_exports(spark, str(tmp_path / "drop"), split_above_bytes=len(HEADER) + 1)
 
     return read
 
@@ -63,9 +81,7 @@ def load(request, spark, tmp_path):
 def test_csv_files_are_read_as_python_reads_them(load, monkeypatch):
     monkeypatch.setattr(csv_exports, "_RUN_BITS", 3)
     draw = random.Random(9)
-    special = ["", "﻿", HEADER, f"\n{HEADER}\n{HEADER}", f"{HEADER},\nx", "Statement,Total\n1,2", f"x\n{HEADER}\nx"]
-    special += ["﻿" + ",".join(f'"{name}"' for name in TEXT_COLUMNS) + "\r\nx", f"{HEADER}\n{',' * 28}\n{',' * 27}"]
-    bodies = dict(enumerate(special + [random_body(draw) for _ in range(12)], 5_000_000_000))
+    bodies = dict(enumerate(ODD_FILES + [random_body(draw) for _ in range(12)], 5_000_000_000))
 
     loaded, (records, files) = load(bodies), plainly_parsed(bodies)
     assert_same_rows(rows(loaded.records), records)
@@ -76,8 +92,9 @@ def test_csv_files_are_read_as_python_reads_them(load, monkeypatch):
 
 def test_a_broken_file_affects_no_other(load):
     broken = {1: f'{HEADER}\n"open,a\nb', 3: f'{HEADER}\na"b,"c"d"\n"', 4: f"{HEADER}\n{',' * 30_000}\nx"}
-    records = load({**broken, 2: f"{HEADER}\nU-1\nU-2"}).records
-    assert_same_rows(rows(records.where("file_id = 2").select("record_no", "usage_id")), [(1, "U-1"), (2, "U-2")])
+    records = load({**broken, 2: f"{HEADER}\nU-1\nU-2", 5: f'{HEADER}\n5" disk\nU-3'}).records
+    readable = records.where("file_id IN (2, 5)").select("record_no", "usage_id")
+    assert_same_rows(rows(readable), [(1, "U-1"), (2, "U-2"), (1, '5" disk'), (2, "U-3")])
 
 
 def test_plain_files_are_numbered_by_path(spark, tmp_path):
@@ -96,6 +113,18 @@ def test_the_sample_archive(spark, medium_dir):
     assert_same_rows(rows(storage.csv_scan(spark, medium_dir).select("file_id", "column_name", "n_rows")), sizes)
 
 
+def test_annotating_the_sample_archive_agrees_with_sql_on_its_records(spark, medium_dir):
+    archive = pq.read_table(f"{medium_dir}/billing_files.parquet").sort_by("file_id").to_pydict()
+    records, _ = plainly_parsed(dict(zip(archive["file_id"], archive["body"])))
+    database = duckdb_on(medium_dir)
+    database.execute("DROP VIEW raw_billing")
+    database.register("raw_billing", export_table(dict(zip(TEXT_COLUMNS, record[2:])) for record in records))
+    annotations = database.sql(sql.over_cleaning_steps(f"SELECT row_order, {', '.join(ANNOTATIONS)} FROM records"))
+
+    expected = [(*records[order][:2], *values) for order, *values in rows(pa.table(annotations))]
+    assert_same_rows(rows(storage.annotate_billing_files(spark, medium_dir)), expected)
+
+
 def test_inferred_types(spark):
     cases = [
         ("empty", [None]),
@@ -105,7 +134,7 @@ def test_inferred_types(spark):
         ("boolean", ["TRUE", " false"]),
         *(("string", ["1", cell]) for cell in ("true", "12f", "1,200", "2025-03-14", "1\xa0", "1\n", " ", "٣")),
     ]
-    table = spark.createDataFrame([(no, cell) for no, (_, cells) in enumerate(cases) for cell in cells], "no int, a string")
+    table = spark.createDataFrame([(no, cell) for no, (_, cells) in enumerate(cases) for cell in cells], ["no", "a"])
     expected = [(no, "a", kind, len(cells), len(cells) - cells.count(None)) for no, (kind, cells) in enumerate(cases)]
     assert_same_rows(rows(infer_types(table, "no", ["a"])), expected)
 
@@ -134,7 +163,7 @@ def test_parquet_without_row_order_is_ordered_by_file_and_position(spark, tmp_pa
 
 def test_clean_csv_loses_nothing(spark, tmp_path):
     draw = random.Random(10)
-    texts = ["NA", "\r", "a\rb", "﻿x", "\0", *("".join(draw.choices(PIECES, k=n % 6 + 1)) for n in range(300))]
+    texts = ["NA", "\r", "a\rb", "\N{BOM}x", "\0", *("".join(draw.choices(PIECES, k=n % 6 + 1)) for n in range(300))]
     records = [{"usage_id": text, "ticket_text": text, "account": str(no)} for no, text in enumerate(texts)]
     records += [dict.fromkeys(TEXT_COLUMNS), {"ts": "0001-01-01", "log_skew_seconds": "1e18", "fx_rate": "0"}]
     clean = materialize(Cleaner().clean(export(spark, records)).select(*CLEAN_COLUMNS))
@@ -148,4 +177,5 @@ def test_clean_csv_loses_nothing(spark, tmp_path):
         with path.open(newline="", encoding="utf-8") as file:
             written += csv.DictReader(file)
     assert sorted(row["ticket_text_masked"] for row in written) == sorted([*texts, "", ""])
-    assert {row["ts_utc_corrected"] for row in written} == {"", "0001-01-01 00:00:00+00:00", "2025-03-14 10:00:00+00:00"}
+    times = {row["ts_utc_corrected"] for row in written}
+    assert times == {"", "0001-01-01 00:00:00+00:00", "2025-03-14 10:00:00+00:00"}

@@ -10,7 +10,7 @@ import pytest
 from meterwash.plans import sql
 from meterwash.plans.registry import all_queries
 from meterwash.schema import TEXT_COLUMNS
-from tests.support import EXPORT_SCHEMA, LATE_SCHEMA, assert_same_rows, duckdb_on, export_table, rows
+from tests.support import LATE_SCHEMA, assert_same_rows, duckdb_on, export_table, rows
 
 # Made-up, deliberately awkward records that are added to the sample tables.
 AWKWARD = [
@@ -27,7 +27,8 @@ AWKWARD = [
     {"account": "acct903", "ts": "1500-06-01", "currency": "USD"},
     {"account": "acct903", "ts": "junk", "currency": "EUR", "fx_rate": "-1"},
     {"account": "acct903", "ticket_text": 'a@example.com @ 12345678901234567890 "quoted",\r\nC:\\new\\'},
-    *({"account": "acct904", "ts": f"2025-02-{day:02}", "usage": "9000" if day == 14 else "100"} for day in range(1, 15)),
+    *({"account": "acct904", "ts": f"2025-02-{day:02}", "usage": "100"} for day in range(1, 14)),
+    {"account": "acct904", "ts": "2025-02-14", "usage": "9000"},
 ]
 AWKWARD_DELIVERIES = [
     {"delivery_no": 1, **dict.fromkeys(TEXT_COLUMNS)},
@@ -38,15 +39,25 @@ AWKWARD_DELIVERIES = [
     *({"delivery_no": 2, "account": "acct904", "ts": f"2025-05-0{day}", "usage": "9000"} for day in range(1, 4)),
 ]
 
+JOINING_QUERIES = [
+    "flag_duplicates",
+    "flag_anomalies",
+    "catalog_lookup",
+    "fill_missing_fx_rates",
+    "clock_skew_by_region",
+    "value_counts",
+]
+
 
 @pytest.fixture(scope="module")
 def data_dir(small_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("tables")
     for path in Path(small_dir).glob("*.parquet"):
         shutil.copyfile(path, folder / path.name)
-    for name, extra, schema in (("raw_billing", AWKWARD, EXPORT_SCHEMA), ("late_billing", AWKWARD_DELIVERIES, LATE_SCHEMA)):
+    extras = {"raw_billing": export_table(AWKWARD), "late_billing": export_table(AWKWARD_DELIVERIES, LATE_SCHEMA)}
+    for name, extra in extras.items():
         path = folder / f"{name}.parquet"
-        pq.write_table(pa.concat_tables([pq.read_table(path).cast(schema), export_table(extra, schema)]), path)
+        pq.write_table(pa.concat_tables([pq.read_table(path).cast(extra.schema), extra]), path)
     return str(folder)
 
 
@@ -63,9 +74,6 @@ def test_query_agrees_with_sql(spark, data_dir, name):
     assert_agrees(spark, data_dir, name)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["flag_duplicates", "flag_anomalies", "catalog_lookup", "fill_missing_fx_rates", "clock_skew_by_region", "value_counts"],
-)
+@pytest.mark.parametrize("name", JOINING_QUERIES)
 def test_query_agrees_with_sql_when_nothing_is_broadcast(spark, data_dir, as_if_large, name):
     assert_agrees(spark, data_dir, name)

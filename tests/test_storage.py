@@ -53,7 +53,8 @@ def test_later_rows_replace_earlier_ones_also_across_snapshots(spark, tmp_path):
     assert (tmp_path / "snapshot_2").is_dir()
     for number in range(1, 5):
         assert sorted(rows(table.read(before=number)), key=str) == sorted(states[number].items(), key=str)
-    assert set(rows(table.read(keys=spark.createDataFrame([("b",), (None,)], "key string")))) == {("b", 4), (None, None)}
+    wanted = spark.createDataFrame([("b",), ("b",), (None,)], "key string")
+    assert set(rows(table.read(keys=wanted))) == {("b", 4), (None, None)}
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from meterwash import Cleaner, cli
 from meterwash.plans import streams
 from meterwash.streaming import records
-from meterwash.streaming.feeds import watch_files, watch_records
+from meterwash.streaming.feeds import replay_export, watch_files, watch_records
 from meterwash.streaming.files import FileIngestStream
 from tests.support import assert_same_rows, column, export_table, rows
 from tests.test_sources import HEADER, plainly_parsed
@@ -74,6 +75,16 @@ def test_an_alert_is_raised_once_even_if_the_batch_runs_again(spark, tmp_path, d
     assert column(job.alerts.read(), "row_order") == [1]
 
 
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_a_replay_takes_several_batches_and_equal_values_keep_no_deviation(spark, tmp_path, inbox, n_files):
+    table = export_table([{"usage": "1"}] * 294)
+    for no, part in enumerate(table.to_batches(len(table) // n_files)):
+        pq.write_table(pa.Table.from_batches([part]), inbox / f"{no}.parquet")
+    job = records.UsageStatsStream(spark, str(tmp_path / "out"), Cleaner())
+    assert rows(replay_export(str(inbox), job)) == [("ACCT-001", "VM-STD-2", 294, 1.0, 0.0)]
+    assert job.table.batches() == [0, 1, 2]
+
+
 def test_a_drop_folder_is_loaded_once(spark, tmp_path, inbox, stop_before):
     job = FileIngestStream(spark, str(tmp_path / "out"))
     usage = f"{HEADER}\nU-1\n{',' * 28}\nU-2"
