@@ -6,10 +6,11 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
-from meterwash.jobs.cleaning import annotate_exports, clean_export
+from meterwash.jobs.cleaning import SourceFormat, annotate_exports, clean_export
 from meterwash.jobs.deliveries import CleanTable, CurrentCharges
 from meterwash.jobs.publishing import publish_months, quarantine_bad_rows
 from meterwash.operators.cleaner import Cleaner
@@ -121,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--site", help="folder with the site's alias and unit tables")
         return command
 
-    add_job(clean).add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the source")
+    add_job(clean).add_argument("--format", choices=get_args(SourceFormat), default="parquet", help="kind of source")
     add_job(annotate)
     add_job(publish).add_argument("--month", help="replace only this month, written YYYY-MM")
     add_job(quarantine)

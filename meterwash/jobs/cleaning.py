@@ -13,13 +13,15 @@ from meterwash.operators.cleaner import ANNOTATIONS, Cleaner
 from meterwash.operators.quality import quality_report
 from meterwash.schema import ROW_ORDER, TEXT_COLUMNS
 from meterwash.sources.clean_csv import write_clean_csv
-from meterwash.sources.csv_exports import CsvLoad, read_csv_exports
-from meterwash.sources.exports import read_parquet_export
+from meterwash.sources.drop_folder import CsvLoad, read_drop_folder
+from meterwash.sources.exports import read_csv_export, read_parquet_export
 from meterwash.sources.outputs import replacing, save_parquet
 from meterwash.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+SourceFormat = Literal["parquet", "csv", "drop-folder"]
+
 
 @dataclass(frozen=True)
 class CleaningReport:
@@ -36,15 +38,17 @@ def clean_export(
     source: str,
     output: str,
     cleaner: Cleaner,
-    source_format: Literal["parquet", "csv"] = "parquet",
+    source_format: SourceFormat = "parquet",
 ) -> tuple[DataFrame, CleaningReport]:
     """Clean the export at ``source``, check the result, and save it even if checks fail.
 
     Writes the table as CSV to ``output/clean`` and the report as JSON to ``output/report``, in
     place of earlier ones. Returns the clean records, with their ``row_order``, and the report.
     """
-    if source_format == "csv":
-        records = load_csv_exports(spark, source, output).ordered_records()
+    if source_format == "drop-folder":
+        records = load_drop_folder(spark, source, output).ordered_records()
+    elif source_format == "csv":
+        records = read_csv_export(spark, source)
     else:
         records = read_parquet_export(spark, source)
     clean = materialize(cleaner.clean(records))
@@ -68,7 +72,7 @@ def annotate_exports(spark: SparkSession, folder: str, output: str, cleaner: Cle
 
     Writes ``profile``, ``rejects`` and ``annotated`` under ``output``, and returns the last.
     """
-    records = materialize(load_csv_exports(spark, folder, output).ordered_records())
+    records = materialize(load_drop_folder(spark, folder, output).ordered_records())
     profile_export(records, output)
 
     annotated = cleaner.annotate(records).select(f"{ROW_ORDER}.*", *ANNOTATIONS)
@@ -89,8 +93,9 @@ def profile_export(records: DataFrame, output: str, seed: int = 0) -> DataFrame:
     return sections
 
 
-def load_csv_exports(spark: SparkSession, folder: str, output: str) -> CsvLoad:
+def load_drop_folder(spark: SparkSession, folder: str, output: str) -> CsvLoad:
     """Read the CSV exports in ``folder``, and keep the rejected files and records in ``output/rejects``."""
-    load = read_csv_exports(spark, folder)
-    save_parquet(load.rejects(), f"{output}/rejects")
+    load = read_drop_folder(spark, folder)
+    if n_rejects := save_parquet(load.rejects(), f"{output}/rejects").count():
+        log.warning("Set aside %d files and records in %s/rejects", n_rejects, output)
     return load

@@ -7,6 +7,7 @@ the rows that it adds or changes.
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,49 +34,58 @@ class DeliveredTable(ABC):
     #: The clean columns that the table needs of each record.
     columns: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, cleaner: Cleaner):
-        self.spark, self.cleaner = spark, cleaner
+    def __init__(self, spark: SparkSession, cleaner: Cleaner, parts: Sequence[BatchedTable]):
+        """``parts`` are the tables that a delivery is written to, in that order. The last marks it applied."""
+        self.spark, self.cleaner, self._parts = spark, cleaner, parts
 
-    @abstractmethod
     def deliveries(self) -> list[int]:
         """The numbers of the deliveries that are wholly applied, ascending."""
+        return self._parts[-1].batches()
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as of its last wholly applied delivery."""
 
-    @abstractmethod
-    def _apply(self, number: int, delivery: DataFrame) -> None:
-        """Apply a stored frame of standardized records. The write that marks it applied comes last."""
-
     @abstractmethod
     def load_export(self, records: DataFrame) -> None:
         """Start the table from the main export, as delivery 0, unless it has been started."""
 
-    def _as_first_delivery(self, records: DataFrame) -> DataFrame:
-        standardized = self.cleaner.standardize(records, self.columns)
-        return standardized.withColumn("delivery_no", F.lit(EXPORT_DELIVERY).cast("bigint"))
-
     def load_deliveries(self, records: DataFrame) -> None:
         """Apply those of the deliveries in ``records`` that are still to be applied. Repeated rows count once."""
-        applied = self.deliveries()
-        numbers = sorted(row.delivery_no for row in records.select("delivery_no").distinct().collect())
-        pending = [number for number in numbers if number not in applied or number == EXPORT_DELIVERY]
+        delivery_no = F.col("delivery_no")
+        pending = self._pending({number for (number,) in records.select(delivery_no).distinct().collect()})
         if not pending:
             return
-        if pending[0] <= (last := max(applied, default=EXPORT_DELIVERY)):
-            raise ValueError(f"Delivery {pending[0]} cannot be applied after delivery {last}")
-
-        number_column = F.col("delivery_no")
-        standardized = self.cleaner.standardize(records.where(number_column > last), [*self.columns, "delivery_no"])
+        new_records = records.where(delivery_no.isin(pending))
+        standardized = self.cleaner.standardize(new_records, [*self.columns, "delivery_no"])
         with work_scope(self.spark):
             folder = new_folder(self.spark, "deliveries")
             first_per_key(standardized, RECORD_ID).write.parquet(folder, mode="append", partitionBy="delivery_no")
             cleaned = self.spark.read.schema(standardized.schema).parquet(folder)
             for number in pending:
-                self._apply(number, cleaned.where(number_column == number))
+                self._apply(number, cleaned.where(delivery_no == number))
                 log.info("Applied delivery %d", number)
 
+    @abstractmethod
+    def _apply(self, number: int, delivery: DataFrame) -> None:
+        """Apply a stored frame of standardized records."""
+
+    def _pending(self, offered: set[int]) -> list[int]:
+        applied = set(self.deliveries())
+        if not applied:
+            raise ValueError("Load the export before any delivery")
+        pending = sorted(offered - (applied - {EXPORT_DELIVERY}))
+        half_applied = sorted({*self._parts[0].batches()} - applied)
+        if pending and pending[0] <= max(applied):
+            raise ValueError(f"Delivery {pending[0]} cannot be applied after delivery {max(applied)}")
+        if pending and half_applied and pending[0] != half_applied[0]:
+            raise ValueError(f"Delivery {half_applied[0]} was stopped half way and must be applied next")
+        return pending
+
+    def _as_first_delivery(self, records: DataFrame) -> DataFrame:
+        standardized = self.cleaner.standardize(records, self.columns)
+        return standardized.withColumn("delivery_no", F.lit(EXPORT_DELIVERY).cast("bigint"))
+
 
 class CleanTable(DeliveredTable):
     """The clean table, in which the first copy of a record stays and later ones are dropped.
@@ -87,13 +97,10 @@ class CleanTable(DeliveredTable):
     columns = (*ROW_LOCAL_COLUMNS, "ts_utc")
 
     def __init__(self, spark: SparkSession, path: str, cleaner: Cleaner):
-        super().__init__(spark, cleaner)
         self.records = BatchedTable(spark, f"{path}/records")
         self.changed_flags = BatchedTable(spark, f"{path}/changed_flags", RECORD_ID)
         self.usage = BatchedTable(spark, f"{path}/usage_moments", USAGE_GROUP)
-
-    def deliveries(self) -> list[int]:
-        return self.records.batches()
+        super().__init__(spark, cleaner, [self.usage, self.changed_flags, self.records])
 
     def read(self) -> DataFrame:
         end = max(self.deliveries()) + 1
@@ -155,12 +162,9 @@ class CurrentCharges(DeliveredTable):
     columns = (*DUPLICATE_KEY, "usage_seconds", "cost_inr")
 
     def __init__(self, spark: SparkSession, path: str, cleaner: Cleaner):
-        super().__init__(spark, cleaner)
         self.charges = BatchedTable(spark, f"{path}/charges", DUPLICATE_KEY)
         self.set_aside = BatchedTable(spark, f"{path}/incomplete_keys")
-
-    def deliveries(self) -> list[int]:
-        return self.charges.batches()
+        super().__init__(spark, cleaner, [self.set_aside, self.charges])
 
     def read(self) -> DataFrame:
         change = (F.col("cost_inr") - F.col("first_inr")).cast(MONEY_TOTAL).alias("change_inr")

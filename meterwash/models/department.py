@@ -89,7 +89,8 @@ def _votes(contexts: Sequence[str], prior: Column, left_out: Column | None = Non
     def add_vote(votes: Column, counts: Column) -> Column:
         if left_out is not None:
             counts = F.transform(counts, lambda count, index: count - (index == left_out).cast("int"))
-        return F.zip_with(votes, counts, lambda vote, count: vote + count / (_total(counts) + HALF_VOTE_RECORDS))
+        sizes = F.array_repeat(_total(counts) + HALF_VOTE_RECORDS, F.size(votes))
+        return F.zip_with(votes, F.zip_with(counts, sizes, lambda count, size: count / size), lambda a, b: a + b)
 
     return F.aggregate(F.array(*contexts), prior, add_vote)
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from meterwash.operators.anomalies import flag_against, flag_anomalies, usage_moments
 from meterwash.operators.duplicates import first_per_key, flag_duplicates
 from meterwash.operators.lookups import SiteTables, apply_site_tables, resolve_sku
-from meterwash.operators.standardize import RULES, Rules, raw_inputs, standardize
+from meterwash.operators.standardize import RULES, Rules, lineage, raw_inputs, standardize
 from meterwash.schema import CLEAN_COLUMNS, DUPLICATE_KEY, ROW_LOCAL_COLUMNS, ROW_ORDER, USAGE_GROUP
-from meterwash.sources.scratch import materialize, stored_bytes
+from meterwash.sources.locations import stored_bytes
+from meterwash.sources.scratch import materialize
 
 # What :meth:`Cleaner.annotate` says about a record, in order.
 ANNOTATIONS = (
@@ -31,6 +32,7 @@ ANNOTATIONS = (
     "anomaly_flag",
 )
 
+# Cleaning more cells per record than this repays a shuffle that puts idle cores to work.
 _FEW_CELLS = 3
 _BYTES_WORTH_A_TASK = 1 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -46,12 +48,14 @@ class Cleaner:
 
     def standardize(self, records: DataFrame, columns: Sequence[str] = ROW_LOCAL_COLUMNS) -> DataFrame:
         """``row_order`` and the named raw or derived columns of every record, batch or stream."""
-        if not records.isStreaming and len(raw_inputs({*columns} - {*records.columns}, self.rules)) > _FEW_CELLS:
+        derived = {*columns} - {*records.columns}
+        needed = {*lineage(derived, self.rules)} - {*records.columns}
+        if not records.isStreaming and len(raw_inputs(derived, self.rules)) > _FEW_CELLS:
             records = _spread_if_small(records)
-        if self.catalog is not None and {"sku_clean", "in_catalog"} & ({*columns} - {*records.columns}):
+        if self.catalog is not None and needed & {"sku_clean", "in_catalog"}:
             records = resolve_sku(records, self.catalog, self.rules)
         if self.site is not None:
-            records = apply_site_tables(records, self.site, self.rules)
+            records = apply_site_tables(records, self.site, None if "n_matched" in needed else needed, self.rules)
         return standardize(records, columns, self.rules).select(*dict.fromkeys([ROW_ORDER, *columns]))
 
     def kept(self, records: DataFrame, columns: Sequence[str] = ROW_LOCAL_COLUMNS) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwash.functions.text import all_of
-from meterwash.sources.scratch import materialize, stored_bytes
+from meterwash.sources.locations import stored_bytes
+from meterwash.sources.scratch import materialize
 
 # The most data that is sent to every executor, measured as JSON text.
 BROADCAST_BYTES = 64 << 20

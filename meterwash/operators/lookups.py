@@ -1,5 +1,6 @@
 """Lookups in tables that people keep: the product catalog and a site's own spellings."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -54,10 +55,17 @@ def resolve_sku(records: DataFrame, catalog: DataFrame, rules: Rules = RULES) ->
     return found.withColumns(resolved).drop("sku_key", "_value")
 
 
-def apply_site_tables(records: DataFrame, site: SiteTables, rules: Rules = RULES) -> DataFrame:
-    """Add the columns that ``site`` has tables for, and ``n_matched``, the number of keys found in them."""
+def apply_site_tables(
+    records: DataFrame, site: SiteTables, columns: Collection[str] | None = None, rules: Rules = RULES
+) -> DataFrame:
+    """Add the columns that ``site`` has tables for, or those of them that are among ``columns``.
+
+    ``n_matched`` counts how many of a record's keys were found in these tables.
+    """
     records = records.withColumn("n_matched", F.lit(0))
     for column, entries in site.entries().items():
+        if columns is not None and column not in columns:
+            continue
         built_in = rules[column]
         (key,) = built_in.reads
         found = _look_up(derive(records, [key], rules), key, entries, fits_broadcast(entries))

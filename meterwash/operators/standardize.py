@@ -8,7 +8,6 @@ and works on streams as well. To change a rule, pass a copy of the table with th
 """
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import cached_property
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from meterwash.functions import amounts, identifiers, labels, numbers, pii, text, timestamps
 from meterwash.functions.vocabulary import DEPARTMENTS, MISSING_LABELS, PLACEHOLDERS, PROJECTS
 from meterwash.schema import ROW_LOCAL_COLUMNS
+from meterwash.session import cached_per_context
 
 
 class Rule:
@@ -29,9 +29,10 @@ class Rule:
         """The same rule with other options."""
         return Rule(self.function, *self.reads, **{**self.options, **options})
 
-    @cached_property
+    @property
+    @cached_per_context
     def column(self) -> Column:
-        """The rule's expression. It is built once, since each of its nodes is a call into the JVM.
+        """The rule's expression.
 
         Spark generates one Java method for a whole projection, and the JVM only interprets methods
         over 8 KB, which makes cleaning several times slower. An expression that occurs twice is
@@ -138,10 +139,15 @@ def derive(records: DataFrame, columns: Iterable[str], rules: Rules = RULES) ->
     return prepared.withColumns({name: rules[name].column for name in _absent(prepared, absent)})
 
 
+def lineage(columns: Iterable[str], rules: Rules = RULES) -> list[str]:
+    """The named columns and all that they are computed from."""
+    chains = ([name, *lineage(rules[name].reads, rules)] if name in rules else [name] for name in columns)
+    return list(dict.fromkeys(name for chain in chains for name in chain))
+
+
 def raw_inputs(columns: Iterable[str], rules: Rules = RULES) -> list[str]:
     """The raw columns that the named ones come from."""
-    sources = (raw_inputs(rules[name].reads, rules) if name in rules else [name] for name in columns)
-    return list(dict.fromkeys(name for names in sources for name in names))
+    return [name for name in lineage(columns, rules) if name not in rules]
 
 
 def normalize_nulls(records: DataFrame) -> DataFrame:

@@ -7,18 +7,18 @@ lasts as long as the application.
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwash.jobs import publishing
-from meterwash.jobs.cleaning import annotate_exports, load_csv_exports
+from meterwash.jobs.cleaning import annotate_exports, load_drop_folder
 from meterwash.jobs.deliveries import RECORD_ID, CleanTable, CurrentCharges
 from meterwash.operators.profile import infer_types
 from meterwash.plans.tables import Tables
 from meterwash.sources.clean_csv import read_clean_csv, write_clean_csv
-from meterwash.sources.csv_exports import parse_bodies, unpack_files
+from meterwash.sources.drop_folder import parse_bodies, unpack_files
 from meterwash.sources.scratch import materialize, new_folder, work_scope
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of the archived CSV exports, read from a folder as text. What does not fit is set aside."""
-    return load_csv_exports(spark, _unpacked(Tables(spark, data_dir)), output or new_folder(spark, "ingest")).records
+    return load_drop_folder(spark, _unpacked(Tables(spark, data_dir)), output or new_folder(spark, "ingest")).records
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

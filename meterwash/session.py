@@ -1,10 +1,15 @@
 """Spark sessions. Results never depend on these settings; only speed does."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+Built = TypeVar("Built")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -33,6 +38,15 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def cached_per_context(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember the expressions that a function builds, as each of their nodes is a call into the JVM.
+
+    They live in that JVM, so they are remembered for the running Spark context only.
+    """
+    remembered = lru_cache(maxsize=1024)(lambda _context, *args: build(*args))
+    return wraps(build)(lambda *args: remembered(SparkContext.getOrCreate(), *args))
+
+
 @contextmanager
 def defaults_for(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session's owner has not chosen."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from meterwash.operators.duplicates import first_per_key
 from meterwash.operators.joins import having_keys
-from meterwash.sources.scratch import hadoop_path
+from meterwash.sources.locations import glob, hadoop_path
 
 _BATCH_COLUMN = "_batch"
 
@@ -20,7 +20,7 @@ class BatchedTable:
 
     So a job that stopped half way can write the same batch again, and readers never see a part of
     one. With a ``key``, a row replaces earlier rows of the same key: an upsert writes only what
-    changed, however large the table. After ``snapshot_every`` batches such a table is also saved
+    changed, however large the table. Every ``snapshot_every`` batches such a table is also saved
     whole, which keeps reading quick. Nothing is deleted; batches older than a snapshot may be.
     """
 
@@ -34,13 +34,17 @@ class BatchedTable:
         """The numbers of the complete batches, ascending."""
         return self._complete("batch")
 
+    def has(self, number: int) -> bool:
+        """Whether a batch is complete."""
+        file_system, marker = hadoop_path(self.spark, f"{self._folder('batch', number)}/_SUCCESS")
+        return file_system.exists(marker)
+
     def write(self, number: int, rows: DataFrame) -> None:
         """Add a batch, unless it is there already."""
-        earlier = self.batches()
-        if number in earlier:
+        if self.has(number):
             return
         self._save("batch", number, rows)
-        if self.key and earlier and len(earlier) % self.snapshot_every == 0:
+        if self.key and number > 0 and number % self.snapshot_every == 0:
             self._save("snapshot", number, self.read(before=number + 1))
 
     def batch(self, number: int) -> DataFrame:
@@ -84,6 +88,5 @@ class BatchedTable:
         return f"{self.path}/{kind}_{number}"
 
     def _complete(self, kind: str) -> list[int]:
-        file_system, markers = hadoop_path(self.spark, f"{self._folder(kind, '*')}/_SUCCESS")
-        names = (marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or ())
-        return sorted(int(name.removeprefix(f"{kind}_")) for name in names)
+        markers = glob(self.spark, f"{self._folder(kind, '*')}/_SUCCESS")
+        return sorted(int(marker.getPath().getParent().getName().removeprefix(f"{kind}_")) for marker in markers)

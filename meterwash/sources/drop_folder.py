@@ -1,4 +1,4 @@
-"""CSV exports read as text, in record order, with whatever does not fit set aside.
+"""A drop folder of CSV exports read as text, in record order, with whatever does not fit set aside.
 
 A file is rejected unless its header names the 28 text columns in order, in any case. A record is
 rejected if it has more cells than that.
@@ -17,7 +17,8 @@ from meterwash.schema import ROW_ORDER, TEXT_COLUMNS
 from meterwash.session import task_count
 from meterwash.sources.csv_records import records_of_bodies, records_of_lines, records_of_scan, scan_folder
 from meterwash.sources.exports import loaded_cell
-from meterwash.sources.scratch import materialize, stored_bytes
+from meterwash.sources.locations import stored_bytes
+from meterwash.sources.scratch import materialize
 
 _URI_SCHEME = r"^[A-Za-z][\w+.-]*:/+"
 # Records are numbered in runs of 2^16, so that no task has to sort the whole of a large file.
@@ -56,7 +57,7 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     bodies.write.partitionBy("file_id").text(folder)
 
 
-def read_csv_exports(spark: SparkSession, folder: str, split_above_bytes: int = 1 << 30) -> CsvLoad:
+def read_drop_folder(spark: SparkSession, folder: str, split_above_bytes: int = 1 << 30) -> CsvLoad:
     """Read all files in and below a folder, or a single file.
 
     Files that lie in folders named ``file_id=<id>`` keep that id. Otherwise they are numbered from
@@ -77,7 +78,7 @@ def read_csv_exports(spark: SparkSession, folder: str, split_above_bytes: int =
 
 
 def parse_bodies(files: DataFrame) -> CsvLoad:
-    """Like :func:`read_csv_exports`, for files that are rows with a ``file_id`` and a ``body``."""
+    """Like :func:`read_drop_folder`, for files that are rows with a ``file_id`` and a ``body``."""
     return _sort_out(records_of_bodies(files), files, file_key="file_id")
 
 

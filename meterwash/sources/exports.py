@@ -1,24 +1,24 @@
 """Loading a billing export with every cell as text, so that dirty values reach the rules."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwash.functions.vocabulary import NULL_MARKERS
 from meterwash.schema import LOADER_TYPES, OPTIONAL_COLUMNS, ROW_ORDER, TEXT_COLUMNS
+from meterwash.session import cached_per_context
+from meterwash.sources.scratch import materialize
 
 
 class MissingColumnsError(ValueError):
     """An export lacks columns that the cleaning rules read."""
 
 
-@cache
+@cached_per_context
 def _null_markers() -> list[Column]:
     return [F.lit(marker) for marker in NULL_MARKERS]
 
 
-@cache
+@cached_per_context
 def loaded_cell(name: str) -> Column:
     """A column as text under its lower-case name, with null markers as null and all else untouched."""
     cell = F.col(name).cast("string")
@@ -50,3 +50,14 @@ def read_parquet_export(spark: SparkSession, path: str) -> DataFrame:
     if ROW_ORDER not in map(str.lower, export.columns):
         export = export.withColumn(ROW_ORDER, F.struct("_metadata.file_path", "_metadata.row_index"))
     return as_text(export)
+
+
+def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Load a CSV export by the names in its header, which may come in any order and include others.
+
+    All its files must have the same header. Records are ordered by file name and position. For a
+    drop folder of files that may be damaged, see :mod:`meterwash.sources.drop_folder`.
+    """
+    export = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=True)
+    position = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("position"))
+    return materialize(as_text(export.drop(*LOADER_TYPES).withColumn(ROW_ORDER, position)))

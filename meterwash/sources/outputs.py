@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from meterwash.sources.scratch import hadoop_path
+from meterwash.sources.locations import glob, hadoop_path
 
 # What Spark leaves in an output folder: data files, partition folders, and its own markers.
 _WRITTEN_BY_SPARK = "{part-*,*=*,_SUCCESS,_temporary,.*.crc}"
@@ -13,12 +13,10 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
 
     Spark empties a folder before it overwrites it, so a folder that holds anything else is refused.
     """
-
-    def n_entries(pattern: str) -> int:
-        return len(file_system.globStatus(path.suffix(f"/{pattern}")) or ())
-
-    file_system, path = hadoop_path(rows.sparkSession, folder)
-    if file_system.isFile(path) or n_entries("*") > n_entries(_WRITTEN_BY_SPARK):
+    spark = rows.sparkSession
+    file_system, path = hadoop_path(spark, folder)
+    n_entries, n_own = (len(glob(spark, f"{folder}/{pattern}")) for pattern in ("*", _WRITTEN_BY_SPARK))
+    if file_system.isFile(path) or n_entries > n_own:
         raise FileExistsError(f"{folder} holds files that are not earlier output, so it is left as it is")
     return rows.write.mode("overwrite").options(path=folder, partitionOverwriteMode="static")
 

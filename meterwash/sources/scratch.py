@@ -10,10 +10,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwash.session import is_local
+from meterwash.sources.locations import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -70,14 +70,3 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "table")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system and path of a location, be it local, HDFS or an object store."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def stored_bytes(table: DataFrame) -> int:
-    """The size of a table that is read straight from files; for other frames, Spark's estimate."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

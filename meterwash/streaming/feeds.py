@@ -16,7 +16,10 @@ _ROWS_WORTH_A_FILE = 5_000
 
 
 def watch_records(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The records of the Parquet export files that appear in a folder, loaded as text."""
+    """The records of the Parquet export files that appear in a folder, loaded as text.
+
+    The files must have a ``row_order``, since it decides which of two copies came first.
+    """
     reader = spark.readStream.schema(ddl(EXPORT_TYPES)).option("maxFilesPerTrigger", files_per_batch)
     return as_text(reader.parquet(folder))
 

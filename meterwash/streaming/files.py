@@ -8,7 +8,7 @@ from meterwash.functions.text import first_case
 from meterwash.operators.duplicates import first_per_key
 from meterwash.operators.joins import broadcast_if_small
 from meterwash.sources.batched import BatchedTable
-from meterwash.sources.csv_exports import parse_bodies
+from meterwash.sources.drop_folder import parse_bodies
 from meterwash.sources.scratch import materialize, work_scope
 from meterwash.streaming.base import StreamJob
 

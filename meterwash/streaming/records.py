@@ -81,7 +81,7 @@ class StatefulJob(RecordJob):
         return self.table.read()
 
     def _on_batch(self, changes: DataFrame, batch: int) -> None:
-        if batch in self.table.batches():
+        if self.table.has(batch):
             changes.write.format("noop").mode("overwrite").save()
         else:
             with work_scope(self.spark):

@@ -64,14 +64,16 @@ def column(result: DataFrame, name: str) -> list:
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, with floats compared to nine digits."""
 
-    def exact_part(row: Sequence) -> list[str]:
-        return [f"{no}:{value}" for no, value in enumerate(row) if value is not None and not isinstance(value, float)]
+    def floats_last(row: Sequence) -> tuple[list, list]:
+        cells = [(no, value) for no, value in enumerate(row) if value is not None]
+        exact = [(no, str(value)) for no, value in cells if not isinstance(value, float)]
+        return exact, [(no, value) for no, value in cells if isinstance(value, float)]
 
     def close(got, wanted) -> bool:
         both_floats = isinstance(got, float) and isinstance(wanted, float)
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) if both_floats else got == wanted
 
-    actual, expected = sorted(actual, key=exact_part), sorted(expected, key=exact_part)
+    actual, expected = sorted(actual, key=floats_last), sorted(expected, key=floats_last)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(close, got, wanted)), f"{got} differs from {wanted}"
     assert len(actual) == len(expected)

@@ -31,7 +31,9 @@ def test_cleaning_saves_despite_failed_checks_and_a_rerun_replaces_the_output(sp
     assert [json.loads(path.read_text()) for path in (tmp_path / "out" / "report").glob("part-*")] == [report]
     assert read_clean_csv(spark, str(tmp_path / "out" / "clean")).count() == 2
 
-    (tmp_path / "export.csv").write_text(csv_text([{"usage_id": "007"}, {"usage_id": "008"}]))
+    lines = csv_text([{"usage_id": "007"}, {"usage_id": "008"}]).splitlines()
+    reordered = (",".join(["Extra.Column", *reversed(line.split(","))]) for line in lines)
+    (tmp_path / "export.csv").write_text("\n".join(reordered))
     cli.main(["clean", str(tmp_path / "export.csv"), str(tmp_path / "out"), "--format", "csv"])
     assert rows(read_clean_csv(spark, str(tmp_path / "out" / "clean")).select("usage_id")) == [("007",)]
 
@@ -121,6 +123,8 @@ def test_restatements_replace_whole_rows_even_after_a_stop(spark, tmp_path, stop
     stop_before("charges", 2)
     with pytest.raises(InterruptedError):
         table.load_deliveries(export(spark, late, LATE_SCHEMA))
+    with pytest.raises(ValueError, match="Delivery 2 was stopped half way"):
+        table.load_deliveries(export(spark, [{"delivery_no": 3}], LATE_SCHEMA))
     table.load_deliveries(export(spark, late, LATE_SCHEMA))
 
     assert [row[3:] for row in rows(table.read())] == [(2, 1, None, Decimal(15), 3, Decimal(5))]

@@ -28,6 +28,9 @@ def test_site_tables_override_built_in_spellings_without_chaining(spark):
     expected = [(0, "APS", 2**30 - 1, 2), (1, None, 600, 0), (2, None, 600, 0), (3, "us-east-1", 600, 0)]
     assert_same_rows(rows(result), expected)
 
+    only_usage = Cleaner(site=site).standardize(export(spark, records[:1]).drop("region"), ["is_idle_resource"])
+    assert rows(only_usage) == [(0, False)]
+
 
 @cache
 def edit_distance(first: str, second: str) -> int:

@@ -17,7 +17,7 @@ from meterwash.operators.profile import infer_types
 from meterwash.plans import sql, storage
 from meterwash.schema import CLEAN_COLUMNS, TEXT_COLUMNS
 from meterwash.session import defaults_for
-from meterwash.sources import csv_exports
+from meterwash.sources import drop_folder
 from meterwash.sources.exports import MissingColumnsError
 from meterwash.sources.scratch import materialize
 from tests.support import assert_same_rows, column, duckdb_on, export, export_table, rows
@@ -64,22 +64,22 @@ def random_body(draw: random.Random) -> str:
 
 @pytest.fixture(params=["from a folder", "from a table", "split over tasks"])
 def load(request, spark, tmp_path):
-    def read(bodies: dict[int, str]) -> csv_exports.CsvLoad:
+    def read(bodies: dict[int, str]) -> drop_folder.CsvLoad:
         archive = spark.createDataFrame(list(bodies.items()), "file_id bigint, body string")
         if request.param == "from a table":
-            return csv_exports.parse_bodies(archive)
-        csv_exports.unpack_files(archive, str(tmp_path / "drop"))
+            return drop_folder.parse_bodies(archive)
+        drop_folder.unpack_files(archive, str(tmp_path / "drop"))
         if request.param == "from a folder":
-            return csv_exports.read_csv_exports(spark, str(tmp_path / "drop"))
+            return drop_folder.read_drop_folder(spark, str(tmp_path / "drop"))
         splits = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}
         with defaults_for(spark, splits):
-            return csv_exports.read_csv_exports(spark, str(tmp_path / "drop"), split_above_bytes=len(HEADER) + 1)
+            return drop_folder.read_drop_folder(spark, str(tmp_path / "drop"), split_above_bytes=len(HEADER) + 1)
 
     return read
 
 
 def test_csv_files_are_read_as_python_reads_them(load, monkeypatch):
-    monkeypatch.setattr(csv_exports, "_RUN_BITS", 3)
+    monkeypatch.setattr(drop_folder, "_RUN_BITS", 3)
     draw = random.Random(9)
     bodies = dict(enumerate(ODD_FILES + [random_body(draw) for _ in range(12)], 5_000_000_000))
 
@@ -100,7 +100,7 @@ def test_a_broken_file_affects_no_other(load):
 def test_plain_files_are_numbered_by_path(spark, tmp_path):
     for name, body in {"b 100%.csv": f"{HEADER}\nsecond", "a.csv": f"{HEADER}\nfirst", "c.csv": ""}.items():
         (tmp_path / name).write_text(body)
-    loaded = csv_exports.read_csv_exports(spark, str(tmp_path))
+    loaded = drop_folder.read_drop_folder(spark, str(tmp_path))
     assert_same_rows(rows(loaded.records.select("file_id", "usage_id")), [(1, "first"), (2, "second")])
     assert rows(loaded.rejects().select("file_id")) == [(3,)]
 

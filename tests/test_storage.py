@@ -7,6 +7,7 @@ import pytest
 
 from meterwash.sources import scratch
 from meterwash.sources.batched import BatchedTable
+from meterwash.sources.locations import glob, hadoop_path
 from meterwash.sources.outputs import save_parquet
 from tests.support import rows
 
@@ -27,11 +28,19 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark):
     with scratch.temporary_folder(spark, "test") as folder:
         assert folder.startswith(scratch.shared_folder(spark))
         scratch.materialize(spark.range(3), folder)
-    file_system, path = scratch.hadoop_path(spark, folder)
+    file_system, path = hadoop_path(spark, folder)
     assert not file_system.exists(path)
     assert lasting.count() == 2
 
 
+def test_a_work_scope_removes_the_tables_made_within_it(spark):
+    with scratch.work_scope(spark):
+        (inside,) = scratch.materialize(spark.range(0, 1, numPartitions=1)).inputFiles()
+        assert glob(spark, inside)
+    assert not glob(spark, inside)
+    assert scratch.materialize(spark.range(2)).count() == 2
+
+
 def test_only_earlier_output_is_replaced(spark, tmp_path):
     for size in (3, 2):
         assert save_parquet(spark.range(size), str(tmp_path)).count() == size
