@@ -21,6 +21,7 @@ from meterwash.sources.locations import stored_bytes
 from meterwash.sources.scratch import materialize
 
 _URI_SCHEME = r"^[A-Za-z][\w+.-]*:/+"
+_BYTES_WORTH_SPLITTING = 64 << 20
 # Records are numbered in runs of 2^16, so that no task has to sort the whole of a large file.
 _RUN_BITS = 16
 
@@ -57,18 +58,21 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
     bodies.write.partitionBy("file_id").text(folder)
 
 
-def read_drop_folder(spark: SparkSession, folder: str, split_above_bytes: int = 1 << 30) -> CsvLoad:
+def read_drop_folder(spark: SparkSession, folder: str, split_above_bytes: int | None = None) -> CsvLoad:
     """Read all files in and below a folder, or a single file.
 
     Files that lie in folders named ``file_id=<id>`` keep that id. Otherwise they are numbered from
     1 in the order of their paths. Quoted line breaks keep Spark from splitting a CSV file, so files
-    over ``split_above_bytes`` take a longer way that spreads each of them over the cluster.
+    over ``split_above_bytes`` take a longer way that spreads each of them over the cluster. By
+    default these are the files that would keep one task busy long after the others are done.
     """
     scan = scan_folder(spark, folder)
-    if stored_bytes(scan) <= split_above_bytes:
+    total_bytes = stored_bytes(scan)
+    limit = split_above_bytes or max(_BYTES_WORTH_SPLITTING, 2 * total_bytes // task_count(spark))
+    is_large = F.col("_metadata.file_size") > limit
+    if total_bytes <= limit or scan.where(is_large).isEmpty():
         records = records_of_scan(scan)
     else:
-        is_large = F.col("_metadata.file_size") > split_above_bytes
         lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         of_large_files, left_out = records_of_lines(lines.where(is_large))
         others = scan.where(~is_large | F.col("_metadata.file_path").isin(left_out))

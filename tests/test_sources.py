@@ -97,10 +97,11 @@ def test_a_broken_file_affects_no_other(load):
     assert_same_rows(rows(readable), [(1, "U-1"), (2, "U-2"), (1, '5" disk'), (2, "U-3")])
 
 
-def test_plain_files_are_numbered_by_path(spark, tmp_path):
+@pytest.mark.parametrize("split_above_bytes", [None, len(HEADER) + 6, len(HEADER) + 7], ids=["default", "one", "none"])
+def test_plain_files_are_numbered_by_path(spark, tmp_path, split_above_bytes):
     for name, body in {"b 100%.csv": f"{HEADER}\nsecond", "a.csv": f"{HEADER}\nfirst", "c.csv": ""}.items():
         (tmp_path / name).write_text(body)
-    loaded = drop_folder.read_drop_folder(spark, str(tmp_path))
+    loaded = drop_folder.read_drop_folder(spark, str(tmp_path), split_above_bytes)
     assert_same_rows(rows(loaded.records.select("file_id", "usage_id")), [(1, "first"), (2, "second")])
     assert rows(loaded.rejects().select("file_id")) == [(3,)]
 

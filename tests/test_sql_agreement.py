@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the rows that DuckDB computes."""
 
 import shutil
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -69,9 +70,18 @@ def assert_agrees(spark, data_dir: str, name: str) -> None:
     assert_same_rows(rows(result), rows(expected))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir) -> dict[str, Future]:
+    """The selected comparisons, run side by side: on so little data a query spends its time being planned."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(assert_agrees, spark, data_dir, name) for name in names}
+
+
 @pytest.mark.parametrize("name", sql.statement_names())
-def test_query_agrees_with_sql(spark, data_dir, name):
-    assert_agrees(spark, data_dir, name)
+def test_query_agrees_with_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", JOINING_QUERIES)
