@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwash.functions.text import all_of
-from meterwash.sources.locations import stored_bytes
+from meterwash.sources.locations import reads_files, stored_bytes
 from meterwash.sources.scratch import materialize
 
-# The most data that is sent to every executor, measured as JSON text.
+# The most data that is sent to every executor: its size as JSON text, plus a hash table's entry for each row.
 BROADCAST_BYTES = 64 << 20
-# Files this many times smaller than that are broadcast without being measured.
-COMPRESSION_ALLOWANCE = 64
+_ENTRY_BYTES = 48
 
 # A key with more rows than this is spread over one task for each such number of rows.
 ROWS_PER_SALT = 100_000
@@ -22,10 +21,13 @@ MAX_HOT_KEYS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored or in-memory table is small enough to be sent to every executor."""
-    if stored_bytes(table) * COMPRESSION_ALLOWANCE <= BROADCAST_BYTES:
-        return True
-    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+    """Whether a stored or in-memory table is small enough to be sent to every executor.
+
+    Files beyond the bound are refused unread. Smaller ones are measured, as compression can hide any size.
+    """
+    if stored_bytes(table) > BROADCAST_BYTES and reads_files(table):
+        return False
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ENTRY_BYTES), F.lit(0))
     return table.agg(size).first()[0] <= BROADCAST_BYTES
 
 
@@ -53,16 +55,24 @@ def join_per_key(
     """Give each row the facts about its key, however unevenly the rows fall on keys. Null equals null.
 
     ``facts`` has at most one row per key, and should be a stored table, as it is measured first.
-    Small facts are broadcast. Otherwise both sides are shuffled, with the rows of each hot key
-    spread over many tasks and its facts copied to each of them. Spark's own skew handling cannot
-    be relied on here, since it passes over joins whose one side comes straight from an aggregation.
-
-    ``row_counts`` lists the heavy keys of ``rows`` with their ``n_rows``. It saves the pass over
-    ``rows`` that otherwise finds them.
+    Small facts are broadcast, and others go through :func:`join_salted`.
     """
     if fits_broadcast(facts):
         return join_null_safe(rows, F.broadcast(facts), keys, how)
+    return join_salted(rows, facts, keys, how, row_counts)
+
 
+def join_salted(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left", row_counts: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join in which the rows of each hot key are spread over many tasks, and its facts copied to each.
+
+    Spark's own skew handling cannot be relied on here, since it passes over joins whose one side
+    comes straight from an aggregation.
+
+    ``row_counts`` lists the heavy keys of ``rows`` with their ``n_rows``. It saves the pass over
+    ``rows`` that otherwise finds them.
+    """
     if row_counts is None:
         row_counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
     heaviest = row_counts.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS)

@@ -21,3 +21,8 @@ def glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
 def stored_bytes(table: DataFrame) -> int:
     """The size of a table that is read straight from files; for other frames, Spark's estimate."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def reads_files(table: DataFrame) -> bool:
+    """Whether a table comes from files, so that :func:`stored_bytes` rests on their sizes."""
+    return len(table._jdf.inputFiles()) > 0
