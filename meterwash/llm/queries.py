@@ -3,26 +3,68 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwash.llm import warc
 from meterwash.llm.decontamination import contamination
+from meterwash.llm.language import identify_languages, train_language_model
 from meterwash.llm.line_quality import LINE_RULES, assess_quality
 from meterwash.llm.near_duplicates import near_duplicate_groups
 from meterwash.llm.packing import cut_pieces, place_pieces
 from meterwash.llm.phrase_index import PhraseIndex
+from meterwash.llm.pii import replace_personal_data
 from meterwash.llm.shingles import Similarity
 from meterwash.llm.token_store import TokenStore
 from meterwash.llm.tokens import Vocabulary
+from meterwash.llm.url_filter import ALLOW, BLOCK, judge_urls, pattern_rule, site_rule
 from meterwash.sources.scratch import new_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 
+SITE_VERDICTS = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
+# Signs of gambling, adult content, pill sellers, spam, advertising and programs, for URLs that no site rule covers.
+BLOCKED_PATTERNS = (
+    "^casino^ ^poker^ ^bets^ ^betting^ ||adult^ ^porn^ ^xxx^ ^cheap^pills^ ^viagra^ ||spam^ ||ads^ /adserver/ .exe|"
+).split()
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter of them marked ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text", "lang")
+    model = train_language_model(docs.where("not held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which site rule or else which pattern."""
+    rules = [site_rule(verdict, site) for site, verdict in SITE_VERDICTS.items()]
+    rules += [pattern_rule(BLOCK, pattern) for pattern in BLOCKED_PATTERNS]
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, make the archives seekable, and give each page's record as read back through the index."""
+    folder = new_folder(spark, "archives")
+    streams = warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/streams")
+    damaged = warc.normalize_archives(streams, f"{folder}/seekable").dropna(subset="error").first()
+    if damaged:
+        raise OSError(f"{damaged.source} is damaged: {damaged.error}")
+    pages = warc.read_pages(warc.read_index(spark, f"{folder}/seekable"))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where links join texts that share 80% of their four-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
@@ -39,6 +81,17 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
     return place_pieces(_ids_as_checksum(pieces), SEQUENCE_TOKENS)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, how many were put in, and of which kinds."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, itemize=True).select(
+        "doc_id",
+        "text",
+        F.size("replaced").cast("bigint").alias("n_replaced"),
+        F.array_join(F.sort_array(F.array_distinct("replaced.kind")), ",").alias("kinds"),
+    )
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of quality, the lines that cleaning takes from it, and whether it is kept."""
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
