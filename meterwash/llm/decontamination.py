@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwash.llm.frames import ROW_KEY, carried, computed_once, restored, row_hash
-from meterwash.llm.phrase_index import PhraseIndex, index_words
+from meterwash.llm.phrase_index import PhraseIndex, count_index_words, index_words
 from meterwash.operators.joins import broadcast_if_small, join_null_safe, join_per_key
 from meterwash.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ def contamination(index: PhraseIndex, benchmark: DataFrame, rule: ContaminationR
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     hits = materialize(join_null_safe(_hits(matches, rule), items, ROW_KEY))
-    sizes = index.documents.select(*ROW_KEY, F.size(index_words(F.col("text"))).cast("bigint").alias("n_words"))
+    sizes = index.documents.select(*ROW_KEY, count_index_words(F.col("text")).alias("n_words"))
     return join_per_key(sizes, hits, ROW_KEY).select(
         "doc_id",
         "n_words",

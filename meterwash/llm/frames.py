@@ -1,5 +1,6 @@
 """DataFrame idioms that the text operators share."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -39,11 +40,16 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """An expression over a value that is evaluated once, however often the expression refers to it."""
+    return F.get(F.transform(F.array(value), expression), 0)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def words_of(text: Column, word_pattern: str) -> Column:
-    """Every match of a pattern, in order. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(word_pattern), 0)
+def words_between(text: Column, separator: str) -> Column:
+    """The non-empty stretches between the matches of a pattern, in order. A null text has none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")

@@ -4,17 +4,20 @@ Everything is a built-in expression over one row, with no shuffle. The costliest
 document's word windows, so time grows no faster than n log n in the length of a text.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwash.llm.frames import carried, computed_once, restored, words_of
+from meterwash.llm.frames import carried, computed_once, restored, using, words_between
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
-# In Java's patterns, this is anything but the space and the characters 9 to 13.
-_WORD = r"\S+"
+# In Java's patterns, this is the space and the characters 9 to 13.
+_SPACE = r"\s+"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 3
 
@@ -27,12 +30,25 @@ _MENU_LABELS = (
     "home|menu|search|log ?in|log ?out|sign (?:in|up|out)|register|next(?: page)?|previous(?: page)?|read more"
     "|back to top|skip to (?:main )?content|contact us|about us|share this"
 )
-# Phrases of legal notices, consent banners, script warnings and filler text.
+# Phrases of legal notices, consent banners, script warnings and filler text, in lower case.
 _NOTICE_PHRASES = (
-    r"all rights reserved|copyright (?:©|\(c\)|\d{4})|© ?\d{4}|licensed under|spdx-license-identifier"
-    "|terms of (?:use|service)|privacy policy|cookie (?:policy|settings)|uses? (?:of )?cookies|enable javascript"
-    "|subscribe to our newsletter|lorem ipsum"
-    "|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
+    "©",
+    "copyright (c)",
+    "all rights reserved",
+    "alle rechte vorbehalten",
+    "tous droits réservés",
+    "todos los derechos reservados",
+    "licensed under",
+    "spdx-license-identifier",
+    "terms of use",
+    "terms of service",
+    "privacy policy",
+    "cookie policy",
+    "use cookies",
+    "uses cookies",
+    "enable javascript",
+    "subscribe to our newsletter",
+    "lorem ipsum",
 )
 
 
@@ -41,15 +57,15 @@ class QualityRules:
     """The limits for lines and documents. A line fails by the first of these rules that it breaks:
 
     - ``navigation``: it is a link label, or a menu whose entries average ``max_menu_entry_words`` or fewer.
-    - ``boilerplate``: it has one of the ``notice_phrases`` and no more than ``max_notice_words``.
+    - ``boilerplate``: it has one of the ``notice_phrases`` and no more than ``max_notice_chars``.
     - ``punctuation``: no sentence ends in it, or it has runs of marks such as ``!!`` or ``$$$``
       for more than ``max_mark_run_percent`` of its words.
     """
 
     max_menu_entry_words: int = 3
     menu_labels: str = _MENU_LABELS
-    max_notice_words: int = 40
-    notice_phrases: str = _NOTICE_PHRASES
+    max_notice_chars: int = 200
+    notice_phrases: tuple[str, ...] = _NOTICE_PHRASES
     max_mark_run_percent: int = 25
 
     max_lost_percent: int = 40
@@ -70,13 +86,13 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     Blank lines stay. A null or empty text has counts of zero, stays as it is, and is not kept. Each
     row is judged on its text alone, so ids and repeated rows make no difference.
     """
-    lines = F.filter(F.col("lines.line"), lambda line: line.rlike(_WORD))
+    worded = F.filter("lines.line", _has_word)
     counts = {
-        "n_words": F.size("words"),
-        "word_chars": F.col("word_chars"),
-        "n_symbols": F.size(words_of(F.col("text"), _SYMBOL)),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.col("n_repeat_words"),
+        "n_words": F.col("words.n_words"),
+        "word_chars": F.col("words.word_chars"),
+        "n_symbols": F.coalesce(F.regexp_count("text", F.lit(_SYMBOL)), F.lit(0)),
+        "n_dup_lines": using(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        "n_repeat_words": F.col("words.n_repeat_words"),
         **{f"n_{rule}_lines": F.size("lines") - F.size(F.array_remove("lines.fault", rule)) for rule in LINE_RULES},
         "lost_chars": F.col("lost_chars"),
     }
@@ -96,61 +112,93 @@ def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
 
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     text = F.col("text")
-    counted = F.transform(
-        F.split(F.coalesce(text, F.lit("")), "\n"),
-        lambda line: F.struct(line.alias("line"), words_of(line, _WORD).alias("words")),
-    )
-    lines = F.transform(counted, lambda it: it.withField("fault", _fault(it["line"], F.size(it["words"]), rules)))
-    rows = computed_once(carried(docs, "text"), lines=lines)
-    rows = computed_once(rows, words=F.flatten("lines.words"))
-    rows = computed_once(rows, windows=_sorted_windows(F.col("words")))
-
-    passed = F.filter("lines", lambda it: it["fault"].isNull())
-    failed = F.filter("lines", lambda it: it["fault"].isNotNull())
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
     rows = computed_once(
-        rows,
-        word_chars=F.length(F.array_join("words", "")).cast("bigint"),
-        lost_chars=F.length(F.array_join(F.flatten(failed["words"]), "")).cast("bigint"),
-        n_repeat_words=_repeated_words(F.col("windows")).cast("bigint"),
-        clean_text=F.when(text.isNotNull(), F.array_join(passed["line"], "\n")),
+        carried(docs, "text"),
+        lines=F.transform(lines, lambda line: F.struct(line.alias("line"), _fault(line, rules).alias("fault"))),
+        words=using(words_between(text, _SPACE), _word_measures),
+    )
+    passed = F.filter("lines", lambda judged: judged["fault"].isNull())["line"]
+    failed = F.filter("lines", lambda judged: judged["fault"].isNotNull())["line"]
+    lost_chars = F.length(F.regexp_replace(F.array_join(failed, ""), _SPACE, "")).cast("bigint")
+    n_words, word_chars, n_repeated = (F.col("words")[name] for name in ("n_words", "word_chars", "n_repeat_words"))
+    base_failed = (n_words < rules.min_words) | (100 * n_repeated > rules.max_repeat_percent * n_words)
+    return rows.withColumns(
+        {
+            "lost_chars": lost_chars,
+            "base_failed": base_failed,
+            "kept": ~base_failed & (100 * lost_chars <= rules.max_lost_percent * word_chars),
+            "clean_text": F.when(text.isNotNull(), F.array_join(passed, "\n")),
+        }
     )
-    n_words = F.size("words").cast("bigint")
-    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    lost_too_much = 100 * F.col("lost_chars") > rules.max_lost_percent * F.col("word_chars")
-    return rows.withColumns({"base_failed": base_failed, "kept": ~base_failed & ~lost_too_much})
-
-
-def _fault(line: Column, n_words: Column, rules: QualityRules) -> Column:
-    """The first rule that a line breaks, or null."""
-    n_separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
-    is_menu = line.rlike(_MENU_SEPARATOR) & (n_words - n_separators <= rules.max_menu_entry_words * (n_separators + 1))
-    is_label = line.rlike(rf"(?iU)^\W*+(?:{rules.menu_labels})\W*+$")
-    is_notice = (n_words <= rules.max_notice_words) & line.rlike(rf"(?iu)(?<!\p{{L}})(?:{rules.notice_phrases})")
-    is_noisy = F.regexp_count(line, F.lit(_MARK_RUN)) > n_words * (rules.max_mark_run_percent / 100)
+
+
+def _fault(line: Column, rules: QualityRules) -> Column:
+    """The first rule that a line breaks, or null. Its words are counted only once it is under suspicion."""
+    n_words = F.size(words_between(line, _SPACE))
+
+    def is_menu(n_separators: Column) -> Column:
+        return (n_separators > 0) & (n_words - n_separators <= rules.max_menu_entry_words * (n_separators + 1))
+
+    def is_notice(lower: Column) -> Column:
+        return reduce(or_, map(lower.contains, rules.notice_phrases), F.lit(False))
+
+    def is_noisy(n_runs: Column) -> Column:
+        return (n_runs > 0) & (100 * n_runs.cast("bigint") > rules.max_mark_run_percent * n_words.cast("bigint"))
+
+    is_label = line.rlike(rf"(?iU)\A\W*+(?:{rules.menu_labels})\W*+\z")
     return (
-        F.when(n_words == 0, F.lit(None).cast("string"))
-        .when(is_menu | is_label, "navigation")
-        .when(is_notice, "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
+        F.when(~_has_word(line), F.lit(None).cast("string"))
+        .when(using(F.regexp_count(line, F.lit(_MENU_SEPARATOR)), is_menu) | is_label, "navigation")
+        .when((F.length(line) <= rules.max_notice_chars) & using(F.lower(line), is_notice), "boilerplate")
+        .when(~line.rlike(_SENTENCE_END) | using(F.regexp_count(line, F.lit(_MARK_RUN)), is_noisy), "punctuation")
     )
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each window of words with its ``start``, sorted so that equal windows are neighbours."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"\S")
+
 
-    def window(first: Column, start: Column) -> Column:
-        following = (F.get(words, start + step) for step in range(1, _WINDOW_WORDS))
-        return F.struct(F.concat_ws(" ", first, *following).alias("phrase"), start.alias("start"))
+def _word_measures(words: Column) -> Column:
+    measures = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_repeat_words": _repeated_words(words),
+    }
+    return F.struct(*(measure.cast("bigint").alias(name) for name, measure in measures.items()))
+
+
+def _repeated_words(words: Column) -> Column:
+    """The number of words in windows that occur twice or more.
 
-    return F.sort_array(F.transform(firsts, window))
+    Windows are first sorted as plain numbers, with a hash in the upper half and the start in the lower.
+    Only those whose hash repeats are then compared by their words.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step if step else start) for step in range(_WINDOW_WORDS)]
 
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("bigint"), 32).bitwiseOR(start)
 
-def _repeated_words(windows: Column) -> Column:
-    def has_twin(window: Column, place: Column) -> Column:
-        before, after = (F.get(windows, place + step)["phrase"] for step in (-1, 1))
-        return (window["phrase"] == after) | (window["phrase"] == before)
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND((1 << 31) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
-    starts = F.filter(windows, has_twin)["start"]
-    covered = F.transform(starts, lambda start: F.sequence(start, start + (_WINDOW_WORDS - 1)))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
+    suspects = _repeats(F.transform(firsts, hashed), lambda number: F.shiftright(number, 32))
+    starts = _repeats(F.transform(suspects, spelled_out), lambda suspect: suspect["phrase"])["start"]
+    covered = F.transform(starts, lambda start: F.array(*(start + step for step in range(_WINDOW_WORDS))))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _repeats(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another has too. Sorting the items must bring equal keys together."""
+
+    def with_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return (key(item) == key(F.get(ordered, place + 1))) | (key(item) == key(F.get(ordered, place - 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return using(F.sort_array(items), with_twin)

@@ -13,17 +13,23 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwash.llm.frames import ROW_KEY, ascii_lower, computed_once, row_hash, words_of
+from meterwash.llm.frames import ROW_KEY, ascii_lower, computed_once, row_hash, words_between
 from meterwash.operators.joins import broadcast_if_small, fits_broadcast, having_keys, join_per_key, join_salted
 from meterwash.sources.scratch import materialize, new_folder
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII characters other than letters and digits.
+_SEPARATORS = r"[\p{ASCII}&&\P{Alnum}]+"
 _POSTING_SCHEMA = "term int, row_hash bigint, position int"
 
 
 def index_words(text: Column) -> Column:
     """A text's words: runs of digits, of A to Z in lower case, and of any characters beyond ASCII."""
-    return words_of(ascii_lower(text), _WORD)
+    return words_between(ascii_lower(text), _SEPARATORS)
+
+
+def count_index_words(text: Column) -> Column:
+    """The number of a text's :func:`index_words`."""
+    return F.size(words_between(text, _SEPARATORS)).cast("bigint")
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ surrogate is made once for each distinct entity, however often it is mentioned.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwash.llm.frames import carried, computed_once, restored, words_of
+from meterwash.llm.frames import carried, computed_once, restored
 from meterwash.llm.pii_patterns import ANY_ENTITY, KINDS, NAME, WORD_END, WORD_START
 from meterwash.llm.surrogates import assign_surrogates, identity_of, spelled_like
 from meterwash.operators.joins import join_per_key
@@ -38,7 +38,8 @@ def replace_personal_data(docs: DataFrame, key: str | None = None, itemize: bool
     has_entity = F.coalesce(text.rlike(ANY_ENTITY), F.lit(False))
     untouched = rows.where(~has_entity).select("row", text, F.array().cast(_REPLACED_TYPE).alias("replaced"))
 
-    names = F.array_distinct(F.filter(words_of(text, ANY_ENTITY), lambda mention: mention.rlike(rf"\A{NAME}\z")))
+    found = F.regexp_extract_all(text, F.lit(ANY_ENTITY), 0)
+    names = F.array_distinct(F.filter(found, lambda mention: mention.rlike(rf"\A{NAME}\z")))
     touched = computed_once(rows.where(has_entity), names=names)
     touched = materialize(touched.withColumn("serial", F.monotonically_increasing_id()))
     pattern = _with_names(F.col("names"))

@@ -82,4 +82,7 @@ KINDS = (
     Kind("surname", NAME, before=rf"(?=\p{{Lu}})(?:(?<={_TITLE})|(?<=\G )(?<=(?:{_GIVEN}) |{_TITLE}\p{{L}}{{2,20}} ))"),
 )
 
-ANY_ENTITY = f"{WORD_START}(?:{'|'.join(kind.in_text for kind in KINDS)}){WORD_END}"
+# No entity begins with a lower-case word that another word follows, which settles most places of a text at once.
+_NOT_PROSE = r"(?!\p{Ll}++[,.]? \p{L})"
+
+ANY_ENTITY = f"{WORD_START}{_NOT_PROSE}(?:{'|'.join(kind.in_text for kind in KINDS)}){WORD_END}"

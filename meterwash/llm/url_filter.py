@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwash.llm.frames import ascii_lower, carried, restored, words_of
+from meterwash.llm.frames import ascii_lower, carried, restored, words_between
 from meterwash.llm.workers import ship_package
 from meterwash.operators.joins import having_keys
 
@@ -141,8 +141,8 @@ def _token_frequencies(pages: DataFrame, rules: Sequence[UrlRule]) -> dict[str,
     """How many URLs have each of the rules' tokens."""
     tokens = pa.array(sorted({token for rule in rules for token in rule.tokens}), pa.string())
     wanted = pages.sparkSession.createDataFrame(pa.table({"token": tokens}))
-    found = F.array_distinct(words_of(ascii_lower(F.col("url")), _TOKEN.pattern))
-    return dict(having_keys(pages.select(F.explode(found).alias("token")), wanted, ["token"]).groupBy("token").count().collect())
+    found = F.explode(F.array_distinct(words_between(ascii_lower(F.col("url")), "[^a-z0-9]+")))
+    return dict(having_keys(pages.select(found.alias("token")), wanted, ["token"]).groupBy("token").count().collect())
 
 
 def _bounded_parts(rules: Sequence[UrlRule]) -> list[list[tuple[int, UrlRule]]]:
