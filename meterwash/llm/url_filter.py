@@ -28,7 +28,7 @@ MAX_INDEX_CHARS = 32 << 20
 
 _TOKEN = re.compile("[a-z0-9]+")
 _HOST_OR_SUBDOMAIN = r"\A(?:[^/?#]*\.)?"
-_BORDER = r"(?:[^a-z0-9]|\A|\Z)"
+_BORDER = r"(?:\A|[^a-z0-9]|\Z)"
 _URL_PARTS = r"(?s)://([^/?#]*)(([^?#]*).*)"
 _MATCH_SCHEMA = "precedence bigint, name string, is_site boolean, verdict string"
 
