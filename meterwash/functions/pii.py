@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from meterwash.functions.text import holds
 
-# What is masked, and what is put in its place.
-ADDRESS, ADDRESS_MASK = r"(?U)\b[\w.+-]+@[\w-]+\.[a-zA-Z]{2,}\b", "***@***.***"
+# What is masked, and what is put in its place. An address begins at the first word boundary in a run of
+# address characters. Each run is tried only once, which keeps the time linear; group 1 is what comes before.
+ADDRESS, ADDRESS_MASK = r"(?U)(?:\G|(?<![\w.+-]))(?>([.+-]*?)\b)[\w.+-]++@[\w-]++\.[a-zA-Z]{2,}+\b", "***@***.***"
 PHONE, PHONE_MASK = r"(?U)\b\+?\d[\d\s-]{8,14}\d\b", "***-***-****"
 NAME, NAME_MASK = r"(?U)\b(by|contact|from|for)\s+[A-Z][a-z]+\s[A-Z][a-z]+", "$1 [MASKED]"
 
@@ -16,7 +17,7 @@ LONG_NUMBER = r"(?U)\d{10,}"
 
 def mask(text: Column) -> Column:
     """The whole text with addresses, then phone numbers, then names masked. The rest is untouched."""
-    no_addresses = F.when(text.contains("@"), F.regexp_replace(text, ADDRESS, ADDRESS_MASK)).otherwise(text)
+    no_addresses = F.when(text.contains("@"), F.regexp_replace(text, ADDRESS, f"$1{ADDRESS_MASK}")).otherwise(text)
     return F.regexp_replace(F.regexp_replace(no_addresses, PHONE, PHONE_MASK), NAME, NAME_MASK)
 
 

@@ -1,6 +1,9 @@
 """The rules on generated input: exact arithmetic, round trips, and no failures."""
 
 import math
+import random
+import re
+import time
 from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 
@@ -43,11 +46,11 @@ def test_times_survive_every_layout(spark, times):
     dates = ("%Y/%m/%d", "%d-%m-%Y", "%m/%d/%Y", "%d %b %Y")
     layouts = ("%Y-%m-%dT%H:%M:%S.%f", *(f"{date} %H:%M:%S" for date in dates))
     written = {}
-    for time, minutes in times:
-        instant = time.replace(tzinfo=timezone.utc)
+    for naive, minutes in times:
+        instant = naive.replace(tzinfo=timezone.utc)
         local = instant.astimezone(timezone(timedelta(minutes=minutes)))
-        texts = [local.isoformat(), time.strftime("%B %d, %Y %I:%M:%S %p")]
-        texts += [text for layout in layouts for text in (time.strftime(layout), local.strftime(f"{layout}%z"))]
+        texts = [local.isoformat(), naive.strftime("%B %d, %Y %I:%M:%S %p")]
+        texts += [text for layout in layouts for text in (naive.strftime(layout), local.strftime(f"{layout}%z"))]
         written.update(dict.fromkeys(texts, instant.replace(microsecond=0)))
     parsed = column(standardize(export(spark, ({"ts": text} for text in written)), ["ts_utc"]), "ts_utc")
     assert dict(zip(written, parsed)) == written
@@ -63,3 +66,21 @@ def test_no_text_makes_a_rule_fail_or_a_flag_null(spark, cells):
     results = dicts(standardized)
     assert len(results) == len(dicts(parse_freeform(records))) == len(cells)
     assert all(value is not None for row in results for name, value in row.items() if CLEAN_TYPES[name] == "boolean")
+
+
+def masked(spark, texts: list[str]) -> list[str]:
+    records = export(spark, ({"ticket_text": text} for text in texts))
+    return column(standardize(records, ["ticket_text_masked"]), "ticket_text_masked")
+
+
+def test_the_address_mask_equals_the_plain_pattern(spark):
+    draw, plain = random.Random(11), re.compile(r"\b[\w.+-]+@[\w-]+\.[a-zA-Z]{2,}\b")
+    texts = ["".join(draw.choices([*"aé1_.+-@ ", "@b.cd", ".org"], k=draw.randint(1, 16))) for _ in range(20_000)]
+    assert masked(spark, texts) == [plain.sub("***@***.***", text) for text in texts]
+
+
+def test_the_address_mask_takes_linear_time(spark):
+    texts = [unit * 500_000 + " @" for unit in ("a.", ".-", "a@")]
+    began = time.monotonic()
+    assert masked(spark, texts) == texts
+    assert time.monotonic() - began < 30
