@@ -40,6 +40,7 @@ ZONE_MINUTES = {
 _WEEKDAY = r"(?:MON|TUES?|WED(?:NES)?|THU(?:RS?)?|FRI|SAT(?:UR)?|SUN)(?:DAY)?"
 # Rewrites that bring the wording closer to one layout, in the order in which they apply.
 _REWRITES = (
+    (r"(?<=:\d\d:\d\d),(?=(?:\d{3}){1,3}(?!\d)|\d\d?(?:\z|Z| ?\+))", "."),
     (rf"\b{_WEEKDAY}\b\.?|\b(?:AT|ON|OF|THE)\b|(?<=\d)(?:ST|ND|RD|TH)\b|[,()]", " "),
     (r"(?<![A-Z])([AP])\.M\.?", "$1M"),
     (r"(?:\b12 )?\bNOON\b", "12:00"),
@@ -49,10 +50,13 @@ _REWRITES = (
     (r"(?U)(?<=\d)T(?=\d)|\s+", " "),
 )
 
-# Hour, minute, second, AM or PM, then a numeric zone as sign, hours and minutes.
+# A numeric zone, as sign, hours and minutes. Apart from the clock time it must be named as one.
+_OFFSET = r"([+-])([01]?\d):?([0-5]\d)?(?!\d)"
+_NAMED_OFFSET = f"(?:UTC|GMT){_OFFSET}"
+# Hour, minute, second, AM or PM, then a numeric zone.
 _CLOCK = (
-    r"(?<![\d+])(\d\d?)(?=:\d| ?[AP]M)(?::([0-5]\d)(?::([0-5]\d)(?:\.\d+)?)?)?(?![\d:])(?: ?([AP]M))?"
-    r"(?: ?(?:UTC|GMT)?([+-])([01]?\d):?([0-5]\d)?(?!\d))?"
+    r"(?<![\d+]|UTC-|GMT-)(\d\d?)(?=:\d| ?[AP]M)(?::([0-5]\d)(?::([0-5]\d)(?:\.\d+)?)?)?(?![\d:])(?: ?([AP]M))?"
+    f"(?: ?(?:UTC|GMT)?{_OFFSET})?"
 )
 
 _GAP, _NAME, _NUMBER, _YEAR = "[-/. ]", f"({times.MONTH_NAME})", r"(\d\d?)", r"'?(\d{4}|\d\d)"
@@ -112,7 +116,7 @@ def _clock_fields(wording: Column) -> Column:
 
 
 def _date_fields(wording: Column, zone: str) -> Column:
-    rest = F.regexp_replace(F.regexp_replace(wording, rf"\A(.*?){_CLOCK}", "$1"), zone, "")
+    rest = F.regexp_replace(F.regexp_replace(wording, rf"\A(.*?){_CLOCK}", "$1"), f"{_NAMED_OFFSET}|{zone}", "")
     date = F.btrim(F.regexp_replace(rest, " +", " "), F.lit(" .:-"))
     layouts = "|".join(pattern for pattern, _ in _DATE_LAYOUTS)
     year_month_day = times.replacement_for(_DATE_LAYOUTS, "ymd")
@@ -120,7 +124,11 @@ def _date_fields(wording: Column, zone: str) -> Column:
 
 
 def _zone_seconds(wording: Column, clock: Column, zone: str, zone_minutes: Mapping[int, tuple[str, ...]]) -> Column:
-    sign, minutes = clock[4], times.number_or(clock[5], 0) * 60 + times.number_or(clock[6], 0)
+    sign, hours, minutes = (
+        F.when(clock[4] != "", clock[3 + part]).otherwise(F.regexp_extract(wording, _NAMED_OFFSET, part))
+        for part in (1, 2, 3)
+    )
+    minutes = times.number_or(hours, 0) * 60 + times.number_or(minutes, 0)
     named = by_spelling(F.regexp_extract(wording, zone, 0), zone_minutes, default=0)
     return 60 * F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(named)
 
@@ -131,10 +139,12 @@ def _epoch_day(date: Column, received: Column) -> Column:
     # A day of grace, as the meter's date may be ahead of the UTC date on which its record arrived.
     tomorrow = F.date_add(received, 1)
     still_to_come = month * 100 + day > F.month(tomorrow) * 100 + F.day(tomorrow)
+    latest = F.year(tomorrow) - still_to_come.cast("int")
     year = (
         F.when(F.length(date[0]) == 4, written_year)
         .when(date[0] != "", this_year + F.pmod(written_year - this_year + 50, F.lit(100)) - 50)
-        .when(date[1] != "", F.year(tomorrow) - still_to_come.cast("int"))
+        .when((month == 2) & (day == 29), 4 * F.floor(latest / 4).cast("int"))
+        .when(date[1] != "", latest)
     )
     return times.epoch_day(year, month, day)
 

@@ -17,14 +17,15 @@ from meterwash.sources.scratch import materialize
 
 # Notations that the cost rule misreads or refuses.
 COST_NOTATIONS = {
-    "exponent": r"-?(?<![0-9.,])[0-9.,]++[eE][+-]?[0-9]++",
+    "exponent": r"(?<=[0-9.,])[eE][+−-]?[0-9]++",
     "brackets": r"\A[^0-9(]*+\(([^()]*+)\)[^0-9]*+\z",
     "typographic_minus": "−",
     "abbreviation_point": r"(?<=[A-Za-z])\.",
     "grouping_comma": r"\A[^0-9.,]*+[1-9][0-9]{0,2}(?:,[0-9]{2,3}(?=,))*+,[0-9]{3}[^0-9.,]*+\z",
+    "grouping_points": r"\A[^0-9.,]*+[1-9][0-9]{0,2}(?:\.[0-9]{3}){2,}+[^0-9.,]*+\z",
 }
 # For some of them, the replacement that lets the rule read the amount.
-_REPLACEMENTS = {"brackets": "-$1", "typographic_minus": "-", "abbreviation_point": ""}
+_REPLACEMENTS = {"exponent": "", "brackets": "-$1", "typographic_minus": "-", "abbreviation_point": ""}
 
 # The labels that mostly stay the same for a resource, each with its values for "not known".
 RESOURCE_LABELS = {
@@ -69,7 +70,8 @@ def implausible_times(records: DataFrame, max_delay_days: int = 60, usual_delay_
 def misread_costs(records: DataFrame) -> DataFrame:
     """The loaded records whose cost is written in a notation that the rule misreads, with ``cost_proposed``.
 
-    ``1,200`` is read as 1.20, ``Rs. 500`` as 0.50, ``2.1E+01`` and ``(50.00)`` not at all.
+    ``1,200`` is read as 1.20, ``Rs. 500`` as 0.50, and ``2.1E+01``, ``(50.00)`` and ``1.234.567``
+    not at all. Sign and grouping are settled first, and an exponent is applied to the outcome.
     """
     notation = first_case({name: F.col("cost").rlike(pattern) for name, pattern in COST_NOTATIONS.items()}, None)
 
@@ -79,9 +81,12 @@ def misread_costs(records: DataFrame) -> DataFrame:
         return amounts.cost_digits(cost)
 
     def likely_text(cost: Column, digits: Column) -> Column:
-        scientific = replace_each(F.regexp_substr(cost, F.lit(COST_NOTATIONS["exponent"])), ",", ".")
-        grouped = F.when(digits.rlike(COST_NOTATIONS["grouping_comma"]), replace_each(digits, ",", ""))
-        return F.coalesce(scientific, grouped, amounts.cost_number(digits))
+        mantissa = (
+            F.when(digits.rlike(COST_NOTATIONS["grouping_comma"]), replace_each(digits, ",", ""))
+            .when(digits.rlike(COST_NOTATIONS["grouping_points"]), replace_each(digits, ".", ""))
+            .otherwise(amounts.cost_number(digits))
+        )
+        return F.concat(mantissa, replace_each(F.regexp_extract(cost, COST_NOTATIONS["exponent"], 0), "−", "-"))
 
     rules = {
         **RULES,

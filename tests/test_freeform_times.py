@@ -31,6 +31,11 @@ CASES = {
     "20250314": (MARCH_14, "freeform", None),
     "August 1st 2025, noon": (utc(2025, 8, 1, 12), "freeform", None),
     "Sept. 3 '99 5pm": (utc(1999, 9, 3, 17), "freeform", "century"),
+    "29 Feb": (utc(2024, 2, 29), "freeform", "year"),
+    "2025-03-14 15:30:00,123": (AFTERNOON, "freeform", None),
+    "15:30:00,14 March 2025": (AFTERNOON, "freeform", None),
+    "14 March 2025 GMT+5:30": (utc(2025, 3, 13, 18, 30), "freeform", None),
+    "UTC-3:30 14 March 2025 12:00": (AFTERNOON, "freeform", None),
     "14 March": (MARCH_14, "freeform", "year"),
     "Dec 24 18:00": (utc(2024, 12, 24, 18), "freeform", "year"),
     "March 2025": (utc(2025, 3, 1), "freeform", "day"),

@@ -30,6 +30,9 @@ def test_costs_in_notations_that_the_rule_misreads(spark):
         "−4,10 €": ("typographic_minus", Decimal("-4.1")),
         "-2.17E+01": ("exponent", Decimal("-21.7")),
         "1e3": ("exponent", 1000),
+        **dict.fromkeys(["-$2.1E+01", "(2.1E+01)", "−2.1E+01", "-210e−1"], ("exponent", -21)),
+        "1,234.5e2": ("exponent", 123450),
+        "1.234.567": ("grouping_points", 1234567),
     }
     read_rightly = ["1,20", "0,125", "1234,567", "1,200.50", "1.200,50", "5 EUR", "free", "n.a.", None]
     found = dicts(repairs.misread_costs(export(spark, ({"cost": cell} for cell in [*cases, *read_rightly]))))
