@@ -1,12 +1,13 @@
 """Many-to-one joins that check before they broadcast, and that survive hot keys."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwash.functions.text import all_of
-from meterwash.sources.locations import reads_files, stored_bytes
+from meterwash.sources.locations import n_files, stored_bytes
 from meterwash.sources.scratch import materialize
 
 # The most data that is sent to every executor: its size as JSON text, plus a hash table's entry for each row.
@@ -19,16 +20,20 @@ MAX_SALTS = 10_000
 # The list of spread keys is broadcast. Keys beyond the heaviest so many are joined unspread.
 MAX_HOT_KEYS = 100_000
 
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored or in-memory table is small enough to be sent to every executor.
 
-    Files beyond the bound are refused unread. Smaller ones are measured, as compression can hide any size.
+    Files beyond the bound are refused unread. Smaller ones are measured once, as compression can hide any size.
     """
-    if stored_bytes(table) > BROADCAST_BYTES and reads_files(table):
+    if stored_bytes(table) > BROADCAST_BYTES and n_files(table):
         return False
-    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ENTRY_BYTES), F.lit(0))
-    return table.agg(size).first()[0] <= BROADCAST_BYTES
+    if table not in _measured_bytes:
+        size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ENTRY_BYTES)
+        _measured_bytes[table] = table.agg(size).collect()[0][0] or 0
+    return _measured_bytes[table] <= BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

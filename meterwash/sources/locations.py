@@ -1,9 +1,14 @@
 """Questions about files that PySpark has no call for. They go to the JVM directly."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Hidden entries that Spark and Hadoop make themselves, and that hold no records.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -23,6 +28,32 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def reads_files(table: DataFrame) -> bool:
-    """Whether a table comes from files, so that :func:`stored_bytes` rests on their sizes."""
-    return len(table._jdf.inputFiles()) > 0
+def n_files(table: DataFrame) -> int:
+    """The number of files that a table is read from. Their paths stay in the JVM."""
+    return len(table._jdf.inputFiles())
+
+
+def listed_files(scan: DataFrame, folder: str) -> DataFrame:
+    """The ``file_path`` of every file in a scan of ``folder``, even if empty, and of the ``hidden`` ones beside them.
+
+    The scan's files come from Spark's own index of them, and stay in the JVM.
+    """
+    spark = scan.sparkSession
+
+    def table(paths: Sequence[str], hidden: bool) -> DataFrame:
+        dataset = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        return DataFrame(dataset.toDF(), spark).select(F.col("value").alias("file_path"), F.lit(hidden).alias("hidden"))
+
+    indexed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    return table(indexed, False).union(table(list(_hidden_entries(spark, folder)), True))
+
+
+def _hidden_entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files and folders, at any depth, that Spark's readers skip for their names."""
+    file_system, top = hadoop_path(spark, folder)
+    if file_system.isFile(top) and top.getName().startswith(("_", ".")):
+        yield file_system.makeQualified(top).toUri().toString()
+    while len(glob(spark, folder)):
+        paths = (entry.getPath() for entry in glob(spark, f"{folder}/[_.]*"))
+        yield from (path.toUri().toString() for path in paths if not _BOOKKEEPING.fullmatch(path.getName()))
+        folder += "/[^_.]*"

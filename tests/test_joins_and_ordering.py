@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterwash.operators import joins
 from meterwash.operators.ordering import exact_medians, with_rank
+from meterwash.sources.locations import stored_bytes
 from meterwash.sources.scratch import materialize
 from tests.support import assert_same_rows, rows
 
@@ -39,6 +40,18 @@ def test_broadcasts_are_decided_by_measured_size(spark, monkeypatch):
     assert joins.fits_broadcast(spark.createDataFrame([("x",)], "text string"))
 
 
+def test_a_small_file_that_expands_beyond_the_bound_is_not_broadcast(spark):
+    table = materialize(spark.range(0, 5000, numPartitions=1).select(F.repeat(F.lit("x"), 30_000).alias("text")))
+    assert stored_bytes(table) < 1 << 20
+    assert not joins.fits_broadcast(table)
+
+
+def test_large_files_are_refused_unread(spark, tmp_path):
+    with (tmp_path / "made-up-and-unreadable.parquet").open("wb") as file:
+        file.truncate(joins.BROADCAST_BYTES + 1)
+    assert not joins.fits_broadcast(spark.read.schema("text string").parquet(str(tmp_path)))
+
+
 def test_ranks_run_on_across_slices(spark, either_size):
     draw = random.Random(1)
     items = [(draw.choice(["hot"] * 8 + ["cold", None]), draw.randrange(20), no) for no in range(500)]
