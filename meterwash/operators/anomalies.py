@@ -31,6 +31,11 @@ def baseline(group_moments: DataFrame) -> DataFrame:
     )
 
 
+def anomalous_baselines(group_moments: DataFrame, deviations: float = ANOMALY_DEVIATIONS) -> DataFrame:
+    """The :func:`baseline` of only those groups whose least or greatest usage lies beyond ``deviations``."""
+    return baseline(group_moments.where(has_anomaly(F.col("moments"), deviations)))
+
+
 def attach_baseline(records: DataFrame) -> DataFrame:
     """Add to each record the :func:`baseline` of its account and product, the record itself included."""
     groups = materialize(usage_moments(records))
@@ -55,7 +60,7 @@ def flag_against(records: DataFrame, group_moments: DataFrame, deviations: float
     Only the few groups that hold an anomaly are joined, which keeps wide records out of a shuffle
     up to a far larger scale. The baseline and score columns are filled for those groups alone.
     """
-    affected = baseline(group_moments.where(has_anomaly(F.col("moments"), deviations)))
+    affected = anomalous_baselines(group_moments, deviations)
     return score_usage(join_per_key(records, affected, USAGE_GROUP, row_counts=group_moments), deviations)
 
 

@@ -6,8 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwash.operators.anomalies import flag_against, flag_anomalies, usage_moments
+from meterwash.functions.text import holds
+from meterwash.operators.anomalies import anomalous_baselines, flag_against, flag_anomalies, score_usage, usage_moments
 from meterwash.operators.duplicates import first_per_key, flag_duplicates
+from meterwash.operators.joins import fits_broadcast, join_salted
 from meterwash.operators.lookups import SiteTables, apply_site_tables, resolve_sku
 from meterwash.operators.standardize import RULES, Rules, lineage, raw_inputs, standardize
 from meterwash.schema import CLEAN_COLUMNS, DUPLICATE_KEY, ROW_LOCAL_COLUMNS, ROW_ORDER, USAGE_GROUP
@@ -74,10 +76,27 @@ class Cleaner:
         kept = self.kept(records, list(dict.fromkeys([*columns, *USAGE_GROUP, "usage_seconds"])))
         return flag_against(kept, materialize(usage_moments(self.usage(records))))
 
-    def clean(self, records: DataFrame) -> DataFrame:
-        """The clean table, with ``row_order``. Only copies are dropped, never a record with bad values."""
-        scored = self.kept_and_scored(records)
-        return scored.withColumn("duplicate_flag", F.lit(False)).select(ROW_ORDER, *CLEAN_COLUMNS)
+    def clean(self, records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        """The clean table, with ``row_order`` and ``also`` any other columns. Only copies are dropped, never bad values.
+
+        The whole rows are shuffled once, by the key that tells copies. While the baselines that hold an
+        anomaly can be broadcast, the kept rows are scored in place. Beyond that, the anomalies are found
+        on a few columns, and sent to the partitions that the whole rows have reached already.
+        """
+        groups = materialize(usage_moments(self.usage(records)))
+        baselines = anomalous_baselines(groups)
+        whole = self.standardize(records, [*ROW_LOCAL_COLUMNS, *DUPLICATE_KEY, *also])
+        if fits_broadcast(baselines):
+            scored = score_usage(first_per_key(whole).join(F.broadcast(baselines), list(USAGE_GROUP), "left"))
+        else:
+            # As one struct the key joins with null equal to null, on the very partitioning that the window has.
+            key = F.struct(*DUPLICATE_KEY).alias("_key")
+            narrow = self.standardize(records, [*DUPLICATE_KEY, "usage_seconds"])
+            spikes = score_usage(join_salted(narrow, baselines, USAGE_GROUP, "inner", groups)).where("anomaly_flag")
+            spikes = materialize(spikes.groupBy(key).agg(F.min(ROW_ORDER).alias("_first_spike")))
+            scored = first_per_key(whole.select("*", key), ["_key"]).join(spikes, "_key", "left")
+            scored = scored.withColumn("anomaly_flag", holds(F.col(ROW_ORDER) == F.col("_first_spike")))
+        return scored.withColumn("duplicate_flag", F.lit(False)).select(ROW_ORDER, *CLEAN_COLUMNS, *also)
 
     def annotate(self, records: DataFrame) -> DataFrame:
         """A lighter cleaning of the core columns that marks copies and usage spikes, and drops nothing."""

@@ -4,8 +4,9 @@ Ties are always broken by value or position, so no result depends on how the tab
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwash.functions.numbers import NUMBER
@@ -36,9 +37,14 @@ def null_profile(table: DataFrame, top: int | None = None) -> DataFrame:
 def value_counts(table: DataFrame, tops: Mapping[str, int | None]) -> DataFrame:
     """How often each non-null ``label`` occurs in some text columns, commonest first.
 
-    ``tops`` names the columns, each with the number of labels to keep, or None for all.
+    ``tops`` names the columns, each with the number of labels to keep, or None for all. Only the
+    labels of the latter are sorted as a whole.
     """
-    return _ranked_labels(_label_counts(table, list(tops)), tops)
+    order = [F.desc("n"), "label"]
+    parts = [top_ranked(_label_counts(table, [name]), "label_rank", order, top) for name, top in tops.items() if top]
+    if unlimited := [name for name, top in tops.items() if top is None]:
+        parts.append(with_rank(_label_counts(table, unlimited), "label_rank", order, groups=["column_name"]))
+    return reduce(DataFrame.unionByName, parts).withColumn("label_rank", F.col("label_rank").cast("int"))
 
 
 def export_profile(records: DataFrame) -> DataFrame:
@@ -50,8 +56,9 @@ def export_profile(records: DataFrame) -> DataFrame:
         .unpivot([], [*shape, *TEXT_COLUMNS], "label", "n")
         .withColumn("column_name", F.when(F.col("label").isin(*shape), "shape").otherwise("nulls"))
     )
-    counts = _label_counts(cells, list(PROFILED_SPELLINGS)).unionByName(totals)
-    return _ranked_labels(counts, PROFILED_SPELLINGS).toDF("section", "item", "n", "item_rank")
+    rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n"), "label"))
+    sections = value_counts(cells, PROFILED_SPELLINGS).unionByName(totals.withColumn("label_rank", rank))
+    return sections.toDF("section", "item", "n", "item_rank")
 
 
 def infer_types(table: DataFrame, by: str, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
@@ -130,11 +137,3 @@ def _null_counts(table: DataFrame, **figures: Column) -> DataFrame:
 def _label_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = table.unpivot([], list(columns), "column_name", "label").where(F.isnotnull("label"))
     return cells.groupBy("column_name", "label").agg(F.count("*").alias("n"))
-
-
-def _ranked_labels(counts: DataFrame, tops: Mapping[str, int | None]) -> DataFrame:
-    ranked = with_rank(counts, "label_rank", [F.desc("n"), "label"], groups=["column_name"])
-    for name, top in tops.items():
-        if top is not None:
-            ranked = ranked.where((F.col("column_name") != name) | (F.col("label_rank") <= top))
-    return ranked.withColumn("label_rank", F.col("label_rank").cast("int"))

@@ -72,11 +72,14 @@ def quality_report(clean: DataFrame, checks: Mapping[str, Check] = CHECKS) -> Da
 def count_repeats(table: DataFrame, columns: Sequence[str], tallies: Mapping[str, Column] | None = None) -> DataFrame:
     """One row of exact counts over ``columns``: ``n_rows``, ``n_distinct`` and ``n_repeated`` values.
 
-    Wide rows are not shuffled to be compared. Their 64-bit hashes are, and only the rows whose hash
-    repeats are then compared cell by cell. ``tallies`` are conditions to count in the same pass.
+    Wide rows are not shuffled to be compared. Their 128-bit digests are, and only the rows whose digest
+    repeats are then read again and compared cell by cell.
+    ``tallies`` are conditions to count in the same pass.
     """
     tallies = tallies or {}
-    hashed = table.withColumn("_hash", F.xxhash64(*columns))
+    # Spark's hash skips nulls, so where they stand is hashed as well.
+    cells = [*columns, *map(F.isnull, columns)]
+    hashed = table.withColumn("_hash", F.struct(*(F.xxhash64(F.lit(half), *cells).alias(half) for half in "ab")))
     sums = [F.sum(name).alias(name) for name in ("n_rows", *tallies)]
     counts = materialize(
         hashed.groupBy("_hash")

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from meterwash import Cleaner
 from meterwash.operators.standardize import standardize
-from meterwash.plans import cleaning, columns, reporting
+from meterwash.plans import cleaning, columns, profiles, reporting
 from meterwash.plans.tables import Tables
 from meterwash.schema import ROW_LOCAL_COLUMNS, TEXT_COLUMNS
 from tests.support import physical_plan
@@ -52,6 +53,18 @@ def test_cleaning_stays_in_the_jvm_and_drops_copies_before_its_one_shuffle(spark
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_ticket_texts_cross_one_shuffle_even_when_no_baseline_is_broadcast(spark, small_dir, as_if_large):
+    plan = physical_plan(Cleaner().clean(Tables(spark, small_dir).export))
+    # The other exchange is that of the stored anomalies, which have only a key and a position.
+    assert len(re.findall("Exchange", plan)) == 2 and plan.count("raw_billing") == 1
+    assert len(re.findall(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)) == 1
+    assert re.search(r"Exchange hashpartitioning.*\n(?:.*(?:Filter|ColumnarToRow).*\n)*.*FileScan.*_first_spike", plan)
+
+
+def test_a_limited_section_of_a_profile_is_a_top_k(spark, small_dir):
+    assert "TakeOrderedAndProject(limit=10" in physical_plan(profiles.value_counts(spark, small_dir))
+
+
 def test_a_filter_on_a_clean_column_does_not_repeat_its_rule(spark, small_dir):
     standardized = standardize(Tables(spark, small_dir).export, ["ts_utc"])
     filtered = physical_plan(standardized.where("ts_utc IS NOT NULL AND row_order > 5"))

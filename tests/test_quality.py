@@ -71,3 +71,10 @@ def test_leftover_personal_data_is_counted_outside_the_masks(clean):
 def test_each_record_lists_the_checks_it_fails(clean):
     reasons = column(quality.with_failed_checks(clean), "reasons")
     assert reasons[:7] == ["cost_present,region_slug", *["region_slug"] * 3, "", "no_pii_outside_masks", ""]
+
+
+def test_rows_that_differ_only_in_where_their_null_stands_are_not_read_again(spark):
+    table = materialize(spark.createDataFrame([("x", None), (None, "x")], "a string, b string"))
+    counts = quality.count_repeats(table, ["a", "b"])
+    assert rows(counts) == [(2, 2, 0)]
+    assert not {*counts.inputFiles()} & {*table.inputFiles()}

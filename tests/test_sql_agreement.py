@@ -41,6 +41,7 @@ AWKWARD_DELIVERIES = [
 ]
 
 JOINING_QUERIES = [
+    "project_clean_table",
     "flag_duplicates",
     "flag_anomalies",
     "catalog_lookup",
