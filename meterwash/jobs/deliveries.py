@@ -1,8 +1,8 @@
 """Stored tables that are kept current as late deliveries come in.
 
 Both tables take deliveries in ascending order and know which they have taken, so giving them one
-again changes nothing, and a run that stopped can simply be started anew. A delivery writes only
-the rows that it adds or changes.
+again changes nothing, and a run that stopped can simply be started anew. A delivery looks its keys
+up only in the days that it touches, and writes only the rows that it adds or changes.
 """
 
 import logging
@@ -91,13 +91,14 @@ class CleanTable(DeliveredTable):
     """The clean table, in which the first copy of a record stays and later ones are dropped.
 
     It always equals the cleaning of all records received so far, anomaly flags included. Records
-    are written once. A flag that changes later is noted in a narrow table beside them.
+    are written once. A flag that changes later is noted in a narrow table beside them. A new
+    baseline bears on all days, so finding those flags reads five columns of the whole table.
     """
 
     columns = (*ROW_LOCAL_COLUMNS, "ts_utc")
 
     def __init__(self, spark: SparkSession, path: str, cleaner: Cleaner):
-        self.records = BatchedTable(spark, f"{path}/records")
+        self.records = BatchedTable(spark, f"{path}/records", time="ts_utc")
         self.changed_flags = BatchedTable(spark, f"{path}/changed_flags", RECORD_ID)
         self.usage = BatchedTable(spark, f"{path}/usage_moments", USAGE_GROUP)
         super().__init__(spark, cleaner, [self.usage, self.changed_flags, self.records])
@@ -124,8 +125,9 @@ class CleanTable(DeliveredTable):
         fresh = first_per_key(delivery)
         if (stored := self.records.read(before=number)) is not None:
             self.changed_flags.write(number, self._flags_that_change(stored, groups))
+            same_days = self.records.read(before=number, keys=delivery)
             # Looking up the delivery's keys first spares the large stored side a shuffle.
-            known = having_keys(stored.select(*DUPLICATE_KEY), delivery, DUPLICATE_KEY)
+            known = having_keys(same_days.select(*DUPLICATE_KEY), delivery, DUPLICATE_KEY)
             fresh = join_null_safe(fresh, known, DUPLICATE_KEY, "anti")
         flagged = flag_against(fresh, groups).withColumn("duplicate_flag", F.lit(False))
         self.records.write(number, flagged.select(*RECORD_ID, "ts_utc", *CLEAN_COLUMNS))
@@ -162,7 +164,7 @@ class CurrentCharges(DeliveredTable):
     columns = (*DUPLICATE_KEY, "usage_seconds", "cost_inr")
 
     def __init__(self, spark: SparkSession, path: str, cleaner: Cleaner):
-        self.charges = BatchedTable(spark, f"{path}/charges", DUPLICATE_KEY)
+        self.charges = BatchedTable(spark, f"{path}/charges", DUPLICATE_KEY, time="ts_utc")
         self.set_aside = BatchedTable(spark, f"{path}/incomplete_keys")
         super().__init__(spark, cleaner, [self.set_aside, self.charges])
 

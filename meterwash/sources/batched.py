@@ -3,15 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterwash.functions.timestamps import DAY_SECONDS
 from meterwash.operators.duplicates import first_per_key
-from meterwash.operators.joins import having_keys
+from meterwash.operators.joins import fits_broadcast, having_keys, join_null_safe
 from meterwash.sources.locations import glob, hadoop_path
 
-_BATCH_COLUMN = "_batch"
+_BATCH_COLUMN, _DAY_COLUMN, _PART_COLUMN = "_batch", "_day", "period"
+_DAYS_PER_PART = 32
+# Times before 1970 count as its first day, and far later ones as this day, which bounds the number of days.
+_LAST_DAY, _NO_DAY = 1 << 15, -1
 
 
 @dataclass
@@ -22,12 +26,16 @@ class BatchedTable:
     one. With a ``key``, a row replaces earlier rows of the same key: an upsert writes only what
     changed, however large the table. Every ``snapshot_every`` batches such a table is also saved
     whole, which keeps reading quick. Nothing is deleted; batches older than a snapshot may be.
+
+    With a ``time`` column, each batch is divided into periods of 32 days and ordered by day within
+    them, so that reading some days opens only their periods' files and skips the other days' pages.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     snapshot_every: int = 50
+    time: str | None = None
     _schema: StructType | None = field(default=None, init=False, repr=False)
 
     def batches(self) -> list[int]:
@@ -36,11 +44,10 @@ class BatchedTable:
 
     def has(self, number: int) -> bool:
         """Whether a batch is complete."""
-        file_system, marker = hadoop_path(self.spark, f"{self._folder('batch', number)}/_SUCCESS")
-        return file_system.exists(marker)
+        return self._is_complete(self._folder("batch", number))
 
     def write(self, number: int, rows: DataFrame) -> None:
-        """Add a batch, unless it is there already."""
+        """Add a batch, unless it is there already. In a table with a key, it may have each key only once."""
         if self.has(number):
             return
         self._save("batch", number, rows)
@@ -49,32 +56,63 @@ class BatchedTable:
 
     def batch(self, number: int) -> DataFrame:
         """The rows of one batch."""
-        return self._load([self._folder("batch", number)]).drop(_BATCH_COLUMN)
+        return self._as_written(self._load([self._folder("batch", number)]))
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
         """The table, or its state ``before`` a batch; None if nothing had been written by then.
 
-        With ``keys``, a stored frame that has the key columns, only the rows with those keys are read.
+        With ``keys``, a stored frame, only the rows are read that share their key, and the day of their
+        ``time``, with one of its rows.
         """
         folders = self._folders(before)
         if not folders:
             return None
         rows = self._load(folders)
-        if keys is not None:
+        if keys is not None and self.time:
+            rows = rows.where(self._on_days_of(keys))
+        if keys is not None and self.key:
             rows = having_keys(rows, keys, self.key)
         if self.key and len(folders) > 1:
-            rows = first_per_key(rows, self.key, F.desc(_BATCH_COLUMN))
-        return rows.drop(_BATCH_COLUMN)
+            rows = self._latest(rows) if keys is not None else self._overlaid(folders)
+        return self._as_written(rows)
+
+    def _overlaid(self, folders: list[str]) -> DataFrame:
+        """The latest row of each key. While the later batches change few keys, the first is not shuffled."""
+        base, changes = self._load(folders[:1]), self._load(folders[1:])
+        changed = changes.select(*self.key)
+        if not fits_broadcast(changed):
+            return self._latest(base.unionByName(changes))
+        return join_null_safe(base, F.broadcast(changed), self.key, "anti").unionByName(self._latest(changes))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.key, F.desc(_BATCH_COLUMN))
+
+    def _day(self) -> Column:
+        day = F.least(F.greatest(F.floor(F.unix_seconds(self.time) / DAY_SECONDS), F.lit(0)), F.lit(_LAST_DAY))
+        return F.when(F.isnull(self.time), _NO_DAY).otherwise(day).cast("int")
+
+    def _on_days_of(self, rows: DataFrame) -> Column:
+        days = sorted(day for (day,) in rows.select(self._day()).distinct().collect())
+        return F.col(_PART_COLUMN).isin({day // _DAYS_PER_PART for day in days}) & F.col(_DAY_COLUMN).isin(days)
 
     def _save(self, kind: str, number: int, rows: DataFrame) -> None:
-        numbered = rows.withColumn(_BATCH_COLUMN, F.lit(number).cast("bigint"))
-        writer = numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(kind, number))
-        self._schema = numbered.schema
+        rows, parts = rows.withColumn(_BATCH_COLUMN, F.lit(number).cast("bigint")), None
+        if self.time:
+            part = F.floor(self._day() / _DAYS_PER_PART).cast("int")
+            rows, parts = rows.withColumns({_DAY_COLUMN: self._day(), _PART_COLUMN: part}), [_PART_COLUMN]
+            # A divided batch without rows has no file that could tell its columns.
+            if not self._is_complete(self._layout):
+                _write(rows.limit(0), self._layout, None)
+            rows = rows.sortWithinPartitions(_PART_COLUMN, _DAY_COLUMN)
+        _write(rows, self._folder(kind, number), parts)
+        self._schema = rows.schema
 
     def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+        self._schema = self._schema or self.spark.read.parquet(self._layout if self.time else folders[0]).schema
+        return self.spark.read.schema(self._schema).option("ignoreInvalidPartitionPaths", True).parquet(*folders)
+
+    def _as_written(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(_BATCH_COLUMN, _DAY_COLUMN, _PART_COLUMN) if self.time else rows.drop(_BATCH_COLUMN)
 
     def _folders(self, before: int | None) -> list[str]:
         snapshots, batches = (
@@ -84,9 +122,22 @@ class BatchedTable:
         since = [self._folder("batch", number) for number in batches if not snapshots or number > snapshots[-1]]
         return [self._folder("snapshot", number) for number in snapshots[-1:]] + since
 
+    @property
+    def _layout(self) -> str:
+        return f"{self.path}/columns"
+
     def _folder(self, kind: str, number: int | str) -> str:
         return f"{self.path}/{kind}_{number}"
 
+    def _is_complete(self, folder: str) -> bool:
+        file_system, marker = hadoop_path(self.spark, f"{folder}/_SUCCESS")
+        return file_system.exists(marker)
+
     def _complete(self, kind: str) -> list[int]:
         markers = glob(self.spark, f"{self._folder(kind, '*')}/_SUCCESS")
         return sorted(int(marker.getPath().getParent().getName().removeprefix(f"{kind}_")) for marker in markers)
+
+
+def _write(rows: DataFrame, folder: str, parts: list[str] | None) -> None:
+    writer = rows.write.options(partitionOverwriteMode="static")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, "overwrite", parts)

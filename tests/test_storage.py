@@ -9,7 +9,7 @@ from meterwash.sources import scratch
 from meterwash.sources.batched import BatchedTable
 from meterwash.sources.locations import glob, hadoop_path
 from meterwash.sources.outputs import save_parquet
-from tests.support import rows
+from tests.support import physical_plan, rows, utc
 
 
 def session_like(master: str, settings: dict) -> SimpleNamespace:
@@ -51,7 +51,7 @@ def test_only_earlier_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").is_file()
 
 
-def test_later_rows_replace_earlier_ones_also_across_snapshots(spark, tmp_path):
+def test_later_rows_replace_earlier_ones_also_across_snapshots(spark, tmp_path, either_size):
     table = BatchedTable(spark, str(tmp_path), key=["key"], snapshot_every=2)
     assert table.read() is None
 
@@ -76,3 +76,23 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
 
     table.write(1, spark.range(1, 2))
     assert sorted(rows(table.read())) == [(0,), (1,)]
+
+
+def test_keys_of_one_day_are_looked_up_in_that_day_only(spark, tmp_path):
+    def opened() -> BatchedTable:
+        return BatchedTable(spark, str(tmp_path), key=["at"], time="at")
+
+    def stored(*times):
+        return scratch.materialize(spark.createDataFrame([(time,) for time in times], "at timestamp"))
+
+    opened().write(0, stored())
+    assert rows(opened().read()) == []
+    times = [utc(2025, 3, 14, 23), utc(2025, 3, 15), utc(2025, 6, 1), utc(1500, 1, 1), utc(9999, 1, 1), None]
+    opened().write(1, stored(*times))
+    assert opened().read(keys=stored(*times)).count() == len(times)
+
+    for other_period in set(tmp_path.glob("batch_1/*/*.parquet")) - set(tmp_path.glob("batch_1/period=630/*")):
+        other_period.write_text("made-up damage, which would fail any read")
+    found = opened().read(keys=stored(times[0]))
+    assert rows(found) == [(times[0],)]
+    assert "EqualTo(_day,20161)" in physical_plan(found)
