@@ -18,6 +18,7 @@ from meterwash.plans.registry import all_queries
 from meterwash.plans.tables import Tables
 from meterwash.session import get_session
 from meterwash.sources.exports import read_parquet_export
+from meterwash.sources.scratch import work_scope
 from meterwash.streaming import records
 from meterwash.streaming.feeds import watch_files, watch_records
 from meterwash.streaming.files import FileIngestStream
@@ -35,7 +36,8 @@ RECORD_STREAMS = {
 
 def clean(spark: SparkSession, args: Arguments) -> None:
     """Clean an export, check it and save it as CSV. Prints the run's report."""
-    _, report = clean_export(spark, args.source, args.output, _cleaner(spark, args), args.format)
+    with work_scope(spark):
+        _, report = clean_export(spark, args.source, args.output, _cleaner(spark, args), args.format)
     print(json.dumps(asdict(report), indent=2))
 
 

@@ -1,7 +1,7 @@
 """The two whole jobs: clean an export and save it, or annotate CSV exports without removing anything."""
 
-import json
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Literal
 
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from meterwash.operators import profile
 from meterwash.operators.cleaner import ANNOTATIONS, Cleaner
 from meterwash.operators.quality import quality_report
-from meterwash.schema import ROW_ORDER, TEXT_COLUMNS
+from meterwash.schema import CLEAN_COLUMNS, ROW_ORDER, TEXT_COLUMNS
 from meterwash.sources.clean_csv import write_clean_csv
-from meterwash.sources.drop_folder import CsvLoad, read_drop_folder
-from meterwash.sources.exports import read_csv_export, read_parquet_export
-from meterwash.sources.outputs import replacing, save_parquet
+from meterwash.sources.drop_folder import CsvLoad, read_csv_export, read_drop_folder
+from meterwash.sources.exports import read_parquet_export
+from meterwash.sources.outputs import save_parquet, save_report
 from meterwash.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -25,11 +25,20 @@ SourceFormat = Literal["parquet", "csv", "drop-folder"]
 
 @dataclass(frozen=True)
 class CleaningReport:
-    """The figures of one cleaning run, and the verdict of each quality check."""
+    """The figures of one cleaning run, and the verdict of each quality check.
 
+    ``set_aside`` counts the CSV files and records that were not read as rows. The figures from
+    ``unreadable_times`` on are those of the saved rows; ``nulls`` lists the columns that have any.
+    """
+
+    set_aside: int
     rows_read: int
     duplicates_removed: int
     rows_saved: int
+    unreadable_times: int
+    anomalies: int
+    idle_rows: int
+    nulls: dict[str, int]
     checks: list[dict]
 
 
@@ -42,23 +51,25 @@ def clean_export(
 ) -> tuple[DataFrame, CleaningReport]:
     """Clean the export at ``source``, check the result, and save it even if checks fail.
 
-    Writes the table as CSV to ``output/clean`` and the report as JSON to ``output/report``, in
-    place of earlier ones. Returns the clean records, with their ``row_order``, and the report.
+    Writes the table as CSV to ``output/clean``, the report as JSON to ``output/report``, and what does
+    not fit a CSV source's header to ``output/rejects``, in place of earlier ones. Returns the clean
+    records, with their ``row_order``, and the report.
     """
-    if source_format == "drop-folder":
-        records = load_drop_folder(spark, source, output).ordered_records()
-    elif source_format == "csv":
-        records = read_csv_export(spark, source)
+    if source_format == "parquet":
+        records, set_aside = read_parquet_export(spark, source), 0
     else:
-        records = read_parquet_export(spark, source)
-    clean = materialize(cleaner.clean(records))
+        load = (read_csv_export if source_format == "csv" else read_drop_folder)(spark, source)
+        records, set_aside = load.ordered_records(), _save_rejects(load, output)
+    stored = materialize(cleaner.clean(records, also=["ts_parse_failed"]))
+    clean = stored.drop("ts_parse_failed")
     write_clean_csv(clean, f"{output}/clean")
 
-    rows_read, rows_saved = records.count(), clean.count()
-    checks = [check.asDict() for check in quality_report(clean).collect()]
-    report = CleaningReport(rows_read, rows_read - rows_saved, rows_saved, checks)
-    report_line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(report))))
-    replacing(report_line, f"{output}/report").format("text").save()
+    flags = map(F.count_if, ("ts_parse_failed", "anomaly_flag", "is_idle_resource"))
+    rows_saved, *flagged, filled = stored.agg(F.count("*"), *flags, F.array(*map(F.count, CLEAN_COLUMNS))).first()
+    nulls = {name: rows_saved - n_filled for name, n_filled in zip(CLEAN_COLUMNS, filled) if n_filled < rows_saved}
+    rows_read, checks = records.count(), [check.asDict() for check in quality_report(clean).collect()]
+    report = CleaningReport(set_aside, rows_read, rows_read - rows_saved, rows_saved, *flagged, nulls, checks)
+    save_report(spark, asdict(report), f"{output}/report")
 
     log.info("Read %d rows, removed %d duplicates, saved %d rows", rows_read, report.duplicates_removed, rows_saved)
     for check in checks:
@@ -70,32 +81,42 @@ def clean_export(
 def annotate_exports(spark: SparkSession, folder: str, output: str, cleaner: Cleaner) -> DataFrame:
     """Profile the CSV exports in ``folder``, then mark copies and usage spikes across all of them.
 
-    Writes ``profile``, ``rejects`` and ``annotated`` under ``output``, and returns the last.
+    Writes ``rejects``, what :func:`profile_export` does, ``annotated`` and a ``report`` of the marks
+    under ``output``, and returns the annotated records.
     """
-    records = materialize(load_drop_folder(spark, folder, output).ordered_records())
+    records = load_drop_folder(spark, folder, output).ordered_records()
     profile_export(records, output)
 
     annotated = cleaner.annotate(records).select(f"{ROW_ORDER}.*", *ANNOTATIONS)
     annotated = save_parquet(annotated, f"{output}/annotated")
-    counted = ("ts_parse_failed", F.isnull("usage_seconds"), "duplicate_flag", "anomaly_flag")
-    counts = annotated.agg(*map(F.count_if, counted)).first()
+    marks = {
+        "unreadable_times": "ts_parse_failed",
+        "without_usage": F.isnull("usage_seconds"),
+        "duplicates": "duplicate_flag",
+        "anomalies": "anomaly_flag",
+    }
+    counts = annotated.agg(*(F.count_if(mark).alias(name) for name, mark in marks.items())).first()
+    save_report(spark, counts.asDict(), f"{output}/report")
     log.info("Found %d unreadable times, %d records without usage, %d duplicates and %d anomalies", *counts)
     return annotated
 
 
-def profile_export(records: DataFrame, output: str, seed: int = 0) -> DataFrame:
-    """Save and return the profile of loaded records, and log their columns, top spellings and ten random times."""
+def profile_export(records: DataFrame, output: str, columns: Sequence[str] = TEXT_COLUMNS, seed: int = 0) -> DataFrame:
+    """Save and return the ``profile`` of loaded records. An ``overview`` has the export's own ``columns`` and ten random times."""
     sections = save_parquet(profile.export_profile(records), f"{output}/profile")
-    log.info("Columns: %s", ", ".join(TEXT_COLUMNS))
-    for item in sorted(sections.where("item_rank <= 5").collect(), key=lambda row: (row.section, row.item_rank)):
-        log.info("Profile of %s: %r counts %d", item.section, item.item, item.n)
-    log.info("Sample times: %s", [row.ts for row in profile.sample_rows(records, seed=seed).select("ts").collect()])
+    times = [row.ts for row in profile.sample_rows(records, seed=seed).select("ts").collect()]
+    save_report(records.sparkSession, {"columns": list(columns), "sample_times": times}, f"{output}/overview")
     return sections
 
 
 def load_drop_folder(spark: SparkSession, folder: str, output: str) -> CsvLoad:
     """Read the CSV exports in ``folder``, and keep the rejected files and records in ``output/rejects``."""
     load = read_drop_folder(spark, folder)
+    _save_rejects(load, output)
+    return load
+
+
+def _save_rejects(load: CsvLoad, output: str) -> int:
     if n_rejects := save_parquet(load.rejects(), f"{output}/rejects").count():
         log.warning("Set aside %d files and records in %s/rejects", n_rejects, output)
-    return load
+    return n_rejects

@@ -1,26 +1,32 @@
-"""Models learned from the clean records, and applied to them."""
+"""Models learned from the clean records, and applied to them.
 
-import logging
+Those with an ``output`` save their ``predictions`` there, beside a ``report`` of how well the model does.
+Without one, they take a new folder in ``spark.checkpoint.dir`` that lasts as long as the application.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwash.models import cost, department, outliers
 from meterwash.plans.tables import Tables
+from meterwash.sources.outputs import save_parquet, save_report
+from meterwash.sources.scratch import new_folder
 
-log = logging.getLogger(__name__)
 
-
-def predict_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A department for each unallocated record and each held-out one. Logs the accuracy on the latter."""
-    predictions = department.predict_department(Tables(spark, data_dir).kept("department_clean", *department.FEATURES))
-    log.info("Department accuracy on held-out records: %s", department.holdout_accuracy(predictions))
+def predict_department(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A department for each unallocated record and each held-out one. Reports the accuracy on the latter."""
+    output = output or new_folder(spark, "model")
+    clean = Tables(spark, data_dir).kept("department_clean", *department.FEATURES)
+    predictions = save_parquet(department.predict_department(clean), f"{output}/predictions")
+    save_report(spark, {"holdout_accuracy": department.holdout_accuracy(predictions)}, f"{output}/report")
     return predictions
 
 
-def impute_missing_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rupee cost for each paid record without one and each held-out one. Logs the error on the latter."""
-    predictions = cost.impute_missing_cost(Tables(spark, data_dir).kept(*cost.COLUMNS))
-    log.info("Median relative cost error on held-out records: %s", cost.holdout_error(predictions))
+def impute_missing_cost(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A rupee cost for each paid record without one and each held-out one. Reports the error on the latter."""
+    output = output or new_folder(spark, "model")
+    clean = Tables(spark, data_dir).kept(*cost.COLUMNS)
+    predictions = save_parquet(cost.impute_missing_cost(clean), f"{output}/predictions")
+    save_report(spark, {"holdout_median_relative_error": cost.holdout_error(predictions)}, f"{output}/report")
     return predictions
 
 

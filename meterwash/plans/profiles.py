@@ -15,13 +15,14 @@ PERSONAL_DATA_PROBE = "@|Quillomar|Varnavek|Wexundi"
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of records, and the number and names of their text columns."""
-    return profile.table_shape(Tables(spark, data_dir).export.select(*TEXT_COLUMNS))
+    """The number of records, and the number and names of the columns that the export really has."""
+    return profile.table_shape(Tables(spark, data_dir).export_as_sent)
 
 
 def profile_raw_billing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The export's shape, its nulls per column, and its spellings of accounts, units, regions and pricing types."""
-    return profile_export(Tables(spark, data_dir).export, output or new_folder(spark, "profile"))
+    tables = Tables(spark, data_dir)
+    return profile_export(tables.export, output or new_folder(spark, "profile"), tables.export_as_sent.columns)
 
 
 def null_profile(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

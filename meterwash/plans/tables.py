@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterwash.operators.cleaner import Cleaner
 from meterwash.operators.lookups import SiteTables
+from meterwash.schema import LOADER_TYPES
 from meterwash.sources.exports import read_parquet_export
 
 CATALOG_SCHEMA = "entry_no bigint, canonical string, variants array<string>"
@@ -40,6 +41,11 @@ class Tables:
         """The export, loaded as text."""
         return read_parquet_export(self.spark, self.path("raw_billing"))
 
+    @cached_property
+    def export_as_sent(self) -> DataFrame:
+        """The export with its own columns, be they more or fewer than the rules know, and without the loader's."""
+        return self.read("raw_billing").drop(*LOADER_TYPES)
+
     @cached_property
     def late_deliveries(self) -> DataFrame:
         """The late deliveries, loaded as text."""

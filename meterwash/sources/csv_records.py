@@ -1,104 +1,137 @@
-"""CSV text split into records and cells, under one declared all-text schema.
+"""CSV text split into records and cells, all as text, by one grammar wherever the text comes from.
 
 Files are comma-separated with LF or CRLF line ends and may begin with a byte order mark. Quoted
 cells may hold commas, line breaks and doubled quotes. Empty lines are skipped.
 
-Every function here returns one row per record, headers included: the column that names its file,
-a ``position`` that ascends within the file, and the 28 text columns. A record with too few cells
-is filled with nulls. One with too many is given whole, as ``record_text``.
+Spark's own CSV reader is not used. It cannot split a file with quoted line breaks, runs records
+together where line ends are mixed, and fails a whole job on one very wide record.
+
+Text travels in *segments*: rows with the column that names a file, an ascending ``segment`` number,
+and a ``text`` of whole records. How a file is cut into segments makes no difference to its records.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwash.functions.text import replace_each
-from meterwash.operators.ordering import with_running_total
-from meterwash.schema import TEXT_COLUMNS, ddl
-from meterwash.session import defaults_for, task_count
+from meterwash.operators.joins import broadcast_if_small
+from meterwash.sources.scratch import materialize
 
-_SCHEMA = ddl(dict.fromkeys([*TEXT_COLUMNS, "record_text"], "string"))
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "record_text"}
-# Spark's file reader sets room aside for this many cells per record, and fails on a record with more.
-_MAX_CELLS = 1 << 18
+TOO_MANY_CELLS, OPEN_QUOTE = "too many cells", "a quote is never closed"
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_QUOTED_CELL = r'(?<![^,\n])"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:[^"\r\n]++|{_QUOTED_CELL}|"|\r(?!\n))++'
-_WELL_QUOTED = rf'\A(?:[^"]++|{_QUOTED_CELL}(?=,|\r?\z))*+\z'
-
+# A quote opens a cell only as its first character. Anywhere else it is an ordinary one.
+_OPENED_CELL = r'(?<![^,\n])"(?:[^"]++|"")*+'
+_RECORD = rf'(?:[^"\r\n]++|{_OPENED_CELL}"?|"|\r(?!\n|\z))++'
+_CELL_AND_COMMA = rf'((?:{_OPENED_CELL}")?[^,]*+),'
+_ENDS_IN_QUOTES = rf'\A(?:[^"]++|{_OPENED_CELL}"|(?<=[^,\n])")*+"'
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's CSV reader on all files in and below a folder, for :func:`records_of_scan`."""
-    reader = spark.read.schema(_SCHEMA).options(**_DIALECT, recursiveFileLookup=True)
-    # Left to itself, Spark starts a task for every folder that it lists.
-    with defaults_for(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}):
-        return reader.csv(folder, multiLine=True, lineSep="\n", maxColumns=_MAX_CELLS)
+# A file that is read by lines is cut into chunks of 2^12 of them.
+_CHUNK_BITS = 12
 
 
-def records_of_scan(scan: DataFrame) -> DataFrame:
-    """The records of a :func:`scan_folder`, by ``file_path``. Each file is streamed through one task.
+def segments_of_bodies(files: DataFrame, file_key: str) -> DataFrame:
+    """One segment for each row's ``body``, the whole text of a file."""
+    return files.select(file_key, F.lit(0).alias("segment"), F.regexp_replace("body", _BYTE_ORDER_MARK, "").alias("text"))
 
-    The reader splits at LF, so the CR of a CRLF is taken off the last cell here. Letting it detect
-    the line end would run records together in a file that mixes both kinds, and would rewrite the
-    line breaks inside quoted cells.
-    """
 
-    def without_return(name: str) -> Column:
-        may_be_last = F.lit(True) if name == TEXT_COLUMNS[-1] else F.isnotnull("record_text")
-        return F.when(may_be_last, F.regexp_replace(name, r"\r\z", "")).otherwise(F.col(name)).alias(name)
+def segments_of_lines(lines: DataFrame) -> DataFrame:
+    """The segments, by ``file_path``, of files that Spark's text reader splits at line feeds, whatever their size.
 
-    return scan.where("NOT record_text <=> ''").select(
-        "_metadata.file_path",
-        F.monotonically_increasing_id().alias("position"),
-        *map(without_return, TEXT_COLUMNS),
-        _if_overlong(F.col("record_text")).alias("record_text"),
+    A chunk of lines may begin inside a quoted cell. Each chunk is read both ways, the outcomes are
+    chained along the file, and the *head* that continues an earlier record is then handed back to it.
+    """
+    text, key = F.col("text"), ["file_path", "chunk"]
+    numbered = lines.select(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no"), "value"
     )
+    chunk = F.struct("file_block_start", F.shiftright("line_no", _CHUNK_BITS).alias("run")).alias("chunk")
+    chunks = numbered.groupBy("file_path", chunk).agg(_joined_lines("line_no", "value").alias("text"))
+    continued = F.concat(F.lit('"'), text)
+    head_chars = F.length(F.regexp_extract(continued, _RECORD, 0)) - 1
+    outcomes = {
+        "opens": text.rlike(_ENDS_IN_QUOTES),
+        "stays_open": continued.rlike(_ENDS_IN_QUOTES),
+        "head_chars": head_chars,
+        "is_all_head": head_chars == F.length(text),
+    }
+    chunks = materialize(chunks.withColumns(outcomes))
+    placed = chunks.select(*key, text).join(broadcast_if_small(materialize(_chained(chunks.drop("text")))), key)
+
+    heads = placed.where("hands_back").withColumn("head", F.left(text, "head_chars"))
+    heads = materialize(heads.groupBy("file_path", "segment").agg(_joined_lines("chunk", "head").alias("heads")))
+    rest = F.substr(text, F.col("head_chars") + 1)
+    segments = placed.where("begins_segment").join(broadcast_if_small(heads), ["file_path", "segment"], "left")
+    return segments.select("file_path", "segment", F.concat_ws("\n", rest, "heads").alias("text"))
+
+
+def records_of(segments: DataFrame, width: int) -> DataFrame:
+    """One row per record, headers included, with its segment's key and whether it ``is_first`` there.
+
+    A record of up to ``width`` cells has its ``cells`` and its ``place`` among such records in the segment,
+    from 0. Any other has a ``reason`` and its ``record_text``. A quote that is never closed would take in
+    the rest of the file, so the text of that record is its first line only.
+    """
 
+    def judged(record: Column, place: Column) -> Column:
+        is_quoted = record.contains('"')
+        unquoted = F.when(is_quoted, F.regexp_replace(record, f'{_OPENED_CELL}"', "")).otherwise(record)
+        reason = F.when(is_quoted & record.rlike(_ENDS_IN_QUOTES), OPEN_QUOTE)
+        reason = reason.when(unquoted.rlike(rf"\A(?:[^,]*+,){{{width}}}"), TOO_MANY_CELLS)
+        return F.struct(record.alias("text"), (place == 0).alias("is_first"), reason.alias("reason"))
+
+    keys, text, reason = segments.drop("text").columns, F.col("record.text"), F.col("record.reason")
+    records = F.transform(F.regexp_extract_all("text", F.lit(_RECORD), 0), judged)
+    fitting = F.filter("records", lambda record: record["reason"].isNull())
+    others = F.filter("records", lambda record: record["reason"].isNotNull())
+    shown = F.when(reason == OPEN_QUOTE, F.substring_index(text, "\n", 1)).when(reason.isNotNull(), text)
+    # Exploding an array of one makes Spark compute the value once, however often it is used afterwards.
+    return (
+        segments.select(*keys, F.explode(F.array(records)).alias("records"))
+        .select(*keys, F.posexplode(F.concat(fitting, others)).alias("place", "record"))
+        .select("*", F.explode(F.array(F.when(reason.isNull(), _cells(text)))).alias("cells"))
+        .select(*keys, "place", "record.is_first", "cells", reason, shown.alias("record_text"))
+    )
 
-def records_of_bodies(files: DataFrame) -> DataFrame:
-    """The records of files that are rows with a ``file_id`` and a ``body``."""
-    texts = F.regexp_extract_all(F.regexp_replace("body", _BYTE_ORDER_MARK, ""), F.lit(_RECORD), 0)
-    records = files.select("file_id", F.posexplode(texts).alias("position", "text"))
-    return _into_cells(records.repartition("file_id", "position"), "file_id")
 
+def first_cells(segments: DataFrame) -> list[str]:
+    """The cells of the first record of the first file that has one."""
+    firsts = segments.withColumn("text", F.regexp_extract("text", _RECORD, 0)).where("text != ''")
+    return firsts.agg(F.min_by(_cells(F.col("text")), F.struct(*segments.drop("text").columns))).first()[0] or []
 
-def records_of_lines(text_scan: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The records of files that are read as lines, by ``file_path``, and the paths of files left out.
 
-    This spreads a file of any size over the cluster. A line begins a record if an even number of
-    quotes come before it in its file, and both that number and the record's position are running
-    totals. One stray quote would upset the count, so files with broken quoting are left out.
-    """
-    in_file = {"order": ["block", "line_no"], "groups": ["file_path"]}
-    line, quote = F.col("value"), F.lit('"')
-    n_quotes = F.octet_length(line) - F.octet_length(replace_each(line, '"', ""))
-    lines = text_scan.select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        line,
-    )
-    lines = with_running_total(lines, "quotes", n_quotes, **in_file).drop("group_total")
+def _cells(record: Column) -> Column:
+    def unquoted(cell: Column) -> Column:
+        return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("|\z)', "$1")).otherwise(cell)
 
-    open_before, open_after = ((F.col("quotes") - n_quotes) % 2).cast("int"), (F.col("quotes") % 2).cast("int")
-    closed = F.concat(F.repeat(quote, open_before), line, F.repeat(quote, open_after))
-    broken = [path for (path,) in lines.where(~closed.rlike(_WELL_QUOTED)).select("file_path").distinct().collect()]
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(written, unquoted)).otherwise(F.split(record, ","))
 
-    numbered = with_running_total(lines.where(~F.col("file_path").isin(broken)), "position", 1 - open_before, **in_file)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", line)))["value"], "\n")
-    records = numbered.groupBy("file_path", "position").agg(F.regexp_replace(joined, r"\r\z", "").alias("text"))
-    return _into_cells(records.where("text != ''"), "file_path"), broken
 
+def _chained(outcomes: DataFrame) -> DataFrame:
+    """For each chunk, from the outcomes of those before it: its ``head_chars``, and where its head and its rest go.
 
-def _into_cells(records: DataFrame, file_key: str) -> DataFrame:
-    fitting = F.when(F.isnull("overlong"), F.col("text"))
-    return (
-        records.withColumn("overlong", _if_overlong(F.col("text")))
-        .select("*", F.inline(F.array(F.from_csv(fitting, _SCHEMA, _DIALECT))))
-        .select(file_key, "position", *TEXT_COLUMNS, F.col("overlong").alias("record_text"))
+    A chunk has up to two rows: one that ``hands_back`` its head to a ``segment``, and one that ``begins_segment``.
+    """
+    whole_file = Window.partitionBy("file_path")
+    so_far = whole_file.orderBy("chunk")
+    opens, stays_open, flipped, starts_open = map(F.col, ("opens", "stays_open", "flipped", "starts_open"))
+    # A chunk passes the state on, flips it, or ends the same either way and so settles it.
+    settled = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(so_far)
+    begins = ~starts_open | ~F.col("is_all_head")
+    chained = (
+        outcomes.withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
+        .withColumn("ends_open", F.coalesce(settled, F.lit(False)) != flipped)
+        .withColumn("starts_open", F.lag("ends_open", 1, False).over(so_far))
+        .withColumn("n_begun", F.count_if(begins).over(so_far))
+        .withColumn("last", F.max_by(F.struct("n_begun", "ends_open"), "chunk").over(whole_file))
     )
+    earlier = F.col("n_begun") - begins.cast("int")
+    never_ends = F.col("last.ends_open") & (earlier == F.col("last.n_begun"))
+    roles = F.stack(F.lit(2), earlier, starts_open & ~never_ends, F.lit(False), "n_begun", F.lit(False), begins)
+    head_chars = F.when(starts_open, F.col("head_chars")).otherwise(0).alias("head_chars")
+    chained = chained.select("file_path", "chunk", head_chars, roles.alias("segment", "hands_back", "begins_segment"))
+    return chained.where("hands_back OR begins_segment")
 
 
-def _if_overlong(record: Column) -> Column:
-    unquoted = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED_CELL, "")).otherwise(record)
-    return F.when(unquoted.rlike(rf"\A(?:[^,]*+,){{{len(TEXT_COLUMNS)}}}"), record)
+def _joined_lines(order: str, line: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, line)))[line], "\n")

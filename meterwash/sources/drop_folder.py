@@ -1,29 +1,29 @@
-"""A drop folder of CSV exports read as text, in record order, with whatever does not fit set aside.
+"""CSV exports read as text under a declared schema, in record order, with whatever does not fit set aside.
 
-A file is rejected unless its header names the 28 text columns in order, in any case. A record is
-rejected if it has more cells than that.
+A file is rejected unless its header names the expected columns in order, in any case. A record is
+rejected if it has more cells than that, or a quote that is never closed. Shorter ones are filled with nulls.
 """
 
-import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwash.functions.text import holds
 from meterwash.operators.joins import broadcast_if_small
+from meterwash.operators.ordering import with_rank
 from meterwash.schema import ROW_ORDER, TEXT_COLUMNS
-from meterwash.session import task_count
-from meterwash.sources.csv_records import records_of_bodies, records_of_lines, records_of_scan, scan_folder
-from meterwash.sources.exports import loaded_cell
-from meterwash.sources.locations import stored_bytes
+from meterwash.session import defaults_for, task_count
+from meterwash.sources.csv_records import first_cells, records_of, segments_of_bodies, segments_of_lines
+from meterwash.sources.exports import loaded_cell, require_columns
+from meterwash.sources.locations import listed_files, stored_bytes
 from meterwash.sources.scratch import materialize
 
+# Files up to this size are read in one piece by one task.
+WHOLE_FILE_BYTES = 32 << 20
+
 _URI_SCHEME = r"^[A-Za-z][\w+.-]*:/+"
-_BYTES_WORTH_SPLITTING = 64 << 20
-# Records are numbered in runs of 2^16, so that no task has to sort the whole of a large file.
-_RUN_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -32,8 +32,8 @@ class CsvLoad:
 
     Attributes:
         records: ``file_id``, ``record_no`` (from 1, counting accepted records) and the 28 text columns.
-        rejected_records: ``file_id`` and ``record_text`` of the overlong records in accepted files.
-        files: the columns that name each file, with ``accepted``, ``n_records`` and ``n_rejected``.
+        rejected_records: ``file_id``, ``reason`` and ``record_text`` of the other records in accepted files.
+        files: the columns that name each file, with ``hidden``, ``accepted``, ``n_records`` and ``n_rejected``.
     """
 
     records: DataFrame
@@ -42,10 +42,10 @@ class CsvLoad:
 
     def rejects(self) -> DataFrame:
         """The side output: every rejected file and record, with its ``file_id`` and a ``reason``."""
-        files = self.files.where("NOT accepted").drop("accepted", "n_records", "n_rejected")
-        return files.withColumn("reason", F.lit("missing or wrong header")).unionByName(
-            self.rejected_records.withColumn("reason", F.lit("too many cells")), allowMissingColumns=True
-        )
+        reason = F.when(F.col("hidden"), "name begins with _ or a dot").otherwise("missing or wrong header")
+        files = self.files.where("NOT accepted").withColumn("reason", reason)
+        files = files.drop("hidden", "accepted", "n_records", "n_rejected")
+        return files.unionByName(self.rejected_records, allowMissingColumns=True)
 
     def ordered_records(self) -> DataFrame:
         """The records of all files as one export, whose ``row_order`` is the pair of file and record number."""
@@ -59,72 +59,105 @@ def unpack_files(archive: DataFrame, folder: str) -> None:
 
 
 def read_drop_folder(spark: SparkSession, folder: str, split_above_bytes: int | None = None) -> CsvLoad:
-    """Read all files in and below a folder, or a single file.
+    """Read all files in and below a folder, or a single file. Each must have just the 28 text columns.
 
-    Files that lie in folders named ``file_id=<id>`` keep that id. Otherwise they are numbered from
-    1 in the order of their paths. Quoted line breaks keep Spark from splitting a CSV file, so files
-    over ``split_above_bytes`` take a longer way that spreads each of them over the cluster. By
-    default these are the files that would keep one task busy long after the others are done.
+    Files that all lie in folders named ``file_id=<id>`` keep that id. Otherwise they are numbered from
+    1 in the order of their paths. Spark reads no file whose name begins with ``_`` or a dot; those are
+    among the rejected. A file over ``split_above_bytes`` is spread over the cluster, with the same result.
     """
-    scan = scan_folder(spark, folder)
-    total_bytes = stored_bytes(scan)
-    limit = split_above_bytes or max(_BYTES_WORTH_SPLITTING, 2 * total_bytes // task_count(spark))
-    is_large = F.col("_metadata.file_size") > limit
-    if total_bytes <= limit or scan.where(is_large).isEmpty():
-        records = records_of_scan(scan)
-    else:
-        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        of_large_files, left_out = records_of_lines(lines.where(is_large))
-        others = scan.where(~is_large | F.col("_metadata.file_path").isin(left_out))
-        records = records_of_scan(others).unionByName(of_large_files)
-    records = records.withColumn("file_path", F.regexp_replace("file_path", _URI_SCHEME, "/"))
-    return _sort_out(records, _listing(spark, scan.inputFiles()), file_key="file_path")
+    return _sort_out(*_read_segments(spark, folder, split_above_bytes), "file_path", TEXT_COLUMNS)
+
+
+def read_csv_export(spark: SparkSession, path: str, split_above_bytes: int | None = None) -> CsvLoad:
+    """Like :func:`read_drop_folder`, with the columns that the first file's header names, in any order and among others."""
+    segments, files = _read_segments(spark, path, split_above_bytes)
+    header = first_cells(segments)
+    require_columns(header)
+    return _sort_out(segments, files, "file_path", [name.lower() for name in header])
 
 
 def parse_bodies(files: DataFrame) -> CsvLoad:
     """Like :func:`read_drop_folder`, for files that are rows with a ``file_id`` and a ``body``."""
-    return _sort_out(records_of_bodies(files), files, file_key="file_id")
+    segments = segments_of_bodies(files.repartition(task_count(files.sparkSession), "file_id"), "file_id")
+    files = files if "hidden" in files.columns else files.withColumn("hidden", F.lit(False))
+    return _sort_out(segments, files, "file_id", TEXT_COLUMNS)
+
 
+def unread_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of each file that Spark's readers pass over, and whether it is ``hidden`` rather than empty."""
+    with defaults_for(spark, _listing_settings(spark)):
+        scan = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    filled = scan.select(_plain_path("_metadata.file_path"))
+    return listed_files(scan, folder).select(_plain_path("file_path"), "hidden").join(filled, "file_path", "anti")
 
-def _listing(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Every file with its id. It comes from Spark's file index, because empty files give no rows."""
-    paths = sorted(re.sub(_URI_SCHEME, "/", uri) for uri in uris)
-    named = [int(found[1]) for path in paths if (found := re.search(r"/file_id=(-?\d+)/[^/]*$", path))]
-    ids = named if len(set(named)) == len(paths) else range(1, len(paths) + 1)
-    listing = pa.table({"file_id": pa.array(ids, pa.int64()), "file_path": pa.array(paths, pa.utf8())})
-    return spark.createDataFrame(listing)
+
+def _read_segments(spark: SparkSession, folder: str, split_above_bytes: int | None) -> tuple[DataFrame, DataFrame]:
+    """The segments of a folder's files, and every file with its id."""
+    limit = split_above_bytes or WHOLE_FILE_BYTES
+    is_large = F.col("_metadata.file_size") > limit
+    with defaults_for(spark, _listing_settings(spark)):
+        whole = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+        bodies = whole.where(~is_large).select("_metadata.file_path", F.col("value").alias("body"))
+        segments = segments_of_bodies(bodies, "file_path")
+        if stored_bytes(whole) > limit:
+            lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
+            segments = segments if lines.isEmpty() else segments.unionByName(segments_of_lines(lines))
+    listing = listed_files(whole, folder).select(_plain_path("file_path"), "hidden")
+    return segments.withColumn("file_path", _plain_path("file_path")), _with_file_ids(listing)
 
 
-def _sort_out(parsed: DataFrame, files: DataFrame, file_key: str) -> CsvLoad:
-    """Judge each file by its first record, and number the records that fit."""
-    fits = F.isnull("record_text")
-    names_columns = F.lower(F.concat_ws("\n", *TEXT_COLUMNS)) == "\n".join(TEXT_COLUMNS)
-    is_header = holds((F.lower(TEXT_COLUMNS[0]) == TEXT_COLUMNS[0]) & names_columns & fits)
-    parsed = materialize(parsed.withColumns({"run": F.shiftright("position", _RUN_BITS), "is_header": is_header}))
+def _listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Left to itself, Spark starts a task for every folder that it lists."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
 
-    in_file = Window.partitionBy(file_key).orderBy("run")
-    runs = materialize(
-        parsed.groupBy(file_key, "run")
+
+def _plain_path(uri: str) -> Column:
+    return F.regexp_replace(uri, _URI_SCHEME, "/").alias("file_path")
+
+
+def _with_file_ids(listing: DataFrame) -> DataFrame:
+    named = F.regexp_extract("file_path", r"/file_id=(-?\d+)/[^/]*$", 1).try_cast("bigint")
+    if listing.where("NOT hidden").agg(F.count_distinct(named) == F.greatest(F.count("*"), F.lit(1))).first()[0]:
+        return listing.select(named.alias("file_id"), "*")
+    return materialize(with_rank(listing, "file_id", ["file_path"]).select("file_id", *listing.columns))
+
+
+def _sort_out(segments: DataFrame, files: DataFrame, file_key: str, header: Sequence[str]) -> CsvLoad:
+    """Judge each file by its first record, and number the records that fit.
+
+    The cells are stored once. A record's number is its place in its segment plus the records of the
+    segments before, so only counts are sorted.
+    """
+    fits, cells = F.isnull("reason"), F.col("cells")
+    is_header = holds(F.col("is_first") & (F.lower(F.array_join(cells, "\n")) == "\n".join(header)))
+    absent = F.lit(None).cast("string")
+    columns = {name: F.get(cells, header.index(name)) if name in header else absent for name in TEXT_COLUMNS}
+    parsed = records_of(segments, len(header)).withColumns({"is_header": is_header, **columns})
+    parsed = materialize(parsed.drop("cells", "is_first"))
+
+    in_file = Window.partitionBy(file_key).orderBy("segment")
+    counts = materialize(
+        parsed.groupBy(file_key, "segment")
         .agg(
-            F.min_by("is_header", "position").alias("starts_with_header"),
+            F.bool_or("is_header").alias("starts_with_header"),
             F.count_if(fits).alias("n_fitting"),
-            F.count_if(~fits).alias("n_overlong"),
+            F.count_if(~fits).alias("n_unfit"),
         )
         .withColumn("accepted", F.first("starts_with_header").over(in_file))
         .withColumn("n_before", F.sum("n_fitting").over(in_file) - F.col("n_fitting"))
         .where("accepted")
         .join(files.select(*{file_key, "file_id"}), file_key)
     )
-    accepted = parsed.join(broadcast_if_small(runs), [file_key, "run"])
+    accepted = parsed.join(broadcast_if_small(counts), [file_key, "segment"])
 
     # The header is the record that gets the number 0.
-    record_no = F.col("n_before") + F.row_number().over(Window.partitionBy("file_id", "run").orderBy("position")) - 1
-    numbered = accepted.where(fits).withColumn("record_no", record_no).where("record_no > 0")
-    totals = runs.groupBy("file_id", "accepted").agg(
-        (F.sum("n_fitting") - 1).alias("n_records"), F.sum("n_overlong").alias("n_rejected")
+    numbered = accepted.where(fits).withColumn("record_no", F.col("n_before") + F.col("place")).where("record_no > 0")
+    totals = counts.groupBy(file_key, "accepted").agg(
+        (F.sum("n_fitting") - 1).alias("n_records"), F.sum("n_unfit").alias("n_rejected")
     )
+    files = files.join(totals, file_key, "left").select(*files.columns, *totals.columns[1:])
     return CsvLoad(
         records=numbered.select("file_id", "record_no", *map(loaded_cell, TEXT_COLUMNS)),
-        rejected_records=accepted.where(~fits).select("file_id", "record_text"),
-        files=files.join(totals, "file_id", "left").fillna({"accepted": False, "n_records": 0, "n_rejected": 0}),
+        rejected_records=accepted.where(~fits).select("file_id", "reason", "record_text"),
+        files=files.fillna({"accepted": False, "n_records": 0, "n_rejected": 0}),
     )

@@ -1,12 +1,13 @@
 """Loading a billing export with every cell as text, so that dirty values reach the rules."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwash.functions.vocabulary import NULL_MARKERS
 from meterwash.schema import LOADER_TYPES, OPTIONAL_COLUMNS, ROW_ORDER, TEXT_COLUMNS
 from meterwash.session import cached_per_context
-from meterwash.sources.scratch import materialize
 
 
 class MissingColumnsError(ValueError):
@@ -25,18 +26,22 @@ def loaded_cell(name: str) -> Column:
     return F.when(~cell.isin(_null_markers()), cell).alias(name.lower())
 
 
+def require_columns(names: Sequence[str]) -> None:
+    """Raise unless an export with these columns, in any case, can be cleaned."""
+    present = {*map(str.lower, names), *OPTIONAL_COLUMNS}
+    if missing := [name for name in TEXT_COLUMNS if name not in present]:
+        raise MissingColumnsError(
+            f"The export lacks columns that the cleaning rules read: {', '.join(missing)}. It has: {', '.join(names)}."
+        )
+
+
 def as_text(export: DataFrame) -> DataFrame:
     """The loader's columns and the 28 text columns of an export, batch or stream.
 
     Column names may be in any case. Extra columns are left out, and absent optional ones are null.
     """
+    require_columns(export.columns)
     actual = {name.lower(): name for name in export.columns}
-    missing = [name for name in TEXT_COLUMNS if name not in actual and name not in OPTIONAL_COLUMNS]
-    if missing:
-        raise MissingColumnsError(
-            f"The export lacks columns that the cleaning rules read: {', '.join(missing)}. "
-            f"It has: {', '.join(export.columns)}."
-        )
     absent = F.lit(None).cast("string")
     return export.select(
         *(F.col(actual[name]).alias(name) for name in LOADER_TYPES if name in actual),
@@ -50,14 +55,3 @@ def read_parquet_export(spark: SparkSession, path: str) -> DataFrame:
     if ROW_ORDER not in map(str.lower, export.columns):
         export = export.withColumn(ROW_ORDER, F.struct("_metadata.file_path", "_metadata.row_index"))
     return as_text(export)
-
-
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Load a CSV export by the names in its header, which may come in any order and include others.
-
-    All its files must have the same header. Records are ordered by file name and position. For a
-    drop folder of files that may be damaged, see :mod:`meterwash.sources.drop_folder`.
-    """
-    export = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=True)
-    position = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("position"))
-    return materialize(as_text(export.drop(*LOADER_TYPES).withColumn(ROW_ORDER, position)))

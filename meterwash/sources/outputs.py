@@ -1,6 +1,10 @@
 """Writing a job's output in place of that of an earlier run."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import json
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from meterwash.sources.locations import glob, hadoop_path
 
@@ -25,3 +29,9 @@ def save_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Save a table in place of earlier output, and return what was saved."""
     replacing(rows, folder).format("parquet").save()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def save_report(spark: SparkSession, figures: Mapping[str, object], folder: str) -> None:
+    """Save a run's figures as one line of JSON, in place of an earlier report."""
+    line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(figures)))
+    replacing(line, folder).format("text").save()

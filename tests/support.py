@@ -1,5 +1,6 @@
 """Helpers for building test inputs and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
@@ -79,6 +80,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def saved_report(folder: Path) -> dict:
+    (path,) = folder.glob("part-*")
+    return json.loads(path.read_text())
+
+
 def duckdb_on(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()

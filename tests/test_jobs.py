@@ -12,9 +12,10 @@ from meterwash import Cleaner, cli, read_clean_csv
 from meterwash.jobs import publishing
 from meterwash.jobs.deliveries import CleanTable, CurrentCharges
 from meterwash.operators.cleaner import ANNOTATIONS
+from meterwash.plans import profiles
 from meterwash.schema import CLEAN_COLUMNS, CLEAN_TYPES, TEXT_COLUMNS
 from meterwash.sources.scratch import materialize
-from tests.support import GOOD_RECORD, LATE_SCHEMA, assert_same_rows, dicts, export, export_table, rows
+from tests.support import GOOD_RECORD, LATE_SCHEMA, assert_same_rows, dicts, export, export_table, rows, saved_report
 
 
 def csv_text(records: list[dict]) -> str:
@@ -38,6 +39,26 @@ def test_cleaning_saves_despite_failed_checks_and_a_rerun_replaces_the_output(sp
     assert rows(read_clean_csv(spark, str(tmp_path / "out" / "clean")).select("usage_id")) == [("007",)]
 
 
+def test_a_csv_export_loses_no_record_unnoticed(spark, tmp_path, capsys):
+    header, *lines = csv_text([{"usage": "5"}, {"ts": "junk"}, {"cost": "1,200"}, {"ts": "2025-05-01"}]).split("\n")
+    (tmp_path / "export.csv").write_bytes("{}\r\n{}\n{}\r\n{}\n{}".format(header, *lines).encode())
+    cli.main(["clean", str(tmp_path / "export.csv"), str(tmp_path / "out"), "--format", "csv"])
+    report = json.loads(capsys.readouterr().out)
+    figures = {"set_aside": 1, "rows_read": 3, "unreadable_times": 1, "anomalies": 0, "idle_rows": 1}
+    assert figures.items() <= report.items()
+    assert report["nulls"]["ts_utc_corrected"] == 1 and "account_clean" not in report["nulls"]
+    assert rows(spark.read.parquet(str(tmp_path / "out" / "rejects")).select("record_text")) == [(lines[2],)]
+
+
+def test_shape_and_overview_show_the_columns_that_an_export_really_has(spark, tmp_path):
+    table = export_table([{}]).drop_columns(["provider", "collector"]).append_column("invoice", [[7]])
+    pq.write_table(table, tmp_path / "raw_billing.parquet")
+    assert rows(profiles.table_shape(spark, str(tmp_path))) == [(1, 27, ",".join(table.column_names[2:]))]
+    profiles.profile_raw_billing(spark, str(tmp_path), str(tmp_path / "out"))
+    overview = {"columns": table.column_names[2:], "sample_times": [GOOD_RECORD["ts"]]}
+    assert saved_report(tmp_path / "out" / "overview") == overview
+
+
 def test_annotation_spans_all_files_and_removes_nothing(spark, tmp_path, caplog):
     usual = csv_text([{"ts": f"2025-03-{day}"} for day in range(1, 6)])
     (tmp_path / "in").mkdir()
@@ -51,6 +72,8 @@ def test_annotation_spans_all_files_and_removes_nothing(spark, tmp_path, caplog)
     expected = [(file_id, no, file_id == 2, False) for file_id in (1, 2) for no in range(1, 6)] + [(3, 1, False, True)]
     assert_same_rows(rows(annotated.select("file_id", "record_no", "duplicate_flag", "anomaly_flag")), expected)
     assert "1 unreadable times, 0 records without usage, 5 duplicates and 1 anomalies" in caplog.text
+    marks = {"unreadable_times": 1, "without_usage": 0, "duplicates": 5, "anomalies": 1}
+    assert saved_report(tmp_path / "out" / "report") == marks
     assert ("shape", "rows", 11, 2) in rows(spark.read.parquet(str(tmp_path / "out" / "profile")))
 
 

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterwash.models import cost, department, outliers
+from meterwash.plans import learning
 from meterwash.plans.tables import Tables
 from meterwash.sources.scratch import materialize
-from tests.support import column, dicts, rows, utc
+from tests.support import column, dicts, rows, saved_report, utc
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +106,10 @@ def test_planted_outliers_rank_first_for_the_right_reason(spark, clean):
     reasons = {row["row_order"]: row["main_reason"] for row in ranked[:4]}
     assert reasons == {0: "usage", 1: "unit_price", 2: "fx_rate", 3: "hour"}
     assert (ranked[-1]["row_order"], ranked[-1]["anomaly_score"], ranked[-1]["main_reason"]) == (400, 0, None)
+
+
+def test_held_out_figures_are_saved_beside_the_predictions(spark, small_dir, tmp_path):
+    predictions = learning.predict_department(spark, small_dir, str(tmp_path))
+    assert saved_report(tmp_path / "report") == {"holdout_accuracy": department.holdout_accuracy(predictions)}
+    predictions = learning.impute_missing_cost(spark, small_dir, str(tmp_path))
+    assert saved_report(tmp_path / "report") == {"holdout_median_relative_error": cost.holdout_error(predictions)}

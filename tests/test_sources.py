@@ -17,13 +17,13 @@ from meterwash.operators.profile import infer_types
 from meterwash.plans import sql, storage
 from meterwash.schema import CLEAN_COLUMNS, TEXT_COLUMNS
 from meterwash.session import defaults_for
-from meterwash.sources import drop_folder
+from meterwash.sources import csv_records, drop_folder
 from meterwash.sources.exports import MissingColumnsError
 from meterwash.sources.scratch import materialize
 from tests.support import assert_same_rows, column, duckdb_on, export, export_table, rows
 
 HEADER = ",".join(name.title() for name in TEXT_COLUMNS)
-PIECES = ["a", "é😀", " ", ",", '"', '""', "\n", "\r\n", "\\", "#", "NA", "null", "'", "\t"]
+PIECES = ["a", "é😀", " ", ",", '"', '""', "\n", "\r\n", "\\", "#", "NA", "null", "'", "\t", "\r", "\uffff"]
 ODD_FILES = [
     "",
     "\N{BOM}",
@@ -34,6 +34,7 @@ ODD_FILES = [
     "Statement,Total\n1,2",
     "\N{BOM}" + ",".join(f'"{name}"' for name in TEXT_COLUMNS) + "\r\nx",
     f"{HEADER}\n{',' * 28}\n{',' * 27}",
+    f'{HEADER}\n"a\r",b\r\n\uffff,c\n{"," * 27}"z\r"\r',
 ]
 
 
@@ -53,7 +54,7 @@ def plainly_parsed(bodies: dict[int, str]) -> tuple[list[tuple], list[tuple]]:
 def random_body(draw: random.Random) -> str:
     def cell() -> str:
         text = "".join(draw.choices(PIECES, k=draw.choice([0, 1, 1, 2, 5] * 200 + [9000])))
-        plain = not set(text) & set(',"\n') and draw.random() < 0.8
+        plain = not set(text) & set(',"\r\n') and draw.random() < 0.8
         return text if plain else '"' + text.replace('"', '""') + '"'
 
     ends = draw.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
@@ -79,7 +80,7 @@ def load(request, spark, tmp_path):
 
 
 def test_csv_files_are_read_as_python_reads_them(load, monkeypatch):
-    monkeypatch.setattr(drop_folder, "_RUN_BITS", 3)
+    monkeypatch.setattr(csv_records, "_CHUNK_BITS", 2)
     draw = random.Random(9)
     bodies = dict(enumerate(ODD_FILES + [random_body(draw) for _ in range(12)], 5_000_000_000))
 
@@ -90,11 +91,31 @@ def test_csv_files_are_read_as_python_reads_them(load, monkeypatch):
     assert_same_rows(rows(loaded.rejects().select("file_id")), set_aside)
 
 
-def test_a_broken_file_affects_no_other(load):
-    broken = {1: f'{HEADER}\n"open,a\nb', 3: f'{HEADER}\na"b,"c"d"\n"', 4: f"{HEADER}\n{',' * 30_000}\nx"}
-    records = load({**broken, 2: f"{HEADER}\nU-1\nU-2", 5: f'{HEADER}\n5" disk\nU-3'}).records
-    readable = records.where("file_id IN (2, 5)").select("record_no", "usage_id")
-    assert_same_rows(rows(readable), [(1, "U-1"), (2, "U-2"), (1, '5" disk'), (2, "U-3")])
+def test_a_broken_file_affects_no_other(load, monkeypatch):
+    monkeypatch.setattr(csv_records, "_CHUNK_BITS", 0)
+    bodies = {
+        1: f'{HEADER}\nU-0\n"open,a\n' + "b\n" * 500,
+        2: f"{HEADER}\nU-1\nU-2",
+        3: f'{HEADER}\na"b,"c"d"\n"',
+        4: f"{HEADER}\n{',' * 300_000}\nx",
+        5: f'{HEADER}\n5" disk\n"U\n""\n\n",\n"\n"',
+    }
+    loaded = load(bodies)
+    records = [(1, 1, "U-0"), (2, 1, "U-1"), (2, 2, "U-2"), (3, 1, 'a"b'), (4, 1, "x")]
+    records += [(5, 1, '5" disk'), (5, 2, 'U\n"\n\n'), (5, 3, "\n")]
+    assert_same_rows(rows(loaded.records.select("file_id", "record_no", "usage_id")), records)
+    unclosed = "a quote is never closed"
+    rejects = [(1, unclosed, '"open,a'), (3, unclosed, '"'), (4, "too many cells", "," * 300_000)]
+    assert_same_rows(rows(loaded.rejected_records), rejects)
+
+
+def test_hidden_files_are_reported(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    for name in ("_march.csv", "april.csv", "sub/.may.csv", "_SUCCESS"):
+        (tmp_path / name).write_text(f"{HEADER}\nU-1")
+    for source, expected in {tmp_path: ["_march.csv", ".may.csv"], tmp_path / "_march.csv": ["_march.csv"]}.items():
+        rejects = rows(drop_folder.read_drop_folder(spark, str(source)).rejects().select("file_path", "reason"))
+        assert [(Path(path).name, reason[:11]) for path, reason in sorted(rejects)] == [(n, "name begins") for n in expected]
 
 
 @pytest.mark.parametrize("split_above_bytes", [None, len(HEADER) + 6, len(HEADER) + 7], ids=["default", "one", "none"])
