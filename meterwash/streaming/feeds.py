@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from meterwash.schema import EXPORT_TYPES, ROW_ORDER, ddl
 from meterwash.sources.exports import as_text
+from meterwash.sources.locations import n_files
 from meterwash.sources.scratch import temporary_folder
 from meterwash.streaming.base import StreamJob
+from meterwash.streaming.files import WATCHED_FOLDER
 from meterwash.streaming.records import RecordJob
 
 _ROWS_WORTH_A_FILE = 5_000
@@ -18,44 +20,42 @@ _ROWS_WORTH_A_FILE = 5_000
 def watch_records(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The records of the Parquet export files that appear in a folder, loaded as text.
 
-    The files must have a ``row_order``, since it decides which of two copies came first.
+    The files must have a ``row_order``, since it decides which of two copies came first. Their columns
+    may have any types, the same as in the files that are there at the start; without any, they are text.
     """
-    reader = spark.readStream.schema(ddl(EXPORT_TYPES)).option("maxFilesPerTrigger", files_per_batch)
-    return as_text(reader.parquet(folder))
+    types = dict(EXPORT_TYPES)
+    if n_files(spark.read.schema(ddl(types)).parquet(folder)):
+        stored = {name.lower(): kind for name, kind in spark.read.parquet(folder).dtypes}
+        types = {name: stored.get(name, kind) for name, kind in types.items()}
+    return as_text(spark.readStream.schema(ddl(types)).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The text files that appear in and below a folder, one row each.
+    """The text files that appear in and below a folder, one row each. A file must be under 2 GB.
 
-    A file must be under 2 GB. Spark's file source passes over files of no bytes at all.
+    Spark's file source passes over empty and hidden files. So that a job can account for those as
+    well, the metadata of the column ``path`` names the folder.
     """
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.text(folder, wholetext=True).selectExpr(
-        "_metadata.file_path AS path",
+    return reader.text(folder, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path", metadata={WATCHED_FOLDER: folder}),
         "_metadata.file_name",
-        "_metadata.file_modification_time AS received_at",
-        "value AS body",
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("body"),
     )
 
 
 def replay_export(path: str, job: RecordJob, batches: int = 3) -> DataFrame:
     """Feed a Parquet export to a new job in several batches, in no particular order, and return the job's result.
 
-    An export of many files is streamed where it lies. One of too few is first copied into more.
+    The columns that the job reads are loaded as text and delivered to an inbox, whatever the export's files.
     """
-
-    def stream(folder: str) -> None:
-        n_files = len(spark.read.schema(export.schema).parquet(folder).inputFiles())
-        job.catch_up(watch_records(spark, folder, math.ceil(n_files / batches)))
-
     spark = job.spark
     export = as_text(spark.read.parquet(path)).select(*job.raw_columns())
-    if len(export.inputFiles()) >= batches:
-        stream(path)
-    else:
-        with temporary_folder(spark, "inbox") as inbox:
-            _deliver(export, inbox, rows_per_batch=export.count() / batches)
-            stream(inbox)
+    with temporary_folder(spark, "inbox") as inbox:
+        _deliver(export, inbox, rows_per_batch=export.count() / batches)
+        delivered = n_files(spark.read.schema(export.schema).parquet(inbox))
+        job.catch_up(watch_records(spark, inbox, math.ceil(delivered / batches)))
     return job.result()
 
 

@@ -1,5 +1,7 @@
 """Loading CSV exports as they are dropped, with a ledger of what became of each."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,10 +10,12 @@ from meterwash.functions.text import first_case
 from meterwash.operators.duplicates import first_per_key
 from meterwash.operators.joins import broadcast_if_small
 from meterwash.sources.batched import BatchedTable
-from meterwash.sources.drop_folder import parse_bodies
+from meterwash.sources.drop_folder import parse_bodies, unread_files
 from meterwash.sources.scratch import materialize, work_scope
 from meterwash.streaming.base import StreamJob
 
+WATCHED_FOLDER = "watched_folder"
+
 # Files that agree in name and in the SHA-256 digest of their body are the same file, sent again.
 _IDENTITY = ["file_name", "digest"]
 _IDS_PER_BATCH = 1_000_000
@@ -21,7 +25,8 @@ class FileIngestStream(StreamJob):
     """Loads each new file once. Under ``output`` it keeps the ``records``, the ``rejects`` and the ``ledger``.
 
     The stream has one row per file, with ``file_name``, ``body``, and either an ascending
-    ``file_id`` or the ``received_at`` and ``path`` by which files are then numbered.
+    ``file_id`` or the ``received_at`` and ``path`` by which files are then numbered. In a watched
+    folder, empty files and those with hidden names are entered as rejected with the next batch.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -29,17 +34,22 @@ class FileIngestStream(StreamJob):
         self.records = BatchedTable(spark, f"{output}/records")
         self.rejects = BatchedTable(spark, f"{output}/rejects")
         self.ledger = BatchedTable(spark, f"{output}/ledger")
+        self._unread = BatchedTable(spark, f"{output}/unread_files")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self._load)
+        folder = arrivals.schema["path"].metadata.get(WATCHED_FOLDER) if "path" in arrivals.columns else None
+        return arrivals.writeStream.foreachBatch(partial(self._load, folder))
 
     def result(self) -> DataFrame:
         """The ledger: whether each file was ``loaded``, ``resent`` or ``rejected``, and its counts."""
         return self.ledger.read().drop("digest")
 
-    def _load(self, files: DataFrame, batch: int) -> None:
+    def _load(self, folder: str | None, files: DataFrame, batch: int) -> None:
         with work_scope(self.spark):
-            files = materialize(files.withColumn("digest", F.sha2("body", 256)))
+            files = files.withColumns({"hidden": F.lit(False), "digest": F.sha2("body", 256)})
+            if folder is not None:
+                files = files.unionByName(self._newly_unread(folder, batch), allowMissingColumns=True)
+            files = materialize(files)
             if "file_id" not in files.columns:
                 files = _numbered(files, batch)
             arrived = files.select("file_id", *_IDENTITY)
@@ -48,7 +58,7 @@ class FileIngestStream(StreamJob):
             if (earlier := self.ledger.read(before=batch)) is not None:
                 unseen = unseen.join(earlier.where("status != 'resent'"), _IDENTITY, "anti")
             unseen = broadcast_if_small(materialize(unseen.select("file_id")))
-            load = parse_bodies(files.join(unseen, "file_id").select("file_id", "file_name", "body"))
+            load = parse_bodies(files.join(unseen, "file_id").select("file_id", "file_name", "body", "hidden"))
             self.records.write(batch, load.records)
             self.rejects.write(batch, load.rejects())
 
@@ -57,8 +67,24 @@ class FileIngestStream(StreamJob):
             columns = ("file_id", "file_name", status.alias("status"), "n_records", "n_rejected", "digest")
             self.ledger.write(batch, entries.select(*columns))
 
+    def _newly_unread(self, folder: str, batch: int) -> DataFrame:
+        """Rows for the files that the source has passed over, each in one batch only."""
+        unread = unread_files(self.spark, folder)
+        if (earlier := self._unread.read(before=batch)) is not None:
+            unread = unread.join(earlier, "file_path", "anti")
+        self._unread.write(batch, unread)
+        return self._unread.batch(batch).select(
+            F.col("file_path").alias("path"),
+            F.substring_index("file_path", "/", -1).alias("file_name"),
+            "hidden",
+            # What a hidden file holds is unknown, so it is taken for the same as no other.
+            F.sha2(F.when(F.col("hidden"), F.col("file_path")).otherwise(""), 256).alias("digest"),
+        )
+
 
 def _numbered(files: DataFrame, batch: int) -> DataFrame:
     """Ids that ascend with arrival. Only the names are sorted, and the source bounds how many there are."""
+    if files.count() > _IDS_PER_BATCH:
+        raise ValueError(f"A batch may hold at most {_IDS_PER_BATCH} files, or its ids would run into the next one's")
     place = F.row_number().over(Window.orderBy("received_at", "path")).cast("bigint")
     return files.join(files.select("path", (batch * _IDS_PER_BATCH + place).alias("file_id")), "path")

@@ -75,9 +75,32 @@ def test_an_alert_is_raised_once_even_if_the_batch_runs_again(spark, tmp_path, d
     assert column(job.alerts.read(), "row_order") == [1]
 
 
+@pytest.mark.parametrize(
+    ("job_type", "expected"),
+    [
+        (records.UsageStatsStream, ("ACCT-001", "VM-STD-2", 3, 3.0, 2.0)),
+        (records.QualityMonitorStream, (date(2025, 6, 30), 4, 0, 4, 1.0, 0.75, 1.0, 1.0, False)),
+    ],
+)
+def test_running_figures_count_each_record_once_across_a_failure(spark, tmp_path, deliver, stop_before, job_type, expected):
+    job = job_type(spark, str(tmp_path / "out"), Cleaner())
+    deliver(job, {1: {"usage": "1"}})
+    stop_before("table", 1)
+    with pytest.raises(StreamingQueryException):
+        deliver(job, {2: {"usage": "3"}, 3: {"usage": None}})
+    deliver(job, {4: {"usage": "5"}})
+    assert_same_rows(rows(job.result()), [expected])
+
+
+def test_a_watched_folder_may_hold_numeric_columns(spark, tmp_path, inbox, deliver):
+    pq.write_table(export_table([{}]).drop_columns("usage").append_column("Usage", [[7]]), inbox / "typed.parquet")
+    deliver(job := records.UsageStatsStream(spark, str(tmp_path / "out"), Cleaner()), {})
+    assert rows(job.result()) == [("ACCT-001", "VM-STD-2", 1, 7.0, None)]
+
+
 @pytest.mark.parametrize("n_files", [1, 6])
 def test_a_replay_takes_several_batches_and_equal_values_keep_no_deviation(spark, tmp_path, inbox, n_files):
-    table = export_table([{"usage": "1"}] * 294)
+    table = export_table([{}] * 294).drop_columns("usage").append_column("usage", [[1] * 294])
     for no, part in enumerate(table.to_batches(len(table) // n_files)):
         pq.write_table(pa.Table.from_batches([part]), inbox / f"{no}.parquet")
     job = records.UsageStatsStream(spark, str(tmp_path / "out"), Cleaner())
@@ -91,6 +114,8 @@ def test_a_drop_folder_is_loaded_once(spark, tmp_path, inbox, stop_before):
     (inbox / "usage.csv").write_text(usage)
     (inbox / "other.csv").write_text("Statement,Total")
     (inbox / "blank.csv").write_text("\n")
+    (inbox / "empty.csv").touch()
+    (inbox / "_march.csv").write_text(usage)
     stop_before("ledger", 0)
     with pytest.raises(StreamingQueryException):
         job.catch_up(watch_files(spark, str(inbox)))
@@ -101,7 +126,9 @@ def test_a_drop_folder_is_loaded_once(spark, tmp_path, inbox, stop_before):
     job.catch_up(watch_files(spark, str(inbox)))
 
     ledger = [
+        ("_march.csv", "rejected", 0, 0),
         ("blank.csv", "rejected", 0, 0),
+        ("empty.csv", "rejected", 0, 0),
         ("other.csv", "loaded", 1, 0),
         ("other.csv", "rejected", 0, 0),
         ("usage.csv", "loaded", 2, 1),
@@ -109,7 +136,15 @@ def test_a_drop_folder_is_loaded_once(spark, tmp_path, inbox, stop_before):
     ]
     assert sorted(rows(job.result().drop("file_id"))) == ledger
     assert rows(job.records.read().orderBy("file_id", "record_no").select("usage_id")) == [("U-1",), ("U-2",), ("U-3",)]
-    assert job.rejects.read().count() == 3
+    assert job.rejects.read().count() == 5
+
+
+def test_a_batch_with_more_files_than_it_has_ids_is_refused(spark, tmp_path, inbox, monkeypatch):
+    monkeypatch.setattr("meterwash.streaming.files._IDS_PER_BATCH", 1)
+    for name in ("a.csv", "b.csv"):
+        (inbox / name).write_text(HEADER)
+    with pytest.raises(StreamingQueryException, match="at most 1 files"):
+        FileIngestStream(spark, str(tmp_path / "out")).catch_up(watch_files(spark, str(inbox)))
 
 
 def test_the_ledger_of_the_sample_archive(spark, medium_dir):
