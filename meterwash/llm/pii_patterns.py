@@ -43,7 +43,7 @@ _SECRET_PREFIX = r"(?:AKIA|gh[opsu]_|sk-|xox[bp]-|Bearer )(?=[\w-]{16})(?=[\w-]{
 class Kind:
     """A mention is a ``lead``, which stays as it is, and a ``body``, which is replaced.
 
-    ``before`` and ``after`` look at its surroundings, or rule a place out cheaply.
+    Only ``before`` and ``after`` may look at its surroundings, since a mention's kind is told from it alone.
     """
 
     name: str
@@ -75,7 +75,7 @@ KINDS = (
     Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?"),
     Kind("card", r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     Kind("national_id", r"\d{3}-\d\d-\d{4}"),
-    Kind("phone", r"(?:\(\d{3}\) ?|\d{3}[.-]|(?<=\+1 )\d{3} )\d{3}[ .-]\d{4}", lead=r"\+1[ .-]?|"),
+    Kind("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", lead=r"\+1[ .-]?|"),
     Kind("phone", r"(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11}", lead=r"\+(?:[17]|\d{3}(?=[ .(-])|\d\d)[ .-]?"),
     Kind("given_name", _GIVEN, before=r"(?=\p{Lu}\p{Ll}{1,12}+ \p{Lu})", after=f"(?= {NAME}{WORD_END})"),
     # After a title, or straight after a mention that is a given name or itself follows a title.
