@@ -22,6 +22,7 @@ from meterwash.llm.tokens import Vocabulary, as_binary
 from meterwash.llm.workers import Batches, map_batches, small_batches, spans_of_size
 from meterwash.operators.ordering import with_running_total
 from meterwash.session import task_count
+from meterwash.sources.locations import glob
 from meterwash.sources.scratch import materialize
 
 _SHARD_SCHEMA = "shard string, n_ids bigint, min_doc_id bigint, max_doc_id bigint"
@@ -45,6 +46,8 @@ class TokenStore:
         text is just the end id. Every row is written: rows without an id come last, and rows that share
         one are ordered by a hash of their texts. A folder that already holds a store is refused.
         """
+        if glob(self.spark, f"{self.folder}/manifest"):
+            raise FileExistsError(f"{self.folder} already holds a store")
         shards = files.make_folder(self.spark, f"{self.folder}/shards")
         width = max(vocabulary.encoder().largest_id, end_id, 1).bit_length()
 
