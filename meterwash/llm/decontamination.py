@@ -65,8 +65,8 @@ def _matches(index: PhraseIndex, benchmark: DataFrame, rule: ContaminationRule)
     """The occurrences of the benchmark's windows, and the table of each ``item_id`` with each ``phrase`` of it."""
     items = computed_once(benchmark.select(F.col("item_id").cast("string"), "text"), words=index_words(F.col("text")))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - rule.window_words + 1, F.lit(1)))
-    phrases = F.transform(starts, lambda start: F.slice("words", start, rule.window_words))
-    windows = materialize(items.select("item_id", F.explode(phrases).alias("phrase")).distinct())
+    phrase = F.slice("words", F.col("start"), rule.window_words).alias("phrase")
+    windows = materialize(items.withColumn("start", F.explode(starts)).select("item_id", phrase).distinct())
     return materialize(index.find(windows, rule.slack)), windows
 
 
