@@ -62,8 +62,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each row of :func:`cut_pieces` a ``sequence_id`` (from 0) and its ``offset`` there, without gaps.
 
-    Only ``doc_id``, ``piece`` and ``length`` are read, and any other columns are kept. Pieces of one
-    length take their places in the order of their ids. Repeated rows get a place each.
+    Only ``doc_id``, ``piece`` and ``length`` are sorted. Any other columns, such as the ids, are stored once
+    and kept. Pieces of one length take their places in the order of their documents. Repeated rows get a place each.
     """
     order = ["doc_id", "piece", "serial"]
     stored = materialize(carried(pieces, "length", "doc_id", "piece", F.monotonically_increasing_id().alias("serial")))
@@ -72,12 +72,14 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     slots = materialize(pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, slots.T)))))
 
     nth = F.col("rank") - F.col("first_rank")
-    placed = with_rank(stored, "rank", order, ["length"]).join(broadcast_if_small(slots), "length")
-    return restored(
-        placed.where((nth >= 0) & (nth < F.col("n_pieces"))),
-        sequence_id=F.col("first_sequence") + F.call_function("div", nth, F.col("per_sequence")),
-        offset=F.col("first_offset") + nth % F.col("per_sequence") * F.col("length"),
+    ranked = with_rank(stored.drop("row"), "rank", order, ["length"]).join(broadcast_if_small(slots), "length")
+    places = ranked.where((nth >= 0) & (nth < F.col("n_pieces"))).select(
+        "serial",
+        (F.col("first_sequence") + F.call_function("div", nth, F.col("per_sequence"))).alias("sequence_id"),
+        (F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset"),
     )
+    placed = stored.select("serial", "row").join(broadcast_if_small(materialize(places)), "serial")
+    return restored(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

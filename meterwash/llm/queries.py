@@ -71,14 +71,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies when all are packed into sequences of 2048 tokens."""
-    return sequence_layout(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies when all are packed into sequences of 2048 tokens, and its checksum."""
+    pieces = sequence_pieces(read_table(spark, data_dir, "documents"))
+    return place_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """:func:`packed_sequences` for any documents. A checksum stands for each piece's ids, so these are not shuffled."""
-    pieces = cut_pieces(docs, Vocabulary.load(BYTE_VOCABULARY), SEQUENCE_TOKENS, end_id=0)
-    return place_pieces(_ids_as_checksum(pieces), SEQUENCE_TOKENS)
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    """Documents encoded and cut for such sequences, with each piece's ``token_ids`` and their ``ids_crc32``."""
+    return _with_checksum(cut_pieces(docs, Vocabulary.load(BYTE_VOCABULARY), SEQUENCE_TOKENS, end_id=0))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as bit-packed token files; give each one's place, length and checksum as read back."""
     store = TokenStore(spark, new_folder(spark, "tokens"))
     store.write(read_table(spark, data_dir, "documents"), Vocabulary.load(WORD_VOCABULARY), end_id=1)
-    return _ids_as_checksum(store.read())
+    return _with_checksum(store.read()).drop("token_ids")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +120,5 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ids_as_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("token_ids"))

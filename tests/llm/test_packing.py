@@ -68,7 +68,7 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, either_size):
 
 
 def test_no_documents_make_no_sequences(spark):
-    assert queries.sequence_layout(documents(spark, [])).isEmpty()
+    assert place_pieces(queries.sequence_pieces(documents(spark, [])), 2048).isEmpty()
 
 
 def test_the_sample_takes_hardly_more_sequences_than_its_tokens_need(spark, medium_dir):
