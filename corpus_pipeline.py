@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from meterwash.llm.decontamination import decontaminate
 from meterwash.llm.line_quality import keep_quality
 from meterwash.llm.near_duplicates import drop_near_duplicates
+from meterwash.llm.packing import place_pieces
 from meterwash.llm.pii import replace_personal_data
-from meterwash.llm.queries import read_table, sequence_layout
+from meterwash.llm.queries import SEQUENCE_TOKENS, read_table, sequence_pieces
 from meterwash.sources.scratch import materialize, new_folder, work_scope
 
 
@@ -38,8 +39,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of 2048 tokens."""
-    return sequence_layout(docs)
+    """Encode the documents, and give each piece, with its token ids, a place in a sequence of 2048 tokens."""
+    return place_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
