@@ -24,7 +24,7 @@ from meterwash.llm.workers import offsets_of, spans_of_size
 # Ids travel through Spark as binary values of this type.
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 40 << 20
 _BYTES_PER_CALL = 1 << 11
 
 # Steps of a tokenizer file that never join anything across the cuts of `_fragment_starts`.
@@ -86,20 +86,18 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_fragment = _splits_at_fragments(json.loads(definition))
         self._memo_bytes = memo_bytes
-        self._fragments = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
-
-    @property
-    def largest_id(self) -> int:
-        """The largest id that the vocabulary has."""
-        return max(self._tokenizer.get_vocab().values())
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+        self._fragments = pa.array([], pa.utf8())
+        self._ids = self._encode_each(self._fragments)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them. Null counts as empty.
 
         No special tokens are added, but for ``end_id`` after each text.
         """
-        texts = texts.cast(pa.large_string()).fill_null("")
+        # Arrow's allocator would otherwise hold on to the space of each outgrown memo.
+        pa.default_memory_pool().release_unused()
+        texts = texts.cast(pa.utf8()).fill_null("")
         if self._by_fragment:
             fragments, first_fragments = _fragments(texts)
             distinct = pc.dictionary_encode(fragments)
@@ -108,7 +106,7 @@ class Encoder:
         else:
             encoded = self._encode_each(texts)
             offsets = encoded.offsets.to_numpy()
-        ids = encoded.values.to_numpy()
+        ids, offsets = encoded.values.to_numpy().astype(ID_TYPE), offsets.astype(np.int64)
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -131,13 +129,14 @@ class Encoder:
         return ids.take(slots)
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        strings, ids, lengths = texts.to_numpy(zero_copy_only=False).tolist(), [np.empty(0, ID_TYPE)], []
+        narrowest = np.min_scalar_type(self.largest_id)
+        strings, ids, lengths = texts.to_numpy(zero_copy_only=False).tolist(), [np.empty(0, narrowest)], []
         for first, end in spans_of_size(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(strings[first:end], add_special_tokens=False)
             lists = [encoding.ids for encoding in encodings]
-            ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
+            ids.append(np.fromiter(chain.from_iterable(lists), narrowest))
             lengths.extend(map(len, lists))
-        return pa.LargeListArray.from_arrays(offsets_of(np.array(lengths)), np.concatenate(ids))
+        return pa.ListArray.from_arrays(pa.array(offsets_of(np.array(lengths)), pa.int32()), np.concatenate(ids))
 
 
 def as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -173,17 +172,17 @@ def _splits_at_fragments(definition: dict) -> bool:
     )
 
 
-def _fragments(texts: pa.LargeStringArray) -> tuple[pa.Array, np.ndarray]:
+def _fragments(texts: pa.StringArray) -> tuple[pa.Array, np.ndarray]:
     """The fragments of all texts, sharing their memory, and the offsets of the texts among the fragments."""
     _, offset_buffer, data_buffer = texts.buffers()
-    bounds = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, texts.offset * 8)
+    bounds = np.frombuffer(offset_buffer, np.int32, len(texts) + 1, texts.offset * 4)
     data = np.frombuffer(data_buffer or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     is_start = np.append(_fragment_starts(data), True)
     is_start[bounds] = True
-    starts = np.flatnonzero(is_start)
+    starts = np.flatnonzero(is_start).astype(np.int32)
     buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers), np.searchsorted(starts, bounds)
+    return pa.Array.from_buffers(pa.utf8(), len(starts) - 1, buffers), np.searchsorted(starts, bounds)
 
 
 def _fragment_starts(data: np.ndarray) -> np.ndarray:
