@@ -66,27 +66,53 @@ class Similarity:
         """Places ``(probe, other)`` of linked texts: enough to connect each probing text to all it is linked with.
 
         Texts with the same label are known to be connected. Overlaps are counted on the full sets,
-        through an inverted list of the block, and no more links come out than there are texts.
+        and no more links come out than there are texts.
         """
         numbers = defaultdict(count().__next__)
-        sets = [np.fromiter(map(numbers.__getitem__, self.shingles(text)), np.int64) for text in texts]
-        sizes, members = np.array([len(shingles) for shingles in sets]), np.concatenate(sets)
-        holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(members)]
-        n_holders = np.bincount(members)
-        list_starts, labels = offsets_of(n_holders), labels.copy()
-        for probe in np.flatnonzero(probes):
-            lengths = n_holders[sets[probe]]
-            if 100 * np.count_nonzero(lengths > 1) < self.min_percent * sizes[probe]:
-                continue
-            places = np.repeat(list_starts[sets[probe]] - offsets_of(lengths)[:-1], lengths)
-            common = np.bincount(holders[places + np.arange(len(places))], minlength=len(sets))
-            similar = 100 * common >= self.min_percent * (sizes + sizes[probe] - common)
+        block = _Block([np.fromiter(map(numbers.__getitem__, self.shingles(text)), np.int64) for text in texts])
+        labels = labels.copy()
+        for probe in np.flatnonzero(probes & (100 * block.n_shared >= self.min_percent * block.sizes)):
+            common = block.overlaps(probe)
+            similar = 100 * common >= self.min_percent * (block.sizes + block.sizes[probe] - common)
             linked = np.flatnonzero(similar & (labels != labels[probe]))
             joined, firsts = np.unique(labels[linked], return_index=True)
             labels[np.isin(labels, joined)] = labels[probe]
             yield from ((probe, other) for other in linked[firsts])
 
 
+class _Block:
+    """Sets of small numbers, inverted so that one set's overlaps with all the others are counted at once.
+
+    A set is kept as its *departures* from the majority: the rare elements that it has, and the usual ones
+    that it lacks. Two sets differ just where their departures do, and among near copies these are few.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        self.sizes = np.array([len(elements) for elements in sets])
+        owners, elements = np.repeat(np.arange(len(sets)), self.sizes), np.concatenate(sets)
+        n_holders = np.bincount(elements)
+        self.n_shared = np.bincount(owners[n_holders[elements] > 1], minlength=len(sets))
+
+        usual, is_usual = np.flatnonzero(2 * n_holders > len(sets)), 2 * n_holders[elements] > len(sets)
+        lacks = np.ones((len(sets), len(usual)), bool)
+        lacks[owners[is_usual], np.searchsorted(usual, elements[is_usual])] = False
+        lacking, lacked = np.nonzero(lacks)
+        owners, elements = np.append(owners[~is_usual], lacking), np.append(elements[~is_usual], usual[lacked])
+
+        self._departures, self._owners = elements[np.argsort(owners, kind="stable")], owners[np.argsort(elements)]
+        self._n_departures, self._n_owners = np.bincount(owners, minlength=len(sets)), np.bincount(elements)
+        self._first_departures, self._first_owners = offsets_of(self._n_departures), offsets_of(self._n_owners)
+
+    def overlaps(self, number: int) -> np.ndarray:
+        """How many elements one set has in common with each."""
+        departures = self._departures[self._first_departures[number] : self._first_departures[number + 1]]
+        lengths = self._n_owners[departures]
+        places = np.repeat(self._first_owners[departures] - offsets_of(lengths)[:-1], lengths)
+        alike = np.bincount(self._owners[places + np.arange(len(places))], minlength=len(self.sizes))
+        n_differences = self._n_departures + len(departures) - 2 * alike
+        return (self.sizes + self.sizes[number] - n_differences) // 2
+
+
 def fast_sketch(hashes: np.ndarray, size: int) -> np.ndarray:
     """``size`` values of a non-empty set. Two sets agree in each with a probability of their Jaccard similarity.
 

@@ -54,6 +54,15 @@ def test_the_sketch_of_a_union_is_the_minimum_of_its_parts():
     assert (np.min(parts, axis=0) == fast_sketch(elements, 64)).all()
 
 
+def test_a_probe_finds_just_the_texts_of_its_block_that_are_similar_enough():
+    draw, similarity = random.Random(21), Similarity(shingle_words=1)
+    for _ in range(500):
+        sets = [{*draw.sample("abcdefghij", draw.choice([1, 5, 8, 9, 10]))} for _ in range(draw.randint(1, 9))]
+        texts, places = [" ".join(words).encode() for words in sets], np.arange(len(sets))
+        expected = [(0, no) for no in places[1:] if 5 * len(sets[0] & sets[no]) >= 4 * len(sets[0] | sets[no])]
+        assert list(similarity.links(texts, labels=places, probes=places == 0)) == expected
+
+
 def test_families_chains_and_crowds_agree_with_brute_force_in_blocks_of_any_size(spark, as_if_large):
     draw = random.Random(12)
     base, absent, passage, long_text = prose(draw, 100), prose(draw, 100), prose(draw, 60), prose(draw, 400).split()
