@@ -14,7 +14,7 @@ _BISECTIONS = 40
 
 @dataclass(frozen=True)
 class FtrlSettings:
-    """A weight's step size is ``rate / (smoothing + the norm of its gradients)``; ``l1`` and ``l2`` are the penalties."""
+    """A weight's step is ``rate / (smoothing + the norm of its gradients)``. ``l1`` and ``l2`` are the penalties."""
 
     rate: float = 1.0
     smoothing: float = 0.02

@@ -83,7 +83,7 @@ class Training:
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """A fitted model. ``weight_rows`` gives each feature's row of ``weights``; row 0 is zero and serves all unused ones."""
+    """A fitted model. ``weight_rows`` gives each feature's row of ``weights``; row 0 is zero, for unused ones."""
 
     languages: tuple[str, ...]
     ngrams: Ngrams

@@ -10,7 +10,6 @@
 No list of pairs is ever made, no bucket is cut short, and every link is confirmed on the full sets.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,8 @@ from xxhash import xxh3_128_digest
 
 from meterwash.llm.frames import ROW_KEY, carried, restored, row_hash
 from meterwash.llm.shingles import Similarity
-from meterwash.llm.workers import Batches, map_batches, offsets_of, small_batches
+from meterwash.llm.verification import Verifier
+from meterwash.llm.workers import Batches, list_column, map_batches, small_batches
 from meterwash.operators.components import connected_components
 from meterwash.operators.joins import join_per_key, join_salted
 from meterwash.sources.scratch import materialize
@@ -30,16 +30,19 @@ BLOCK_SHINGLES = 200_000
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept`` (it is that).
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    ``component_id`` is the least id that links lead to, and ``kept`` says whether that is the row's own.
+    ``block_shingles`` bounds a task's memory, and has no bearing on the result.
 
     A text that is null or has no words has no shingles, and is linked with nothing. Rows are linked by
     their texts alone, so repeated rows get the same result, and rows that share an id get one each.
     A null id ranks last: it is a group's ``component_id`` only if the group has no other.
     """
     component_id = F.col("keeper.doc_id")
-    return _with_keepers(docs, similarity, block_shingles).select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    kept = component_id.eqNullSafe(F.col("doc_id"))
+    found = _with_keepers(docs, similarity, block_shingles)
+    return found.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(
@@ -54,7 +57,7 @@ def drop_near_duplicates(
     verdicts = verdicts.agg(F.bool_and(stays).alias("stays"), F.count("*").alias("n_rows"))
     exceptions = materialize(verdicts.where(~F.col("stays") | (F.col("n_rows") > 1)))
 
-    rows = carried(docs, "doc_id", row_hash())
+    rows = carried(docs, F.col("doc_id").cast("bigint"), row_hash())
     kept = join_per_key(rows, exceptions.select(*ROW_KEY), ROW_KEY, "anti", exceptions).select("row")
     repeated = exceptions.where("stays")
     if not repeated.isEmpty():
@@ -68,36 +71,27 @@ def _with_keepers(docs: DataFrame, similarity: Similarity, block_shingles: int)
     """Each row's key and ``n_shingles``, with the key of its group's first row as ``keeper``."""
     utf8 = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     texts = docs.select(F.col("doc_id").cast("bigint"), row_hash(), utf8)
-    sketches = materialize(_sketches(texts, similarity))
-    own_key = F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY)
-    nodes = (
-        sketches.where("n_shingles > 0")
-        .groupBy("digest", "n_shingles")
-        .agg(F.min(own_key).alias("first"), F.count("*").alias("n_rows"), F.first("buckets").alias("buckets"))
-    )
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-
+    sketches = _sketches(texts, similarity)
+    nodes = _nodes(sketches)
     members = _bucket_members(nodes)
-    wanted = nodes.join(members, "node", "semi").select("node", "first.doc_id", "first.row_hash", "n_rows")
-    wanted = materialize(wanted)
-    texts = materialize(join_per_key(texts, wanted, ROW_KEY, "inner", wanted).select("node", "text").distinct())
-    verifier = _Verifier(texts, similarity, block_shingles)
+
+    verifier = Verifier(_member_texts(nodes, members, texts), similarity, block_shingles)
     hub_links = verifier.links(_hub_groups(members))
     other_links = verifier.links(verifier.without_loners(_open_groups(members, hub_links)))
 
-    links = hub_links.union(other_links)
-    components = connected_components(links.select(*(F.col(end).cast("string") for end in links.columns)))
-    components = components.select(*(F.col(name).cast("bigint") for name in ("node", "component")))
-    grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    grouped = materialize(grouped.select("digest", "component", "first", "n_rows"))
-    keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("n_rows").alias("n_rows"))
-    keepers = materialize(keepers.where("n_rows > 1"))
-    by_digest = join_salted(grouped.select("digest", "component"), keepers, ["component"], "inner", keepers)
-    found = join_salted(sketches.drop("buckets"), by_digest.select("digest", "keeper"), ["digest"])
-    return found.select(*ROW_KEY, "n_shingles", F.coalesce("keeper", own_key).alias("keeper"))
+    keepers = _keepers(nodes, hub_links.union(other_links))
+    worded = join_salted(sketches.where("n_shingles > 0"), keepers, ["digest"], row_counts=nodes)
+    found = worded.unionByName(sketches.where("n_shingles = 0"), allowMissingColumns=True)
+    return found.select(*ROW_KEY, "n_shingles", F.coalesce("keeper", _ranked_key()).alias("keeper"))
+
+
+def _ranked_key() -> Column:
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's key, with the size and a 128-bit ``digest`` of its set, and the ``buckets`` of its sketch."""
+
     def sketch(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
             sets = [similarity.hashes(text) for text in batch["text"].to_pylist()]
@@ -106,26 +100,42 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     **{name: batch[name] for name in ROW_KEY},
                     "n_shingles": [len(hashes) for hashes in sets],
                     "digest": [xxh3_128_digest(hashes) for hashes in sets],
-                    "buckets": _list_column([similarity.buckets(hashes) for hashes in sets]),
+                    "buckets": list_column([similarity.buckets(hashes) for hashes in sets]),
                 }
             )
 
     schema = "doc_id bigint, row_hash bigint, n_shingles bigint, digest binary, buckets array<bigint>"
-    return map_batches(texts, sketch, schema)
+    return materialize(map_batches(texts, sketch, schema))
+
+
+def _nodes(sketches: DataFrame) -> DataFrame:
+    """A numbered ``node`` for each distinct set, with its ``first`` row and its ``n_rows``."""
+    sets = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles")
+    first, n_rows = F.min(_ranked_key()).alias("first"), F.count("*").alias("n_rows")
+    nodes = sets.agg(first, n_rows, F.first("buckets").alias("buckets"))
+    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that it shares. Its ``reach``, the total size of those, says how central it is."""
+    """Each ``node`` in each ``bucket`` that it shares. The total size of those, its ``reach``, is its centrality."""
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
     members = join_salted(entries, shared, ["bucket"], "inner", shared)
     return materialize(members.withColumn("reach", F.sum("n_rows").over(Window.partitionBy("node"))).drop("n_rows"))
 
 
+def _member_texts(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each ``node`` that shares a bucket, the ``text`` of its first row."""
+    firsts = nodes.select("node", "first.doc_id", "first.row_hash", "n_rows")
+    wanted = materialize(firsts.drop("n_rows").join(members, "node", "semi"))
+    return materialize(join_per_key(texts, wanted, ROW_KEY, "inner", firsts).select("node", "text").distinct())
+
+
 def _hub_groups(members: DataFrame) -> DataFrame:
     """A group for each hub, in which the hub alone probes the nodes that chose it."""
     hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "node", "n_shingles")).alias("hub"))
-    chosen = join_salted(members, hubs, ["bucket"], "inner").groupBy("node", "n_shingles").agg(F.max("hub").alias("hub"))
+    offered = join_salted(members, hubs, ["bucket"], "inner")
+    chosen = offered.groupBy("node", "n_shingles").agg(F.max("hub").alias("hub"))
     both_ends = F.inline(F.array(F.struct("node", "n_shingles"), F.struct("hub.node", "hub.n_shingles")))
     seats = chosen.where("node != hub.node").select(F.col("hub.node").alias("group"), both_ends).distinct()
     return materialize(seats.withColumns({"label": F.col("node"), "probes": F.col("node") == F.col("group")}))
@@ -144,88 +154,19 @@ def _open_groups(members: DataFrame, hub_links: DataFrame) -> DataFrame:
         (F.min("label") != F.max("label")).alias("is_open"),
         F.count("*").alias("n_rows"),
     )
-    buckets = materialize(buckets.where("is_open"))
-    seats = join_salted(labelled, buckets, ["bucket"], "inner", buckets).select("group", "node", "n_shingles", "label")
-    return materialize(seats.distinct().withColumn("probes", F.col("label") != F.col("group")))
+    buckets = materialize(buckets)
+    seats = join_salted(labelled, buckets.where("is_open"), ["bucket"], "inner", buckets)
+    seats = seats.select("group", "node", "n_shingles", "label").distinct()
+    return materialize(seats.withColumn("probes", F.col("label") != F.col("group")))
 
 
-class _Verifier:
-    """Exact comparison within groups of any size.
-
-    Groups come as a stored table of *seats*: a ``group``, a ``node`` with its ``n_shingles``, a ``label``
-    that connected nodes may share, and whether the node ``probes``, which is to be compared with all the group.
-    """
-
-    def __init__(self, texts: DataFrame, similarity: Similarity, block_shingles: int):
-        self.texts, self.similarity, self.block_shingles = texts, similarity, block_shingles
-
-    def links(self, seats: DataFrame) -> DataFrame:
-        """Links between a ``probe`` and a ``node``: enough to connect all that the comparisons find similar.
-
-        The probing and the other nodes of a group are each hashed into blocks. A *tile* is a block of
-        probing nodes with one further block, and is compared by one task.
-        """
-        similarity = self.similarity
-
-        def compare(tile: pa.Table) -> pa.Table:
-            labels, probes, nodes = (tile[name].to_numpy() for name in ("label", "probes", "node"))
-            places = np.array(list(similarity.links(tile["text"].to_pylist(), labels, probes)), np.int64)
-            return pa.table(list(nodes[places.reshape(-1, 2).T]), names=["probe", "node"])
-
-        def n_blocks(side: Column) -> Column:
-            return F.ceil(F.sum(F.when(side, F.col("n_shingles")).otherwise(0)) / self.block_shingles)
-
-        probes, n_probing, n_others, block = (F.col(name) for name in ("probes", "n_probing", "n_others", "block"))
-        sizes = seats.groupBy("group").agg(
-            n_blocks(probes).alias("n_probing"), n_blocks(~probes).alias("n_others"), F.count("*").alias("n_rows")
-        )
-        sizes = materialize(sizes.where((n_probing > 0) & (F.col("n_rows") > 1)))
-        drawn = F.xxhash64("node")
-        blocks = join_salted(seats, sizes, ["group"], "inner", sizes).withColumn(
-            "block", F.when(probes, F.pmod(drawn, n_probing)).otherwise(n_probing + F.pmod(drawn, n_others))
-        )
-        # A lone block gets an empty partner, so that it is still compared with itself.
-        n_partners = F.when(probes, F.greatest(n_probing + n_others, F.lit(2))).otherwise(n_probing)
-        tiles = (
-            blocks.join(self.texts, "node")
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-            .where(block != F.col("partner"))
-            .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
-            .select("group", "low", "high", "node", "label", "probes", "text")
-        )
-        return materialize(tiles.groupBy("group", "low", "high").applyInArrow(compare, "probe bigint, node bigint"))
-
-    def without_loners(self, seats: DataFrame) -> DataFrame:
-        """Take from groups of several blocks the nodes that provably have no new link there.
-
-        A node needs ``min_percent`` of its shingles to occur under some other label of the group. This
-        costs time in proportion to the texts, and empties the crowds that merely share a passage.
-        """
-        similarity = self.similarity
-
-        def hash_sets(batches: Batches) -> Batches:
-            for batch in small_batches(batches, "text"):
-                sets = [similarity.hashes(text).view(np.int64) for text in batch["text"].to_pylist()]
-                yield batch.drop_columns("text").append_column("shingles", _list_column(sets))
-
-        crowds = seats.groupBy("group").agg(F.sum("n_shingles").alias("size"), F.count("*").alias("n_rows"))
-        crowds = materialize(crowds.where(F.col("size") > self.block_shingles))
-        if crowds.isEmpty():
-            return seats
-        crowded = join_per_key(seats, crowds, ["group"], "semi", crowds).select("node", "group", "label")
-        schema = "node bigint, group bigint, label bigint, shingles array<bigint>"
-        sets = materialize(map_batches(crowded.join(self.texts, "node"), hash_sets, schema))
-        held = sets.select("group", "node", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-        shared = held.groupBy("group", "shingle").agg(
-            (F.min("label") != F.max("label")).alias("is_shared"), F.count("*").alias("n_rows")
-        )
-        shared = materialize(shared.where("is_shared"))
-        counted = join_per_key(held, shared, ["group", "shingle"]).groupBy("group", "node", "size")
-        counted = counted.agg(F.count("is_shared").alias("n_shared"))
-        loners = counted.where(100 * F.col("n_shared") < similarity.min_percent * F.col("size").cast("bigint"))
-        return materialize(seats.join(loners, ["group", "node"], "anti"))
-
-
-def _list_column(arrays: list[np.ndarray]) -> pa.Array:
-    offsets = pa.array(offsets_of(np.array([len(array) for array in arrays])), pa.int32())
-    return pa.ListArray.from_arrays(offsets, np.concatenate(arrays))
+def _keepers(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """For the ``digest`` of each set in a group of several rows, the group's first row as ``keeper``."""
+    components = connected_components(links.select(*(F.col(end).cast("string") for end in links.columns)))
+    components = components.select(*(F.col(name).cast("bigint") for name in ("node", "component")))
+    grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = materialize(grouped.select("digest", "component", "first", "n_rows"))
+    keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("n_rows").alias("n_rows"))
+    keepers = materialize(keepers.where("n_rows > 1"))
+    sets = grouped.select("digest", "component")
+    return join_salted(sets, keepers, ["component"], "inner", keepers).select("digest", "keeper")

@@ -19,7 +19,7 @@ _REPLACED_TYPE = "array<struct<kind: string, surrogate: string>>"
 
 
 def replace_personal_data(docs: DataFrame, key: str | None = None, itemize: bool = False) -> DataFrame:
-    """Put surrogates into each ``text``. ``itemize`` adds ``replaced``: the ``kind`` and ``surrogate`` of each, in order.
+    """Put surrogates into each ``text``. ``itemize`` adds ``replaced``, a list of each ``kind`` and ``surrogate``.
 
     It finds mail and IP addresses, phone, card, bank and national id numbers, secrets, and names in
     Latin, Cyrillic or Greek letters. A name needs a title or a known given name at one mention, and is

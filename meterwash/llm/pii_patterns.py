@@ -63,7 +63,7 @@ class Kind:
         return rf"\A({self.lead})(?:{self.body})\z"
 
 
-# Where several kinds fit, the first wins. Card numbers are not held to their check digit: a mistyped one is private too.
+# Where several kinds fit, the first wins. A card number may have a wrong check digit: it is private all the same.
 KINDS = (
     Kind(
         "email",

@@ -1,4 +1,4 @@
-"""Ready-made queries over a data folder with ``documents``, ``pages`` and ``benchmark``, each as ``<table>.parquet``."""
+"""Ready-made queries on a folder with ``documents``, ``pages`` and ``benchmark``, each as ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

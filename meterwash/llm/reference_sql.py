@@ -42,7 +42,8 @@ WITH RECURSIVE worded AS (
 ), shingles AS (
     SELECT DISTINCT
         doc_id,
-        unnest([array_to_string(words[n:n + 3], ' ') FOR n IN generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+        unnest([array_to_string(words[n:n + 3], ' ') FOR n IN generate_series(1, greatest(len(words) - 3, 1))])
+            AS shingle
     FROM worded WHERE len(words) > 0
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
@@ -74,9 +75,11 @@ WITH texts AS (
         unnest([words[n:n + size - 1] FOR n IN generate_series(1, len(words) - size + 1)]) AS phrase
     FROM (SELECT *, unnest((SELECT list(DISTINCT len(phrase)) FROM item_windows)) AS size FROM texts)
 ), hit_words AS (
-    SELECT row_no, item, unnest(range(start, start + len(phrase))) AS place FROM text_windows JOIN item_windows USING (phrase)
+    SELECT row_no, item, unnest(range(start, start + len(phrase))) AS place
+    FROM text_windows JOIN item_windows USING (phrase)
 ), hits AS (
-    SELECT row_no, count(DISTINCT place) AS n_places, list_sort(list(DISTINCT item)) AS items FROM hit_words GROUP BY row_no
+    SELECT row_no, count(DISTINCT place) AS n_places, list_sort(list(DISTINCT item)) AS items
+    FROM hit_words GROUP BY row_no
 )
 SELECT
     doc_id,

@@ -93,9 +93,10 @@ def _proposals(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     kind, identity, seed, ending, drawn = (F.col(name) for name in ("kind", "identity", "seed", "ending", "drawn"))
     extra = max(0, attempt + 1 - _ATTEMPTS_IN_FORMAT)
     endings = (F.when(kind == name, F.regexp_extract(identity, pattern, 0)) for name, pattern in _KEPT_ENDINGS.items())
+    inner_hash = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(attempt), kind, identity), 256)
     rows = computed_once(
         entities,
-        seed=F.sha2(F.concat(F.lit(key), F.sha2(F.concat_ws("\n", F.lit(key), F.lit(attempt), kind, identity), 256)), 256),
+        seed=F.sha2(F.concat(F.lit(key), inner_hash), 256),
         ending=F.coalesce(*endings, F.lit("")),
         is_hex=kind.isin("secret", "ipv6") & identity.rlike(r"^[\p{XDigit}:-]+$"),
     )

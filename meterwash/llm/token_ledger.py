@@ -23,9 +23,10 @@ _COUNT_COLUMNS = ("doc_id", *GROUPS, "n_tokens", "n_bytes")
 
 
 def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
-    """Per row and vocabulary: ``doc_id``, ``source``, ``lang``, the ``tokenizer``'s version, ``n_tokens`` and ``n_bytes``.
+    """Per row and vocabulary: ``doc_id``, ``source``, ``lang``, ``tokenizer``, ``n_tokens`` and ``n_bytes``.
 
-    No special tokens are counted. A null or empty text has no tokens and no bytes.
+    ``tokenizer`` is the vocabulary's version. No special tokens are counted. A null or empty text
+    has no tokens and no bytes.
     """
     versions = {vocabulary.version: vocabulary for vocabulary in vocabularies}
 
@@ -47,7 +48,7 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
 
 
 class TokenLedger:
-    """A journal of signed counts in ``folder``, and the totals after each of its batches. It takes one writer at a time.
+    """A journal of signed counts in ``folder``, and the totals after each batch. It takes one writer at a time.
 
     An insert is a count with the weight +1, a delete is the recorded count with -1, and a revision is
     both. New totals are the last ones plus the batch's weighted sums; no text is counted twice.
@@ -77,7 +78,7 @@ class TokenLedger:
         return batch not in committed
 
     def totals(self, as_of: int | None = None) -> DataFrame:
-        """``n_docs``, ``n_tokens`` and ``n_bytes`` of each group that has documents, now or after the batch ``as_of``."""
+        """``n_docs``, ``n_tokens`` and ``n_bytes`` of each group with documents, now or after batch ``as_of``."""
         batches = [batch for batch in self._totals.batches() if as_of is None or batch <= as_of]
         return self._totals.batch(batches[-1]) if batches else _effects(self._no_changes())
 
@@ -125,4 +126,5 @@ class TokenLedger:
 def _effects(changes: DataFrame) -> DataFrame:
     """What each signed count adds to its group's measures."""
     weight = F.col("weight")
-    return changes.select(*GROUPS, weight.alias("n_docs"), *((weight * F.col(name)).alias(name) for name in MEASURES[1:]))
+    weighted = ((weight * F.col(name)).alias(name) for name in ("n_tokens", "n_bytes"))
+    return changes.select(*GROUPS, weight.alias("n_docs"), *weighted)

@@ -62,7 +62,9 @@ class TokenStore:
                         break
                 writer.finish()
             low, high = pc.min_max(pa.array(doc_ids, pa.int64())).values()
-            return pa.record_batch({"shard": [name], "n_ids": [writer.n_ids], "min_doc_id": [low], "max_doc_id": [high]})
+            return pa.record_batch(
+                {"shard": [name], "n_ids": [writer.n_ids], "min_doc_id": [low], "max_doc_id": [high]}
+            )
 
         def write_shards(batches: Batches) -> Batches:
             batches = small_batches(batches, "text")

@@ -100,7 +100,7 @@ class RuleIndex:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
-    """Add each ``url``'s ``host`` and ``path``, the site ``rule`` or else the ``pattern`` that decides, and the ``verdict``.
+    """Add each ``url``'s ``host``, ``path`` and ``verdict``, and the site ``rule`` or the ``pattern`` behind it.
 
     Site rules beat patterns, a longer rule beats a shorter one, and at equal length blocking wins.
     Where no rule fits, the verdict is the ``default``. So it is for a URL that is null or has no ``://``,

@@ -21,7 +21,7 @@ _CHUNK_BYTES = 1 << 20
 
 
 def page_record(page_id: int | None, url: str | None, payload: bytes, date: str, original: Mapping | None) -> bytes:
-    """A ``response`` record; or, given the ``page_id`` and ``url`` of the ``original``, a ``revisit`` without the payload."""
+    """A ``response`` record; or, given the ``page_id`` and ``url`` of the ``original``, a ``revisit`` of it."""
     digest = payload_digest(payload)
     block = _HTTP_HEAD % len(payload) + (b"" if original else payload)
     fields = {

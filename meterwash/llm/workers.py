@@ -67,3 +67,9 @@ def spans_of_size(sizes: np.ndarray, target: int) -> Iterator[tuple[int, int]]:
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each item begins when they are laid end to end, followed by their total size."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def list_column(arrays: list[np.ndarray]) -> pa.Array:
+    """An Arrow column with one of the arrays in each row."""
+    offsets = pa.array(offsets_of(np.array([len(array) for array in arrays])), pa.int32())
+    return pa.ListArray.from_arrays(offsets, np.concatenate(arrays))

@@ -49,7 +49,8 @@ def odd_docs(long_words: int = 60_000) -> list[Doc]:
 
 def documents(spark: SparkSession, docs: Iterable[Doc], names: tuple[str, str] = ("doc_id", "text")) -> DataFrame:
     """The documents over several partitions, with a column for each of the ``CLASHING_NAMES``."""
-    table = pa.Table.from_pylist([dict(zip(names, doc)) for doc in docs], pa.schema(zip(names, [pa.int64(), pa.utf8()])))
+    schema = pa.schema(zip(names, [pa.int64(), pa.utf8()]))
+    table = pa.Table.from_pylist([dict(zip(names, doc)) for doc in docs], schema)
     return with_clashes(spark.createDataFrame(table).repartition(3))
 
 

@@ -39,8 +39,8 @@ def benchmark(spark, items):
 def test_overlap_agrees_with_brute_force(spark, either_size):
     draw, odd = random.Random(7), odd_docs()
     items = [(no, prose(draw, no, vocabulary=4)) for no in range(3, 14)]
-    items += [(2, "ÜBER\xa0über"), (20, "字字"), (21, None), (22, "..."), (None, odd[8][1][:90]), (3, odd[5][1][:99].upper())]
-    items += [(23, odd[4][1][-200:]), (24, odd[10][1]), (24, odd[10][1])]
+    items += [(2, "ÜBER\xa0über"), (20, "字字"), (21, None), (22, "..."), (None, odd[8][1][:90])]
+    items += [(3, odd[5][1][:99].upper()), (23, odd[4][1][-200:]), (24, odd[10][1]), (24, odd[10][1])]
     docs = odd + [(no, prose(draw, no, vocabulary=4)) for no in range(80)] + [(80, "wa " * 300)]
 
     index = PhraseIndex.build(documents(spark, docs))

@@ -17,8 +17,8 @@ from tests.support import assert_same_rows, dicts
 
 
 def plain_pieces(docs: list[Doc], capacity: int) -> list[tuple]:
-    pieces = []
-    for (doc_id, _), ids in zip(docs, library_ids(Vocabulary.load(queries.BYTE_VOCABULARY), [text for _, text in docs])):
+    pieces, (doc_ids, texts) = [], zip(*docs)
+    for doc_id, ids in zip(doc_ids, library_ids(Vocabulary.load(queries.BYTE_VOCABULARY), texts)):
         ids = np.array([*ids, 0], "<u4")
         ends = sorted(range(len(ids), 0, -capacity))
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
@@ -63,7 +63,8 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, either_size):
     placed = dicts(stored)
     assert_same_rows([tuple(piece.values())[:5] for piece in placed], plain_pieces(docs, 64))
 
-    expected = {no: b"".join(piece["token_ids"] for piece in parts) for no, parts in gapless_sequences(placed, 64).items()}
+    sequences = gapless_sequences(placed, 64)
+    expected = {no: b"".join(piece["token_ids"] for piece in parts) for no, parts in sequences.items()}
     assert {row["sequence_id"]: row["token_ids"] for row in dicts(assemble_sequences(stored))} == expected
 
 
@@ -73,7 +74,8 @@ def test_no_documents_make_no_sequences(spark):
 
 def test_the_sample_takes_hardly_more_sequences_than_its_tokens_need(spark, medium_dir):
     table = pq.read_table(f"{medium_dir}/documents.parquet").to_pydict()
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(list(zip(table["doc_id"], table["text"])), 2048)]
+    docs = list(zip(table["doc_id"], table["text"]))
+    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(docs, 2048)]
     placed = dicts(queries.packed_sequences(spark, medium_dir))
     assert_same_rows([tuple(piece.values())[:5] for piece in placed], expected)
     assert len(gapless_sequences(placed, 2048)) <= 1.01 * sum(piece["length"] for piece in placed) / 2048

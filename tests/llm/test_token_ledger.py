@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,8 +48,8 @@ def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
         deleted = [*draw.choices(doc_ids, k=6), None, 99]
         assert ledger.commit(batch, counts_table(spark, counts), documents(spark, ((id_, "") for id_ in deleted)))
 
-        revised = {(count[0], count[3]) for count in counts}
-        staying = [old for old in states[-1] if old[0] is None or not (old[0] in deleted or (old[0], old[3]) in revised)]
+        gone = {(count[0], count[3]) for count in counts} | set(product(deleted, ["v1", "v2"]))
+        staying = [old for old in states[-1] if old[0] is None or (old[0], old[3]) not in gone]
         states.append(staying + counts)
     for batch, state in enumerate(states):
         assert_same_rows(rows(ledger.totals(as_of=batch)), recounted(state))

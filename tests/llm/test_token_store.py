@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, rows
 
 
 def id_bytes(texts: list[str | None]) -> list[bytes]:
-    return [np.array([*ids, 1], "<u4").tobytes() for ids in library_ids(Vocabulary.load(queries.WORD_VOCABULARY), texts)]
+    vocabulary = Vocabulary.load(queries.WORD_VOCABULARY)
+    return [np.array([*ids, 1], "<u4").tobytes() for ids in library_ids(vocabulary, texts)]
 
 
 @pytest.mark.parametrize("width", range(1, 33))

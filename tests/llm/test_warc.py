@@ -45,7 +45,8 @@ def size_and_digest(html: str | None) -> tuple[int, str]:
 
 
 def test_odd_pages_survive_writing_normalizing_and_reading(spark, tmp_path, either_size):
-    streams = warc.write_archives(pages_table(spark, [page for page, *_ in PAGES]), f"{tmp_path}/a b", archive_bytes=2000)
+    pages = pages_table(spark, [page for page, *_ in PAGES])
+    streams = warc.write_archives(pages, f"{tmp_path}/a b", archive_bytes=2000)
     for _ in range(2):
         report = dicts(warc.normalize_archives(streams, str(tmp_path / "out")))
     assert len(report) > 4 and {row["error"] for row in report} == {None}
