@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is stored in the shared folder for the next to read."""
+    """Apply all stages to the folder's ``documents``. Each result is stored in the shared folder for the next."""
     docs, results = read_table(spark, sf_dir, "documents"), new_folder(spark, "pipeline")
     for _, stage in STAGES:
         with work_scope(spark):
