@@ -102,7 +102,10 @@ def annotate_exports(spark: SparkSession, folder: str, output: str, cleaner: Cle
 
 
 def profile_export(records: DataFrame, output: str, columns: Sequence[str] = TEXT_COLUMNS, seed: int = 0) -> DataFrame:
-    """Save and return the ``profile`` of loaded records. An ``overview`` has the export's own ``columns`` and ten random times."""
+    """Save and return the ``profile`` of loaded records.
+
+    An ``overview`` beside it has the export's own ``columns`` and ten random times.
+    """
     sections = save_parquet(profile.export_profile(records), f"{output}/profile")
     times = [row.ts for row in profile.sample_rows(records, seed=seed).select("ts").collect()]
     save_report(records.sparkSession, {"columns": list(columns), "sample_times": times}, f"{output}/overview")

@@ -58,7 +58,8 @@ def quarantine_bad_rows(records: DataFrame, cleaner: Cleaner, output: str) -> Da
         save_parquet(judged.where("n_reasons = 0").select(ROW_ORDER, *CLEAN_COLUMNS), f"{output}/passed")
 
         verdict = (ROW_ORDER, "reasons", "n_reasons")
-        failed = records.join(broadcast_if_small(materialize(judged.where("n_reasons > 0").select(*verdict))), ROW_ORDER)
+        verdicts = materialize(judged.where("n_reasons > 0").select(*verdict))
+        failed = records.join(broadcast_if_small(verdicts), ROW_ORDER)
         masked = cleaner.standardize(failed, [*failed.columns, "ticket_text_masked"])
         quarantine = masked.withColumn("ticket_text", F.col("ticket_text_masked"))
         return save_parquet(quarantine.select(*verdict, *TEXT_COLUMNS), f"{output}/quarantine")

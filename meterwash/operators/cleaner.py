@@ -77,7 +77,7 @@ class Cleaner:
         return flag_against(kept, materialize(usage_moments(self.usage(records))))
 
     def clean(self, records: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-        """The clean table, with ``row_order`` and ``also`` any other columns. Only copies are dropped, never bad values.
+        """The clean table, with ``row_order`` and ``also`` other columns. Only copies are dropped, never bad values.
 
         The whole rows are shuffled once, by the key that tells copies. While the baselines that hold an
         anomaly can be broadcast, the kept rows are scored in place. Beyond that, the anomalies are found

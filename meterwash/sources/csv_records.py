@@ -31,7 +31,8 @@ _CHUNK_BITS = 12
 
 def segments_of_bodies(files: DataFrame, file_key: str) -> DataFrame:
     """One segment for each row's ``body``, the whole text of a file."""
-    return files.select(file_key, F.lit(0).alias("segment"), F.regexp_replace("body", _BYTE_ORDER_MARK, "").alias("text"))
+    text = F.regexp_replace("body", _BYTE_ORDER_MARK, "")
+    return files.select(file_key, F.lit(0).alias("segment"), text.alias("text"))
 
 
 def segments_of_lines(lines: DataFrame) -> DataFrame:

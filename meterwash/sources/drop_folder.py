@@ -69,7 +69,7 @@ def read_drop_folder(spark: SparkSession, folder: str, split_above_bytes: int |
 
 
 def read_csv_export(spark: SparkSession, path: str, split_above_bytes: int | None = None) -> CsvLoad:
-    """Like :func:`read_drop_folder`, with the columns that the first file's header names, in any order and among others."""
+    """Like :func:`read_drop_folder`, by the first file's header, which may have more columns and any order."""
     segments, files = _read_segments(spark, path, split_above_bytes)
     header = first_cells(segments)
     require_columns(header)

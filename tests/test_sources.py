@@ -115,7 +115,8 @@ def test_hidden_files_are_reported(spark, tmp_path):
         (tmp_path / name).write_text(f"{HEADER}\nU-1")
     for source, expected in {tmp_path: ["_march.csv", ".may.csv"], tmp_path / "_march.csv": ["_march.csv"]}.items():
         rejects = rows(drop_folder.read_drop_folder(spark, str(source)).rejects().select("file_path", "reason"))
-        assert [(Path(path).name, reason[:11]) for path, reason in sorted(rejects)] == [(n, "name begins") for n in expected]
+        assert [Path(path).name for path, _ in sorted(rejects)] == expected
+        assert all(reason.startswith("name begins") for _, reason in rejects)
 
 
 @pytest.mark.parametrize("split_above_bytes", [None, len(HEADER) + 6, len(HEADER) + 7], ids=["default", "one", "none"])

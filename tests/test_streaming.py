@@ -82,7 +82,7 @@ def test_an_alert_is_raised_once_even_if_the_batch_runs_again(spark, tmp_path, d
         (records.QualityMonitorStream, (date(2025, 6, 30), 4, 0, 4, 1.0, 0.75, 1.0, 1.0, False)),
     ],
 )
-def test_running_figures_count_each_record_once_across_a_failure(spark, tmp_path, deliver, stop_before, job_type, expected):
+def test_each_record_counts_once_across_a_failure(spark, tmp_path, deliver, stop_before, job_type, expected):
     job = job_type(spark, str(tmp_path / "out"), Cleaner())
     deliver(job, {1: {"usage": "1"}})
     stop_before("table", 1)

@@ -157,7 +157,11 @@ AUDITS = {
         [("INR", 2, 0, 2, 1, 10, 0, 10), ("USD", 1, 1, 0, 0, 3, 3, 0), ("UNKNOWN", 1, 0, 1, 0, 0, 0, 0)],
     ),
     "fx_conversion_audit": (
-        [{}, {"cost": None}, {"currency": "CHF"}, *({"currency": "$", "fx_rate": fx} for fx in (None, "0", "-2", "80"))],
+        [
+            *each("cost", "10", None),
+            {"currency": "CHF"},
+            *({"currency": "$", "fx_rate": rate} for rate in (None, "0", "-2", "80")),
+        ],
         [
             ("INR", "native", 1, 10, 10),
             ("INR", "no_cost", 1, 0, 0),
@@ -183,7 +187,11 @@ AUDITS = {
         ],
     ),
     "site_table_impact": (
-        [{"region": "Virginia", "project": "alpha"}, {**COPY_OF_FIRST, "unit": "mins"}, *each("department", "ml", "ML")],
+        [
+            {"region": "Virginia", "project": "alpha"},
+            {**COPY_OF_FIRST, "unit": "mins"},
+            *each("department", "ml", "ML"),
+        ],
         [("region_clean", "virginia", REGION, 1, 10), ("department_clean", "UNALLOCATED", "DATA_SCIENCE", 2, 20)],
     ),
     "backfill_resource_labels": (
