@@ -46,22 +46,26 @@ class Verifier:
     def without_loners(self, seats: DataFrame) -> DataFrame:
         """Take from groups of several blocks the nodes that provably have no new link there.
 
-        A node needs ``min_percent`` of its shingles to occur under some other label of the group. This
-        costs time in proportion to the texts, and empties the crowds that merely share a passage.
+        At best, a node's partner would have all those of its shingles that occur under another label, and
+        be as small as the group's smallest set. Testing that costs time in proportion to the texts. It
+        empties the crowds that merely share a passage, and rids a family of its too distant relatives.
         """
-        crowds = seats.groupBy("group").agg(F.sum("n_shingles").alias("size"), F.count("*").alias("n_rows"))
+        crowds = seats.groupBy("group").agg(
+            F.sum("n_shingles").alias("size"), F.min("n_shingles").alias("smallest"), F.count("*").alias("n_rows")
+        )
         crowds = materialize(crowds.where(F.col("size") > self.block_shingles))
         if crowds.isEmpty():
             return seats
-        sets = self._hashed_sets(join_per_key(seats, crowds, ["group"], "semi", crowds))
+        sets = self._hashed_sets(join_per_key(seats, crowds, ["group"], "inner", crowds))
         held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
         shared = held.groupBy("group", "shingle").agg(
             (F.min("label") != F.max("label")).alias("is_shared"), F.count("*").alias("n_rows")
         )
         shared = materialize(shared.where("is_shared"))
-        counted = join_per_key(held, shared, ["group", "shingle"]).groupBy("group", "node", "n_shingles")
+        counted = join_per_key(held, shared, ["group", "shingle"]).groupBy("group", "node", "n_shingles", "smallest")
         counted = counted.agg(F.count("is_shared").alias("n_shared"))
-        loners = counted.where(100 * F.col("n_shared") < self.similarity.min_percent * F.col("n_shingles"))
+        least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("n_shared"), F.lit(0))
+        loners = counted.where(100 * F.col("n_shared") < self.similarity.min_percent * least_union)
         return materialize(seats.join(loners, ["group", "node"], "anti"))
 
     def _tiles(self, seats: DataFrame) -> DataFrame:
@@ -91,7 +95,7 @@ class Verifier:
 
     def _hashed_sets(self, seats: DataFrame) -> DataFrame:
         """A stored table of the seats with the hashes of their ``shingles``."""
-        similarity, numbers = self.similarity, ("node", "group", "label", "n_shingles")
+        similarity, numbers = self.similarity, ("node", "group", "label", "n_shingles", "smallest")
 
         def hash_sets(batches: Batches) -> Batches:
             for batch in small_batches(batches, "text"):

@@ -10,6 +10,7 @@ import pytest
 from meterwash.llm import queries, reference_sql
 from meterwash.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from meterwash.llm.shingles import Similarity, fast_sketch
+from meterwash.llm.verification import Verifier
 from tests.llm.support import Doc, assert_columns_untouched, documents, odd_docs, prose
 from tests.support import assert_same_rows, duckdb_on, rows
 
@@ -78,6 +79,17 @@ def test_families_chains_and_crowds_agree_with_brute_force_in_blocks_of_any_size
     assert_same_rows(rows(groups), plain_groups(docs, 4))
 
 
+def test_a_crowd_is_thinned_to_the_nodes_that_may_have_a_link(spark):
+    passage = " ".join(map(str, range(80)))
+    n_own_words = [10, 10, 11, 30, 60]
+    texts = [(node, " ".join([passage, *(f"{node}-{no}" for no in range(n))])) for node, n in enumerate(n_own_words)]
+    texts = spark.createDataFrame([(node, text.encode()) for node, text in texts], "node bigint, text binary")
+    seats = [(0, node, 80 + n, node, True) for node, n in enumerate(n_own_words)]
+    seats = spark.createDataFrame(seats, ["group", "node", "n_shingles", "label", "probes"])
+    left = Verifier(texts, Similarity(shingle_words=1), block_shingles=100).without_loners(seats)
+    assert sorted(rows(left.select("node"))) == [(0,), (1,)]
+
+
 def test_one_row_of_each_group_stays(spark):
     draw, odd = random.Random(13), odd_docs()
     copies = [(5, edited(draw, odd[4][1], 300)), (6, odd[5][1]), (None, odd[8][1])]
