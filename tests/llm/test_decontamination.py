@@ -5,7 +5,7 @@ import re
 
 import pyarrow as pa
 
-from meterwash.llm import queries, reference_sql
+from meterwash.llm import queries, queries_sql
 from meterwash.llm.decontamination import ContaminationRule, contamination, decontaminate
 from meterwash.llm.phrase_index import PhraseIndex
 from tests.llm.support import assert_columns_untouched, documents, odd_docs, prose, runs_python
@@ -83,6 +83,6 @@ def test_empty_tables(spark):
 
 def test_the_sample_agrees_with_sql(spark, medium_dir):
     overlap = queries.benchmark_overlap(spark, medium_dir)
-    expected = rows(pa.table(duckdb_on(medium_dir).sql(reference_sql.BENCHMARK_OVERLAP)))
+    expected = rows(pa.table(duckdb_on(medium_dir).sql(queries_sql.BENCHMARK_OVERLAP)))
     assert not runs_python(overlap) and any(contaminated for *_, contaminated in expected)
     assert_same_rows(rows(overlap), expected)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from meterwash.llm import queries, reference_sql
+from meterwash.llm import queries, queries_sql
 from meterwash.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from meterwash.llm.shingles import Similarity, fast_sketch
 from meterwash.llm.verification import Verifier
@@ -104,5 +104,5 @@ def test_no_documents(spark):
 
 
 def test_the_sample_agrees_with_sql(spark, medium_dir):
-    expected = rows(pa.table(duckdb_on(medium_dir).sql(reference_sql.NEAR_DUPLICATES)))
+    expected = rows(pa.table(duckdb_on(medium_dir).sql(queries_sql.NEAR_DUPLICATES)))
     assert_same_rows(rows(queries.near_duplicates(spark, medium_dir)), expected)

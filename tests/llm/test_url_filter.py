@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from meterwash.llm import queries, reference_sql, url_filter
+from meterwash.llm import queries, queries_sql, url_filter
 from meterwash.llm.url_filter import ALLOW, BLOCK, RuleIndex, judge_urls, pattern_rule, site_rule
 from tests.llm.support import documents
 from tests.support import assert_same_rows, duckdb_on, physical_plan, rows
@@ -67,7 +67,7 @@ def test_odd_urls(spark, tmp_path, monkeypatch, index_chars):
 
     database = duckdb.connect()
     database.execute(f"CREATE VIEW pages AS FROM '{tmp_path}/pages.parquet/*.parquet'")
-    assert_same_rows(database.sql(reference_sql.URL_VERDICTS).fetchall(), expected)
+    assert_same_rows(database.sql(queries_sql.URL_VERDICTS).fetchall(), expected)
 
 
 def test_ties_clashing_columns_and_empty_inputs(spark):
@@ -81,4 +81,4 @@ def test_ties_clashing_columns_and_empty_inputs(spark):
 def test_the_sample_agrees_with_sql_and_is_not_shuffled(spark, medium_dir):
     verdicts = queries.url_verdicts(spark, medium_dir)
     assert not re.search("Exchange|html", physical_plan(verdicts))
-    assert_same_rows(rows(verdicts), rows(pa.table(duckdb_on(medium_dir).sql(reference_sql.URL_VERDICTS))))
+    assert_same_rows(rows(verdicts), rows(pa.table(duckdb_on(medium_dir).sql(queries_sql.URL_VERDICTS))))
