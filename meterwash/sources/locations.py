@@ -1,6 +1,5 @@
 """Questions about files that PySpark has no call for. They go to the JVM directly."""
 
-import re
 from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
@@ -8,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Hidden entries that Spark and Hadoop make themselves, and that hold no records.
-_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
+_BOOKKEEPING = ("_SUCCESS", "_temporary", "_spark_metadata")
+# Names that begin with an underscore, or with a dot unless they end in ".crc", as the checksum of every file does.
+_HIDDEN_NAMES = "{_*,.*[^c],.*[^r]c,.*[^c]rc,.*[^.]crc,.c,.rc}"
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -54,6 +55,6 @@ def _hidden_entries(spark: SparkSession, folder: str) -> Iterator[str]:
     if file_system.isFile(top) and top.getName().startswith(("_", ".")):
         yield file_system.makeQualified(top).toUri().toString()
     while len(glob(spark, folder)):
-        paths = (entry.getPath() for entry in glob(spark, f"{folder}/[_.]*"))
-        yield from (path.toUri().toString() for path in paths if not _BOOKKEEPING.fullmatch(path.getName()))
+        paths = (entry.getPath() for entry in glob(spark, f"{folder}/{_HIDDEN_NAMES}"))
+        yield from (path.toUri().toString() for path in paths if path.getName() not in _BOOKKEEPING)
         folder += "/[^_.]*"
