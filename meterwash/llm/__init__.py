@@ -1,7 +1,7 @@
 """Preparation of text corpora for training language models.
 
-Nothing else in the library depends on this package. Its operators take documents with a ``doc_id``
-and a ``text``, or pages with a ``page_id``, ``url`` and ``html``, and share these rules:
+Nothing else in the library depends on this package. Its operators take documents with a whole-number
+``doc_id`` and a ``text``, or pages with a ``page_id``, ``url`` and ``html``, and share these rules:
 
 - An empty table gives an empty result with the usual columns.
 - Texts are processed whole, however long. A task's memory grows with its longest text only.

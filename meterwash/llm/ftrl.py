@@ -16,9 +16,9 @@ _BISECTIONS = 40
 class FtrlSettings:
     """A weight's step is ``rate / (smoothing + the norm of its gradients)``. ``l1`` and ``l2`` are the penalties."""
 
-    rate: float = 1.0
-    smoothing: float = 0.02
-    l1: float = 0.002
+    rate: float = 0.05
+    smoothing: float = 0.002
+    l1: float = 0.005
     l2: float = 0.01
 
 
@@ -64,15 +64,14 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits that gives unseen examples the least log loss; 1 if there are none.
 
-    The targets are smoothed by one example per class, or a sample without errors would claim certainty.
+    One further example is taken to be wrong by a logit of 1, or a sample without errors would claim certainty.
     """
     if not len(labels):
         return 1.0
-    n_examples, n_classes = logits.shape
-    targets = (np.eye(n_classes)[labels] * n_examples + 1) / (n_examples + n_classes)
+    targets = np.eye(logits.shape[1])[labels]
     low, high = _TEMPERATURE_RANGE
     for _ in range(_BISECTIONS):
         middle = (low * high) ** 0.5
-        too_sure = ((softmax(logits / middle) - targets) * logits).sum() > 0
+        too_sure = ((softmax(logits / middle) - targets) * logits).sum() + 1 > 0
         low, high = (middle, high) if too_sure else (low, middle)
     return high
