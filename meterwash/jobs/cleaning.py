@@ -1,17 +1,20 @@
-"""The two whole jobs: clean an export and save it, or annotate CSV exports without removing anything."""
+"""The whole jobs: clean an export and save it, or annotate CSV exports without removing anything."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial, reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwash.operators import profile
 from meterwash.operators.cleaner import ANNOTATIONS, Cleaner
 from meterwash.operators.quality import quality_report
-from meterwash.schema import CLEAN_COLUMNS, ROW_ORDER, TEXT_COLUMNS
+from meterwash.operators.reshape import stack
+from meterwash.reports.audits import COUNTED_FLAGS, run_figures
+from meterwash.schema import CLEAN_COLUMNS, DUPLICATE_KEY, ROW_LOCAL_COLUMNS, ROW_ORDER, TEXT_COLUMNS
 from meterwash.sources.clean_csv import write_clean_csv
 from meterwash.sources.drop_folder import CsvLoad, read_csv_export, read_drop_folder
 from meterwash.sources.exports import read_parquet_export
@@ -78,6 +81,40 @@ def clean_export(
     return clean, report
 
 
+def clean_and_account(spark: SparkSession, folder: str, output: str, cleaner: Cleaner) -> DataFrame:
+    """Clean the CSV exports in ``folder``, and account for every file and record in a table of figures.
+
+    Writes ``clean``, ``rejects`` and ``report`` under ``output``, in place of earlier ones, and returns the
+    last. Its sections ``files``, ``records``, ``flags`` (before copies are dropped) and ``nulls`` have a count
+    ``n`` per ``item``; ``checks`` has ``observed`` and ``passed``. The rules run once, and all figures come
+    from their stored result.
+    """
+    load = load_drop_folder(spark, folder, output)
+    columns = [*ROW_LOCAL_COLUMNS, *DUPLICATE_KEY, *COUNTED_FLAGS]
+    standardized = materialize(cleaner.standardize(load.ordered_records(), columns))
+    clean = materialize(cleaner.clean(standardized))
+    write_clean_csv(clean, f"{output}/clean")
+
+    n_loaded, n_rejected = (F.coalesce(F.sum(name), F.lit(0)) for name in ("n_records", "n_rejected"))
+    n_saved = F.lit(clean.count()).cast("bigint")
+    files = {"received": F.count("*"), "rejected": F.count_if(~F.col("accepted"))}
+    fates = {"rejected": n_rejected, "duplicates": n_loaded - n_saved, "saved": n_saved}
+
+    def tallied(counts: Mapping[str, Column]) -> DataFrame:
+        totals = load.files.agg(*(count.alias(item) for item, count in counts.items()))
+        return stack(totals, "item", {item: {"n": F.col(item)} for item in counts})
+
+    sections = {
+        "files": tallied(files),
+        "records": tallied({"read": n_loaded + n_rejected, **fates}),
+        "flags": run_figures(standardized, cleaner).selectExpr("flag AS item", "n_true AS n"),
+        "nulls": profile.null_profile(clean.drop(ROW_ORDER)).selectExpr("column_name AS item", "n_null AS n"),
+        "checks": quality_report(clean).selectExpr("check_name AS item", "observed", "passed"),
+    }
+    parts = (items.select(F.lit(section).alias("section"), "*") for section, items in sections.items())
+    return save_parquet(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), f"{output}/report")
+
+
 def annotate_exports(spark: SparkSession, folder: str, output: str, cleaner: Cleaner) -> DataFrame:
     """Profile the CSV exports in ``folder``, then mark copies and usage spikes across all of them.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterwash.functions.vocabulary import STANDARD_FORMS
 from meterwash.operators import lookups, quality
 from meterwash.plans.tables import Tables
-from meterwash.reports import audits, repairs
+from meterwash.reports import audits, drift, repairs
 from meterwash.schema import CLEAN_COLUMNS, TEXT_COLUMNS
 from meterwash.sources.scratch import materialize
 
@@ -114,6 +114,13 @@ def site_table_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rule_change_impact(tables.export, tables.cleaner, with_site, list(tables.site.entries()))
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per late delivery and column, how far the values lie from the export's, and how many are new or missing."""
+    tables, columns = Tables(spark, data_dir), (*drift.LABELS, *drift.NUMBERS)
+    deliveries = tables.cleaner.standardize(tables.late_deliveries, ["delivery_no", *columns])
+    return drift.delivery_drift(tables.records(*columns), deliveries)
+
+
 def implausible_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose time does not fit their arrival, with the likely time where day and month were swapped."""
     return repairs.implausible_times(Tables(spark, data_dir).export)

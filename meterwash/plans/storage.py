@@ -7,10 +7,13 @@ lasts as long as the application.
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwash.jobs import publishing
-from meterwash.jobs.cleaning import annotate_exports, load_drop_folder
+from meterwash.jobs.catalog_updates import RecleanedTable
+from meterwash.jobs.cleaning import annotate_exports, clean_and_account, load_drop_folder
 from meterwash.jobs.deliveries import RECORD_ID, CleanTable, CurrentCharges
+from meterwash.operators.cleaner import Cleaner
 from meterwash.operators.profile import infer_types
 from meterwash.plans.tables import Tables
+from meterwash.reports.layouts import profile_layouts
 from meterwash.sources.clean_csv import read_clean_csv, write_clean_csv
 from meterwash.sources.drop_folder import parse_bodies, unpack_files
 from meterwash.sources.scratch import materialize, new_folder, work_scope
@@ -32,6 +35,18 @@ def annotate_billing_files(spark: SparkSession, data_dir: str, output: str | Non
     return annotate_exports(spark, _unpacked(tables), output or new_folder(spark, "annotated"), tables.cleaner)
 
 
+def profile_export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that the archived CSV exports really have, layout by layout, with their missing cells."""
+    tables = Tables(spark, data_dir)
+    return profile_layouts(spark, _unpacked(tables), tables.read("billing_files"))
+
+
+def cleaning_run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clean and save the archived CSV exports, and return the run's account of every file and record."""
+    tables = Tables(spark, data_dir)
+    return clean_and_account(spark, _unpacked(tables), output or new_folder(spark, "run"), tables.cleaner)
+
+
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the clean table as CSV, and return what the files hold. The time comes back as it was written."""
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "csv")
@@ -77,6 +92,16 @@ def upsert_restated_records(spark: SparkSession, data_dir: str, output: str | No
     return table.read()
 
 
+def reclean_after_catalog_update(
+    spark: SparkSession, data_dir: str, output: str | None = None, starter: DataFrame | None = None
+) -> DataFrame:
+    """What changes in a stored clean table when the folder's catalog replaces a ``starter``, or the built-in one."""
+    tables = Tables(spark, data_dir)
+    table = RecleanedTable(spark, output or new_folder(spark, "recleaned"), tables.export, Cleaner(starter))
+    table.update(tables.cleaner.catalog)
+    return table.change_log()
+
+
 def _unpacked(tables: Tables) -> str:
     """A folder with the archived CSV exports as files."""
     folder = f"{new_folder(tables.spark, 'drop')}/exports"

@@ -47,27 +47,29 @@ PARSED = {
     "log_skew_seconds": "log_skew_seconds_clean",
 }
 
+# The flags of single records that a run's figures count.
+COUNTED_FLAGS = (
+    "ts_parse_failed",
+    "is_idle_resource",
+    "resource_id_valid",
+    "cost_allocation_valid",
+    "sla_event_clean",
+    "large_skew",
+)
+
 # Upper-case spellings that say "no value" and so call for no new rule.
 _NO_VALUE = ("N/A", "NA")
 
 
 def run_figures(records: DataFrame, cleaner: Cleaner) -> DataFrame:
     """How many of the loaded records each cleaning step parsed, lost or flagged, copies included."""
-    flags = (
-        "ts_parse_failed",
-        "is_idle_resource",
-        "resource_id_valid",
-        "cost_allocation_valid",
-        "sla_event_clean",
-        "large_skew",
-    )
-    standardized = cleaner.standardize(records, [*DUPLICATE_KEY, "usage_seconds", *flags])
+    standardized = cleaner.standardize(records, [*DUPLICATE_KEY, "usage_seconds", *COUNTED_FLAGS])
     scored = flag_against(standardized, materialize(usage_moments(cleaner.usage(records))))
     counts = {
         "ts_parsed": F.count("ts_utc"),
         "usage_null": F.count_if(F.isnull("usage_seconds")),
         "duplicate_flag": F.count("*") - F.count_distinct(F.struct(*DUPLICATE_KEY)),
-        **{name: F.count_if(name) for name in (*flags, "anomaly_flag")},
+        **{name: F.count_if(name) for name in (*COUNTED_FLAGS, "anomaly_flag")},
     }
     return profile.flag_summary(scored, counts)
 

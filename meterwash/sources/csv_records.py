@@ -94,10 +94,20 @@ def records_of(segments: DataFrame, width: int) -> DataFrame:
     )
 
 
-def first_cells(segments: DataFrame) -> list[str]:
-    """The cells of the first record of the first file that has one."""
+def cells_of_any_width(segments: DataFrame) -> DataFrame:
+    """Like :func:`records_of`, with the ``cells`` of every record whose quotes are closed, however many they are."""
+    keys, text = segments.drop("text").columns, F.col("text")
+    records = segments.select(*keys, F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("place", "text"))
+    records = records.where(~text.rlike(_ENDS_IN_QUOTES))
+    return records.select(*keys, (F.col("place") == 0).alias("is_first"), _cells(text).alias("cells"))
+
+
+def headers_of(segments: DataFrame, file_key: str) -> DataFrame:
+    """Per file with a record: the first one's cells in lower case as ``header``, and the ``header_segment``."""
     firsts = segments.withColumn("text", F.regexp_extract("text", _RECORD, 0)).where("text != ''")
-    return firsts.agg(F.min_by(_cells(F.col("text")), F.struct(*segments.drop("text").columns))).first()[0] or []
+    firsts = firsts.groupBy(file_key).agg(F.min(F.struct("segment", "text")).alias("first"))
+    header = F.transform(_cells(F.col("first.text")), lambda cell: F.lower(cell))
+    return firsts.select(file_key, header.alias("header"), F.col("first.segment").alias("header_segment"))
 
 
 def _cells(record: Column) -> Column:

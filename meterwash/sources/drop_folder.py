@@ -15,7 +15,7 @@ from meterwash.operators.joins import broadcast_if_small
 from meterwash.operators.ordering import with_rank
 from meterwash.schema import ROW_ORDER, TEXT_COLUMNS
 from meterwash.session import defaults_for, task_count
-from meterwash.sources.csv_records import first_cells, records_of, segments_of_bodies, segments_of_lines
+from meterwash.sources.csv_records import headers_of, records_of, segments_of_bodies, segments_of_lines
 from meterwash.sources.exports import loaded_cell, require_columns
 from meterwash.sources.locations import listed_files, stored_bytes
 from meterwash.sources.scratch import materialize
@@ -65,15 +65,15 @@ def read_drop_folder(spark: SparkSession, folder: str, split_above_bytes: int |
     1 in the order of their paths. Spark reads no file whose name begins with ``_`` or a dot; those are
     among the rejected. A file over ``split_above_bytes`` is spread over the cluster, with the same result.
     """
-    return _sort_out(*_read_segments(spark, folder, split_above_bytes), "file_path", TEXT_COLUMNS)
+    return _sort_out(*read_segments(spark, folder, split_above_bytes), "file_path", TEXT_COLUMNS)
 
 
 def read_csv_export(spark: SparkSession, path: str, split_above_bytes: int | None = None) -> CsvLoad:
     """Like :func:`read_drop_folder`, by the first file's header, which may have more columns and any order."""
-    segments, files = _read_segments(spark, path, split_above_bytes)
-    header = first_cells(segments)
+    segments, files = read_segments(spark, path, split_above_bytes)
+    header = headers_of(segments, "file_path").agg(F.min_by("header", "file_path")).first()[0] or []
     require_columns(header)
-    return _sort_out(segments, files, "file_path", [name.lower() for name in header])
+    return _sort_out(segments, files, "file_path", header)
 
 
 def parse_bodies(files: DataFrame) -> CsvLoad:
@@ -91,7 +91,9 @@ def unread_files(spark: SparkSession, folder: str) -> DataFrame:
     return listed_files(scan, folder).select(_plain_path("file_path"), "hidden").join(filled, "file_path", "anti")
 
 
-def _read_segments(spark: SparkSession, folder: str, split_above_bytes: int | None) -> tuple[DataFrame, DataFrame]:
+def read_segments(
+    spark: SparkSession, folder: str, split_above_bytes: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The segments of a folder's files, and every file with its id."""
     limit = split_above_bytes or WHOLE_FILE_BYTES
     is_large = F.col("_metadata.file_size") > limit
