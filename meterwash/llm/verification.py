@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwash.llm.shingles import Similarity
-from meterwash.llm.workers import Batches, list_column, map_batches, ship_package, small_batches
+from meterwash.llm.workers import Batches, list_column, map_batches, release_memory, ship_package, small_batches
 from meterwash.operators.joins import join_per_key, join_salted
 from meterwash.sources.scratch import materialize
 
+_LARGE_TILE_BYTES = 1 << 18
+
 
 @dataclass(frozen=True)
 class Verifier:
@@ -38,6 +40,8 @@ class Verifier:
         def compare(tile: pa.Table) -> pa.Table:
             labels, probes, nodes = (tile[name].to_numpy() for name in ("label", "probes", "node"))
             places = np.array(list(similarity.links(tile["text"].to_pylist(), labels, probes)), np.int64)
+            if tile.nbytes > _LARGE_TILE_BYTES:
+                release_memory()
             return pa.table(list(nodes[places.reshape(-1, 2).T]), names=["probe", "node"])
 
         tiles = self._tiles(seats).groupBy("group", "low", "high")
