@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterwash.llm.frames import ROW_KEY, carried, computed_once, restored, row_hash
 from meterwash.llm.phrase_index import PhraseIndex, count_index_words, index_words
 from meterwash.operators.joins import broadcast_if_small, join_null_safe, join_per_key
-from meterwash.sources.scratch import materialize
+from meterwash.sources.scratch import materialize, new_folder, work_scope
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,10 @@ def contamination(index: PhraseIndex, benchmark: DataFrame, rule: ContaminationR
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
     """The rows, unchanged, that :func:`contamination` does not find contaminated. That includes null texts."""
-    matches, _ = _matches(PhraseIndex.build(docs), benchmark, rule)
-    contaminated = materialize(_hits(matches, rule).where("contaminated").select(*ROW_KEY))
+    verdicts = new_folder(docs.sparkSession, "contaminated")
+    with work_scope(docs.sparkSession):
+        matches, _ = _matches(PhraseIndex.build(docs), benchmark, rule)
+        contaminated = materialize(_hits(matches, rule).where("contaminated").select(*ROW_KEY), verdicts)
     return restored(join_per_key(carried(docs, "doc_id", row_hash()), contaminated, ROW_KEY, "anti"))
 
 

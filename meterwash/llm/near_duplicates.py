@@ -21,7 +21,7 @@ from meterwash.llm.verification import Verifier
 from meterwash.llm.workers import Batches, list_column, map_batches, small_batches
 from meterwash.operators.components import connected_components
 from meterwash.operators.joins import join_per_key, join_salted
-from meterwash.sources.scratch import materialize
+from meterwash.sources.scratch import materialize, new_folder, work_scope
 
 # Shingles in a block of texts that are compared in one go. A task holds two blocks at most.
 BLOCK_SHINGLES = 200_000
@@ -53,9 +53,11 @@ def drop_near_duplicates(
     Among rows with that id a hash decides, and of rows that agree in both id and text, one stays.
     """
     stays = F.col("keeper.row_hash") == F.col("row_hash")
-    verdicts = _with_keepers(docs, similarity, block_shingles).groupBy(*ROW_KEY)
-    verdicts = verdicts.agg(F.bool_and(stays).alias("stays"), F.count("*").alias("n_rows"))
-    exceptions = materialize(verdicts.where(~F.col("stays") | (F.col("n_rows") > 1)))
+    folder = new_folder(docs.sparkSession, "duplicates")
+    with work_scope(docs.sparkSession):
+        verdicts = _with_keepers(docs, similarity, block_shingles).groupBy(*ROW_KEY)
+        verdicts = verdicts.agg(F.bool_and(stays).alias("stays"), F.count("*").alias("n_rows"))
+        exceptions = materialize(verdicts.where(~F.col("stays") | (F.col("n_rows") > 1)), folder)
 
     rows = carried(docs, F.col("doc_id").cast("bigint"), row_hash())
     kept = join_per_key(rows, exceptions.select(*ROW_KEY), ROW_KEY, "anti", exceptions).select("row")
