@@ -62,8 +62,9 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each row of :func:`cut_pieces` a ``sequence_id`` (from 0) and its ``offset`` there, without gaps.
 
-    Only ``doc_id``, ``piece`` and ``length`` are sorted. Any other columns, such as the ids, are stored once
-    and kept. Pieces of one length take their places in the order of their documents. Repeated rows get a place each.
+    Only ``doc_id``, ``piece`` and ``length`` are sorted. Any other columns, such as the ids, are stored and
+    shuffled once. Pieces of one length take their places in the order of their documents. Repeated rows
+    get a place each.
     """
     order = ["doc_id", "piece", "serial"]
     stored = materialize(carried(pieces, "length", "doc_id", "piece", F.monotonically_increasing_id().alias("serial")))
@@ -78,7 +79,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         (F.col("first_sequence") + F.call_function("div", nth, F.col("per_sequence"))).alias("sequence_id"),
         (F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset"),
     )
-    placed = stored.select("serial", "row").join(broadcast_if_small(materialize(places)), "serial")
+    placed = stored.select("serial", "row").join(places, "serial")
     return restored(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
