@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from meterwash.llm.tokens import Vocabulary
 from meterwash.llm.workers import Batches, map_batches, small_batches
-from meterwash.operators.joins import having_keys
 from meterwash.sources.batched import BatchedTable
 from meterwash.sources.scratch import materialize, work_scope
 
@@ -109,7 +108,7 @@ class TokenLedger:
         if journal is None:
             return self._no_changes()
         low, high = keys.agg(F.min("doc_id"), F.max("doc_id")).first()
-        entries = having_keys(journal.where(F.col("doc_id").between(low, high)), keys, keys.columns)
+        entries = journal.where(F.col("doc_id").between(low, high)).join(keys, keys.columns, "semi")
         return entries.withColumn("weight", -F.col("weight"))
 
     def _roll_forward(self) -> None:
