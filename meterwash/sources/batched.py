@@ -52,7 +52,12 @@ class BatchedTable:
             return
         self._save("batch", number, rows)
         if self.key and number > 0 and number % self.snapshot_every == 0:
-            self._save("snapshot", number, self.read(before=number + 1))
+            self.snapshot(number, self.read(before=number + 1))
+
+    def snapshot(self, number: int, rows: DataFrame) -> None:
+        """Save, unless that was done, the rows that :meth:`read` gives in the place of all batches up to ``number``."""
+        if not self._is_complete(self._folder("snapshot", number)):
+            self._save("snapshot", number, rows)
 
     def batch(self, number: int) -> DataFrame:
         """The rows of one batch."""
