@@ -51,10 +51,15 @@ class TokenLedger:
 
     An insert is a count with the weight +1, a delete is the recorded count with -1, and a revision is
     both. New totals are the last ones plus the batch's weighted sums; no text is counted twice.
+
+    After every ``compact_every`` batches, the counts that still stand are saved in the order of their ids.
+    Later batches look ids up there, so their cost does not grow with the length of the history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 50):
+        if compact_every < 1:
+            raise ValueError("The journal can be compacted after every batch at most")
+        self.spark, self.compact_every = spark, compact_every
         self._journal, self._totals = (BatchedTable(spark, f"{folder}/{name}") for name in ("journal", "totals"))
 
     def commit(self, batch: int, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
@@ -74,6 +79,7 @@ class TokenLedger:
             with work_scope(self.spark):
                 self._journal.write(batch, self._changes(counts, deleted))
         self._roll_forward()
+        self._compact_if_due()
         return batch not in committed
 
     def totals(self, as_of: int | None = None) -> DataFrame:
@@ -99,8 +105,7 @@ class TokenLedger:
             if deleted is not None:
                 revised = materialize(revised.join(deleted, "doc_id", "anti"))
             changes += [counts, self._withdrawn(revised)]
-        net = reduce(DataFrame.unionByName, changes).groupBy(*_COUNT_COLUMNS).agg(F.sum("weight").alias("weight"))
-        return net.where("weight != 0")
+        return _net(reduce(DataFrame.unionByName, changes))
 
     def _withdrawn(self, keys: DataFrame) -> DataFrame:
         """The journal's entries for some stored keys, negated. Files with other ranges of ids are not read."""
@@ -118,10 +123,20 @@ class TokenLedger:
             totals = both.groupBy(*GROUPS).agg(*(F.sum(name).alias(name) for name in MEASURES))
             self._totals.write(batch, totals.where("n_docs != 0"))
 
+    def _compact_if_due(self) -> None:
+        batches = self._journal.batches()
+        if len(batches) % self.compact_every == 0:
+            self._journal.snapshot(batches[-1], _net(self._journal.read()).orderBy(*_COUNT_COLUMNS))
+
     def _no_changes(self) -> DataFrame:
         return self.spark.createDataFrame([], f"{_COUNT_SCHEMA}, weight bigint").limit(0)
 
 
+def _net(changes: DataFrame) -> DataFrame:
+    """Each count with the sum of its weights, unless they cancel."""
+    return changes.groupBy(*_COUNT_COLUMNS).agg(F.sum("weight").alias("weight")).where("weight != 0")
+
+
 def _effects(changes: DataFrame) -> DataFrame:
     """What each signed count adds to its group's measures."""
     weight = F.col("weight")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterwash.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from meterwash.llm.token_ledger import TokenLedger, count_tokens
 from meterwash.llm.tokens import Vocabulary
+from meterwash.sources.batched import BatchedTable
 from tests.llm.support import documents, library_ids, odd_docs
 from tests.support import assert_same_rows, rows
 
@@ -38,8 +39,9 @@ def test_counts_are_those_of_the_tokenizers_library(spark):
     assert count_tokens(table.limit(0), vocabularies).isEmpty()
 
 
-def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
-    draw, ledger, states = random.Random(18), TokenLedger(spark, str(tmp_path)), [[]]
+@pytest.mark.parametrize("compact_every", [2, 50])
+def test_totals_equal_a_recount_after_every_batch(spark, tmp_path, compact_every):
+    draw, ledger, states = random.Random(18), TokenLedger(spark, str(tmp_path), compact_every), [[]]
     doc_ids = [None, *range(25)]
     for batch in range(1, 4):
         choices = (doc_ids, ["a", "b", None], ["en", None], ["v1", "v2"], range(4), range(2))
@@ -73,3 +75,12 @@ def test_a_batch_counts_once_despite_failures_and_repeats(spark, tmp_path, stop_
     assert rows(ledger.totals()) == [("a", "en", "v1", 1, 10, 40)]
     with pytest.raises(ValueError, match="Batch 4 is new"):
         ledger.commit(4, first)
+
+
+def test_a_compacted_journal_holds_only_the_counts_that_stand(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path), compact_every=2)
+    for batch, n_tokens in ((1, 10), (2, 12), (2, 12)):
+        ledger.commit(batch, counts_table(spark, [(1, "a", "en", "v1", n_tokens, 40)]))
+    journal = BatchedTable(spark, str(tmp_path / "journal")).read()
+    assert rows(journal) == [(1, "a", "en", "v1", 12, 40, 1)]
+    assert rows(ledger.totals(as_of=1)) == [("a", "en", "v1", 1, 10, 40)]
