@@ -21,9 +21,10 @@ _REPLACED_TYPE = "array<struct<kind: string, surrogate: string>>"
 def replace_personal_data(docs: DataFrame, key: str | None = None, itemize: bool = False) -> DataFrame:
     """Put surrogates into each ``text``. ``itemize`` adds ``replaced``, a list of each ``kind`` and ``surrogate``.
 
-    It finds mail and IP addresses, phone, card, bank and national id numbers, secrets, and names in
-    Latin, Cyrillic or Greek letters. A name needs a title or a known given name at one mention, and is
-    then replaced throughout that text. Patterns miss some data, so this is no guarantee of anonymity.
+    It finds mail and IP addresses; phone, card, bank and national id numbers; passwords, access tokens
+    and private keys; and names in Latin, Cyrillic, Greek or Armenian letters. A name needs a title or a
+    known given name at one mention, and is then replaced throughout that text. Patterns miss some data,
+    so this is no guarantee of anonymity.
 
     - A surrogate has the original's kind, script, gender, capitals and grouping, and valid check digits.
     - All mentions of an entity in the corpus get the same surrogate, however they are spelt.

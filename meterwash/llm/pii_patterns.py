@@ -35,8 +35,14 @@ _TITLE = rf"{WORD_START}(?:{_TITLES})\.? "
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|private|secret)[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
-# The openings of widely used kinds of access key.
-_SECRET_PREFIX = r"(?:AKIA|gh[opsu]_|sk-|xox[bp]-|Bearer )(?=[\w-]{16})(?=[\w-]{0,40}[\dA-Z])"
+_PASSWORD_AHEAD = r"(?=[\w+/-]{20}|[\w+/-]{0,19}\d)"
+_KEY_AHEAD = r"(?=[\w-]{16})(?=[\w-]{0,40}[\dA-Z])"
+# The openings of widely used kinds of access key, and of JSON web tokens.
+_KEY_PREFIX = f"(?:AKIA|gh[opsu]_|sk-|xox[bp]-|eyJ){_KEY_AHEAD}"
+# A key's opening belongs to the lead after a label too, so that the key is one entity with and without the label.
+_SECRET_LEAD = f"(?:{_SECRET_LABEL}{_PASSWORD_AHEAD}|Bearer {_KEY_AHEAD})(?:{_KEY_PREFIX})?|{_KEY_PREFIX}"
+# These take in all that could spoil the end of a word, so however long they run, they are never tried in vain.
+_SECRET_PART, _BASE64 = rf"[{_ALPHANUMERIC}_+/-]{{8,}}+", f"[{_ALPHANUMERIC}+/]"
 
 
 @dataclass(frozen=True)
@@ -69,7 +75,8 @@ KINDS = (
         "email",
         rf"[{_ALPHANUMERIC}][{_ALPHANUMERIC}._%+-]{{0,63}}+@(?:[{_ALPHANUMERIC}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,24}}",
     ),
-    Kind("secret", r"(?=[\w+/-]{20}|[\w+/-]{0,19}\d)[\w+/-]{8,}+", lead=f"{_SECRET_LABEL}|{_SECRET_PREFIX}"),
+    Kind("secret", rf"{_SECRET_PART}(?:\.{_SECRET_PART})*+", lead=_SECRET_LEAD),
+    Kind("secret", rf"{_BASE64}{{16,}}+(?:\r?\n{_BASE64}++)*+", lead=r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\r?\n"),
     Kind("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}", before=r"(?=\d)(?<!\d\.)", after=r"(?!\.\d)"),
     Kind("ipv6", f"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})"),
     Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?"),

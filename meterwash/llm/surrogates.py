@@ -25,6 +25,8 @@ _ALPHABETS = (
     (r"\p{IsCyrillic}", "бвгдзклмнпрст"),
     ("[αεηιουωάέήίόύώ]", "αεηιου"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
+    ("[աեէըիոօ]", "աեիո"),
+    (r"\p{IsArmenian}", "բգդզլկմնպռսվտր"),
     ("[aeiouà-æè-ïò-öø-ü]", "aeiou"),
     (r"\p{L}", "bcdfghklmnprstvz"),
 )
