@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterwash.llm.frames import ROW_KEY, carried, computed_once, restored, row_hash
 from meterwash.llm.phrase_index import PhraseIndex, count_index_words, index_words
-from meterwash.operators.joins import broadcast_if_small, join_null_safe, join_per_key
+from meterwash.operators.joins import fits_broadcast, join_null_safe, join_per_key, join_salted
 from meterwash.sources.scratch import materialize, new_folder, work_scope
 
 
@@ -35,14 +35,7 @@ def contamination(index: PhraseIndex, benchmark: DataFrame, rule: ContaminationR
     not listed.
     """
     matches, windows = _matches(index, benchmark, rule)
-    items = (
-        matches.select(*ROW_KEY, "phrase")
-        .distinct()
-        .join(broadcast_if_small(windows), "phrase")
-        .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
-    hits = materialize(join_null_safe(_hits(matches, rule), items, ROW_KEY))
+    hits = materialize(join_null_safe(_hits(matches, rule), _items(matches, windows), ROW_KEY))
     sizes = index.documents.select(*ROW_KEY, count_index_words(F.col("text")).alias("n_words"))
     return join_per_key(sizes, hits, ROW_KEY).select(
         "doc_id",
@@ -72,6 +65,16 @@ def _matches(index: PhraseIndex, benchmark: DataFrame, rule: ContaminationRule)
     return materialize(index.find(windows, rule.slack)), windows
 
 
+def _items(matches: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``item_ids`` of the documents with a match. A window that very many documents hold is spread over tasks."""
+    held = matches.select(*ROW_KEY, "phrase").distinct()
+    if fits_broadcast(windows):
+        named = held.join(F.broadcast(windows), "phrase")
+    else:
+        named = join_salted(materialize(held), windows, ["phrase"], "inner")
+    return named.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
 def _hits(matches: DataFrame, rule: ContaminationRule) -> DataFrame:
     """``n_hit``, ``spans`` and ``contaminated`` of the documents with a match. It gathers each word at most once."""
     words = matches.select(*ROW_KEY, "n_words", F.explode(F.sequence("start", F.col("end") - 1)).alias("position"))

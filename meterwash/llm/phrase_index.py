@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwash.llm.frames import ROW_KEY, ascii_lower, computed_once, row_hash, words_between
-from meterwash.operators.joins import broadcast_if_small, fits_broadcast, having_keys, join_per_key, join_salted
+from meterwash.operators.joins import fits_broadcast, having_keys, join_per_key, join_salted
 from meterwash.sources.scratch import materialize, new_folder
 
 # ASCII characters other than letters and digits.
@@ -71,7 +71,7 @@ class PhraseIndex:
         shift = F.explode(F.sequence(F.lit(0), F.lit(slack))).alias("shift")
 
         anchors = plans.select(F.col("probes")[0]["term"].alias("term"), "phrase_no", "probes")
-        places = self.postings.join(broadcast_if_small(anchors), "term").select("*", shift)
+        places = self._join_postings(anchors, "inner").select("*", shift)
         start = F.col("position") - F.col("probes")[0]["offset"] - F.col("shift")
         places = places.select("phrase_no", "probes", "row_hash", start.alias("start")).where("start >= 0")
         for rank in range(1, n_lists):
@@ -109,10 +109,13 @@ class PhraseIndex:
         return materialize(numbered.join(ranked.select("phrase_no", probes.alias("probes")), "phrase_no"))
 
     def _postings_of(self, terms: DataFrame) -> DataFrame:
-        terms = materialize(terms.select("term").distinct())
-        if fits_broadcast(terms):
-            return self.postings.join(F.broadcast(terms), "term", "semi")
-        return join_salted(self.postings, terms, ["term"], "semi")
+        return self._join_postings(materialize(terms.select("term").distinct()), "semi")
+
+    def _join_postings(self, by_term: DataFrame, how: str) -> DataFrame:
+        """The postings joined to a stored table by ``term``. If that outgrows a broadcast, long lists are salted."""
+        if fits_broadcast(by_term):
+            return self.postings.join(F.broadcast(by_term), "term", how)
+        return join_salted(self.postings, by_term, ["term"], how)
 
 
 def _term(word: Column) -> Column:
