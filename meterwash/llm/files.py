@@ -18,11 +18,17 @@ from meterwash.sources.locations import hadoop_path
 _BUFFER_BYTES = 1 << 20
 
 
+def full_address(spark: SparkSession, location: str) -> str:
+    """The address under which any task finds a file or folder."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
-    """Make a folder if need be, and return the full address under which any task finds it."""
+    """Make a folder if need be, and return its :func:`full_address`."""
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toString()
+    return full_address(spark, folder)
 
 
 def attempt_name(number: int) -> str:

@@ -90,7 +90,7 @@ class TokenStore:
 
         With a range of consecutive ``doc_ids``, only the blocks that hold those documents are fetched.
         """
-        shards, manifest = files.make_folder(self.spark, f"{self.folder}/shards"), self.manifest()
+        shards, manifest = files.full_address(self.spark, f"{self.folder}/shards"), self.manifest()
         if doc_ids is not None:
             manifest = manifest.where((F.col("max_doc_id") >= doc_ids.start) & (F.col("min_doc_id") < doc_ids.stop))
 

@@ -100,7 +100,7 @@ def normalize_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's ``archive``, ``offset``, ``length``, ``record_type``, ``record_id`` and ``url``, by sidecar."""
-    folder = files.make_folder(spark, folder)
+    folder = files.full_address(spark, folder)
     index = spark.read.json(folder, _INDEX_SCHEMA, mode="FAILFAST", pathGlobFilter=f"*{SIDECAR_SUFFIX}")
     return index.select(F.concat(F.lit(f"{folder}/"), "file").alias("archive"), *index.columns[1:])
 
