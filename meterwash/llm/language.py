@@ -6,19 +6,21 @@ the weights are fitted on a sample, whose size ``Training.max_rows`` bounds.
 
 import sys
 import unicodedata
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwash.llm.frames import carried, restored
 from meterwash.llm.ftrl import Ftrl, FtrlSettings, fit_temperature, softmax
-from meterwash.llm.workers import Batches, map_batches, ship_package, small_batches
+from meterwash.llm.workers import Batches, map_batches, offsets_of, ship_package, small_batches
 
 UNDETERMINED = "und"
 
@@ -101,6 +103,25 @@ class LanguageModel:
         chances = softmax(logits.astype(np.float64) / self.temperature)
         return self.languages[chances.argmax()], float(chances.max())
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write a new Parquet table of each ``feature``, its ``idf``, and its ``weights`` by language if it has any."""
+        is_used = self.weight_rows > 0
+        offsets = pa.array(offsets_of(is_used * len(self.languages)), pa.int32())
+        weights = pa.ListArray.from_arrays(offsets, self.weights[self.weight_rows[is_used]].ravel())
+        table = pa.table({"feature": np.arange(len(self.idf)), "idf": self.idf, "weights": weights})
+        settings = {"languages": self.languages, "ngrams": asdict(self.ngrams), "temperature": self.temperature}
+        spark.createDataFrame(table).withMetadata("weights", settings).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that :meth:`save` wrote. It predicts exactly as it did before."""
+        saved = spark.read.parquet(folder)
+        settings, table = saved.schema["weights"].metadata, saved.toArrow().sort_by("feature")
+        languages, idf = tuple(settings["languages"]), table["idf"].to_numpy()
+        used = np.flatnonzero(pc.list_value_length(table["weights"]).to_numpy())
+        weights = _sparse_weights(used, pc.list_flatten(table["weights"]).to_numpy(), len(idf), len(languages))
+        return cls(languages, Ngrams(**settings["ngrams"]), idf, *weights, settings["temperature"])
+
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model on ``text`` and ``lang``, and on no other column.
@@ -132,9 +153,7 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     if languages:
         schema = "features array<bigint>, weights array<float>, temperature double"
         [(features, weights, temperature)] = map_batches(_lessons(labelled, sizes, training), fit, schema).collect()
-    weight_rows = np.zeros(len(idf), np.int32)
-    weight_rows[features] = np.arange(1, len(features) + 1)
-    weights = np.array([0.0] * len(languages) + weights, np.float32).reshape(len(features) + 1, len(languages))
+    weight_rows, weights = _sparse_weights(features, weights, len(idf), len(languages))
     return LanguageModel(languages, training.ngrams, idf, weight_rows, weights, temperature)
 
 
@@ -155,6 +174,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return restored(predicted, lang_pred=F.col("best.lang"), score=F.col("best.score"))
 
 
+def _sparse_weights(
+    used: ArrayLike, values: ArrayLike, n_features: int, n_languages: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """A model's ``weight_rows`` and ``weights``, from the features that it uses and their weights end to end."""
+    weight_rows = np.zeros(n_features, np.int32)
+    weight_rows[used] = np.arange(1, len(used) + 1)
+    weights = np.zeros((len(used) + 1, n_languages), np.float32)
+    weights[1:] = np.reshape(values, (len(used), n_languages))
+    return weight_rows, weights
+
+
 def _inverse_frequencies(labelled: DataFrame, ngrams: Ngrams) -> np.ndarray:
     """The smoothed inverse document frequency of every feature. Each task sends one count per feature."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterwash.llm import queries
 from meterwash.llm.ftrl import Ftrl, FtrlSettings, fit_temperature, softmax
-from meterwash.llm.language import Training, identify_languages, train_language_model
+from meterwash.llm.language import LanguageModel, Ngrams, Training, identify_languages, train_language_model
 from tests.llm.support import documents, with_clashes
 from tests.support import assert_same_rows, dicts
 
@@ -71,3 +71,13 @@ def test_held_out_documents_of_the_sample(spark, medium_dir):
     accuracy = np.mean([row["lang_pred"] == row["truth"] for row in held_out])
     assert accuracy > 0.98
     assert np.mean([row["score"] for row in held_out]) == pytest.approx(accuracy, abs=0.04)
+
+
+@pytest.mark.parametrize("languages", [list(SYLLABLES), ["aa"], []])
+def test_a_saved_model_predicts_exactly_as_before(spark, tmp_path, languages):
+    draw, folder = random.Random(17), str(tmp_path / "model")
+    examples = labelled(spark, [(speech(draw, lang, 20), lang) for lang in languages * 10])
+    model = train_language_model(examples, Training(Ngrams(max_order=3, hash_bits=12)))
+    model.save(spark, folder)
+    texts = [None, "never seen", *(speech(draw, lang, 2) for lang in SYLLABLES)]
+    assert list(map(LanguageModel.load(spark, folder).predict, texts)) == list(map(model.predict, texts))
