@@ -6,6 +6,8 @@ repeated rows and further columns are treated as the stage's operator says, and
 no result.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ from meterwash.llm.near_duplicates import drop_near_duplicates
 from meterwash.llm.packing import place_pieces
 from meterwash.llm.pii import replace_personal_data
 from meterwash.llm.queries import SEQUENCE_TOKENS, read_table, sequence_pieces
-from meterwash.sources.scratch import materialize, new_folder, work_scope
+from meterwash.sources.locations import glob
+from meterwash.sources.scratch import new_folder, work_scope
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +59,30 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is stored in the shared folder for the next."""
-    docs, results = read_table(spark, sf_dir, "documents"), new_folder(spark, "pipeline")
-    for _, stage in STAGES:
-        with work_scope(spark):
-            docs = materialize(stage(spark, docs, sf_dir), results)
-    return docs
+    *_, pieces = run_stages(spark, sf_dir, new_folder(spark, "pipeline")).values()
+    return pieces
+
+
+def run_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep every stage's result under ``output``, and return them all by the stages' names.
+
+    A run that was stopped goes on after the last stage that it completed, so ``output`` must be used for
+    one corpus only. Each attempt at a stage writes a folder of its own, and only a complete one is read.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        folder = _complete_attempt(spark, f"{output}/{name}")
+        if folder is None:
+            folder = f"{output}/{name}/{uuid.uuid4().hex}"
+            with work_scope(spark):
+                stage(spark, docs, sf_dir).write.option(_MARK_SUCCESS, True).parquet(folder)
+        docs = results[name] = spark.read.parquet(folder)
+    return results
+
+
+def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    markers = glob(spark, f"{folder}/*/_SUCCESS")
+    return min((marker.getPath().getParent().toString() for marker in markers), default=None)
 
 
 def _with_current_length(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -52,3 +53,20 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, m
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    folder, output, ran = data_folder(spark, tmp_path, enumerate("abcd"), []), str(tmp_path / "output"), []
+
+    def keeping(condition: str):
+        return lambda spark, docs, folder: ran.append(condition) or docs.where(condition)
+
+    first, failing, second = "doc_id > 0", "isnull(assert_true(doc_id < 3, 'stopped by the test'))", "doc_id < 3"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping(first)), ("second", keeping(failing))])
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.run_stages(spark, folder, output)
+
+    corpus_pipeline.STAGES[1] = ("second", keeping(second))
+    results = corpus_pipeline.run_stages(spark, folder, output)
+    assert ran == [first, failing, second]
+    assert {name: docs.count() for name, docs in results.items()} == {"first": 3, "second": 2}
