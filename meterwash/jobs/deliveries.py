Share stored-table passes among deliveries in merge_late_billing

Symptom: merge_late_billing read the whole stored table twice for every delivery, so a backlog cost its length times the table.
Evidence: On 1.02M export and 120k late rows in six deliveries, twelve scans for known keys and changed flags made up 12.3M of the 17,366,633 rows read.
Fix: Work out the new keys, running baselines and flag changes of all pending deliveries in two passes, then commit each delivery in order as before. A backlog shuffles the stored keys once rather than broadcasting all of its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2353 -> 2118 s, shuffle 2.96 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 1.98 GB, longest task 60 -> 64 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 11563 -> 8659 s, shuffle 52.73 -> 31.77 GB, spill 0.00 -> 0.00 GB, read 25.75 -> 11.80 GB, longest task 89 -> 84 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2348 -> 2093 s, shuffle 2.92 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 1.98 GB, longest task 58 -> 58 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -9,17 +9,19 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterwash.functions.moments import deviation, has_anomaly, is_anomalous, merged, zscore
+from meterwash.functions.moments import deviation, has_anomaly, is_anomalous, merged, moments, zscore
 from meterwash.functions.text import all_present
+from meterwash.functions.vocabulary import ANOMALY_DEVIATIONS
 from meterwash.operators.anomalies import flag_against, usage_moments
 from meterwash.operators.cleaner import Cleaner
 from meterwash.operators.duplicates import first_per_key
-from meterwash.operators.joins import having_keys, join_null_safe, join_per_key
+from meterwash.operators.joins import having_keys, join_per_key
 from meterwash.schema import CLEAN_COLUMNS, DUPLICATE_KEY, MONEY_TOTAL, ROW_LOCAL_COLUMNS, ROW_ORDER, USAGE_GROUP
 from meterwash.sources.batched import BatchedTable
+from meterwash.sources.locations import stored_bytes
 from meterwash.sources.scratch import materialize, new_folder, work_scope
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,11 @@ log = logging.getLogger(__name__)
 EXPORT_DELIVERY = 0
 RECORD_ID = ("delivery_no", ROW_ORDER)
 
+# A little short of an anomaly, so that rounding cannot make one look usual.
+_USUAL_DEVIATIONS = 0.99 * ANOMALY_DEVIATIONS
+# Every task that stores records leaves a file in each period, so few records are stored by few tasks.
+_BYTES_PER_WRITER = 8 << 20
+
 
 class DeliveredTable(ABC):
     """A table that starts from an export and then takes numbered deliveries."""
@@ -59,16 +66,11 @@ class DeliveredTable(ABC):
         new_records = records.where(delivery_no.isin(pending))
         standardized = self.cleaner.standardize(new_records, [*self.columns, "delivery_no"])
         with work_scope(self.spark):
-            folder = new_folder(self.spark, "deliveries")
-            first_per_key(standardized, RECORD_ID).write.parquet(folder, mode="append", partitionBy="delivery_no")
-            cleaned = self.spark.read.schema(standardized.schema).parquet(folder)
-            for number in pending:
-                self._apply(number, cleaned.where(delivery_no == number))
-                log.info("Applied delivery %d", number)
+            self._apply_all(pending, _stored_by("delivery_no", first_per_key(standardized, RECORD_ID)))
 
     @abstractmethod
-    def _apply(self, number: int, delivery: DataFrame) -> None:
-        """Apply a stored frame of standardized records."""
+    def _apply_all(self, numbers: Sequence[int], deliveries: DataFrame) -> None:
+        """Apply, one after the other, the numbered deliveries in a stored frame of standardized records."""
 
     def _pending(self, offered: set[int]) -> list[int]:
         applied = set(self.deliveries())
@@ -93,6 +95,7 @@ class CleanTable(DeliveredTable):
     It always equals the cleaning of all records received so far, anomaly flags included. Records
     are written once. A flag that changes later is noted in a narrow table beside them. A new
     baseline bears on all days, so finding those flags reads five columns of the whole table.
+    Deliveries that are loaded together share that pass, and the one that looks up their keys.
     """
 
     columns = (*ROW_LOCAL_COLUMNS, "ts_utc")
@@ -113,45 +116,83 @@ class CleanTable(DeliveredTable):
 
     def load_export(self, records: DataFrame) -> None:
         if not self.deliveries():
-            self.usage.write(EXPORT_DELIVERY, self._moments_after(EXPORT_DELIVERY, self.cleaner.usage(records)))
-            self._add_records(EXPORT_DELIVERY, self._as_first_delivery(records))
-
-    def _apply(self, number: int, delivery: DataFrame) -> None:
-        self.usage.write(number, self._moments_after(number, delivery))
-        self._add_records(number, delivery)
-
-    def _add_records(self, number: int, delivery: DataFrame) -> None:
-        groups = self.usage.batch(number)
-        fresh = first_per_key(delivery)
-        if (stored := self.records.read(before=number)) is not None:
-            self.changed_flags.write(number, self._flags_that_change(stored, groups))
-            same_days = self.records.read(before=number, keys=delivery)
-            # Looking up the delivery's keys first spares the large stored side a shuffle.
-            known = having_keys(same_days.select(*DUPLICATE_KEY), delivery, DUPLICATE_KEY)
-            fresh = join_null_safe(fresh, known, DUPLICATE_KEY, "anti")
-        flagged = flag_against(fresh, groups).withColumn("duplicate_flag", F.lit(False))
+            groups = usage_moments(self.cleaner.usage(records))
+            self.usage.write(EXPORT_DELIVERY, groups.withColumn("earlier", _no_moments()))
+            self._add_records(EXPORT_DELIVERY, first_per_key(self._as_first_delivery(records)))
+
+    def _apply_all(self, numbers: Sequence[int], deliveries: DataFrame) -> None:
+        groups = _stored_by("as_of", self._moments_after(numbers[0], deliveries))
+        fresh = _stored_by("delivery_no", self._new_records(numbers, deliveries))
+        records = self.records.read(before=numbers[0]).unionByName(fresh, allowMissingColumns=True)
+        changes = _stored_by("as_of", self._flags_that_change(records, groups))
+        n_writers = 1 + stored_bytes(fresh) // _BYTES_PER_WRITER
+        for number in numbers:
+            self.usage.write(number, groups.where(F.col("as_of") == number).drop("as_of"))
+            self.changed_flags.write(number, changes.where(F.col("as_of") == number).drop("as_of"))
+            self._add_records(number, fresh.where(F.col("delivery_no") == number).coalesce(n_writers))
+            log.info("Applied delivery %d", number)
+
+    def _add_records(self, number: int, fresh: DataFrame) -> None:
+        flagged = flag_against(fresh, self.usage.batch(number)).withColumn("duplicate_flag", F.lit(False))
         self.records.write(number, flagged.select(*RECORD_ID, "ts_utc", *CLEAN_COLUMNS))
 
-    def _moments_after(self, number: int, delivery: DataFrame) -> DataFrame:
-        """For the groups that a delivery touches, the usage ``moments`` with it, and the ``earlier`` ones."""
-        added = usage_moments(delivery)
-        stored = self.usage.read(before=number, keys=delivery)
-        if stored is None:
-            return added.withColumn("earlier", F.when(F.lit(False), F.col("moments")))
-        earlier = stored.select(*USAGE_GROUP, F.col("moments").alias("earlier"))
-        both = join_null_safe(added, earlier, USAGE_GROUP, "left")
-        return both.withColumn("moments", merged(F.col("earlier"), F.col("moments")))
+    def _new_records(self, numbers: Sequence[int], deliveries: DataFrame) -> DataFrame:
+        """The first record of each key that is not stored yet, from the earliest delivery that has the key."""
+        known = self.records.read(before=numbers[0], keys=deliveries).select(*DUPLICATE_KEY)
+        if len(numbers) == 1:
+            # Looking up a delivery's keys first spares the stored side a shuffle. Several deliveries share
+            # that shuffle instead, so that no executor has to hold the keys of them all.
+            known = having_keys(known, deliveries, DUPLICATE_KEY)
+        # As one struct the key joins with null equal to null, on the very partitioning that the window has.
+        key = F.struct(*DUPLICATE_KEY).alias("_key")
+        firsts = first_per_key(deliveries.select("*", key).drop(*DUPLICATE_KEY), ["_key"], F.struct(*RECORD_ID))
+        return firsts.join(known.select(key), "_key", "anti").select("*", "_key.*").drop("_key")
+
+    def _moments_after(self, first: int, deliveries: DataFrame) -> DataFrame:
+        """Per delivery from ``first`` on (``as_of``) and group it touches, the ``moments`` and the ``earlier`` ones."""
+        if self.usage.has(first):
+            # A delivery that stopped half way goes on with the moments that it saved.
+            saved = self.usage.batch(first).withColumn("as_of", F.lit(first))
+            return saved.unionByName(self._moments_after(first + 1, deliveries.where(F.col("delivery_no") > first)))
+
+        added = deliveries.groupBy(*USAGE_GROUP, F.col("delivery_no").alias("as_of")).agg(
+            F.count("*").alias("n_rows"), moments("usage_seconds").alias("moments")
+        )
+        # The deliveries' accounts make a far smaller broadcast than their groups.
+        stored = self.usage.read(before=first, keys=materialize(deliveries.select("account_clean").distinct()))
+        # The stored moments have no ``as_of``, which puts them first in their group.
+        history = added.unionByName(stored.select(*USAGE_GROUP, "moments"), allowMissingColumns=True)
+        preceding = Window.partitionBy(*USAGE_GROUP).orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            history.withColumn("earlier", F.collect_list("moments").over(preceding))
+            .dropna(subset="as_of")
+            .withColumn("earlier", F.aggregate("earlier", _no_moments(), merged))
+            .withColumn("moments", merged(F.col("earlier"), F.col("moments")))
+        )
 
     @staticmethod
-    def _flags_that_change(stored: DataFrame, groups: DataFrame) -> DataFrame:
+    def _flags_that_change(records: DataFrame, groups: DataFrame) -> DataFrame:
+        """For each delivery (``as_of``), the records from before it whose flag it changes, with their new flag."""
+        seconds, before, after = F.col("usage_seconds"), F.col("earlier"), F.col("moments")
+
         def flag(summarised: Column) -> Column:
-            return is_anomalous(zscore(F.col("usage_seconds"), summarised["mean"], deviation(summarised)))
+            return is_anomalous(zscore(seconds, summarised["mean"], deviation(summarised)))
+
+        def bounds(deviations: float) -> list[Column]:
+            return [summarised["mean"] + deviations * deviation(summarised) for summarised in (before, after)]
 
-        before, after = F.col("earlier"), F.col("moments")
         affected = groups.where(all_present(*USAGE_GROUP) & (has_anomaly(before) | has_anomaly(after)))
-        usage = stored.select(*RECORD_ID, *USAGE_GROUP, "usage_seconds")
-        rescored = join_per_key(usage, affected, USAGE_GROUP, "inner")
-        return rescored.where(flag(before) != flag(after)).select(*RECORD_ID, flag(after).alias("anomaly_flag"))
+        # Usage that is usual under all of its group's baselines keeps its flag. Only the rest is scored against each.
+        usual = affected.groupBy(*USAGE_GROUP).agg(
+            F.max(F.greatest(*bounds(-_USUAL_DEVIATIONS))).alias("low"),
+            F.min(F.least(*bounds(_USUAL_DEVIATIONS))).alias("high"),
+        )
+        usage = records.select(*RECORD_ID, *USAGE_GROUP, "usage_seconds")
+        bounded = join_per_key(usage, materialize(usual), USAGE_GROUP, "inner")
+        unusual = bounded.where((seconds <= F.col("low")) | (seconds >= F.col("high")))
+        rescored = unusual.join(affected, list(USAGE_GROUP)).where(F.col("delivery_no") < F.col("as_of"))
+        changed = rescored.where(flag(before) != flag(after))
+        return changed.select(*RECORD_ID, flag(after).alias("anomaly_flag"), "as_of")
 
 
 class CurrentCharges(DeliveredTable):
@@ -179,6 +220,11 @@ class CurrentCharges(DeliveredTable):
             with work_scope(self.spark):
                 self._apply(EXPORT_DELIVERY, materialize(self._as_first_delivery(records)))
 
+    def _apply_all(self, numbers: Sequence[int], deliveries: DataFrame) -> None:
+        for number in numbers:
+            self._apply(number, deliveries.where(F.col("delivery_no") == number))
+            log.info("Applied delivery %d", number)
+
     def _apply(self, number: int, delivery: DataFrame) -> None:
         has_key = all_present(*DUPLICATE_KEY)
         self.set_aside.write(number, delivery.where(~has_key))
@@ -194,3 +240,15 @@ class CurrentCharges(DeliveredTable):
             }
             versions = versions.join(history, list(DUPLICATE_KEY), "left").withColumns(carried_on).drop("known")
         self.charges.write(number, versions)
+
+
+def _stored_by(column: str, rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, into an intermediate table in which each value of ``column`` can be read alone."""
+    folder = new_folder(rows.sparkSession, "deliveries")
+    rows.write.parquet(folder, mode="append", partitionBy=column)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _no_moments() -> Column:
+    """Null, with the type of the column ``moments``."""
+    return F.when(F.lit(False), F.col("moments"))

@@ -67,7 +67,7 @@ class BatchedTable:
         """The table, or its state ``before`` a batch; None if nothing had been written by then.
 
         With ``keys``, a stored frame, only the rows are read that share their key, and the day of their
-        ``time``, with one of its rows.
+        ``time``, with one of its rows. If it has only a part of the key, that part is compared.
         """
         folders = self._folders(before)
         if not folders:
@@ -76,7 +76,7 @@ class BatchedTable:
         if keys is not None and self.time:
             rows = rows.where(self._on_days_of(keys))
         if keys is not None and self.key:
-            rows = having_keys(rows, keys, self.key)
+            rows = having_keys(rows, keys, [name for name in self.key if name in keys.columns])
         if self.key and len(folders) > 1:
             rows = self._latest(rows) if keys is not None else self._overlaid(folders)
         return self._as_written(rows)

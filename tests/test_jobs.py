@@ -14,6 +14,7 @@ from meterwash.jobs.deliveries import CleanTable, CurrentCharges
 from meterwash.operators.cleaner import ANNOTATIONS
 from meterwash.plans import profiles
 from meterwash.schema import CLEAN_COLUMNS, CLEAN_TYPES, TEXT_COLUMNS
+from meterwash.sources.batched import BatchedTable
 from meterwash.sources.scratch import materialize
 from tests.support import GOOD_RECORD, LATE_SCHEMA, assert_same_rows, dicts, export, export_table, rows, saved_report
 
@@ -134,6 +135,52 @@ def test_merging_equals_cleaning_everything_even_after_a_stop(spark, tmp_path, s
         table.load_deliveries(export(spark, [{"delivery_no": 2}], LATE_SCHEMA))
 
 
+def test_deliveries_loaded_together_share_their_passes_over_the_stored_table(spark, tmp_path, monkeypatch):
+    table = CleanTable(spark, str(tmp_path), Cleaner())
+    table.load_export(export(spark, [{}]))
+    paths_read, read = [], BatchedTable.read
+
+    def noted_read(part: BatchedTable, **options):
+        paths_read.append(part.path)
+        return read(part, **options)
+
+    monkeypatch.setattr(BatchedTable, "read", noted_read)
+    table.load_deliveries(export(spark, [{"delivery_no": no, "ts": f"2025-01-{no}"} for no in (1, 2, 3)], LATE_SCHEMA))
+    assert (paths_read.count(table.records.path), paths_read.count(table.usage.path)) == (2, 1)
+    assert [table.records.batch(number).count() for number in table.deliveries()] == [1, 1, 1, 1]
+
+
+def test_each_of_several_deliveries_leaves_the_cleaning_of_all_before_it(spark, tmp_path, stop_before, either_size):
+    no_key = {"account": None, "ts": None, "sku": None}
+    first = [{"ts": f"2025-01-{day}", "usage": "1" if day == 1 else "600"} for day in range(1, 11)] + [no_key]
+    deliveries = {
+        # Only copies. They are dropped, but make the stored dip stand out.
+        1: [{"ts": "2025-01-02"}, no_key],
+        # A spike that hides the dip, and new keys with parts missing.
+        2: [{"ts": None, "usage": "90000"}, {"account": None}, {"sku": "new", "usage": None}],
+        # Copies of the last delivery's records, of which the second spike hides the first.
+        3: [{"ts": None, "usage": "90000"}, {"account": None, "cost": "77"}, {"sku": "new"}],
+    }
+    # Later deliveries have the lower positions, and every row comes twice.
+    late = [
+        {**cells, "delivery_no": number, "row_order": no - 10 * number}
+        for number, records in deliveries.items()
+        for no, cells in enumerate(records)
+    ] * 2
+    table = CleanTable(spark, str(tmp_path), Cleaner())
+    table.load_export(export(spark, first))
+    stop_before("changed_flags", 2)
+    with pytest.raises(InterruptedError):
+        table.load_deliveries(export(spark, late, LATE_SCHEMA))
+    table.load_deliveries(export(spark, late, LATE_SCHEMA))
+
+    assert [table.records.batch(number).count() for number in table.deliveries()] == [11, 0, 3, 0]
+    changes = [sorted(rows(table.changed_flags.batch(number))) for number in deliveries]
+    assert changes == [[(0, 0, True)], [(0, 0, False)], [(2, -20, False)]]
+    at_once = Cleaner().clean(export(spark, first + deliveries[1] + deliveries[2] + deliveries[3]))
+    assert_same_rows(rows(table.read().select(*CLEAN_COLUMNS)), rows(at_once.select(*CLEAN_COLUMNS)))
+
+
 def test_restatements_replace_whole_rows_even_after_a_stop(spark, tmp_path, stop_before):
     late = [
         {"delivery_no": 1, "cost": "12"},

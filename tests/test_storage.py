@@ -66,6 +66,14 @@ def test_later_rows_replace_earlier_ones_also_across_snapshots(spark, tmp_path,
     assert set(rows(table.read(keys=wanted))) == {("b", 4), (None, None)}
 
 
+def test_rows_can_be_looked_up_by_a_part_of_their_key(spark, tmp_path, either_size):
+    table = BatchedTable(spark, str(tmp_path), key=["key", "part"])
+    for number, changes in enumerate([[("a", 1, 1), ("a", 2, 1), ("b", 1, 1), (None, None, 1)], [("a", 2, 2)]]):
+        table.write(number, spark.createDataFrame(changes, "key string, part int, value int"))
+    wanted = spark.createDataFrame([("a",), (None,)], "key string")
+    assert sorted(rows(table.read(keys=wanted)), key=str) == [("a", 1, 1), ("a", 2, 2), (None, None, 1)]
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     table = BatchedTable(spark, str(tmp_path))
     table.write(0, spark.range(1))
