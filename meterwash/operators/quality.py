@@ -1,17 +1,19 @@
 """Quality checks on clean records. A failed check is a row in a report, never an exception."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwash.functions import pii
-from meterwash.functions.text import matches, replace_each
+from meterwash.functions.text import holds, matches, replace_each
 from meterwash.functions.vocabulary import STANDARD_FORMS
+from meterwash.operators.cleaner import Cleaner
 from meterwash.operators.joins import join_per_key
 from meterwash.operators.reshape import stack
-from meterwash.schema import CLEAN_COLUMNS, CLEAN_TYPES, ROW_ORDER
+from meterwash.operators.standardize import Rule
+from meterwash.schema import CLEAN_COLUMNS, CLEAN_TYPES, ROW_LOCAL_COLUMNS, ROW_ORDER, USAGE_GROUP
 from meterwash.sources.scratch import materialize
 
 
@@ -53,9 +55,15 @@ COMPLETENESS_CHECKS = ("account_not_null", "sku_not_null", "ts_present", "usage_
 QUARANTINE_CHECKS = (*COMPLETENESS_CHECKS, "region_slug", "no_pii_outside_masks")
 
 
-def quality_report(clean: DataFrame, checks: Mapping[str, Check] = CHECKS) -> DataFrame:
-    """``observed``, ``threshold`` and ``passed`` for each check and for ``unique_rows``, from one pass."""
-    totals = count_repeats(clean, CLEAN_COLUMNS, {name: check.row_passes() for name, check in checks.items()})
+def quality_report(
+    clean: DataFrame, checks: Mapping[str, Check] = CHECKS, digest_of: Sequence[str] = CLEAN_COLUMNS
+) -> DataFrame:
+    """``observed``, ``threshold`` and ``passed`` for each check and for ``unique_rows``, from one pass.
+
+    See :func:`count_repeats` for ``digest_of``.
+    """
+    tallies = {name: check.row_passes() for name, check in checks.items()}
+    totals = count_repeats(clean, CLEAN_COLUMNS, tallies, digest_of)
     n_rows, n_surplus = F.col("n_rows"), F.col("n_rows") - F.col("n_distinct")
     verdicts = {
         name: {
@@ -69,17 +77,37 @@ def quality_report(clean: DataFrame, checks: Mapping[str, Check] = CHECKS) -> Da
     return stack(totals, "check_name", verdicts)
 
 
-def count_repeats(table: DataFrame, columns: Sequence[str], tallies: Mapping[str, Column] | None = None) -> DataFrame:
+def clean_and_report(records: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """The :func:`quality_report` on the clean table of loaded ``records``, for when that table is not kept.
+
+    Each record is tested and hashed along with its cleaning rules. The shuffle that drops copies then
+    carries its verdicts and its hash in the place of most of its cells.
+    """
+    marks = {f"_{name}": Rule(check.test, check.column) for name, check in CHECKS.items()}
+    marks["_cells_hash"] = Rule(_hash_with_nulls, *ROW_LOCAL_COLUMNS)
+    clean = replace(cleaner, rules={**cleaner.rules, **marks}).clean(records, also=list(marks))
+    tested = {name: replace(check, column=f"_{name}", test=holds) for name, check in CHECKS.items()}
+    # These columns cross the shuffle anyway. With them, only records of one group and usage can share a hash by chance.
+    digest_of = ("_cells_hash", *USAGE_GROUP, "usage_seconds", "anomaly_flag", "duplicate_flag")
+    return quality_report(clean, tested, digest_of)
+
+
+def count_repeats(
+    table: DataFrame,
+    columns: Sequence[str],
+    tallies: Mapping[str, Column] | None = None,
+    digest_of: Sequence[str] | None = None,
+) -> DataFrame:
     """One row of exact counts over ``columns``: ``n_rows``, ``n_distinct`` and ``n_repeated`` values.
 
     Wide rows are not shuffled to be compared. Their 128-bit digests are, and only the rows whose digest
     repeats are then read again and compared cell by cell.
-    ``tallies`` are conditions to count in the same pass.
+    ``tallies`` are conditions to count in the same pass. ``digest_of`` names narrower columns to take the
+    digest of; rows that are equal in ``columns`` must be equal in those too.
     """
     tallies = tallies or {}
-    # Spark's hash skips nulls, so where they stand is hashed as well.
-    cells = [*columns, *map(F.isnull, columns)]
-    hashed = table.withColumn("_hash", F.struct(*(F.xxhash64(F.lit(half), *cells).alias(half) for half in "ab")))
+    halves = (_hash_with_nulls(*(digest_of or columns), seed=half).alias(half) for half in "ab")
+    hashed = table.withColumn("_hash", F.struct(*halves))
     sums = [F.sum(name).alias(name) for name in ("n_rows", *tallies)]
     counts = materialize(
         hashed.groupBy("_hash")
@@ -98,6 +126,11 @@ def count_repeats(table: DataFrame, columns: Sequence[str], tallies: Mapping[str
     return parts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
 
 
+def _hash_with_nulls(*cells: Column | str, seed: str = "") -> Column:
+    """Spark's hash skips nulls, so where they stand is hashed as well."""
+    return F.xxhash64(F.lit(seed), *cells, *map(F.isnull, cells))
+
+
 def check_unique(table: DataFrame, columns: Sequence[str], subject: str) -> DataFrame:
     """Whether no two rows are equal in ``columns``, null equalling null."""
     counts = count_repeats(table, columns)

@@ -16,7 +16,7 @@ from meterwash.sources.scratch import materialize
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check on the clean table, with its observed value, threshold and verdict."""
     tables = Tables(spark, data_dir)
-    return quality.quality_report(tables.cleaner.clean(tables.export))
+    return quality.clean_and_report(tables.export, tables.cleaner)
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

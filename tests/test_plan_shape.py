@@ -5,10 +5,12 @@ import re
 import pytest
 
 from meterwash import Cleaner
+from meterwash.operators import quality
 from meterwash.operators.standardize import standardize
-from meterwash.plans import cleaning, columns, profiles, reporting
+from meterwash.plans import checks, cleaning, columns, profiles, reporting
 from meterwash.plans.tables import Tables
 from meterwash.schema import ROW_LOCAL_COLUMNS, TEXT_COLUMNS
+from meterwash.sources.scratch import materialize
 from tests.support import physical_plan
 
 # The JVM does not compile methods with more bytecode than this.
@@ -61,6 +63,22 @@ def test_ticket_texts_cross_one_shuffle_even_when_no_baseline_is_broadcast(spark
     assert re.search(r"Exchange hashpartitioning.*\n(?:.*(?:Filter|ColumnarToRow).*\n)*.*FileScan.*_first_spike", plan)
 
 
+def test_a_quality_report_shuffles_verdicts_instead_of_cells(spark, small_dir, either_size, monkeypatch, capsys):
+    def explained_materialize(table):
+        table.explain("formatted")
+        table.explain("codegen")
+        return materialize(table)
+
+    monkeypatch.setattr(quality, "materialize", explained_materialize)
+    # A catalog that may not be broadcast would shuffle the raw records before any rule runs.
+    monkeypatch.setattr(Tables, "cleaner", Cleaner())
+    checks.quality_report(spark, small_dir)
+    plans = capsys.readouterr().out
+    shuffled = set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plans))))
+    assert shuffled & set(ROW_LOCAL_COLUMNS) == {"account_clean", "sku_clean", "usage_seconds"}
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plans))) <= COMPILABLE_METHOD_BYTES
+
+
 def test_a_limited_section_of_a_profile_is_a_top_k(spark, small_dir):
     assert "TakeOrderedAndProject(limit=10" in physical_plan(profiles.value_counts(spark, small_dir))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterwash import Cleaner
 from meterwash.operators import quality
 from meterwash.sources.scratch import materialize
-from tests.support import column, dicts, export, rows
+from tests.support import GOOD_RECORD, assert_same_rows, column, dicts, export, rows
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +51,32 @@ def test_repeated_rows_and_a_flag_of_the_wrong_type_fail(clean):
     assert (report["unique_rows"], report["sla_boolean"]) == ((3, False), (23, False))
 
 
+def test_checking_while_cleaning_equals_checking_the_clean_table(spark, either_size):
+    records = [
+        # The copy is dropped, and its faults with it.
+        {"usage_id": "1"},
+        {"usage_id": "1", "cost": None, "ticket_text": "@oncall"},
+        {"usage_id": "1", "ts": "2025-03-15", "ticket_text": "write to a@example.com"},
+        *[{**dict.fromkeys(GOOD_RECORD), "row_order": 3}] * 2,
+        # No correction leads past the last second, so these two stay and come out equal.
+        *({"ts": f"9999-12-31 23:59:{second}", "log_skew_seconds": "-1"} for second in (58, 59)),
+    ]
+    report = rows(quality.clean_and_report(export(spark, records), Cleaner()))
+    assert_same_rows(report, rows(quality.quality_report(Cleaner().clean(export(spark, records)))))
+    observed = {"unique_rows": 1, "account_not_null": 1, "cost_present": 0.8, "no_pii": 1, "no_pii_outside_masks": 0}
+    assert observed.items() <= {row[:2] for row in report}
+
+
+def test_checking_while_cleaning_no_records(spark, clean):
+    report = quality.clean_and_report(export(spark, []), Cleaner())
+    assert_same_rows(rows(report), rows(quality.quality_report(clean.where("row_order < 0"))))
+
+
+def test_rows_that_share_only_their_digest_are_told_apart(spark):
+    table = spark.createDataFrame([("x", None), ("x", "y"), ("x", "y"), (None, "y")], "a string, b string")
+    assert rows(quality.count_repeats(table, ["a", "b"], digest_of=["a"])) == [(4, 3, 1)]
+
+
 def test_rows_with_equal_hashes_are_told_apart(spark, either_size):
     # Spark's hash passes over nulls, so the first two rows collide.
     table = spark.createDataFrame([("x", None), (None, "x"), *[(None, None)] * 9, ("y", "z")], "a string, b string")
